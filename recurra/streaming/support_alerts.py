@@ -1,0 +1,76 @@
+"""Alerts for customer success, raised as tickets and invoices arrive."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from recurra.dataset import Dataset
+from recurra.operators import alerts, cleaning
+from recurra.operators.signals import RiskRules
+from recurra.primitives.groups import last_per_key
+from recurra.primitives.joins import drop_orphans
+from recurra.session import output_folder
+from recurra.sources.stored_tables import MergedTable, StoredTable
+from recurra.streaming.runner import MAX_DELTAS, Pace, read_export_stream, run_into_table, run_stream
+
+_DAYS_SCHEMA = "customer_id string, day date, tickets bigint, csat bigint"
+_ALERTS_SCHEMA = "customer_id string, alert_date date, high_priority_tickets bigint, avg_csat double"
+
+
+def stream_ticket_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    rules: RiskRules = RiskRules(),
+) -> DataFrame:
+    """Keep in `ticket_alerts/` every day on which an account reached two high-priority tickets within 60 days.
+
+    Daily counts are kept in `urgent_ticket_days/`. A batch works out the alerts again only for its own accounts,
+    and only within 60 days of its tickets, so a late ticket revises exactly the alerts it belongs to.
+    """
+    output_dir = output_folder(spark, output_dir, "stream")
+    customers = Dataset(spark, data_dir).customer_ids
+    days = MergedTable(StoredTable(spark, f"{output_dir}/urgent_ticket_days", _DAYS_SCHEMA), _add_up, MAX_DELTAS)
+    # Tickets are only ever added, so of two versions of an alert the newer has more of them.
+    newest = partial(last_per_key, keys=["customer_id", "alert_date"], order=["high_priority_tickets"])
+    raised = MergedTable(StoredTable(spark, f"{output_dir}/ticket_alerts", _ALERTS_SCHEMA), newest, MAX_DELTAS)
+
+    def revise(tickets: DataFrame, batch: str) -> None:
+        new_days = drop_orphans(alerts.urgent_ticket_days(tickets), customers, "customer_id")
+        days.merge(new_days, batch)
+        raised.merge(_affected_alerts(days.read(), new_days, rules), batch)
+
+    tickets = cleaning.repair_support_tickets(read_export_stream(spark, data_dir, "support_tickets", pace))
+    run_into_table(tickets.select("customer_id", "created_date", "priority", "csat_score"), raised.table, revise, pace)
+    return raised.read()
+
+
+def stream_tickets_after_failed_payment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Append to `escalations/` each ticket raised within 14 days of a failed payment, whichever arrives first.
+
+    This is a join of two streams into Spark's file sink, which records its files and so adds every match once.
+    """
+    path = f"{output_folder(spark, output_dir, 'stream')}/escalations"
+    tickets = cleaning.repair_support_tickets(read_export_stream(spark, data_dir, "support_tickets", pace))
+    invoices = read_export_stream(spark, data_dir, "invoices", pace)
+    matches = alerts.tickets_after_failed_payment(tickets, invoices, Dataset(spark, data_dir).subscriptions)
+
+    run_stream(spark, matches.writeStream.format("parquet").option("path", f"{path}/data"), f"{path}/checkpoint", pace)
+    return spark.read.schema(matches.schema).parquet(f"{path}/data")
+
+
+def _add_up(days: DataFrame) -> DataFrame:
+    return days.groupBy("customer_id", "day").agg(F.sum("tickets").alias("tickets"), F.sum("csat").alias("csat"))
+
+
+def _affected_alerts(all_days: DataFrame, new_days: DataFrame, rules: RiskRules) -> DataFrame:
+    reach = new_days.groupBy("customer_id").agg(
+        F.min("day").alias("first"), F.date_add(F.max("day"), rules.ticket_days).alias("last")
+    )
+    in_sight = F.col("day").between(F.date_sub("first", rules.ticket_days), F.col("last"))
+    revised = alerts.ticket_alerts(all_days.join(reach, "customer_id").where(in_sight), rules)
+    return revised.where(F.col("alert_date") >= F.col("first")).drop("first", "last")
