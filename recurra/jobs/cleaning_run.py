@@ -3,9 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recurra.jobs.quality import write_quality_log
 from recurra.operators import audit, cleaning, rules
+from recurra.primitives.joins import stack
 from recurra.session import output_folder, run_together
 from recurra.sources.csv_files import read_csv, read_raw_csv, write_csv
 from recurra.sources.files import Folder
@@ -30,7 +32,7 @@ def run_cleaning(
     if Folder(spark, output_dir).uri == Folder(spark, data_dir).uri:
         raise ValueError("The clean tables would replace the raw ones; choose another output folder.")
 
-    raw = import_csv_exports(spark, data_dir, output_folder(spark, None, "typed"), missing_tokens, multiline)
+    raw = _convert(spark, data_dir, output_folder(spark, None, "typed"), missing_tokens, multiline)
     clean = cleaning.clean_all(raw)
     rules.assert_unique(clean.customers, ["customer_id"])
 
@@ -40,18 +42,27 @@ def run_cleaning(
     return audit.row_counts(raw, written)
 
 
-def import_csv_exports(
-    spark: SparkSession, csv_dir: str, parquet_dir: str, missing_tokens: bool = False, multiline: bool = True
-) -> Tables:
-    """Convert the five CSV exports, uncleaned, into the typed Parquet folder that all other queries and jobs read."""
+def import_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    missing_tokens: bool = False,
+    multiline: bool = True,
+) -> DataFrame:
+    """Convert the five CSV exports, uncleaned, into the Parquet folder that all other queries and jobs read."""
+    raw = _convert(spark, data_dir, output_folder(spark, output_dir, "typed"), missing_tokens, multiline)
+    counts = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in raw.items())
+    return stack(*counts)
+
 
+def csv_path(folder: str, name: str) -> str:
+    """Where a table's CSV lies. It may be one file or a folder of them."""
+    return f"{folder}/{name}.csv"
+
+
+def _convert(spark: SparkSession, csv_dir: str, parquet_dir: str, missing_tokens: bool, multiline: bool) -> Tables:
     def convert(name: str) -> DataFrame:
         rows = read_raw_csv(spark, csv_path(csv_dir, name), name, missing_tokens, multiline)
         return write_table(rows, export_path(parquet_dir, name))
 
     return Tables(*run_together(spark, [partial(convert, name) for name in CORE_TABLES]))
-
-
-def csv_path(folder: str, name: str) -> str:
-    """Where a table's CSV lies. It may be one file or a folder of them."""
-    return f"{folder}/{name}.csv"

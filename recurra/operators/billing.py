@@ -74,7 +74,7 @@ def billing_completeness(invoices: DataFrame, subscriptions: DataFrame, as_of: d
         .where(F.col("finding").isNotNull())
         .select("subscription_id", "month", "finding", "expected_amount", "invoice_count", "billed_amount")
     )
-    return drop_orphans(findings, subscriptions, "subscription_id")
+    return findings.join(subscriptions, "subscription_id", "left_semi")
 
 
 def billed_after_plan_change(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from recurra.business import UNSPECIFIED_FEATURE, is_active, is_cancelled
 from recurra.functions.numbers import annual, money_total, or_zero, percent
 from recurra.operators.lifecycle import latest_plan
 from recurra.operators.reconciliation import billed_and_collected, collection_rate
-from recurra.primitives.joins import drop_orphans, join_parent, stack
+from recurra.primitives.joins import drop_orphans, stack
 from recurra.sources.tables import Tables
 
 CUSTOMER_DIMENSIONS = ("industry", "company_size_band", "acquisition_channel")
@@ -80,7 +80,7 @@ def dashboard_cube(customers: DataFrame, subscriptions: DataFrame, invoices: Dat
         *amounts,
     ]
     finest_cells = (
-        join_parent(per_customer, customers.select("customer_id", *CUSTOMER_DIMENSIONS), "customer_id")
+        per_customer.join(customers, "customer_id")
         .groupBy(*CUSTOMER_DIMENSIONS, F.struct("all_tiers", "plan_tier").alias("tier"))
         .agg(*measures)
     )

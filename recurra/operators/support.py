@@ -19,9 +19,10 @@ RESOLUTION_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 def ticket_priority_distribution(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     """The number and share of tickets per priority."""
-    per_customer = tickets.groupBy("customer_id", "priority").agg(F.count("*").alias("tickets"))
     return (
-        drop_orphans(per_customer, customers, "customer_id")
+        tickets.groupBy("customer_id", "priority")
+        .agg(F.count("*").alias("tickets"))
+        .join(customers, "customer_id", "left_semi")
         .groupBy("priority")
         .agg(F.sum("tickets").alias("tickets"))
         .withColumn("share_pct", percent("tickets", grand_total("tickets")))

@@ -17,12 +17,10 @@ _BITS_PER_WORD = 64
 
 def feature_adoption(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """Readings and customers per feature, and those customers' share of all customers with any usage."""
-    per_customer = (
+    per_feature = (
         usage.groupingSets([["customer_id", "feature_used"], ["customer_id"]], "customer_id", "feature_used")
         .agg(F.count("*").alias("readings"))
-    )
-    per_feature = (
-        drop_orphans(per_customer, customers, "customer_id")
+        .join(customers, "customer_id", "left_semi")
         .groupBy("feature_used")
         .agg(F.sum("readings").alias("readings"), F.count("*").alias("customers"))
     )
@@ -52,7 +50,7 @@ def monthly_account_usage(usage: DataFrame, customers: DataFrame, late_after_day
         F.max("active_users_count").alias("peak_active_users"),
         F.count_if(F.datediff("received_date", "event_date") > late_after_days).alias("late_readings"),
     )
-    return drop_orphans(totals, customers, "customer_id").withColumn("month", month_label("month"))
+    return totals.join(customers, "customer_id", "left_semi").withColumn("month", month_label("month"))
 
 
 def usage_before_churn(usage: DataFrame, subscriptions: DataFrame, weeks: int = 16) -> DataFrame:

@@ -1,29 +1,39 @@
 """Joins from a table with hot keys to a table with one row per key.
 
-Most reports aggregate their facts to one row per key first and then use a plain join. The joins here are for
+Most reports aggregate their facts to a few rows per key first and then use a plain join. The joins here are for
 the cases where the individual rows must meet their parent.
 
-Adaptive execution splits the partition of a hot key over as many tasks as its size needs, but only if both
-sides come straight from a shuffle and nothing downstream relies on the join's partitioning. A parent that was
-just deduplicated on the key, or a `groupBy` on the key afterwards, silently turns the splitting off. Matching
-on the key's bytes, which no other step partitions by, keeps it on. No broadcast is forced: Spark picks one
-by itself while the parent's size is under its threshold.
+While the parents are under the session's broadcast threshold, the children aren't shuffled at all. Beyond it, hot
+keys are salted. Adaptive execution alone would not do: it spots a skewed partition by its compressed size, and the
+rows of one key compress so well that a third of a table can pass unnoticed.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.functions.numbers import or_false
 
-_PARENT_KEY = "_parent_key"
+# The session setting for how many rows of one key a task should get, and its default.
+ROWS_PER_SALT_SETTING = "spark.recurra.join.rowsPerSalt"
+_ROWS_PER_SALT = 20_000
+
+# Hot keys are estimated from one row in so many, and the largest so many are salted. Neither affects the result.
+_PROBE_RATE = 64
+_MAX_HOT_KEYS = 10_000
 
 
 def join_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a text key in such a way that the children of one parent can be spread over many tasks."""
-    same_key = F.col(key).cast("binary") == F.col(_PARENT_KEY).cast("binary")
-    return children.join(parents.withColumnRenamed(key, _PARENT_KEY), same_key, how).drop(_PARENT_KEY)
+    """An inner, left, semi or anti join that never gathers the children of a hot key in one task.
+
+    The first column of `children` other than `key` decides how those are spread, so it should be their own id.
+    """
+    if _fits_broadcast(parents):
+        joined = children.join(parents, key, how)
+    else:
+        joined = _salted_join(children, parents, key, how)
+    return joined.select(*children.columns, *(name for name in joined.columns if name not in children.columns))
 
 
 def drop_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -45,3 +55,39 @@ def flag_known(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 def stack(*frames: DataFrame) -> DataFrame:
     """Put the rows of several frames under each other by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark, going by its own size estimate and threshold, will broadcast `df` in a join."""
+    estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salted_join(children: DataFrame, parents: DataFrame, key: str, how: str) -> DataFrame:
+    """Deal the children of each hot key, null included, over as many salts as their number needs.
+
+    Only the parents of hot keys are repeated. Probe and salts are hashes of the rows' own values,
+    so both sides, and any retried task, arrive at the same ones.
+    """
+    settings = children.sparkSession.conf
+    rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(_ROWS_PER_SALT)))
+    most_salts = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+    child_id = next(name for name in children.columns if name != key)
+
+    hot_keys = (
+        children.where(F.pmod(F.xxhash64(key, child_id), F.lit(_PROBE_RATE)) == 0)
+        .groupBy(F.col(key).alias("_hot_key"))
+        .agg(F.ceil(F.count("*") * _PROBE_RATE / rows_per_salt).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_hot_key")
+        .limit(_MAX_HOT_KEYS)
+    )
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_salts)).cast("int")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        looked_up = side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return looked_up.select(*side.columns, salt.alias("_salt"))
+
+    spread_children = salted(children, F.pmod(F.hash(child_id), salts))
+    repeated_parents = salted(parents, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread_children.join(repeated_parents, [key, "_salt"], how).drop("_salt")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recurra.functions.numbers import grand_total
+from recurra.functions.numbers import grand_total, or_zero
 
 _BLOCK_BITS = 16
 
@@ -16,7 +16,8 @@ def exact_median(df: DataFrame, column: str) -> Column:
     65,536 such blocks, so no window sees more rows than that.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
-    counts = counts.withColumn("block", F.shiftright("value", _BLOCK_BITS))
+    # With a block that is known not to be null, the join adds no filter and both uses of the counts share a shuffle.
+    counts = counts.withColumn("block", F.shiftright(or_zero("value"), _BLOCK_BITS))
     holds_middle = F.col("total").between(2 * (F.col("through") - F.col("rows")), 2 * F.col("through"))
 
     middle_blocks = (

@@ -29,9 +29,9 @@ _OPTIONAL_COLUMNS = ("line_no", "received_date")
 _ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as a folder of CSV files, in place of the folder's earlier contents."""
-    df.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write `df` as a folder of CSV files, by default in place of an earlier version."""
+    df.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

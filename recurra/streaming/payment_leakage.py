@@ -30,7 +30,7 @@ def stream_payment_leakage(
         report.merge(reconciliation.leakage_totals(cleaning.type_invoice_amounts(invoices), subscriptions), batch)
 
     leaked = read_export_stream(spark, data_dir, "invoices", pace).where(is_leaked())
-    run_into_table(first_sightings(leaked), table, add, pace)
+    run_into_table(first_sightings(leaked), table, add, pace, stateful=True)
     return report.read()
 
 

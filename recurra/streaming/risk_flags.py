@@ -55,7 +55,7 @@ def stream_risk_flags(
         flags.merge(judged.select("customer_id", judged_in, *FLAGS), batch)
 
     totals = activity.groupBy("key_kind", "key").agg(*signals.signal_totals(F.lit(as_of), rules))
-    run_into_table(totals, table, judge, pace)
+    run_into_table(totals, table, judge, pace, stateful=True)
     scored = flags.read().select("customer_id", *FLAGS, signals.flag_count().alias("risk_flag_count"))
     return scored.where(F.col("risk_flag_count") > 0)
 

@@ -57,19 +57,27 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: st
         query.stop()
 
 
-def run_into_table(stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, str], None], pace: Pace) -> None:
+def run_into_table(
+    stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, str], None], pace: Pace, stateful: bool = False
+) -> None:
     """Give `apply` every micro-batch once, with a name that sorts in the order of the batches.
 
-    `apply` must end by committing to `table` under that name. After a stop Spark repeats the last batch; if the
-    table already has it, the batch is only read through, so that the query's own state moves on as well.
+    `apply` must end by committing to `table` under that name. After a stop Spark repeats the last batch,
+    which is then passed over if the table already has it.
+
+    The state of a `stateful` stream only moves on if the whole batch is computed. `apply` can't promise that, as a
+    join with an empty table is never run, so such a batch is computed into the cache first.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         batch = f"batch-{batch_id:012d}"
-        if table.has(batch):
-            rows.write.format("noop").mode("append").save()
-        else:
-            apply(rows, batch)
+        try:
+            if stateful:
+                rows.persist().write.format("noop").mode("append").save()
+            if not table.has(batch):
+                apply(rows, batch)
+        finally:
+            rows.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     run_stream(stream.sparkSession, writer, f"{table.path}/checkpoint", pace)

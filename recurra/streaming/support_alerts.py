@@ -9,7 +9,6 @@ from recurra.dataset import Dataset
 from recurra.operators import alerts, cleaning
 from recurra.operators.signals import RiskRules
 from recurra.primitives.groups import last_per_key
-from recurra.primitives.joins import drop_orphans
 from recurra.session import output_folder
 from recurra.sources.stored_tables import MergedTable, StoredTable
 from recurra.streaming.runner import MAX_DELTAS, Pace, read_export_stream, run_into_table, run_stream
@@ -38,7 +37,7 @@ def stream_ticket_alerts(
     raised = MergedTable(StoredTable(spark, f"{output_dir}/ticket_alerts", _ALERTS_SCHEMA), newest, MAX_DELTAS)
 
     def revise(tickets: DataFrame, batch: str) -> None:
-        new_days = drop_orphans(alerts.urgent_ticket_days(tickets), customers, "customer_id")
+        new_days = alerts.urgent_ticket_days(tickets).join(customers, "customer_id", "left_semi")
         days.merge(new_days, batch)
         raised.merge(_affected_alerts(days.read(), new_days, rules), batch)
 

@@ -17,8 +17,7 @@ def stream_weekly_usage(
 ) -> DataFrame:
     """Clean readings as they arrive and add them to the table `weekly_usage/`, however late they are.
 
-    The totals are additive, so the table is all the state there is. That keeps the query stateless,
-    and adaptive execution stays free to split the join for a very large account.
+    The totals are additive, so the small table is all the state there is.
     """
     customers = Dataset(spark, data_dir).customer_ids
     table = StoredTable(spark, f"{output_folder(spark, output_dir, 'stream')}/weekly_usage", _SCHEMA)
@@ -28,7 +27,7 @@ def stream_weekly_usage(
         totals.merge(usage.weekly_feature_usage(readings, customers), batch)
 
     readings = cleaning.repair_usage_events(read_export_stream(spark, data_dir, "usage_events", pace))
-    run_into_table(readings.drop("event_id", "received_date"), table, add, pace)
+    run_into_table(readings.drop("received_date"), table, add, pace)
     return totals.read()
 
 
