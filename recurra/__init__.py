@@ -1,3 +1 @@
 """Revenue, churn and billing analytics for subscription businesses, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -35,7 +35,7 @@ class Dataset:
 
     @cached_property
     def subscriptions(self) -> DataFrame:
-        return cleaning.clean_subscriptions(self.raw("subscriptions"), self.customer_ids)
+        return cleaning.clean_subscriptions(self.raw("subscriptions"), self.raw("customers"))
 
     @cached_property
     def invoices(self) -> DataFrame:

@@ -16,6 +16,12 @@ MONTH_ZERO = date(2000, 1, 1)
 ISO_DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def first_of_month(day: date, shift: int = 0) -> date:
+    """The first day of the month that lies `shift` months after that of `day`, for working out parameters."""
+    year, month = divmod(day.year * 12 + day.month - 1 + shift, 12)
+    return date(year, month + 1, 1)
+
+
 def month_number(day: ColumnOrName | date) -> Column:
     """Number the month of a day, counting from January 2000."""
     day = F.lit(day) if isinstance(day, date) else day
@@ -27,12 +33,6 @@ def month_start(number: ColumnOrName) -> Column:
     return F.add_months(F.lit(MONTH_ZERO), number)
 
 
-def month_start_before(day: date, months: int) -> date:
-    """The first day of the month that lies `months` months before that of `day`."""
-    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
-    return date(year, month + 1, 1)
-
-
 def month_label(number: ColumnOrName) -> Column:
     """A numbered month as `yyyy-MM`."""
     return month_of(month_start(number))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recurra.functions import ColumnOrName, as_column
+from recurra.functions.dates import parse_iso_date
 from recurra.functions.numbers import money
 
 # What exporting tools write in a field that has no value.
@@ -43,3 +44,19 @@ def parse_amount(text: ColumnOrName) -> Column:
     is no number or has more than ten digits before the dot.
     """
     return money(F.regexp_replace(text, "[^0-9.]", "").try_cast("decimal(12,2)"))
+
+
+def parse_strictly(column: str, data_type: str) -> Column:
+    """Convert a text column. Empty text is no value; any other that doesn't fit raises an error that names it."""
+    text = F.col(column)
+    if data_type == "string":
+        return text
+    if data_type == "date":
+        value = parse_iso_date(text)
+    elif data_type in ("int", "bigint"):
+        # Data frame tools print the integers of a column with gaps as 12.0.
+        value = F.when(text.contains("."), F.regexp_replace(text, r"\.0+\z", "")).otherwise(text).try_cast(data_type)
+    else:
+        value = text.try_cast(data_type)
+    malformed = F.raise_error(F.concat(F.lit(f"Malformed {data_type} in column {column}: "), text))
+    return F.when(text != "", F.coalesce(value, malformed))

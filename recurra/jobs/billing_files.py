@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from recurra.dataset import Dataset
 from recurra.functions.dates import month_of
 from recurra.functions.numbers import or_false
+from recurra.primitives.frames import stack
 from recurra.primitives.groups import last_per_key
-from recurra.primitives.joins import drop_orphans, find_orphans, stack
+from recurra.primitives.joins import drop_orphans, find_orphans
 from recurra.session import materialize, output_folder, run_together
 from recurra.sources.billing_lines import ACCEPTED, HARMLESS_VERDICTS, INVOICE_SCHEMA, parse_billing_lines
 from recurra.sources.schemas import RAW_SCHEMAS, ddl

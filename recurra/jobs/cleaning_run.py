@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recurra.jobs.quality import write_quality_log
 from recurra.operators import audit, cleaning, rules
-from recurra.primitives.joins import stack
+from recurra.primitives.frames import stack
 from recurra.session import output_folder, run_together
 from recurra.sources.csv_files import read_csv, read_raw_csv, write_csv
 from recurra.sources.files import Folder

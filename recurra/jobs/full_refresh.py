@@ -13,7 +13,7 @@ from recurra.errors import DataQualityError
 from recurra.functions.numbers import money_total
 from recurra.jobs.quality import write_quality_log
 from recurra.operators import churn, cleaning, reconciliation, revenue, risk, rules, support
-from recurra.primitives.joins import stack
+from recurra.primitives.frames import stack
 from recurra.session import output_folder, run_together
 from recurra.sources.files import Folder
 from recurra.sources.schemas import CORE_TABLES
@@ -21,6 +21,8 @@ from recurra.sources.tables import Tables, export_path, read_exports, write_tabl
 
 logger = logging.getLogger(__name__)
 
+STATUS_FILE = "_STATUS"
+
 # Each standing report with the column that is summed as its control total, and how it follows from the clean tables.
 STANDING_REPORTS: dict[str, tuple[str, Callable[[Tables, date], DataFrame]]] = {
     "at_risk_accounts": ("risk_flag_count", risk.at_risk_accounts),
@@ -45,25 +47,28 @@ STANDING_REPORTS: dict[str, tuple[str, Callable[[Tables, date], DataFrame]]] = {
 
 
 class Stages:
-    """The stages of one run. Each has a folder, in which a marker is placed once all its work is done.
+    """The stages of one run. Each has a folder, whose `_STATUS` file says "finished" only once all its work is done.
 
-    The marker names the state of the input files. A stage is done again if its marker is missing,
+    The status names the state of the input files. A stage is done again if it isn't finished,
     as after a stop, or if it was made from other inputs.
     """
 
     def __init__(self, spark: SparkSession, run_dir: str, input_state: str):
         self._spark = spark
         self._run_dir = run_dir
-        self._marker = f"_FINISHED_{input_state}"
+        self._finished = f"finished from inputs {input_state}"
 
     def run(self, name: str, work: Callable[[str], object]) -> None:
         """Call `work` with the stage's folder, unless the stage is finished."""
         path = f"{self._run_dir}/{name}"
-        if Folder(self._spark, path).has(self._marker):
-            logger.info("Stage %s is already finished.", name)
-            return
+        folder = Folder(self._spark, path)
+        if folder.has(STATUS_FILE):
+            if folder.read_text(STATUS_FILE) == self._finished:
+                logger.info("Stage %s is already finished.", name)
+                return
+            folder.write_text(STATUS_FILE, "out of date")
         work(path)
-        Folder(self._spark, path).write_text(self._marker, "")
+        folder.write_text(STATUS_FILE, self._finished)
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Run a stage that stores `rows`, and return the stored rows."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurra.business import AS_OF
 from recurra.dataset import Dataset
-from recurra.functions.dates import month_start_before
+from recurra.functions.dates import first_of_month
 from recurra.models.churn import predict_churn
 from recurra.models.segments import segment_accounts
 from recurra.operators.risk_history import churn_training_set
@@ -29,7 +29,7 @@ def churn_prediction(
     output_dir = output_folder(spark, output_dir, "models")
     examples = churn_training_set(Dataset(spark, data_dir).tables, as_of)
     examples = write_table(examples, f"{output_dir}/churn_training_set")
-    forecast = predict_churn(examples, test_from=month_start_before(as_of, 3) - timedelta(1))
+    forecast = predict_churn(examples, test_from=first_of_month(as_of, -3) - timedelta(1))
 
     report = {
         "intercept": forecast.model.intercept,

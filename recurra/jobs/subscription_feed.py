@@ -10,7 +10,7 @@ from recurra.functions.numbers import money
 from recurra.operators import changes, cleaning
 from recurra.session import output_folder
 from recurra.sources.schemas import RAW_SCHEMAS, ddl
-from recurra.sources.stored_tables import MergedTable, StoredTable
+from recurra.sources.stored_tables import MAX_DELTAS, MergedTable, StoredTable
 from recurra.sources.tables import write_table
 
 
@@ -21,6 +21,7 @@ def upsert_subscriptions(
 
     The table holds each subscription's newest entry, deletes included. So neither the order nor the batching
     of deliveries matters, and a stopped run goes on with the first batch that wasn't committed.
+    A batch only writes its own rows; the table as a whole is rewritten once, at the end.
     """
     data = Dataset(spark, data_dir)
     current = stored_subscriptions(spark, output_folder(spark, output_dir, "subscriptions"))
@@ -28,6 +29,7 @@ def upsert_subscriptions(
     current.table.append(changes.as_first_entries(data.raw("subscriptions")), "start")
     for name, updates in _delivery_batches(data.raw("subscription_updates"), batches):
         current.merge(updates, name)
+    current.compact()
 
     live = current.read().where(~F.col("is_deleted"))
     live = live.select(*RAW_SCHEMAS["subscriptions"], F.col("update_id").alias("last_update_id"))
@@ -37,7 +39,7 @@ def upsert_subscriptions(
 def stored_subscriptions(spark: SparkSession, output_dir: str) -> MergedTable:
     """The table that `upsert_subscriptions` maintains."""
     table = StoredTable(spark, f"{output_dir}/subscriptions", ddl(RAW_SCHEMAS["subscription_updates"]))
-    return MergedTable(table, changes.newest_entries)
+    return MergedTable(table, changes.newest_entries, MAX_DELTAS)
 
 
 def publish_subscription_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,14 +53,15 @@ def publish_subscription_versions(spark: SparkSession, data_dir: str, output_dir
 
 
 def _delivery_batches(updates: DataFrame, batches: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut the feed into consecutive ranges of `update_id`, its order of delivery.
+    """Cut the feed into ranges of `update_id`, its order of delivery: about `batches` to twice as many.
 
-    A batch's name includes the size of the feed, so an update that turns up later inside an old range is not missed.
+    The ranges are aligned to a power of two and named for their size too. So as the feed grows, the finished ones
+    keep their names and are passed over, while one that a straggler has joined is merged again.
     """
-    lowest, highest, size = updates.agg(F.min("update_id"), F.max("update_id"), F.count("*")).first()
-    if size == 0:
+    lowest, highest = updates.agg(F.min("update_id"), F.max("update_id")).first()
+    if lowest is None:
         return
-    width = (highest - lowest) // batches + 1
-    for first in range(lowest, highest + 1, width):
-        last = min(first + width - 1, highest)
-        yield f"updates-{first}-to-{last}-of-{size}", updates.where(F.col("update_id").between(first, last))
+    bits = max((highest - lowest + 1) // batches, 1).bit_length() - 1
+    for number, size in sorted(updates.groupBy(F.shiftright("update_id", bits)).count().collect()):
+        first, last = number << bits, ((number + 1) << bits) - 1
+        yield f"{size}-updates-from-{first}-to-{last}", updates.where(F.col("update_id").between(first, last))

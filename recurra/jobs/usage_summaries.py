@@ -1,15 +1,14 @@
 """Stored summaries of the usage table, which spare later questions a scan of all readings."""
 
 from collections.abc import Iterator, Sequence
-from datetime import date
-from itertools import pairwise
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.business import AS_OF
 from recurra.dataset import Dataset
-from recurra.functions.dates import month_start_before
+from recurra.functions.dates import first_of_month
 from recurra.operators import usage
 from recurra.session import materialize, output_folder
 from recurra.sources.stored_tables import StoredTable
@@ -23,11 +22,15 @@ _MONTHLY_SCHEMA = (
 def incremental_usage_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Build the table `monthly_usage/` from three deliveries: what arrived before, in and after the month of `as_of`."""
+    """Bring the table `monthly_usage/` up to date, one delivery of readings at a time.
+
+    A first run makes three deliveries: what arrived before, in and after the month of `as_of`. A later run, or one
+    that follows a stop, goes on after the last day that was loaded. The export must hold whole days of arrival.
+    """
     data = Dataset(spark, data_dir)
     summary = stored_monthly_usage(spark, output_folder(spark, output_dir, "usage"))
-    borders = [month_start_before(as_of, 0), month_start_before(as_of, -1)]
-    for name, readings in _deliveries(data.usage_events, borders):
+    month_ends = [first_of_month(as_of, shift) - timedelta(1) for shift in (0, 1)]
+    for name, readings in _pending_deliveries(data.usage_events, month_ends, summary.batches()):
         load_usage_delivery(summary, readings, data.customer_ids, name)
     return summary.read()
 
@@ -69,9 +72,16 @@ def approx_active_customers(spark: SparkSession, data_dir: str, output_dir: str
     return usage.estimate_active_customers(sketches)
 
 
-def _deliveries(readings: DataFrame, borders: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
-    """Split readings by their day of arrival; each border opens a new delivery."""
-    for opens, closes in pairwise([None, *borders, None]):
-        delivery = readings if opens is None else readings.where(F.col("received_date") >= opens)
-        delivery = delivery if closes is None else delivery.where(F.col("received_date") < closes)
-        yield f"received-{opens or 'first'}-to-{closes or 'last'}", delivery
+def _pending_deliveries(
+    readings: DataFrame, closing_days: Sequence[date], loaded: Sequence[str]
+) -> Iterator[tuple[str, DataFrame]]:
+    """Split the readings that arrived since the `loaded` deliveries. Each is named for its last day of arrival."""
+    latest = readings.agg(F.max("received_date")).first()[0]
+    if latest is None:
+        return
+    done = max(map(date.fromisoformat, loaded), default=None)
+    for closes in sorted({*(day for day in closing_days if day < latest), latest}):
+        if done is None or done < closes:
+            since_last = F.lit(True) if done is None else F.col("received_date") > done
+            yield closes.isoformat(), readings.where(since_last & (F.col("received_date") <= closes))
+            done = closes

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recurra.errors import DataQualityError
 from recurra.functions.dates import month_label, month_number
 from recurra.operators import audit, cleaning
-from recurra.primitives.joins import stack
+from recurra.primitives.frames import stack
 from recurra.session import output_folder, run_together
 from recurra.sources.files import Folder
 from recurra.sources.schemas import CORE_TABLES

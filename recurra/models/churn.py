@@ -13,6 +13,7 @@ from recurra.models import logistic
 from recurra.models.logistic import LogisticModel, indicator, on_grid
 from recurra.operators.risk_history import CHURN_HORIZON_DAYS
 from recurra.operators.signals import RiskRules
+from recurra.primitives.frames import literal_table
 
 # Keeps a drop of exactly 30% from counting as more because of floating-point error in the means.
 _TOLERANCE = 1e-6
@@ -58,7 +59,8 @@ def predict_churn(training_set: DataFrame, test_from: date) -> ChurnForecast:
     known_by_then = F.col("cutoff_date") <= test_from - timedelta(CHURN_HORIZON_DAYS)
     model = logistic.fit_logistic(training_set.where(known_by_then), churn_features(), "churned")
 
-    held_out = training_set.where(F.col("cutoff_date") >= test_from).withColumn("churn_probability", model.probability())
+    held_out = training_set.where(F.col("cutoff_date") >= test_from)
+    held_out = held_out.withColumn("churn_probability", model.probability())
     scores = {"model": F.col("churn_probability"), "four_flag_rule": sum(warning_terms().values())}
     return ChurnForecast(
         model,
@@ -82,4 +84,4 @@ def churn_flag_weights(training_set: DataFrame, penalty: float = 0.0005, rules:
         labels, rows = np.array([cell.label for cell in cells]), np.array([cell.rows for cell in cells])
         coefficients = logistic.solve_ridge_logistic(design, labels, rows, penalty)
         weights = list(zip(terms, coefficients.tolist(), np.exp(coefficients).tolist(), (rows @ design).tolist()))
-    return spark.createDataFrame(weights, "term string, coefficient double, odds_ratio double, term_rows bigint")
+    return literal_table(spark, weights, "term string, coefficient double, odds_ratio double, term_rows bigint")

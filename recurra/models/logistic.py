@@ -88,11 +88,11 @@ def score_quality(rows: DataFrame, outcome: str, scores: Mapping[str, Column]) -
 
     Ties count half. Rows are counted per distinct score, of which models on few-valued features have few.
     """
-    hit = F.col(outcome)
     per_score = (
         rows.unpivot(outcome, [score.cast("double").alias(name) for name, score in scores.items()], "scorer", "score")
         .groupBy("scorer", "score")
-        .agg(F.count("*").alias("cases"), F.count_if(hit).alias("hits"), F.count_if(~hit).cast("double").alias("misses"))
+        .agg(F.count("*").alias("cases"), F.count_if(outcome).alias("hits"))
+        .withColumn("misses", (F.col("cases") - F.col("hits")).cast("double"))
     )
     outranked = F.sum("misses").over(Window.partitionBy("scorer").orderBy("score")) - F.col("misses") / 2
     return (

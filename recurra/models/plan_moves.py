@@ -22,18 +22,17 @@ def fit_chain(runs: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     Each entry has the state's `customer_months`, its `mean_mrr` over them, the customers `present` in it now,
     and the probabilities of its `moves`. A state that nobody has been seen to leave or stay in keeps its customers.
     """
-    state = F.col("state")
+    state, stays = F.col("state"), F.sum(F.col("months") - 1)
 
-    def moves_to(goal: str) -> Column:
-        return F.count_if(F.col("next_state") == goal) + F.when(state == goal, F.sum(F.col("months") - 1)).otherwise(0)
+    def probability(goal: str) -> Column:
+        moves = F.count_if(F.col("next_state") == goal) + F.when(state == goal, stays).otherwise(0)
+        return F.coalesce(ratio(moves, stays + F.count("next_state")), (state == goal).cast("double"))
 
-    all_moves = F.sum("months") - F.count_if(F.col("next_state").isNull())
-    probabilities = [F.coalesce(ratio(moves_to(goal), all_moves), (state == goal).cast("double")) for goal in PLAN_STATES]
     observed = _entry(
         F.sum("months"),
         ratio(F.sum(F.col("mrr") * F.col("months")), F.sum("months")),
         F.count_if(F.col("next_state").isNull()),
-        F.array(*probabilities),
+        F.array(*map(probability, PLAN_STATES)),
     )
 
     def entry_of(name: str) -> Column:
@@ -75,8 +74,8 @@ def lifetime_value_by_tier(
     """
 
     def equation(entry: Column, place: Column) -> Column:
-        weights = F.transform(entry["moves"], lambda chance, goal: (goal == place).cast("int") - monthly_discount * chance)
-        return F.array_append(weights, entry["mean_mrr"])
+        weights = ((place == goal).cast("int") - monthly_discount * entry["moves"][goal] for goal in _PLACES)
+        return F.array(*weights, entry["mean_mrr"])
 
     place = F.col("place")
     return (

@@ -7,8 +7,9 @@ from recurra.business import HIGHEST_CSAT, LOWEST_CSAT, unpaid_amount
 from recurra.functions.numbers import money
 from recurra.functions.sketches import distinct_sketch
 from recurra.operators import rules
+from recurra.primitives.frames import stack
 from recurra.primitives.groups import repeat_rows
-from recurra.primitives.joins import drop_orphans, find_orphans, flag_known, join_parent, stack
+from recurra.primitives.joins import drop_orphans, find_orphans, flag_known, join_parent
 from recurra.sources.schemas import CORE_TABLES
 from recurra.sources.tables import Tables
 
@@ -45,12 +46,29 @@ def dropped_rows(raw: Tables) -> DataFrame:
         entries("customers", _later_lines(raw.customers), F.lit("repeated_key")),
         entries("subscriptions", find_orphans(raw.subscriptions, customers, "customer_id"), orphan),
         entries("invoices", repeat_rows(invoices, "extra_copies"), F.lit("exact_copy")),
-        entries("invoices", find_orphans(raw.invoices, subscriptions, "subscription_id").distinct(), orphan),
+        entries("invoices", find_orphans(invoices, subscriptions, "subscription_id"), orphan),
         entries("usage_events", find_orphans(raw.usage_events, customers, "customer_id"), orphan),
         entries("support_tickets", bad_tickets, F.when(F.col("is_known"), "invalid_csat").otherwise(orphan)),
     )
 
 
+def suspected_duplicates(raw: Tables) -> DataFrame:
+    """Readings and tickets that agree in everything but their id and day of arrival, as one row per group.
+
+    Cleaning keeps them, because two real events can look alike, so every report counts them several times.
+    """
+
+    def groups(table: str) -> DataFrame:
+        keys = CORE_TABLES[table]
+        content = [name for name in raw[table].columns if name not in (keys.id_column, "received_date")]
+        ids = [F.min(keys.id_column).alias("first_id"), F.max(keys.id_column).alias("last_id")]
+        repeated = raw[table].groupBy(*content).agg(*ids, F.count("*").alias("records")).where(F.col("records") > 1)
+        day = F.col(keys.date_column).alias("day")
+        return repeated.select(F.lit(table).alias("table_name"), "customer_id", day, "first_id", "last_id", "records")
+
+    return stack(groups("usage_events"), groups("support_tickets"))
+
+
 def key_violations(tables: Tables) -> DataFrame:
     """Nine checks: rows beyond the first of each primary key, and rows whose foreign key has no parent."""
     return stack(*(_key_checks(tables, name) for name in CORE_TABLES))

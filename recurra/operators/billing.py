@@ -10,7 +10,8 @@ from recurra.functions.dates import add_months_stepwise, index_range, month_labe
 from recurra.functions.numbers import money, money_sum, money_total, or_false, rounded_percent
 from recurra.operators.lifecycle import PLAN_ORDER, with_successor
 from recurra.operators.reconciliation import billed_and_collected
-from recurra.primitives.joins import drop_orphans, join_parent, stack
+from recurra.primitives.frames import stack
+from recurra.primitives.joins import drop_orphans, join_parent
 from recurra.primitives.sampling import sample_rows
 
 

@@ -1,8 +1,11 @@
 """The feed of subscription changes. Each update carries the whole row and may arrive late or more than once."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recurra.functions.numbers import or_false
 from recurra.primitives.groups import last_per_key
 from recurra.primitives.ordering import OrderedGroups
 
@@ -47,3 +50,10 @@ def subscription_versions(subscriptions: DataFrame, updates: DataFrame) -> DataF
             *(name for name in subscriptions.columns if name != "subscription_id"),
         )
     )
+
+
+def subscriptions_at(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The raw subscription table as it stood at `moment`, on which any report can be run again."""
+    instant = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    was_valid = ~or_false(F.col("valid_from") > instant) & ~or_false(F.col("valid_to") <= instant)
+    return versions.where(was_valid).drop("version", "valid_from", "valid_to")

@@ -7,7 +7,8 @@ from recurra.business import UNSPECIFIED_FEATURE, is_active, is_cancelled
 from recurra.functions.numbers import annual, money_total, or_zero, percent
 from recurra.operators.lifecycle import latest_plan
 from recurra.operators.reconciliation import billed_and_collected, collection_rate
-from recurra.primitives.joins import drop_orphans, stack
+from recurra.primitives.frames import stack
+from recurra.primitives.joins import drop_orphans
 from recurra.sources.tables import Tables
 
 CUSTOMER_DIMENSIONS = ("industry", "company_size_band", "acquisition_channel")

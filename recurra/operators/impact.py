@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.business import is_failed, unpaid_amount
@@ -12,7 +12,7 @@ from recurra.operators import risk_history, signals
 from recurra.operators.lifecycle import plans_in_force
 from recurra.operators.risk_history import CHURN_HORIZON_DAYS
 from recurra.operators.signals import RiskRules
-from recurra.primitives.joins import stack
+from recurra.primitives.frames import literal_table, stack
 from recurra.sources.tables import Tables
 
 DAYS_PER_YEAR = 365
@@ -39,8 +39,7 @@ def retention_action_impact(
     An account can fall under several actions, so the values don't add up. The losses rest on observed
     differences, which are not proof of cause.
     """
-    assumptions = F.array(*(F.struct(F.lit(action), F.lit(float(share))) for action, share in success.items()))
-    actions = tables.customers.sparkSession.tvf.inline(assumptions).toDF("action", "assumed_success")
+    actions = literal_table(tables.customers.sparkSession, success.items(), "action string, assumed_success double")
     losses = stack(_excess_churn(tables, as_of, rules), _open_failed_invoices(tables, as_of))
     return (
         actions.join(losses, "action", "left")
@@ -78,20 +77,21 @@ def _excess_churn(tables: Tables, as_of: date, rules: RiskRules) -> DataFrame:
         F.sum(F.when(is_today, F.col("mrr") * 12)).alias("exposed"),
     )
 
-    def total(name: str, targeted: bool = True):
+    def total(name: str, targeted: bool = True) -> Column:
         return F.sum(F.when(F.col("targeted") == targeted, F.col(name)))
 
-    horizons = F.when(F.col("action") == "assign_success_managers", DAYS_PER_YEAR / CHURN_HORIZON_DAYS).otherwise(1)
-    staying, others_staying = (
-        F.pow(1 - ratio(total("churned", targeted), total("observed", targeted)), horizons) for targeted in (True, False)
-    )
+    def share_staying(targeted: bool) -> Column:
+        horizons = F.when(F.col("action") == "assign_success_managers", DAYS_PER_YEAR / CHURN_HORIZON_DAYS).otherwise(1)
+        return F.pow(1 - ratio(total("churned", targeted), total("observed", targeted)), horizons)
+
+    excess_churn = F.greatest(share_staying(targeted=False) - share_staying(targeted=True), F.lit(0))
     return (
         cells.unpivot([name for name in cells.columns if name not in addressed], list(addressed), "action", "targeted")
         .groupBy("action", "company_size_band")
         .agg(
             total("accounts").alias("accounts"),
             total("exposed").alias("exposed"),
-            money(total("exposed") * F.greatest(others_staying - staying, F.lit(0))).alias("loss"),
+            money(total("exposed") * excess_churn).alias("loss"),
         )
         .groupBy("action")
         .agg(*(F.sum(name).alias(name) for name in ("accounts", "exposed", "loss")))

@@ -9,7 +9,8 @@ from recurra.business import HIGHEST_CSAT, LOWEST_CSAT, UNKNOWN_INDUSTRY, UNSPEC
 from recurra.functions.numbers import or_zero
 from recurra.functions.text import tidy_label
 from recurra.operators import cleaning, rules
-from recurra.primitives.joins import drop_orphans, stack
+from recurra.primitives.frames import stack
+from recurra.primitives.joins import drop_orphans
 from recurra.primitives.median import exact_median
 from recurra.sources.tables import Tables
 

@@ -13,8 +13,8 @@ from recurra.business import PLAN_TIERS, is_active
 from recurra.functions.dates import month_label, month_number, month_start, quarter_label
 from recurra.functions.numbers import money, money_total, or_zero, percent, ratio
 from recurra.operators.lifecycle import PLAN_ORDER
+from recurra.primitives.frames import stack
 from recurra.primitives.groups import last_per_key
-from recurra.primitives.joins import stack
 from recurra.primitives.months import balance, changes_per_month
 from recurra.primitives.ordering import OrderedGroups
 

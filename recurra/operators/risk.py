@@ -4,17 +4,18 @@ The windows look back from `as_of` and have no upper end, so rows dated later co
 For scores that use only what had happened by a past day, see `risk_history`.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.business import HIGHEST_CSAT, is_active
-from recurra.functions.numbers import or_zero, rounded_percent
+from recurra.functions.numbers import annual, or_zero, rounded_percent
 from recurra.operators import signals
 from recurra.operators.lifecycle import latest_plan
 from recurra.operators.signals import FLAGS, RiskRules
-from recurra.primitives.joins import join_parent, stack
+from recurra.primitives.frames import stack
+from recurra.primitives.joins import join_parent
 from recurra.primitives.ordering import OrderedGroups
 from recurra.sources.tables import Tables
 
@@ -102,11 +103,26 @@ def at_risk_accounts(tables: Tables, as_of: date, limit: int = 50, rules: RiskRu
 
 
 def scored_accounts(tables: Tables, as_of: date, rules: RiskRules = RiskRules()) -> DataFrame:
-    """One row per customer whose latest plan is active, with that plan's tier and price and the four flags."""
-    accounts = latest_plan(tables.subscriptions, "plan_tier", "mrr_amount", "status").where(is_active())
-    evidence = accounts.join(current_signals(tables, as_of, rules), "customer_id", "left")
-    return signals.with_risk_score(evidence, rules).select(
-        "customer_id", "plan_tier", F.col("mrr_amount").alias("mrr"), *FLAGS, "risk_flag_count"
+    """One row per customer whose latest plan is active, with that plan, its price as `mrr`, and the four flags."""
+    accounts = latest_plan(tables.subscriptions, "plan_tier", "billing_cycle", "mrr_amount", "status")
+    evidence = accounts.where(is_active()).join(current_signals(tables, as_of, rules), "customer_id", "left")
+    scored = signals.with_risk_score(evidence, rules).select(*accounts.columns, *FLAGS, "risk_flag_count")
+    return scored.withColumnRenamed("mrr_amount", "mrr")
+
+
+def renewals_at_risk(tables: Tables, as_of: date, within_days: int = 90, rules: RiskRules = RiskRules()) -> DataFrame:
+    """Accounts with a warning sign whose annual plan has its next anniversary within `within_days` days."""
+
+    def anniversary(years_ahead: int) -> Column:
+        return F.add_months("start_date", 12 * (as_of.year + years_ahead - F.year("start_date")))
+
+    renewal_date = F.when(anniversary(0) > as_of, anniversary(0)).otherwise(anniversary(1))
+    return (
+        scored_accounts(tables, as_of, rules)
+        .where((F.col("billing_cycle") == "Annual") & (F.col("start_date") <= as_of) & (F.col("risk_flag_count") > 0))
+        .withColumns({"renewal_date": renewal_date, "arr": annual("mrr")})
+        .where(F.col("renewal_date") <= as_of + timedelta(within_days))
+        .select("renewal_date", "customer_id", "subscription_id", "plan_tier", "arr", *FLAGS, "risk_flag_count")
     )
 
 

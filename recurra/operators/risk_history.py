@@ -10,19 +10,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recurra.functions.dates import (
-    DAYS_PER_WEEK,
-    index_range,
-    month_number,
-    month_start,
-    month_start_before,
-    whole_periods,
-)
+from recurra.functions.dates import DAYS_PER_WEEK, first_of_month, index_range, month_number, month_start, whole_periods
 from recurra.functions.numbers import grand_total, money, or_zero, percent, ratio
 from recurra.operators import signals
 from recurra.operators.lifecycle import plans_in_force
 from recurra.operators.signals import FLAGS, RiskRules
-from recurra.primitives.joins import join_parent, stack
+from recurra.primitives.frames import stack
+from recurra.primitives.joins import join_parent
 from recurra.sources.tables import Tables
 
 # An account counts as churned after a cutoff if it has no plan in force this many days later.
@@ -105,7 +99,8 @@ def with_account_details(snapshots: DataFrame, tables: Tables) -> DataFrame:
         "company_size_band",
         F.col("assigned_csm").isNotNull().alias("has_csm"),
     )
-    return snapshots.join(details, ["customer_id", "plan_start"])
+    # Every snapshot has its details. As an outer join, Spark drops it for callers that use none of them.
+    return snapshots.join(details, ["customer_id", "plan_start"], "left")
 
 
 def risk_score_history(tables: Tables, as_of: date, weeks: int = 52, rules: RiskRules = RiskRules()) -> DataFrame:
@@ -143,7 +138,7 @@ def churn_training_set(tables: Tables, as_of: date, months: int = 24, rules: Ris
 
     The month ends are taken from the `months` calendar months up to `as_of`.
     """
-    cutoffs = month_end_cutoffs(month_start_before(as_of, months - 1), as_of - timedelta(CHURN_HORIZON_DAYS))
+    cutoffs = month_end_cutoffs(first_of_month(as_of, 1 - months), as_of - timedelta(CHURN_HORIZON_DAYS))
     return with_account_details(account_snapshots(tables, cutoffs, rules), tables).select(
         "cutoff_date",
         "customer_id",

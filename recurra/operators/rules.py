@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recurra.business import is_active
 from recurra.errors import DataQualityError
 from recurra.functions.numbers import or_false
-from recurra.functions.text import parse_amount, tidy_label
+from recurra.functions.text import parse_amount, parse_strictly, tidy_label
 from recurra.primitives.groups import first_per_key
 from recurra.primitives.median import exact_median
 
@@ -46,6 +46,11 @@ def fill_missing(df: DataFrame, column: str, value: str) -> DataFrame:
     return df.withColumn(column, F.coalesce(column, F.lit(value)))
 
 
+def parse_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn `yyyy-MM-dd` text into dates. A missing date stays null and a malformed one fails the job."""
+    return df.withColumns({name: parse_strictly(name, "date") for name in columns})
+
+
 def repair_date_order(df: DataFrame, start: str, end: str) -> DataFrame:
     """Move an end that lies before its start up to the start. An open end stays open."""
     return df.withColumn(end, _at_least(F.col(end), F.col(start)))

@@ -11,7 +11,8 @@ from recurra.functions.numbers import grand_total, or_false, or_zero, percent, r
 from recurra.operators.churn import customer_churn
 from recurra.operators.lifecycle import latest_plan, plans_in_force, stop_date
 from recurra.operators.signals import RiskRules
-from recurra.primitives.joins import drop_orphans, join_parent, stack
+from recurra.primitives.frames import stack
+from recurra.primitives.joins import drop_orphans, join_parent
 from recurra.primitives.median import exact_median
 
 RESOLUTION_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}

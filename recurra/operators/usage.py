@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from recurra.business import is_cancelled
 from recurra.functions.dates import DAYS_PER_WEEK, month_label, month_number, whole_periods
-from recurra.functions.numbers import grand_total, or_zero, percent
+from recurra.functions.numbers import grand_total, money, or_zero, percent
 from recurra.functions.sketches import distinct_sketch
-from recurra.operators.lifecycle import latest_plan, observed_weeks
+from recurra.operators.lifecycle import DAYS_PER_TENURE_MONTH, latest_plan, observed_weeks
 from recurra.primitives.joins import drop_orphans, join_parent
 
 _BITS_PER_WORD = 64
@@ -70,6 +70,27 @@ def usage_before_churn(usage: DataFrame, subscriptions: DataFrame, weeks: int =
     )
 
 
+def usage_after_cancellation(usage: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """Customers who kept logging in after their latest plan was cancelled and had ended, up to `as_of`.
+
+    `unbilled_amount` is that plan's monthly price for each 30-day period since its end in which they logged in.
+    """
+    plans = latest_plan(subscriptions, "plan_tier", "end_date", "mrr_amount", "status")
+    ended = plans.where(is_cancelled()).select("customer_id", "plan_tier", "end_date", "mrr_amount")
+    period = whole_periods(F.datediff("event_date", "end_date") - 1, DAYS_PER_TENURE_MONTH)
+    return (
+        join_parent(usage.where((F.col("login_count") > 0) & (F.col("event_date") <= as_of)), ended, "customer_id")
+        .where(F.col("event_date") > F.col("end_date"))
+        .groupBy(*ended.columns)
+        .agg(
+            F.max("event_date").alias("last_login_date"),
+            F.sum("login_count").alias("logins"),
+            F.count_distinct(period).alias("unbilled_months"),
+        )
+        .withColumn("unbilled_amount", money(F.col("unbilled_months") * F.col("mrr_amount")))
+    )
+
+
 def silent_weeks(usage: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
     """The weeks without any login in each customer's latest subscription: how many, the longest run, the last run.
 

@@ -53,6 +53,11 @@ def manual_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.manual_review_queue(data.subscriptions, data.invoices)
 
 
+def suspected_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and tickets that seem to have been sent again under a new id, which cleaning doesn't remove."""
+    return audit.suspected_duplicates(read_exports(spark, data_dir))
+
+
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the five primary and four foreign keys, before and after cleaning."""
     raw = read_exports(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurra.business import AS_OF
 from recurra.dataset import Dataset
-from recurra.functions.dates import month_start_before
+from recurra.functions.dates import first_of_month
 from recurra.models import churn, payments, plan_moves
 from recurra.operators import risk_history
 from recurra.session import materialize
@@ -21,7 +21,7 @@ def payment_failure_prediction(spark: SparkSession, data_dir: str, as_of: date =
     """The chance that each charge of the last three months fails, learned from the months before."""
     data = Dataset(spark, data_dir)
     cases = materialize(payments.payment_cases(data.invoices, data.subscriptions))
-    return payments.predict_payment_failures(cases, test_from=month_start_before(as_of, 2), test_through=as_of)
+    return payments.predict_payment_failures(cases, test_from=first_of_month(as_of, -2), test_through=as_of)
 
 
 def plan_mix_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

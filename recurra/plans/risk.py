@@ -32,6 +32,11 @@ def failed_payments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return risk.failed_payments(data.invoices, data.subscriptions, as_of)
 
 
+def renewals_at_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Annual plans that renew in the next 90 days while their account shows a warning sign."""
+    return risk.renewals_at_risk(Dataset(spark, data_dir).tables, as_of)
+
+
 def risk_score_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The warning signs of every paying account in each of the last 52 weeks."""
     return risk_history.risk_score_history(Dataset(spark, data_dir).tables, as_of)

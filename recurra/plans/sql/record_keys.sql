@@ -1,6 +1,7 @@
 -- The primary and foreign key of every row, before and after cleaning.
 -- uses: clean_customers, clean_subscriptions, clean_invoices, clean_usage_events, clean_support_tickets
-SELECT 'raw' AS stage, 'customers' AS table_name, customer_id AS id, NULL AS parent_id, signup_date AS day FROM customers
+SELECT 'raw' AS stage, 'customers' AS table_name, customer_id AS id, NULL AS parent_id, signup_date AS day
+FROM customers
 UNION ALL SELECT 'raw', 'subscriptions', subscription_id, customer_id, start_date FROM subscriptions
 UNION ALL SELECT 'raw', 'invoices', invoice_id, subscription_id, invoice_date FROM invoices
 UNION ALL SELECT 'raw', 'usage_events', event_id, customer_id, event_date FROM usage_events

@@ -21,6 +21,12 @@ def usage_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.usage_before_churn(data.usage_events, data.subscriptions)
 
 
+def usage_after_cancellation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Former customers who still use the product, and what that use would have been billed at."""
+    data = Dataset(spark, data_dir)
+    return usage.usage_after_cancellation(data.usage_events, data.subscriptions, as_of)
+
+
 def silent_weeks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The weeks in which an account didn't log in at all, which means over readings don't show."""
     data = Dataset(spark, data_dir)

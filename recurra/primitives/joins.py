@@ -8,8 +8,6 @@ keys are salted. Adaptive execution alone would not do: it spots a skewed partit
 rows of one key compress so well that a third of a table can pass unnoticed.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +35,13 @@ def join_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "i
 
 
 def drop_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose key is found among the parents. A null key has no parent."""
-    return join_parent(children, parents.select(key), key, "left_semi")
+    """Keep the rows whose key is found among the parents, where it may repeat. A null key has no parent."""
+    return join_parent(children, _keys(parents, key), key, "left_semi")
 
 
 def find_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Keep exactly the rows that `drop_orphans` removes."""
-    return join_parent(children, parents.select(key), key, "left_anti")
+    return join_parent(children, _keys(parents, key), key, "left_anti")
 
 
 def flag_known(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -52,9 +50,10 @@ def flag_known(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return marked.withColumn("is_known", or_false("is_known"))
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """Put the rows of several frames under each other by column name; a column that a frame lacks is null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+def _keys(parents: DataFrame, key: str) -> DataFrame:
+    """Repeated keys do no harm in a broadcast, but a shuffle would send them all to one task."""
+    keys = parents.select(key)
+    return keys if _fits_broadcast(keys) else keys.distinct()
 
 
 def _fits_broadcast(df: DataFrame) -> bool:

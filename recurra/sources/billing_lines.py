@@ -25,6 +25,7 @@ _WHOLE_DIGITS = {"amount_paid": 10, "discount_pct": 3}
 # One field: wholly quoted with inner quotes doubled, or free of commas and quotes. The quantifiers are
 # possessive, so matching takes linear time and no stack on lines of any length.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+_NEXT_FIELD = rf"\G({_FIELD}),"
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(INVOICE_SCHEMA) - 1}}}\z"
 
 
@@ -34,9 +35,12 @@ def parse_billing_lines(lines: DataFrame) -> DataFrame:
     The verdict is the first that applies of `blank`, `bad_shape` (not seven well-formed fields), `header`,
     `missing_id`, `bad_date`, `bad_number` and `ok`.
     """
-    fields = lines.withColumn("_fields", F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),")))
-    texts = fields.withColumns({name: _unquote(F.get("_fields", place)) for place, name in enumerate(INVOICE_SCHEMA)})
-    judged = texts.withColumns({name: null_if_missing(name) for name in INVOICE_SCHEMA}).withColumn("verdict", _verdict())
+    judged = (
+        lines.withColumn("_fields", F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_NEXT_FIELD)))
+        .withColumns({name: _unquote(F.get("_fields", place)) for place, name in enumerate(INVOICE_SCHEMA)})
+        .withColumns({name: null_if_missing(name) for name in INVOICE_SCHEMA})
+        .withColumn("verdict", _verdict())
+    )
 
     values = {name: F.col(name).cast(data_type) for name, data_type in INVOICE_SCHEMA.items()}
     values["amount_due"] = parse_amount("amount_due")

@@ -5,12 +5,11 @@ Quotes are doubled as in RFC 4180, padding is kept, null is an empty field and e
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.errors import DataQualityError
-from recurra.functions.dates import parse_iso_date
-from recurra.functions.text import null_if_missing
+from recurra.functions.text import null_if_missing, parse_strictly
 from recurra.primitives.ordering import OrderedGroups
 from recurra.sources.schemas import RAW_SCHEMAS, Schema, ddl
 
@@ -36,8 +35,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read what `write_csv` wrote. A wrong header or a value of the wrong type fails the job that reads it."""
-    fields = _read_fields(spark, path, list(schema), multiline=True)
-    return fields.select(*(_typed(F.col(name), name, data_type) for name, data_type in schema.items()))
+    return _typed(_read_fields(spark, path, list(schema), multiline=True), schema)
 
 
 def read_raw_csv(
@@ -62,8 +60,9 @@ def read_raw_csv(
     if "line_no" in schema and "line_no" not in header:
         fields = _with_line_numbers(fields)
     fields = fields.withColumns({name: F.lit(None).cast("string") for name in schema if name not in fields.columns})
-    text_of = null_if_missing if missing_tokens else F.col
-    return fields.select(*(_typed(text_of(name), name, data_type) for name, data_type in schema.items()))
+    if missing_tokens:
+        fields = fields.withColumns({name: null_if_missing(name) for name in schema})
+    return _typed(fields, schema)
 
 
 def _read_fields(spark: SparkSession, path: str, names: list[str], multiline: bool) -> DataFrame:
@@ -72,24 +71,13 @@ def _read_fields(spark: SparkSession, path: str, names: list[str], multiline: bo
     return reader.csv(path, nullValue=uuid.uuid4().hex, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
 
 
+def _typed(fields: DataFrame, schema: Schema) -> DataFrame:
+    return fields.select(*(parse_strictly(name, data_type).alias(name) for name, data_type in schema.items()))
+
+
 def _with_line_numbers(fields: DataFrame) -> DataFrame:
     """Number freshly scanned records from 1, by file name and then by place in the file."""
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     in_file_order = OrderedGroups.of(fields.withColumn("_source", place), [], ["_source"])
     numbered = in_file_order.with_running_totals(line_no=F.lit(1)).rows()
     return numbered.withColumn("line_no", F.col("line_no").cast("string"))
-
-
-def _typed(text: Column, name: str, data_type: str) -> Column:
-    """Convert a field, raising an error that names the column and the value if it doesn't fit."""
-    if data_type == "string":
-        return text.alias(name)
-    if data_type == "date":
-        value = parse_iso_date(text)
-    elif data_type in ("int", "bigint"):
-        # Data frame tools print the integers of a column with gaps as 12.0.
-        value = F.regexp_replace(text, r"\.0+\z", "").try_cast(data_type)
-    else:
-        value = text.try_cast(data_type)
-    malformed = F.raise_error(F.concat(F.lit(f"Malformed {data_type} in column {name}: "), text))
-    return F.when(text != "", F.coalesce(value, malformed)).alias(name)

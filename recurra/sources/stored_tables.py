@@ -11,12 +11,15 @@ A table has one writer at a time. Nothing is ever deleted; `unused_folders` tell
 import json
 import uuid
 from collections.abc import Callable, Collection
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from recurra.sources.files import Folder
 
+# How many batches a large `MergedTable` should take on the side before it is rewritten.
+MAX_DELTAS = 16
+
 _PARTITION = "part"
 
 
@@ -35,9 +38,14 @@ class StoredTable:
         self._schema = schema
         self._partition_by = partition_by
 
+    def batches(self) -> list[str]:
+        """The names of the committed changes that have one, oldest first."""
+        names = (record.removesuffix(".json").partition("-")[2] for record in self._commits.names())
+        return [unquote(name) for name in names if name]
+
     def has(self, batch: str | None) -> bool:
         """Whether a change of that name was committed."""
-        return bool(batch) and any(name.partition("-")[2] == _record_name(batch) for name in self._commits.names())
+        return batch in self.batches()
 
     def folders(self) -> list[str]:
         """The folders under `data/` that make up the table now."""
@@ -78,8 +86,8 @@ class StoredTable:
         return [f"{folder}/{partition}" for partition in Folder(self._spark, path).names()]
 
     def _commit(self, folders: list[str], batch: str | None) -> None:
-        sequence = len(self._commits.names())
-        self._commits.publish_text(f"{sequence:010d}-{_record_name(batch)}", json.dumps(folders, indent=1))
+        record = f"{len(self._commits.names()):010d}-{quote(batch or '', safe='')}.json"
+        self._commits.publish_text(record, json.dumps(folders, indent=1))
 
 
 class MergedTable:
@@ -98,18 +106,22 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         rows = self.table.read()
-        return self._combine(rows) if self._max_deltas else rows
+        return self._combine(rows) if self._deltas() > 0 else rows
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Merge a batch in, unless it was merged before."""
-        if self._max_deltas and len(self.table.folders()) <= self._max_deltas:
-            self.table.append(rows, batch)
+        if self._deltas() < self._max_deltas:
+            self.table.append(self._combine(rows), batch)
         else:
             self.table.replace(self._combine(self.table.read().unionByName(rows)), batch)
 
+    def compact(self) -> None:
+        """Rewrite the table in merged form now, so that reading it needs no shuffle."""
+        if self._deltas() > 0:
+            self.table.replace(self.read())
 
-def _record_name(batch: str | None) -> str:
-    return f"{quote(batch or '', safe='')}.json"
+    def _deltas(self) -> int:
+        return len(self.table.folders()) - 1
 
 
 def _partition_of(folder: str) -> str:

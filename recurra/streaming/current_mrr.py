@@ -8,10 +8,11 @@ from recurra.dataset import Dataset
 from recurra.functions.numbers import MONEY, annual, money, money_total, or_false, or_zero
 from recurra.operators import changes
 from recurra.operators.changes import UPDATE_ORDER
-from recurra.primitives.joins import flag_known, stack
+from recurra.primitives.frames import stack
+from recurra.primitives.joins import flag_known
 from recurra.session import output_folder
-from recurra.sources.stored_tables import MergedTable, StoredTable
-from recurra.streaming.runner import MAX_DELTAS, Pace, read_export_stream, run_into_table
+from recurra.sources.stored_tables import MAX_DELTAS, MergedTable, StoredTable
+from recurra.streaming.runner import Pace, read_export_stream, run_into_table
 
 _TOTALS_SCHEMA = f"plan_tier string, active_subscriptions bigint, mrr {MONEY}, arr {MONEY}"
 _SHARES_SCHEMA = (

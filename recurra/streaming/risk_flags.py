@@ -10,10 +10,10 @@ from recurra.dataset import Dataset
 from recurra.functions.numbers import or_false
 from recurra.operators import cleaning, signals
 from recurra.operators.signals import FLAGS, RiskRules
-from recurra.primitives.joins import stack
+from recurra.primitives.frames import stack
 from recurra.session import output_folder
-from recurra.sources.stored_tables import MergedTable, StoredTable
-from recurra.streaming.runner import MAX_DELTAS, Pace, read_export_stream, run_into_table
+from recurra.sources.stored_tables import MAX_DELTAS, MergedTable, StoredTable
+from recurra.streaming.runner import Pace, read_export_stream, run_into_table
 
 # `judged_in` is the batch that last judged the account's usage and tickets; null on a row that only reports a payment.
 _SCHEMA = "customer_id string, judged_in string, " + ", ".join(f"{flag} boolean" for flag in FLAGS)

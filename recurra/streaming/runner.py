@@ -11,9 +11,6 @@ from recurra.sources.schemas import RAW_SCHEMAS, ddl
 from recurra.sources.stored_tables import StoredTable
 from recurra.sources.tables import export_path
 
-# How many batches a table with a row per account takes on the side before it is rewritten in merged form.
-MAX_DELTAS = 16
-
 # State is never evicted, so unless the session says otherwise it is kept on the executors' disks, not their heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,9 +44,13 @@ def read_export_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> None:
-    """Run a streaming query to its end, keeping its progress and state in `checkpoint_dir`."""
+    """Run a streaming query to its end, keeping its progress and state in `checkpoint_dir`.
+
+    The first run fixes the number of state partitions: the session's shuffle partitions, or else one per core.
+    """
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    with _defaults(spark, _STATE_DEFAULTS):
+    with _defaults(spark, _STATE_DEFAULTS | one_per_core):
         query = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
     try:
         query.awaitTermination()

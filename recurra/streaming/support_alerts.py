@@ -10,8 +10,8 @@ from recurra.operators import alerts, cleaning
 from recurra.operators.signals import RiskRules
 from recurra.primitives.groups import last_per_key
 from recurra.session import output_folder
-from recurra.sources.stored_tables import MergedTable, StoredTable
-from recurra.streaming.runner import MAX_DELTAS, Pace, read_export_stream, run_into_table, run_stream
+from recurra.sources.stored_tables import MAX_DELTAS, MergedTable, StoredTable
+from recurra.streaming.runner import Pace, read_export_stream, run_into_table, run_stream
 
 _DAYS_SCHEMA = "customer_id string, day date, tickets bigint, csat bigint"
 _ALERTS_SCHEMA = "customer_id string, alert_date date, high_priority_tickets bigint, avg_csat double"

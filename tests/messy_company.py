@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from recurra.business import AS_OF
 
 LABELS = [
-    *("Retail", "RETAIL", " retail\t", " e-COMMERCE ", "kal'derun", "3d  printing", "ÉCOLE élémentaire"),
+    *("Retail", "RETAIL", " retail\t", "\u00a0e-COMMERCE\u2003", "kal'derun", "3d  printing", "ÉCOLE élémentaire"),
     *("NAN", " nan ", "", "  ", "Unknown", "中文abc", "a\nb", None),
 ]
 NAMES = ["Plain", 'Quote "and", comma', "Two\nlines", "Back\\slash\\", " padded ", "Бюро 😀", "", "NA", None]

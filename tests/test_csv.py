@@ -27,7 +27,9 @@ HAND_WRITTEN = {
         "s,a,Growth,2025-01-01,,Monthly,-199.0,Active,New\r\n"
     ),
     "invoices": "invoice_id,subscription_id,invoice_date,amount_due,amount_paid,payment_status,discount_pct\n",
-    "usage_events": "event_id,customer_id,event_date,feature_used,active_users_count,login_count\ne,a,2025-01-01,,1,2\n",
+    "usage_events": (
+        "event_id,customer_id,event_date,feature_used,active_users_count,login_count\ne,a,2025-01-01,,1,2\n"
+    ),
     "support_tickets": (
         "csat_score,ticket_id,customer_id,created_date,priority,category,resolution_hours\n5,t,a,2025-01-01,Low,,12.0\n"
     ),
@@ -48,8 +50,9 @@ def export_as_csv(spark, parquet_dir: str, folder: Path) -> str:
 
 
 def test_any_text_survives_writing_and_reading(spark, output):
+    # The garbled texts are made up for the test.
     rng = random.Random(0)
-    pieces = ["a", " ", "\t", ",", '"', '""', "\\", "\n", "\r", "\r\n", "#", "é", "😀", " ", " ", "null"]
+    pieces = [*'a \t,"\\\n\r#\0é😀\u00a0\u2028\ufeff', '""', "\r\n", "null"]
     texts = [None, ""] * 200 + ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(3000)] + ["x" * 50_000]
     table = spark.createDataFrame(pa.table({name: rng.sample(texts, len(texts)) for name in ("a", "b", "c")}))
 

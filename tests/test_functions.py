@@ -19,7 +19,7 @@ def evaluate(spark, expression, **columns) -> list:
 
 def test_labels_are_stripped_and_title_cased_like_python_does(spark):
     rng = random.Random(0)
-    labels = ["".join(rng.choices("aZéÉñЖж3-'& \t\n  中😀𐐀𐐨", k=rng.randrange(12))) for _ in range(2000)]
+    labels = ["".join(rng.choices("aZéÉñЖж3-'& \t\n\u00a0\u2003中😀𐐀𐐨", k=rng.randrange(12))) for _ in range(2000)]
 
     assert evaluate(spark, text.tidy_label("label"), label=labels) == [label.strip().title() for label in labels]
 
@@ -31,7 +31,8 @@ def test_only_a_whole_nan_is_a_missing_label(spark):
 
 
 def test_amounts_keep_digits_and_dots_only(spark):
-    readable = {"$1,234.5": "1234.50", "-5": "5.00", ".5": "0.50", "USD 0.005": "0.01", "9999999999.994": "9999999999.99"}
+    readable = {"$1,234.5": "1234.50", "-5": "5.00", ".5": "0.50", "USD 0.005": "0.01"}
+    readable["9999999999.994"] = "9999999999.99"
     unreadable = ["tbd", "", ".", "49.0.0", "9999999999.995", "9" * 60, None]
 
     parsed = evaluate(spark, text.parse_amount("due"), due=[*readable, *unreadable])
@@ -73,7 +74,7 @@ def test_stepwise_months_equal_adding_one_month_at_a_time(spark):
                 starts.append(start)
                 steps.append(step)
                 expected.append(day)
-                following = dates.month_start_before(day, -1)
+                following = dates.first_of_month(day, 1)
                 day = following.replace(day=min(day.day, calendar.monthrange(following.year, following.month)[1]))
 
     advanced = dates.add_months_stepwise("start", F.col("step").cast("int"))

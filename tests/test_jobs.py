@@ -1,13 +1,13 @@
 """The batch jobs survive stops and reruns, and touch no more than they must."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from recurra.errors import DataQualityError
 from recurra.jobs import billing_files, full_refresh, publishing, subscription_feed, usage_summaries, warehouse
-from recurra.operators import cleaning
+from recurra.operators import changes, cleaning, revenue
 from recurra.sources.files import Folder
 from recurra.sources.schemas import CORE_TABLES
 from recurra.sources.tables import read_exports
@@ -142,7 +142,20 @@ def test_late_older_updates_neither_overwrite_nor_revive(spark, exports, output)
     ]
 
 
-def test_usage_load_resumes_and_leaves_untouched_months_alone(spark, exports, output):
+def test_stored_versions_give_back_the_table_of_any_moment(spark, exports, output):
+    feed = [
+        update(1, "2026-01-10", subscription("s", "a", mrr_amount=10)),
+        update(2, "2026-01-20", subscription("s", "a"), is_deleted=True),
+    ]
+    subscription_feed.publish_subscription_versions(spark, exports(**ONE_ACCOUNT, subscription_updates=feed), output)
+    versions = spark.read.parquet(f"{output}/subscription_versions")
+
+    tables = [changes.subscriptions_at(versions, datetime(2026, 1, day)) for day in (9, 10, 20)]
+
+    assert [rows_of(revenue.arr_snapshot(table), "current_mrr") for table in tables] == [[(199,)], [(10,)], [(None,)]]
+
+
+def test_usage_load_resumes_catches_up_and_leaves_untouched_months_alone(spark, exports, output):
     readings = [
         reading("e1", "a", "2025-05-01", 1),
         reading("e2", "a", "2025-06-01", 2),
@@ -162,6 +175,10 @@ def test_usage_load_resumes_and_leaves_untouched_months_alone(spark, exports, ou
             ("a", "2025-06", 2, 6, None, 1),
             ("a", "2025-12", 1, 8, None, 0),
         ]
+    exports(usage_events=[reading("e5", "a", "2025-12-26", 16, received_date="2026-01-20")])
+    caught_up = usage_summaries.incremental_usage_load(spark, folder, output)
+
+    assert max(rows_of(caught_up)) == ("a", "2025-12", 2, 24, None, 1)
     assert may_files and summary.read(["2025-05"]).inputFiles() == may_files
 
 

@@ -47,7 +47,8 @@ def test_median_comes_from_the_kept_tickets_and_is_stated_in_the_log(spark, expo
 def test_quarantine_holds_the_raw_values_of_each_removed_row(spark, exports, output):
     stray = invoice("i1", "gone", "2025-03-01", amount_due="$5")
     respelled = [invoice("i2", "s", "2025-03-01", amount_due=due) for due in ("49.0", "$49.0")]
-    folder = exports(customers=[customer("a")], subscriptions=[subscription("s", "a")], invoices=[stray] * 3 + respelled)
+    exports(customers=[customer("a")], subscriptions=[subscription("s", "a")])
+    folder = exports(invoices=[stray] * 3 + respelled)
 
     listed = quarantine_dropped_rows(spark, folder, output)
     stored = [json.loads(row.raw_values) for row in spark.read.parquet(f"{output}/quarantine").collect()]
@@ -61,6 +62,14 @@ def test_a_repeated_key_is_refused(spark):
         rules.assert_unique(spark.sql("VALUES ('once'), ('twice'), ('twice') AS t(id)"), ["id"])
 
 
+def test_dates_are_parsed_strictly(spark):
+    days = rules.parse_dates(spark.sql("VALUES ('2025-03-01'), (NULL) AS t(day)"), ["day"])
+
+    assert (days.dtypes, rows_of(days)) == ([("day", "date")], [("2025-03-01",), (None,)])
+    with pytest.raises(Exception, match="Malformed date in column day: 01/03/2025"):
+        rules.parse_dates(spark.sql("VALUES ('01/03/2025') AS t(day)"), ["day"]).collect()
+
+
 def test_each_billing_line_gets_the_first_verdict_that_applies(spark, exports):
     # The broken lines are made up for the test.
     verdicts = {

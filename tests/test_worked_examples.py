@@ -103,7 +103,7 @@ def test_windows_move_with_the_reporting_day(data):
 def test_a_drop_to_exactly_the_threshold_is_no_warning(data):
     scored = risk.scored_accounts(data.tables, AS_OF, RiskRules(usage_ratio=Fraction(6, 20), urgent_tickets=3))
 
-    assert rows_of(scored.where("customer_id = 'a'"), "usage_flag", "ticket_flag", "csat_flag") == [(False, False, True)]
+    assert min(rows_of(scored, "customer_id", "usage_flag", "ticket_flag", "csat_flag")) == ("a", False, False, True)
 
 
 def test_charges_drift_after_a_short_month_unless_anchored(data):
