@@ -10,7 +10,7 @@ from recurra.business import AS_OF
 from recurra.dataset import Dataset
 from recurra.functions.dates import first_of_month
 from recurra.operators import usage
-from recurra.session import materialize, output_folder
+from recurra.session import default_settings, materialize, output_folder
 from recurra.sources.stored_tables import StoredTable
 from recurra.sources.tables import write_table
 
@@ -18,6 +18,9 @@ _MONTHLY_SCHEMA = (
     "customer_id string, month string, readings bigint, logins bigint, peak_active_users int, late_readings bigint"
 )
 
+# Past 128 groups, a task would sort all its readings rather than hold more sketches. This many take 64 MB at most.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def incremental_usage_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
@@ -68,7 +71,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str, output_dir: str
     """Store a sketch per month and feature in `active_customer_sketches/`, and estimate all grains from those."""
     data = Dataset(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'usage')}/active_customer_sketches"
-    sketches = write_table(usage.active_customer_sketches(data.usage_events, data.customer_ids), path)
+    with default_settings(spark, _SKETCHES_IN_MEMORY):
+        sketches = write_table(usage.active_customer_sketches(data.usage_events, data.customer_ids), path)
     return usage.estimate_active_customers(sketches)
 
 

@@ -18,9 +18,11 @@ from recurra.sources.tables import Tables, read_exports, write_table
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_DATABASE = "recurra"
+
 
 def load_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "recurra"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Load the five clean tables as `<database>.<table>`, and count the rows and ids now there, per month."""
     clean = cleaning.clean_all(read_exports(spark, data_dir))
@@ -50,6 +52,11 @@ def publish_tables(tables: Tables, location: str, database: str) -> Tables:
     for name, rows in [*stored.items(), ("key_violations", violations)]:
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [f"{database}.{name}"])
         spark.catalog.createTable(f"{database}.{name}", f"{load_dir}/{name}", "parquet", rows.schema)
+    return read_warehouse(spark, database)
+
+
+def read_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Tables:
+    """The loaded tables. Operators can run on them directly, which spares every report the cleaning."""
     return Tables.build(lambda name: spark.table(f"{database}.{name}"))
 
 

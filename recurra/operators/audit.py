@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.business import HIGHEST_CSAT, LOWEST_CSAT, unpaid_amount
-from recurra.functions.numbers import money
+from recurra.functions.numbers import money, or_zero
 from recurra.functions.sketches import distinct_sketch
 from recurra.operators import rules
 from recurra.primitives.frames import stack
@@ -13,6 +13,8 @@ from recurra.primitives.joins import drop_orphans, find_orphans, flag_known, joi
 from recurra.sources.schemas import CORE_TABLES
 from recurra.sources.tables import Tables
 
+_MERGE_GROUPS = 1024
+
 
 def manual_review_queue(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
     """The rows that cleaning keeps but a person should look at, each with the amount at stake."""
@@ -122,9 +124,12 @@ def _key_checks(tables: Tables, name: str) -> DataFrame:
     keys, rows = CORE_TABLES[name], tables[name]
 
     def line(kind: str, checked: Column, violations: Column) -> list[Column]:
-        labels = [F.lit(name).alias("table_name"), F.lit(kind).alias("check_kind")]
-        counts = {"rows_checked": checked, "violations": violations}
-        return labels + [F.coalesce(count, F.lit(0)).alias(column) for column, count in counts.items()]
+        return [
+            F.lit(name).alias("table_name"),
+            F.lit(kind).alias("check_kind"),
+            or_zero(checked).alias("rows_checked"),
+            or_zero(violations).alias("violations"),
+        ]
 
     primary = rows.agg(*line("primary_key", F.count("*"), F.count("*") - F.count_distinct(keys.id_column)))
     if keys.parent is None:
@@ -137,15 +142,27 @@ def _key_checks(tables: Tables, name: str) -> DataFrame:
 
 
 def _profile(table: str, df: DataFrame) -> DataFrame:
-    def statistics(column: str, data_type: str) -> Column:
+    """The tasks' summaries are merged in two steps, so that no task receives a sketch from every input split."""
+
+    def summary(column: str, data_type: str) -> Column:
         longest = F.max(F.char_length(column)) if data_type == "string" else F.lit(None).cast("int")
+        parts = [F.count(column).alias("filled"), longest.alias("longest"), distinct_sketch(column).alias("sketch")]
+        return F.struct(*parts).alias(column)
+
+    def merged(column: str) -> Column:
         return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(column).isNull()).alias("null_count"),
-            longest.alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch(column)).alias("approx_distinct"),
+            or_zero(F.sum("_rows")).alias("row_count"),
+            or_zero(F.sum("_rows") - F.sum(f"{column}.filled")).alias("null_count"),
+            F.max(f"{column}.longest").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"{column}.sketch")).alias("approx_distinct"),
         )
 
-    return df.agg(F.array(*(statistics(*field) for field in df.dtypes)).alias("columns")).select(F.inline("columns"))
+    return (
+        df.withColumn("_merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .groupBy("_merge_group")
+        .agg(F.count("*").alias("_rows"), *(summary(*field) for field in df.dtypes))
+        .agg(F.array(*map(merged, df.columns)).alias("columns"))
+        .select(F.inline("columns"))
+    )

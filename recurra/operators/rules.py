@@ -9,13 +9,16 @@ from recurra.business import is_active
 from recurra.errors import DataQualityError
 from recurra.functions.numbers import or_false
 from recurra.functions.text import parse_amount, parse_strictly, tidy_label
-from recurra.primitives.groups import first_per_key
 from recurra.primitives.median import exact_median
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """Keep each key's row with the lowest `position`, and drop that column."""
-    return first_per_key(df, keys, [position]).drop(position)
+    """Keep each key's row with the lowest `position`, which must be unique and filled, and drop that column.
+
+    Each column is an aggregate of its own, so those that a report doesn't use are never read.
+    """
+    others = (name for name in df.columns if name not in keys and name != position)
+    return df.groupBy(*keys).agg(*(F.min_by(name, position).alias(name) for name in others))
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:

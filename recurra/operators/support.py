@@ -30,7 +30,7 @@ def ticket_priority_distribution(tickets: DataFrame, customers: DataFrame) -> Da
     )
 
 
-def resolution_percentiles(tickets: DataFrame, customers: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def resolution_percentiles(tickets: DataFrame, customers: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Typical and worst resolution times per month and priority, to a rank error of 1 / `accuracy`.
 
     Pass tickets whose missing hours have not been filled, so that only measured times count.

@@ -13,20 +13,24 @@ from recurra.operators.lifecycle import DAYS_PER_TENURE_MONTH, latest_plan, obse
 from recurra.primitives.joins import drop_orphans, join_parent
 
 _BITS_PER_WORD = 64
+_BUCKETS_PER_HEAVY_ID = 16
 
 
 def feature_adoption(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """Readings and customers per feature, and those customers' share of all customers with any usage."""
     per_feature = (
-        usage.groupingSets([["customer_id", "feature_used"], ["customer_id"]], "customer_id", "feature_used")
+        usage.groupBy("customer_id", "feature_used")
         .agg(F.count("*").alias("readings"))
         .join(customers, "customer_id", "left_semi")
-        .groupBy("feature_used")
-        .agg(F.sum("readings").alias("readings"), F.count("*").alias("customers"))
+        .rollup("feature_used")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.count_distinct("customer_id").alias("customers"),
+            (F.grouping("feature_used") == 1).alias("is_total"),
+        )
     )
-    # Repaired readings always name a feature, so the line without one is that of all features together.
-    all_customers = grand_total(F.when(F.col("feature_used").isNull(), F.col("customers")))
-    return per_feature.withColumn("adoption_pct", percent("customers", all_customers)).dropna(subset=["feature_used"])
+    adoption = percent("customers", grand_total(F.when(F.col("is_total"), F.col("customers"))))
+    return per_feature.withColumn("adoption_pct", adoption).where(~F.col("is_total")).drop("is_total")
 
 
 def weekly_feature_usage(usage: DataFrame, customers: DataFrame) -> DataFrame:
@@ -168,17 +172,21 @@ def estimate_active_customers(sketches: DataFrame) -> DataFrame:
 def heavy_accounts(usage: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The ids that sent at least `min_share` of all readings, known customers or not.
 
-    A frequent-items summary nominates at most 2 / `min_share` candidates, which always include these ids, and a
-    second pass counts the candidates. So the shuffles stay that small however many accounts there are.
+    A first pass counts readings per hash bucket, a summary of fixed size. A heavy id makes its bucket heavy, and at
+    most 1 / `min_share` buckets can be, so a second pass counts only the few ids in those and misses none.
     """
-    ids = usage.select("customer_id").dropna()
-    candidates = ids.freqItems(["customer_id"], min_share / 2).toDF("ids").select(F.explode("ids").alias("candidate"))
+
+    def is_heavy(readings: str) -> Column:
+        return F.col(readings) / F.col("total_readings") >= min_share
+
+    bucket = F.pmod(F.hash("customer_id"), F.lit(round(_BUCKETS_PER_HEAVY_ID / min_share)))
+    ids = usage.select("customer_id").dropna().withColumn("bucket", bucket)
+    buckets = ids.groupBy("bucket").count().withColumn("total_readings", grand_total("count"))
     return (
-        ids.join(F.broadcast(candidates), F.col("customer_id") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("customer_id"))
-        .agg(F.count("*").alias("approx_readings"))
-        .withColumn("total_readings", grand_total("approx_readings"))
-        .where(F.col("customer_id").isNotNull() & (F.col("approx_readings") / F.col("total_readings") >= min_share))
+        ids.join(F.broadcast(buckets.where(is_heavy("count"))), "bucket")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("approx_readings"), F.max("total_readings").alias("total_readings"))
+        .where(is_heavy("approx_readings"))
     )
 
 

@@ -1,32 +1,21 @@
 """Picking one row from each group, and turning counts back into rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_SLICE = 100_000
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's first row by the `order` columns, nulls lowest."""
-    return _pick_per_key(df, keys, order, F.min)
-
-
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's last row by the `order` columns, nulls lowest."""
-    return _pick_per_key(df, keys, order, F.max)
-
-
-def _pick_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
-    """An aggregate rather than a window: every task sends on one candidate per key, however hot the key is.
+    """Keep each key's last row by the `order` columns, nulls lowest.
 
+    It is an aggregate rather than a window: every task sends on one candidate per key, however hot the key is.
     The remaining columns break ties, so a retried task picks the same row.
     """
     others = [name for name in df.columns if name not in keys and name not in order]
-    picked = df.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"))
     return picked.select(*(name if name in keys else f"_row.{name}" for name in df.columns))
 
 

@@ -24,13 +24,13 @@ _DIALECT = {
 # Columns that an export may leave out. The position is then taken from the files and the arrival day is unknown.
 _OPTIONAL_COLUMNS = ("line_no", "received_date")
 
-# A file with line breaks inside its values can't be split, so its size decides the size of the task that reads it.
-_ROWS_PER_FILE = 2_000_000
 
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 2_000_000) -> None:
+    """Write `df` as a folder of CSV files, by default in place of an earlier version.
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write `df` as a folder of CSV files, by default in place of an earlier version."""
-    df.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    A file with line breaks inside its values can't be split, so `rows_per_file` bounds the task that reads it.
+    """
+    df.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -66,9 +66,14 @@ def read_raw_csv(
 
 
 def _read_fields(spark: SparkSession, path: str, names: list[str], multiline: bool) -> DataFrame:
-    """Read all fields as text. With a null token that occurs nowhere, only unquoted empty fields are null."""
-    reader = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**_DIALECT)
-    return reader.csv(path, nullValue=uuid.uuid4().hex, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
+    """Read all fields as text.
+
+    With a null token that occurs nowhere, only unquoted empty fields are null. The escape of the escape
+    character is named because it is otherwise NUL, which the parser would then swallow.
+    """
+    lossless = {"nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
+    reader = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**_DIALECT, **lossless)
+    return reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
 
 
 def _typed(fields: DataFrame, schema: Schema) -> DataFrame:

@@ -10,7 +10,8 @@ class Folder:
     """A folder reached through Hadoop's file system API, so that local, HDFS and object-store paths all work."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._new_path(path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,7 +28,10 @@ class Folder:
         """The sorted names of the entries that aren't hidden; none if the folder doesn't exist."""
         if not self._file_system.exists(self._root):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._root))
+        # Fetched as one text, because every call into the JVM takes time and a stream leaves many records.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._root))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:

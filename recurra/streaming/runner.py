@@ -1,12 +1,12 @@
 """What all streaming jobs share: the file source, the trigger, and exactly-once delivery into stored tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from recurra.session import default_settings, is_single_machine
 from recurra.sources.schemas import RAW_SCHEMAS, ddl
 from recurra.sources.stored_tables import StoredTable
 from recurra.sources.tables import export_path
@@ -46,11 +46,14 @@ def read_export_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> None:
     """Run a streaming query to its end, keeping its progress and state in `checkpoint_dir`.
 
-    The first run fixes the number of state partitions: the session's shuffle partitions, or else one per core.
+    The first run fixes the number of state stores at the session's shuffle partitions.
+    A single machine that leaves that setting open gets one per core.
     """
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = dict(_STATE_DEFAULTS)
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    with _defaults(spark, _STATE_DEFAULTS | one_per_core):
+    with default_settings(spark, defaults):
         query = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -82,16 +85,3 @@ def run_into_table(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     run_stream(stream.sparkSession, writer, f"{table.path}/checkpoint", pace)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -39,7 +39,7 @@ def stream_ticket_alerts(
     def revise(tickets: DataFrame, batch: str) -> None:
         new_days = alerts.urgent_ticket_days(tickets).join(customers, "customer_id", "left_semi")
         days.merge(new_days, batch)
-        raised.merge(_affected_alerts(days.read(), new_days, rules), batch)
+        raised.merge(_affected_alerts(days.table.read(), new_days, rules), batch)
 
     tickets = cleaning.repair_support_tickets(read_export_stream(spark, data_dir, "support_tickets", pace))
     run_into_table(tickets.select("customer_id", "created_date", "priority", "csat_score"), raised.table, revise, pace)
@@ -62,14 +62,22 @@ def stream_tickets_after_failed_payment(
     return spark.read.schema(matches.schema).parquet(f"{path}/data")
 
 
-def _add_up(days: DataFrame) -> DataFrame:
-    return days.groupBy("customer_id", "day").agg(F.sum("tickets").alias("tickets"), F.sum("csat").alias("csat"))
+def _add_up(days: DataFrame, *carried: str) -> DataFrame:
+    return days.groupBy("customer_id", "day", *carried).agg(*(F.sum(name).alias(name) for name in ("tickets", "csat")))
 
 
-def _affected_alerts(all_days: DataFrame, new_days: DataFrame, rules: RiskRules) -> DataFrame:
+def _affected_alerts(stored_days: DataFrame, new_days: DataFrame, rules: RiskRules) -> DataFrame:
+    """The alerts that the new days can have changed. The overall earliest day lets the scan skip older files."""
     reach = new_days.groupBy("customer_id").agg(
         F.min("day").alias("first"), F.date_add(F.max("day"), rules.ticket_days).alias("last")
     )
-    in_sight = F.col("day").between(F.date_sub("first", rules.ticket_days), F.col("last"))
-    revised = alerts.ticket_alerts(all_days.join(reach, "customer_id").where(in_sight), rules)
-    return revised.where(F.col("alert_date") >= F.col("first")).drop("first", "last")
+    earliest = reach.agg(F.date_sub(F.min("first"), rules.ticket_days)).scalar()
+    return (
+        stored_days.where(F.col("day") >= earliest)
+        .join(reach, "customer_id")
+        .where(F.col("day").between(F.date_sub("first", rules.ticket_days), F.col("last")))
+        .transform(_add_up, "first")
+        .transform(alerts.ticket_alerts, rules)
+        .where(F.col("alert_date") >= F.col("first"))
+        .drop("first")
+    )

@@ -83,7 +83,9 @@ def write_exports(folder, **tables) -> str:
             column: pa.array([_typed(row.get(column), kind) for row in rows], ARROW_TYPES[kind])
             for column, kind in schema.items()
         }
-        pq.write_table(pa.table(columns), table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(pa.table(columns), table_dir / ".draft")
+        (table_dir / ".draft").rename(table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet")
     return str(folder)
 
 

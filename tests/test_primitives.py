@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from recurra.functions.dates import month_label, month_number
-from recurra.primitives.groups import first_per_key, last_per_key, repeat_rows
+from recurra.primitives.groups import last_per_key, repeat_rows
 from recurra.primitives.joins import join_parent
 from recurra.primitives.median import exact_median
 from recurra.primitives.months import balance, changes_per_month
@@ -85,10 +85,9 @@ def test_exact_median(spark, values):
     assert spark.range(1).select(exact_median(df, "hours")).first()[0] == (statistics.median(known) if known else None)
 
 
-def test_first_and_last_per_key_keep_whole_rows_and_rank_null_lowest(spark):
+def test_last_per_key_keeps_whole_rows_and_ranks_null_lowest(spark):
     df = spark.sql("VALUES (2, 'a', NULL), (NULL, 'a', 'x'), (1, 'a', 'y'), (1, NULL, 'z') AS t(place, key, note)")
 
-    assert set(rows_of(first_per_key(df, ["key"], ["place"]))) == {(None, "a", "x"), (1, None, "z")}
     assert set(rows_of(last_per_key(df, ["key"], ["place"]))) == {(2, "a", None), (1, None, "z")}
 
 

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the order and batching of arrivals and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +11,7 @@ from recurra.streaming.current_mrr import stream_current_mrr
 from recurra.streaming.risk_flags import stream_risk_flags
 from recurra.streaming.runner import Pace
 from recurra.streaming.support_alerts import stream_ticket_alerts, stream_tickets_after_failed_payment
+from recurra.streaming.weekly_usage import stream_weekly_usage
 from tests.helpers import (
     assert_matches_sql,
     customer,
@@ -72,6 +75,33 @@ def test_stream_survives_stops_on_either_side_of_a_commit(spark, deliver, output
     assert_matches_sql(run(), folder, name.removeprefix("stream_"))
 
 
+@pytest.mark.parametrize("name", ["stream_ticket_alerts", "stream_current_mrr", "stream_risk_flags"])
+def test_rewriting_a_table_in_mid_stream_changes_nothing(spark, deliver, monkeypatch, name):
+    stream = catalog.STREAMS[name]
+    monkeypatch.setattr(f"{stream.__module__}.MAX_DELTAS", 1)
+    *_, folder = (deliver() for _ in range(3))
+
+    assert_matches_sql(stream(spark, folder, pace=FILE_BY_FILE), folder, name.removeprefix("stream_"))
+
+
+def test_a_polling_stream_takes_in_new_files_until_it_is_stopped(spark, exports):
+    folder = exports(customers=[customer("a")], usage_events=[reading("e1", "a", "2025-12-01", 1)])
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_weekly_usage, spark, folder, pace=Pace(poll_interval="100 milliseconds"))
+        while not (running.done() or spark.streams.active):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            exports(usage_events=[reading("e2", "a", "2025-12-07", 2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    assert rows_of(running.result()) == [("2025-12-01", "Forms", 2, 3, 0)]
+
+
 def test_escalations_match_across_runs_whichever_side_comes_first(spark, deliver, output):
     for _ in range(3):
         folder = deliver()
