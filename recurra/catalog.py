@@ -19,7 +19,7 @@ from recurra.jobs import (
     usage_summaries,
     warehouse,
 )
-from recurra.streaming import current_mrr, payment_leakage, risk_flags, support_alerts, weekly_usage
+from recurra.streaming import current_mrr, escalations, payment_leakage, risk_flags, ticket_alerts, weekly_usage
 
 Runnable = Callable[..., DataFrame]
 
@@ -59,8 +59,8 @@ JOBS: dict[str, Runnable] = {
 STREAMS: dict[str, Runnable] = {
     "stream_weekly_usage": weekly_usage.stream_weekly_usage,
     "stream_payment_leakage": payment_leakage.stream_payment_leakage,
-    "stream_ticket_alerts": support_alerts.stream_ticket_alerts,
-    "stream_tickets_after_failed_payment": support_alerts.stream_tickets_after_failed_payment,
+    "stream_ticket_alerts": ticket_alerts.stream_ticket_alerts,
+    "stream_tickets_after_failed_payment": escalations.stream_tickets_after_failed_payment,
     "stream_current_mrr": current_mrr.stream_current_mrr,
     "stream_risk_flags": risk_flags.stream_risk_flags,
 }

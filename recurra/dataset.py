@@ -31,22 +31,27 @@ class Dataset:
 
     @cached_property
     def customers(self) -> DataFrame:
+        """One clean row per account."""
         return cleaning.clean_customers(self.raw("customers"))
 
     @cached_property
     def subscriptions(self) -> DataFrame:
+        """The clean subscriptions."""
         return cleaning.clean_subscriptions(self.raw("subscriptions"), self.raw("customers"))
 
     @cached_property
     def invoices(self) -> DataFrame:
+        """Invoices without exact copies and with parsed amounts, orphans included."""
         return cleaning.repair_invoices(self.raw("invoices"))
 
     @cached_property
     def usage_events(self) -> DataFrame:
+        """Readings with named features and no negative counts, orphans included."""
         return cleaning.repair_usage_events(self.raw("usage_events"))
 
     @cached_property
     def support_tickets(self) -> DataFrame:
+        """Tickets with a valid satisfaction score, orphans included."""
         return cleaning.repair_support_tickets(self.raw("support_tickets"))
 
     @cached_property

@@ -24,6 +24,9 @@ Features = Mapping[str, Column]
 # Log-odds are held within this range, so that a probability is never exactly 0 or 1.
 _MAX_LOG_ODDS = 20.0
 
+_MAX_STEPS = 200_000
+_SETTLED_STEP = 1e-12
+
 
 def indicator(condition: Column) -> Column:
     """1 where the condition holds, 0 where it doesn't or is unknown."""
@@ -75,12 +78,14 @@ def solve_ridge_logistic(design: np.ndarray, labels: np.ndarray, rows: np.ndarra
     """
     shares = rows / rows.sum()
     curvature = design.T @ (design * shares[:, None]) / 4 + 2 * penalty * np.eye(design.shape[1])
-    coefficients, step = np.zeros(design.shape[1]), np.inf
-    while np.abs(step).max() > 1e-12:
+    coefficients = np.zeros(design.shape[1])
+    for _ in range(_MAX_STEPS):
         residuals = 1 / (1 + np.exp(-design @ coefficients)) - labels
         step = np.linalg.solve(curvature, design.T @ (shares * residuals) + 2 * penalty * coefficients)
         coefficients -= step
-    return coefficients
+        if np.abs(step).max() < _SETTLED_STEP:
+            return coefficients
+    raise ArithmeticError("The coefficients did not settle; use a larger penalty.")
 
 
 def score_quality(rows: DataFrame, outcome: str, scores: Mapping[str, Column]) -> DataFrame:

@@ -8,15 +8,19 @@ start from a meaningful division, which it can only improve, and it gives the sa
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from recurra.business import UNSPECIFIED_FEATURE
+from recurra.functions.numbers import ratio
 from recurra.primitives.joins import join_parent
 from recurra.session import materialize
 
 logger = logging.getLogger(__name__)
 
+# Distances that differ by no more than floating-point error are equal.
+_TIE = 1e-14
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -38,18 +42,18 @@ def segment_accounts(
         usage.where(F.col("feature_used") != UNSPECIFIED_FEATURE).groupBy("customer_id", "feature_used").count()
     )
     members = materialize(_by_favourite_feature(counts, customers, segments))
-    sizes = dict(members.groupBy("segment").count().collect())
+    sizes = _sizes(members.groupBy("segment").count().collect(), "segment", segments)
 
     for step in range(1, max_steps + 1):
-        centres = materialize(_centres(counts, members, sizes, segments))
-        measured = materialize(_measure(counts, members, centres, sizes, segments))
+        centres = materialize(_centres(counts, members, sizes))
+        measured = materialize(_measure(counts, members, centres, sizes))
         moves = measured.groupBy("segment", "nearest").count().collect()
         misplaced = sum(move["count"] for move in moves if move.segment != move.nearest)
         logger.info("Step %d: %d accounts are nearer to another centre.", step, misplaced)
-        if misplaced <= tolerance * sum(sizes.values()):
+        if misplaced <= tolerance * sum(sizes):
             break
         members = measured.select("customer_id", "readings", F.col("nearest").alias("segment"))
-        sizes = {goal: sum(m["count"] for m in moves if m.nearest == goal) for goal in {m.nearest for m in moves}}
+        sizes = _sizes(moves, "nearest", segments)
     else:
         logger.warning("The segments have not settled after %d steps.", max_steps)
 
@@ -60,6 +64,10 @@ def segment_accounts(
     )
 
 
+def _sizes(tallies: list[Row], by: str, segments: int) -> list[int]:
+    return [sum(tally["count"] for tally in tallies if tally[by] == segment) for segment in range(segments)]
+
+
 def _by_favourite_feature(counts: DataFrame, customers: DataFrame, segments: int) -> DataFrame:
     """The starting division: a segment for each of the most common favourite features, and one for the rest."""
     favourites = (
@@ -75,43 +83,38 @@ def _by_favourite_feature(counts: DataFrame, customers: DataFrame, segments: int
     return favourites.select("customer_id", "readings", place.cast("int").alias("segment"))
 
 
-def _centres(counts: DataFrame, members: DataFrame, sizes: dict[int, int], segments: int) -> DataFrame:
-    """Per feature, the array `centre` of its mean share in each segment."""
-    share = F.col("count") / F.col("readings")
-    means = (F.sum(F.when(F.col("segment") == s, share).otherwise(0)) / sizes.get(s, 1) for s in range(segments))
-    return join_parent(counts, members, "customer_id").groupBy("feature_used").agg(F.array(*means).alias("centre"))
+def _centres(counts: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
+    """Per feature, the array `centre` of its mean share in each segment; null for a segment without members."""
+
+    def mean_share(segment: int, size: int) -> Column:
+        share = F.when(F.col("segment") == segment, F.col("count") / F.col("readings")).otherwise(0)
+        return ratio(F.sum(share), F.lit(size))
 
+    centre = F.array(*(mean_share(segment, size) for segment, size in enumerate(sizes)))
+    return join_parent(counts, members, "customer_id").groupBy("feature_used").agg(centre.alias("centre"))
 
-def _measure(
-    counts: DataFrame, members: DataFrame, centres: DataFrame, sizes: dict[int, int], segments: int
-) -> DataFrame:
+
+def _measure(counts: DataFrame, members: DataFrame, centres: DataFrame, sizes: list[int]) -> DataFrame:
     """Add each member's `squared_distance` to their own centre, and the `nearest` segment, their own on a tie.
 
     It is worked out as |profile|² - 2 profile·centre + |centre|², which only needs the features a customer used.
     """
-
-    def sum_per_segment(factor: Column | None) -> Column:
-        coordinates = [F.col("centre")[s] for s in range(segments)]
-        return F.array(*(F.sum(value * (value if factor is None else factor)) for value in coordinates))
-
-    count, readings = F.col("count").cast("double"), F.col("readings").cast("double")
-    centre_squares = centres.agg(sum_per_segment(None)).first()[0]
+    count, readings = F.col("count").cast("double"), F.col("readings")
+    shares = [F.col("centre")[segment] for segment in range(len(sizes))]
+    centre_squares = centres.agg(*(F.sum(share * share) for share in shares)).first()
     products = (
         join_parent(counts, centres, "feature_used")
         .groupBy("customer_id")
-        .agg(F.sum(count * count).alias("square"), sum_per_segment(count).alias("dot"))
+        .agg(F.sum(count * count).alias("square"), F.array(*(F.sum(count * share) for share in shares)).alias("dots"))
     )
 
-    def distance(segment: int) -> Column:
-        if segment not in sizes:
-            return F.lit(None)
-        expanded = (F.col("square") / readings - 2 * F.col("dot")[segment]) / readings + centre_squares[segment]
-        return F.greatest(expanded, F.lit(0.0))
+    def distance(dot: Column, centre_square: Column) -> Column:
+        return F.abs((F.col("square") / readings - 2 * dot) / readings + centre_square)
 
     own, least = F.col("distances")[F.col("segment")], F.array_min("distances")
-    nearest = F.when(own == least, F.col("segment")).otherwise(F.array_position("distances", least) - 1)
+    nearest = F.when(own <= least + _TIE, F.col("segment")).otherwise(F.array_position("distances", least) - 1)
     return (
         members.join(products, "customer_id")
-        .withColumn("distances", F.array(*map(distance, range(segments))).cast("array<double>"))
+        .withColumn("distances", F.zip_with("dots", F.lit(list(centre_squares)).cast("array<double>"), distance))
         .select(*members.columns, own.alias("squared_distance"), nearest.cast("int").alias("nearest"))
     )

@@ -8,6 +8,13 @@ from recurra.functions import ColumnOrName
 from recurra.functions.dates import whole_periods
 from recurra.functions.numbers import ratio
 from recurra.operators.signals import RiskRules
+from recurra.primitives.joins import join_parent
+
+# A ticket is escalated if it is raised at most this many days after a failed payment.
+ESCALATION_DAYS = 14
+
+# What an escalation needs to know about its ticket.
+TICKET_COLUMNS = ("ticket_id", "customer_id", "created_date", "priority")
 
 
 def urgent_ticket_days(tickets: DataFrame) -> DataFrame:
@@ -32,31 +39,35 @@ def ticket_alerts(ticket_days: DataFrame, rules: RiskRules = RiskRules()) -> Dat
     )
 
 
-def tickets_after_failed_payment(
-    tickets: DataFrame, invoices: DataFrame, subscriptions: DataFrame, within_days: int = 14
-) -> DataFrame:
-    """Pair each ticket with every day, up to `within_days` before it, on which a payment of its customer failed.
+def failure_days(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The distinct days, as `failed_on`, on which a payment of each customer failed."""
+    per_subscription = invoices.where(is_failed()).select("subscription_id", "invoice_date").distinct()
+    with_owner = per_subscription.join(subscriptions, "subscription_id")
+    return with_owner.select("customer_id", F.col("invoice_date").alias("failed_on")).distinct()
+
+
+def tickets_after_failures(tickets: DataFrame, failures: DataFrame, within_days: int = ESCALATION_DAYS) -> DataFrame:
+    """Pair each ticket with those of its customer's `failure_days` that lie up to `within_days` before it.
 
-    Tickets and invoices may be tables or streams. The join is on the customer and a short block of days, so a large
-    account is spread over many tasks and a ticket is compared with the failure days of two blocks at most.
+    Time is cut into blocks of that length, and each block lists the failure days that can reach into it, which are
+    those of two blocks at most. A ticket then looks up a single list, however long its customer's history is.
     """
 
     def block(day: ColumnOrName) -> Column:
         return whole_periods(F.unix_date(day), within_days + 1)
 
-    failure_days = (
-        invoices.where(is_failed())
-        .select("subscription_id", F.col("invoice_date").alias("failed_on"))
-        .dropDuplicates()
-        .join(subscriptions, "subscription_id")
-        .select("customer_id", "failed_on")
-        .dropDuplicates()
-        .withColumn("block", F.explode(F.sequence(block("failed_on"), block(F.date_add("failed_on", within_days)))))
+    place = F.struct("customer_id", "block").alias("place")
+    blocks_reached = F.sequence(block("failed_on"), block(F.date_add("failed_on", within_days)))
+    in_reach = (
+        failures.withColumn("block", F.explode(blocks_reached))
+        .groupBy(place)
+        .agg(F.collect_list("failed_on").alias("failure_days"))
     )
+    placed_tickets = tickets.withColumn("block", block("created_date")).select(*TICKET_COLUMNS, place)
     days_after = F.datediff("created_date", "failed_on")
     return (
-        tickets.select("ticket_id", "customer_id", "created_date", "priority", block("created_date").alias("block"))
-        .join(failure_days, ["customer_id", "block"])
+        join_parent(placed_tickets, in_reach, "place")
+        .withColumn("failed_on", F.explode("failure_days"))
         .where(days_after.between(0, within_days))
         .select("ticket_id", "failed_on", "customer_id", "created_date", days_after.alias("days_after"), "priority")
     )

@@ -1,5 +1,7 @@
 """The tables behind the executive dashboard: headline figures, filters, a cube and the account drill-down."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from recurra.primitives.frames import stack
 from recurra.primitives.joins import drop_orphans
 from recurra.sources.tables import Tables
 
-CUSTOMER_DIMENSIONS = ("industry", "company_size_band", "acquisition_channel")
+# The customer columns that the dashboard filters on, with the bit that marks each as left out in the cube.
+CUSTOMER_DIMENSIONS = {"industry": 8, "company_size_band": 4, "acquisition_channel": 2}
 
 
 def executive_kpis(tables: Tables) -> DataFrame:
@@ -80,16 +83,14 @@ def dashboard_cube(customers: DataFrame, subscriptions: DataFrame, invoices: Dat
         F.sum("churned").alias("churned"),
         *amounts,
     ]
-    finest_cells = (
-        per_customer.join(customers, "customer_id")
-        .groupBy(*CUSTOMER_DIMENSIONS, F.struct("all_tiers", "plan_tier").alias("tier"))
-        .agg(*measures)
-    )
-    cube = finest_cells.cube(*CUSTOMER_DIMENSIONS, "tier").agg(F.grouping_id().alias("omitted"), *measures)
-    rolled_up = (F.col("omitted") + F.col("tier.all_tiers")).cast("int")
-    return cube.where(F.col("tier").isNotNull()).select(
-        rolled_up.alias("rolled_up"), *CUSTOMER_DIMENSIONS, "tier.plan_tier", *cube.columns[-len(measures) :]
-    )
+    tier = ("all_tiers", "plan_tier")
+    finest_cells = per_customer.join(customers, "customer_id").groupBy(*CUSTOMER_DIMENSIONS, *tier).agg(*measures)
+
+    sizes = range(len(CUSTOMER_DIMENSIONS) + 1)
+    subsets = [[*kept, *tier] for size in sizes for kept in combinations(CUSTOMER_DIMENSIONS, size)]
+    omitted = sum(F.grouping(dimension) * bit for dimension, bit in CUSTOMER_DIMENSIONS.items()) + F.col("all_tiers")
+    cube = finest_cells.groupingSets(subsets, *CUSTOMER_DIMENSIONS, *tier).agg(omitted.alias("rolled_up"), *measures)
+    return cube.select("rolled_up", *(name for name in finest_cells.columns if name != "all_tiers"))
 
 
 def account_overview(tables: Tables) -> DataFrame:

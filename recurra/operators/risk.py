@@ -27,11 +27,7 @@ def usage_trend(usage: DataFrame, customers: DataFrame, as_of: date, rules: Risk
         .groupBy("customer_id")
         .agg(*signals.usage_totals(F.lit(as_of), rules))
         .join(customers, "customer_id", "left_semi")
-        .select(
-            "customer_id",
-            signals.recent_logins().cast("double").alias("recent_avg_logins"),
-            signals.prior_logins().cast("double").alias("prior_avg_logins"),
-        )
+        .select("customer_id", *(mean.cast("double").alias(name) for name, mean in signals.login_means().items()))
     )
 
 
@@ -78,7 +74,7 @@ def at_risk_accounts(tables: Tables, as_of: date, limit: int = 50, rules: RiskRu
     ranking = [F.desc("risk_flag_count"), F.desc("mrr"), "customer_id", "subscription_id"]
     most_at_risk = signals.with_risk_score(evidence, rules).orderBy(*ranking).limit(limit)
 
-    recent, prior = signals.recent_logins(), signals.prior_logins()
+    recent, prior = F.col("recent_avg_logins"), F.col("prior_avg_logins")
     return (
         most_at_risk.join(tables.customers, "customer_id")
         .orderBy(*ranking)
@@ -95,7 +91,7 @@ def at_risk_accounts(tables: Tables, as_of: date, limit: int = 50, rules: RiskRu
             rounded_percent(prior - recent, prior).alias("login_decline_pct"),
             or_zero("tickets_last_60d").alias("tickets_last_60d"),
             or_zero("high_priority_tickets").alias("high_priority_tickets"),
-            F.coalesce(signals.mean_csat(), F.lit(HIGHEST_CSAT)).cast("double").alias("avg_csat"),
+            F.coalesce("avg_csat", F.lit(HIGHEST_CSAT)).cast("double").alias("avg_csat"),
             F.when(F.col("payment_flag"), "YES").otherwise("NO").alias("failed_payment_90d"),
             "risk_flag_count",
         )

@@ -1,7 +1,7 @@
 """The four warning signs of churn, defined once for the current reports, the weekly history and the stream.
 
 Readings, tickets and failed payments all become "activity": rows of `customer_id`, `day` and a few counts.
-`signal_totals` sums activity over the look-back windows, and `warning_flags` judges the sums. Everything
+`signal_totals` sums activity over the look-back windows, and `with_risk_score` judges the sums. Everything
 before the judging is additive, so activity can be summed in any order and any number of steps.
 """
 
@@ -94,40 +94,41 @@ def signal_totals(score_day: Column, rules: RiskRules) -> list[Column]:
     return [*usage_totals(score_day, rules), *ticket_totals(), _total("failures").alias("failures")]
 
 
-def recent_logins() -> Column:
-    """Mean logins per reading in the recent window, to one place."""
-    return rounded_ratio("recent_login_total", "recent_readings", 1)
-
-
-def prior_logins() -> Column:
-    """Mean logins per reading in the prior window, to one place."""
-    return rounded_ratio("prior_login_total", "prior_readings", 1)
+def login_means() -> dict[str, Column]:
+    """From `usage_totals`, the mean logins per reading in both windows, as decimals with one place."""
+    return {
+        "recent_avg_logins": rounded_ratio("recent_login_total", "recent_readings", 1),
+        "prior_avg_logins": rounded_ratio("prior_login_total", "prior_readings", 1),
+    }
 
 
 def mean_csat() -> Column:
-    """Mean satisfaction score in the window, to two places."""
+    """From `ticket_totals`, the mean satisfaction score, as a decimal with two places."""
     return rounded_ratio("csat_total", "tickets_last_60d", 2)
 
 
-def warning_flags(rules: RiskRules) -> dict[str, Column]:
-    """Judge `signal_totals`. The means are compared as reports print them, and missing data raises no flag."""
-    share = rules.usage_ratio
-    return {
-        "usage_flag": or_false(recent_logins() * share.denominator < prior_logins() * share.numerator),
-        "ticket_flag": or_false(F.col("high_priority_tickets") >= rules.urgent_tickets),
-        "csat_flag": or_false(mean_csat() < rules.low_csat),
-        "payment_flag": or_false(F.col("failures") > 0),
-    }
-
-
 def flag_count() -> Column:
     """The risk score from 0 to 4: one point per raised flag."""
     return sum(F.col(flag).cast("int") for flag in FLAGS)
 
 
 def with_risk_score(totals: DataFrame, rules: RiskRules) -> DataFrame:
-    """Add the four flags and `risk_flag_count` to `signal_totals`."""
-    return totals.withColumns(warning_flags(rules)).withColumn("risk_flag_count", flag_count())
+    """Add the three means, the four flags and `risk_flag_count` to `signal_totals`.
+
+    The means are compared exactly as reports print them, and missing data raises no flag.
+    """
+    recent, prior, share = F.col("recent_avg_logins"), F.col("prior_avg_logins"), rules.usage_ratio
+    flags = {
+        "usage_flag": recent * share.denominator < prior * share.numerator,
+        "ticket_flag": F.col("high_priority_tickets") >= rules.urgent_tickets,
+        "csat_flag": F.col("avg_csat") < rules.low_csat,
+        "payment_flag": F.col("failures") > 0,
+    }
+    return (
+        totals.withColumns({**login_means(), "avg_csat": mean_csat()})
+        .withColumns({name: or_false(raised) for name, raised in flags.items()})
+        .withColumn("risk_flag_count", flag_count())
+    )
 
 
 def _total(count: str, within: Column | None = None) -> Column:

@@ -51,7 +51,7 @@ def stream_risk_flags(
 
     def judge(changed: DataFrame, batch: str) -> None:
         judged_in = F.when(F.col("key_kind") == "customer_id", batch).alias("judged_in")
-        judged = changed.withColumns(signals.warning_flags(rules)).join(owners, ["key_kind", "key"])
+        judged = signals.with_risk_score(changed, rules).join(owners, ["key_kind", "key"])
         flags.merge(judged.select("customer_id", judged_in, *FLAGS), batch)
 
     totals = activity.groupBy("key_kind", "key").agg(*signals.signal_totals(F.lit(as_of), rules))

@@ -43,24 +43,6 @@ def read_export_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace
     return reader.parquet(export_path(data_dir, f"{{{name}}}"))
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> None:
-    """Run a streaming query to its end, keeping its progress and state in `checkpoint_dir`.
-
-    The first run fixes the number of state stores at the session's shuffle partitions.
-    A single machine that leaves that setting open gets one per core.
-    """
-    defaults = dict(_STATE_DEFAULTS)
-    if is_single_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    with default_settings(spark, defaults):
-        query = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def run_into_table(
     stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, str], None], pace: Pace, stateful: bool = False
 ) -> None:
@@ -84,4 +66,22 @@ def run_into_table(
             rows.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    run_stream(stream.sparkSession, writer, f"{table.path}/checkpoint", pace)
+    _run(stream.sparkSession, writer, f"{table.path}/checkpoint", pace)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> None:
+    """Run a streaming query to its end, keeping its progress and state in `checkpoint_dir`.
+
+    The first run fixes the number of state stores at the session's shuffle partitions.
+    A single machine that leaves that setting open gets one per core.
+    """
+    defaults = dict(_STATE_DEFAULTS)
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
+    with default_settings(spark, defaults):
+        query = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -1,4 +1,4 @@
-"""Alerts for customer success, raised as tickets and invoices arrive."""
+"""Alerts for customer success, raised as urgent tickets pile up."""
 
 from functools import partial
 
@@ -11,7 +11,7 @@ from recurra.operators.signals import RiskRules
 from recurra.primitives.groups import last_per_key
 from recurra.session import output_folder
 from recurra.sources.stored_tables import MAX_DELTAS, MergedTable, StoredTable
-from recurra.streaming.runner import Pace, read_export_stream, run_into_table, run_stream
+from recurra.streaming.runner import Pace, read_export_stream, run_into_table
 
 _DAYS_SCHEMA = "customer_id string, day date, tickets bigint, csat bigint"
 _ALERTS_SCHEMA = "customer_id string, alert_date date, high_priority_tickets bigint, avg_csat double"
@@ -46,22 +46,6 @@ def stream_ticket_alerts(
     return raised.read()
 
 
-def stream_tickets_after_failed_payment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Append to `escalations/` each ticket raised within 14 days of a failed payment, whichever arrives first.
-
-    This is a join of two streams into Spark's file sink, which records its files and so adds every match once.
-    """
-    path = f"{output_folder(spark, output_dir, 'stream')}/escalations"
-    tickets = cleaning.repair_support_tickets(read_export_stream(spark, data_dir, "support_tickets", pace))
-    invoices = read_export_stream(spark, data_dir, "invoices", pace)
-    matches = alerts.tickets_after_failed_payment(tickets, invoices, Dataset(spark, data_dir).subscriptions)
-
-    run_stream(spark, matches.writeStream.format("parquet").option("path", f"{path}/data"), f"{path}/checkpoint", pace)
-    return spark.read.schema(matches.schema).parquet(f"{path}/data")
-
-
 def _add_up(days: DataFrame, *carried: str) -> DataFrame:
     return days.groupBy("customer_id", "day", *carried).agg(*(F.sum(name).alias(name) for name in ("tickets", "csat")))
 

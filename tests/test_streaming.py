@@ -8,9 +8,10 @@ import pytest
 
 from recurra import catalog
 from recurra.streaming.current_mrr import stream_current_mrr
+from recurra.streaming.escalations import stream_tickets_after_failed_payment
 from recurra.streaming.risk_flags import stream_risk_flags
 from recurra.streaming.runner import Pace
-from recurra.streaming.support_alerts import stream_ticket_alerts, stream_tickets_after_failed_payment
+from recurra.streaming.ticket_alerts import stream_ticket_alerts
 from recurra.streaming.weekly_usage import stream_weekly_usage
 from tests.helpers import (
     assert_matches_sql,
@@ -33,6 +34,7 @@ LAST_TABLE = {
     "stream_weekly_usage": "weekly_usage",
     "stream_payment_leakage": "payment_leakage",
     "stream_ticket_alerts": "ticket_alerts",
+    "stream_tickets_after_failed_payment": "escalation_events",
     "stream_current_mrr": "mrr_shares",
     "stream_risk_flags": "as_of=2025-12-31",
 }
