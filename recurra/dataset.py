@@ -9,7 +9,7 @@ from recurra.sources.tables import Tables, read_export
 
 
 class Dataset:
-    """The exports in one folder. Every table is a lazy plan that is built when it is first asked for.
+    """The exports in one folder. Each table's plan is built when it is first asked for.
 
     Customers and subscriptions are clean. Invoices, usage and tickets are repaired but still hold their orphans,
     which the reports drop more cheaply after aggregating, and missing resolution times are not filled.

@@ -70,10 +70,10 @@ class Stages:
         work(path)
         folder.write_text(STATUS_FILE, self._finished)
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Run a stage that stores `rows`, and return the stored rows."""
-        self.run(name, partial(write_table, rows))
-        return self._spark.read.schema(rows.schema).parquet(f"{self._run_dir}/{name}")
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Run a stage that stores the rows of `build`, and return the stored rows."""
+        self.run(name, lambda path: write_table(build(), path))
+        return self._spark.read.parquet(f"{self._run_dir}/{name}")
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
@@ -85,34 +85,47 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     input_state = Folder(spark, data_dir).fingerprint(*(export_path(".", name) for name in CORE_TABLES))
     stages = Stages(spark, run_dir, input_state)
     raw = read_exports(spark, data_dir)
-    clean = cleaning.clean_all(raw)
 
     log_quality = partial(stages.run, "quality", partial(write_quality_log, raw))
-    loads = [partial(stages.table, f"clean/{name}", rows) for name, rows in clean.items()]
-    _, *stored = run_together(spark, [log_quality, *loads])
-    loaded = Tables(*stored)
-
-    stages.run("reconciliation", lambda _: reconcile(clean, loaded))
+    loaded, _ = run_together(spark, [partial(_load_clean_tables, stages, raw), log_quality])
+    stages.run("reconciliation", lambda _: reconcile(raw, loaded))
     return stack(*run_together(spark, [partial(_publish, stages, name, loaded, as_of) for name in STANDING_REPORTS]))
 
 
-def reconcile(clean: Tables, loaded: Tables) -> None:
+def reconcile(raw: Tables, loaded: Tables) -> None:
     """Refuse to go on unless the loaded accounts are unique and the loaded invoices add up to those of the exports."""
 
-    def invoice_totals(tables: Tables) -> dict:
-        totals = tables.invoices.agg(F.count("*").alias("invoice_count"), *reconciliation.billed_and_collected())
-        return totals.first().asDict()
+    def totals(invoices: DataFrame) -> dict:
+        sums = invoices.agg(F.count("*").alias("invoice_count"), *reconciliation.billed_and_collected())
+        return sums.first().asDict()
 
-    checks = [partial(invoice_totals, clean), partial(invoice_totals, loaded)]
-    checks.append(partial(rules.assert_unique, loaded.customers, ["customer_id"]))
-    expected, found, _ = run_together(loaded.invoices.sparkSession, checks)
+    exported = cleaning.clean_invoices(raw.invoices, cleaning.clean_subscriptions(raw.subscriptions, raw.customers))
+    unique_accounts = partial(rules.assert_unique, loaded.customers, ["customer_id"])
+    checks = [partial(totals, exported), partial(totals, loaded.invoices), unique_accounts]
+    expected, found, _ = run_together(exported.sparkSession, checks)
     if found != expected:
         raise DataQualityError(f"The loaded invoices total {found}, but the exports give {expected}.")
 
 
+def _load_clean_tables(stages: Stages, raw: Tables) -> Tables:
+    """Store the parents first, so that the three large tables are checked against what was stored."""
+
+    def load(name: str, clean: Callable[..., DataFrame], *parent: DataFrame) -> DataFrame:
+        return stages.table(f"clean/{name}", partial(clean, raw[name], *parent))
+
+    customers = load("customers", cleaning.clean_customers)
+    subscriptions = load("subscriptions", cleaning.clean_subscriptions, customers)
+    large_tables = [
+        partial(load, "invoices", cleaning.clean_invoices, subscriptions),
+        partial(load, "usage_events", cleaning.clean_usage_events, customers),
+        partial(load, "support_tickets", cleaning.clean_support_tickets, customers),
+    ]
+    return Tables(customers, subscriptions, *run_together(customers.sparkSession, large_tables))
+
+
 def _publish(stages: Stages, name: str, loaded: Tables, as_of: date) -> DataFrame:
     control_column, build = STANDING_REPORTS[name]
-    return stages.table(f"reports/{name}", build(loaded, as_of)).agg(
+    return stages.table(f"reports/{name}", partial(build, loaded, as_of)).agg(
         F.lit(name).alias("report_name"),
         F.count("*").alias("row_count"),
         money_total(control_column).alias("control_total"),

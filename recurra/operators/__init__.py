@@ -4,5 +4,6 @@ Reports take clean customers and subscriptions. The three large tables (invoices
 hold orphans, as those of a `Dataset` do: each report checks the link to the parent table itself, where possible
 after aggregating, so that it joins one row per account instead of every fact. Fully clean tables give the same result.
 
-Operators are lazy, except that those which rank rows with `OrderedGroups` checkpoint their input when called.
+Operators are lazy, with two exceptions: ranking with `OrderedGroups` checkpoints its input, and a row-level join
+to a parent that is too large to broadcast first looks for hot keys.
 """

@@ -16,10 +16,10 @@ UPDATE_ORDER = ("updated_at", "update_id")
 def as_first_entries(subscriptions: DataFrame) -> DataFrame:
     """Give the rows of the starting table the shape of updates that are older than any in the feed."""
     return subscriptions.select(
+        "*",
         F.lit(None).cast("long").alias("update_id"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
         F.lit(False).alias("is_deleted"),
-        "*",
     )
 
 

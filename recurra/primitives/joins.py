@@ -8,29 +8,38 @@ keys are salted. Adaptive execution alone would not do: it spots a skewed partit
 rows of one key compress so well that a third of a table can pass unnoticed.
 """
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.functions.numbers import or_false
 
-# The session setting for how many rows of one key a task should get, and its default.
-ROWS_PER_SALT_SETTING = "spark.recurra.join.rowsPerSalt"
-_ROWS_PER_SALT = 20_000
-
-# Hot keys are estimated from one row in so many, and the largest so many are salted. Neither affects the result.
+# Key sizes are estimated from one row in so many, and the largest so many keys are salted; any other holds
+# under 0.1% of the rows. Both only decide how the work is spread, never what the join returns.
 _PROBE_RATE = 64
-_MAX_HOT_KEYS = 10_000
+_MAX_HOT_KEYS = 1000
+
+# A hot key is cut into pieces of at most this share of an average shuffle partition.
+_PIECE_SIZE = 0.25
 
 
 def join_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join that never gathers the children of a hot key in one task.
+    """An inner, left, semi or anti join that never gathers the children of a hot key, or of null, in one task.
 
-    The first column of `children` other than `key` decides how those are spread, so it should be their own id.
+    Those children are spread by a hash of their first column other than `key`, which should be their own id,
+    so a retried task sends each row to the same place. Only the parents of hot keys are repeated.
+    If the parents are too large to broadcast, this call runs a job that looks for hot keys.
     """
-    if _fits_broadcast(parents):
+    child_id = next(name for name in children.columns if name != key)
+    salts = None if _fits_broadcast(parents) else _salts_per_key(children, key, child_id)
+    if salts is None:
         joined = children.join(parents, key, how)
     else:
-        joined = _salted_join(children, parents, key, how)
+        spread = children.withColumn("_salt", F.pmod(F.hash(child_id), salts))
+        repeated = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = spread.join(repeated, [key, "_salt"], how).drop("_salt")
     return joined.select(*children.columns, *(name for name in joined.columns if name not in children.columns))
 
 
@@ -62,31 +71,20 @@ def _fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salted_join(children: DataFrame, parents: DataFrame, key: str, how: str) -> DataFrame:
-    """Deal the children of each hot key, null included, over as many salts as their number needs.
+def _salts_per_key(children: DataFrame, key: str, child_id: str) -> Column | None:
+    """Into how many pieces a row's key must be cut, as a power of two; None if no key needs cutting.
 
-    Only the parents of hot keys are repeated. Probe and salts are hashes of the rows' own values,
-    so both sides, and any retried task, arrive at the same ones.
+    Rows are probed by a hash rather than with `sample`, because Spark pushes a filter below a deduplication.
     """
-    settings = children.sparkSession.conf
-    rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(_ROWS_PER_SALT)))
-    most_salts = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-    child_id = next(name for name in children.columns if name != key)
-
-    hot_keys = (
-        children.where(F.pmod(F.xxhash64(key, child_id), F.lit(_PROBE_RATE)) == 0)
-        .groupBy(F.col(key).alias("_hot_key"))
-        .agg(F.ceil(F.count("*") * _PROBE_RATE / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_hot_key")
-        .limit(_MAX_HOT_KEYS)
-    )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_salts)).cast("int")
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        looked_up = side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return looked_up.select(*side.columns, salt.alias("_salt"))
-
-    spread_children = salted(children, F.pmod(F.hash(child_id), salts))
-    repeated_parents = salted(parents, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread_children.join(repeated_parents, [key, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(key)
+    probe = children.where(F.pmod(F.xxhash64(key, child_id), F.lit(_PROBE_RATE)) == 0).select(key_hash.alias("key"))
+    sizes = dict(probe.rollup("key").count().orderBy(F.desc("count"), "key").head(_MAX_HOT_KEYS + 1))
+    partitions = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = _PIECE_SIZE * sizes.pop(None, 0) / partitions
+
+    keys_by_salts = defaultdict(list)
+    for hashed, size in sizes.items():
+        if size > max(piece, 1):
+            keys_by_salts[2 ** math.ceil(math.log2(size / piece))].append(hashed)
+    cases = [F.when(key_hash.isin(hashes), salts) for salts, hashes in keys_by_salts.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None

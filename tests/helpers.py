@@ -13,7 +13,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from recurra.definitions import definition
-from recurra.primitives.joins import ROWS_PER_SALT_SETTING
 from recurra.sources.files import Folder
 from recurra.sources.schemas import RAW_SCHEMAS
 
@@ -28,12 +27,11 @@ ARROW_TYPES = {
     "decimal(5,1)": pa.decimal128(5, 1),
 }
 
-# Makes small tables take the paths of large ones: no broadcasts, many partitions, and salting of modest keys.
+# Makes small tables take the paths of large ones: no broadcasts, and partitions that stay apart.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
-    ROWS_PER_SALT_SETTING: "20",
 }
 
 

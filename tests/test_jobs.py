@@ -47,10 +47,12 @@ def test_full_refresh_resumes_after_a_stop_and_starts_over_on_new_exports(spark,
 
 def test_a_load_that_lost_invoices_does_not_reconcile(spark, exports):
     folder = exports(**ONE_ACCOUNT, invoices=[invoice("i1", "s", "2025-11-01"), invoice("i2", "s", "2025-12-01")])
-    clean = cleaning.clean_all(read_exports(spark, folder))
+    raw = read_exports(spark, folder)
+    clean = cleaning.clean_all(raw)
 
+    full_refresh.reconcile(raw, clean)
     with pytest.raises(DataQualityError, match="loaded invoices"):
-        full_refresh.reconcile(clean, replace(clean, invoices=clean.invoices.where("invoice_id = 'i1'")))
+        full_refresh.reconcile(raw, replace(clean, invoices=clean.invoices.where("invoice_id = 'i1'")))
 
 
 def test_warehouse_replaces_its_load_keeps_repeated_ids_and_refuses_orphans(spark, exports, output, caplog):

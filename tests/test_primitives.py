@@ -50,6 +50,14 @@ def test_salted_join_equals_the_plain_join_and_spreads_hot_keys(spark, skewed, h
     assert largest_task_share(joined) < 0.2
 
 
+def test_a_join_without_hot_keys_is_not_salted(spark, capsys):
+    children = spark.range(ROWS).withColumn("key", F.col("id") + 1)
+
+    join_parent(children, spark.range(ROWS).toDF("key"), "key").explain()
+
+    assert "salt" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("group", [["key"], []])
 def test_ordered_groups_equal_plain_windows_and_split_large_groups(skewed, group):
     order = [F.desc("value"), "id"]
