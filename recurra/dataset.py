@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.operators import cleaning
+from recurra.primitives.joins import lookup_keys
 from recurra.sources.tables import Tables, read_export
 
 
@@ -26,8 +27,8 @@ class Dataset:
 
     @cached_property
     def customer_ids(self) -> DataFrame:
-        """The known accounts, for when none of their details matter."""
-        return self.raw("customers").select("customer_id").distinct()
+        """The ids of the known accounts, only for checking other tables against. They may repeat."""
+        return lookup_keys(self.raw("customers"), "customer_id")
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -37,7 +38,7 @@ class Dataset:
     @cached_property
     def subscriptions(self) -> DataFrame:
         """The clean subscriptions."""
-        return cleaning.clean_subscriptions(self.raw("subscriptions"), self.raw("customers"))
+        return cleaning.clean_subscriptions(self.raw("subscriptions"), self.customer_ids)
 
     @cached_property
     def invoices(self) -> DataFrame:

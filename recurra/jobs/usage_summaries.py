@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recurra.business import AS_OF
 from recurra.dataset import Dataset
+from recurra.errors import DataQualityError
 from recurra.functions.dates import first_of_month
 from recurra.operators import usage
 from recurra.session import default_settings, materialize, output_folder
@@ -80,7 +81,9 @@ def _pending_deliveries(
     readings: DataFrame, closing_days: Sequence[date], loaded: Sequence[str]
 ) -> Iterator[tuple[str, DataFrame]]:
     """Split the readings that arrived since the `loaded` deliveries. Each is named for its last day of arrival."""
-    latest = readings.agg(F.max("received_date")).first()[0]
+    latest, undated = readings.agg(F.max("received_date"), F.count_if(F.col("received_date").isNull())).first()
+    if undated:
+        raise DataQualityError(f"{undated} readings have no received_date and so belong to no delivery.")
     if latest is None:
         return
     done = max(map(date.fromisoformat, loaded), default=None)

@@ -33,7 +33,7 @@ def manual_review_queue(subscriptions: DataFrame, invoices: DataFrame) -> DataFr
 
 def dropped_rows(raw: Tables) -> DataFrame:
     """Every raw row that cleaning removes, with the first reason that applies and its `raw_values` as JSON."""
-    customers = raw.customers.select("customer_id").distinct()
+    customers = raw.customers
     subscriptions = drop_orphans(raw.subscriptions, customers, "customer_id")
     invoices = rules.count_copies(raw.invoices)
     valid_csat = rules.in_range("csat_score", LOWEST_CSAT, HIGHEST_CSAT)
@@ -45,7 +45,7 @@ def dropped_rows(raw: Tables) -> DataFrame:
         return rows.select(*_record(table), reason.alias("reason"), raw_values.alias("raw_values"))
 
     return stack(
-        entries("customers", _later_lines(raw.customers), F.lit("repeated_key")),
+        entries("customers", _later_lines(customers), F.lit("repeated_key")),
         entries("subscriptions", find_orphans(raw.subscriptions, customers, "customer_id"), orphan),
         entries("invoices", repeat_rows(invoices, "extra_copies"), F.lit("exact_copy")),
         entries("invoices", find_orphans(invoices, subscriptions, "subscription_id"), orphan),

@@ -43,26 +43,29 @@ def join_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "i
     return joined.select(*children.columns, *(name for name in joined.columns if name not in children.columns))
 
 
+def lookup_keys(parents: DataFrame, key: str) -> DataFrame:
+    """The keys for the right side of a semi or anti join.
+
+    Repeats do no harm in a broadcast. They are only removed for a shuffle, which would send them all to one task.
+    """
+    keys = parents.select(key)
+    return keys if _fits_broadcast(keys) else keys.distinct()
+
+
 def drop_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose key is found among the parents, where it may repeat. A null key has no parent."""
-    return join_parent(children, _keys(parents, key), key, "left_semi")
+    return join_parent(children, lookup_keys(parents, key), key, "left_semi")
 
 
 def find_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Keep exactly the rows that `drop_orphans` removes."""
-    return join_parent(children, _keys(parents, key), key, "left_anti")
+    return join_parent(children, lookup_keys(parents, key), key, "left_anti")
 
 
 def flag_known(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Add `is_known`: whether the row has a parent. `parents` must hold each key once."""
-    marked = join_parent(children, parents.select(key, F.lit(True).alias("is_known")), key, "left")
-    return marked.withColumn("is_known", or_false("is_known"))
-
-
-def _keys(parents: DataFrame, key: str) -> DataFrame:
-    """Repeated keys do no harm in a broadcast, but a shuffle would send them all to one task."""
-    keys = parents.select(key)
-    return keys if _fits_broadcast(keys) else keys.distinct()
+    """Add `is_known`: whether the row has a parent."""
+    known = parents.select(key).distinct().withColumn("is_known", F.lit(True))
+    return join_parent(children, known, key, "left").withColumn("is_known", or_false("is_known"))
 
 
 def _fits_broadcast(df: DataFrame) -> bool:

@@ -19,10 +19,11 @@ CUSTOMER_HEADER = (
     "customer_id,company_name,industry,company_size_band,country,signup_date,acquisition_channel,assigned_csm"
 )
 
-# Single files as a data frame tool writes them: no line numbers, no arrival days, integers like 12.0.
+# Single files as other tools write them: no line numbers or arrival days, a byte order mark, integers like 12.0.
 HAND_WRITTEN = {
     "customers": f'{CUSTOMER_HEADER}\na,"First, Inc.",NA,SMB,x,2025-01-01,Paid,\na,Second,y,SMB,x,2025-01-01,Paid,\n',
     "subscriptions": (
+        "\ufeff"
         "subscription_id,customer_id,plan_tier,start_date,end_date,billing_cycle,mrr_amount,status,change_type\r\n"
         "s,a,Growth,2025-01-01,,Monthly,-199.0,Active,New\r\n"
     ),

@@ -184,6 +184,13 @@ def test_usage_load_resumes_catches_up_and_leaves_untouched_months_alone(spark,
     assert may_files and summary.read(["2025-05"]).inputFiles() == may_files
 
 
+def test_usage_load_refuses_readings_without_a_day_of_arrival(spark, exports):
+    folder = exports(usage_events=[reading("e", "a", "2025-05-01", received_date=None)])
+
+    with pytest.raises(DataQualityError, match="no received_date"):
+        usage_summaries.incremental_usage_load(spark, folder)
+
+
 def test_running_a_week_again_replaces_only_that_week(spark, messy, output):
     publishing.publish_weekly_action_list(spark, messy, output, as_of=date(2025, 12, 24))
     earlier_week = modification_times(output)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they hold up on large tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,14 +9,17 @@ from recurra import catalog
 from tests.helpers import AS_IF_LARGE, session_settings
 
 
-@pytest.fixture
-def plan_of(spark, small_sample, capsys):
+@pytest.fixture(scope="module")
+def plan_of(spark, small_sample):
+    """Look up the physical plan that a query has when nothing is small enough to broadcast."""
+
     def explain(name: str) -> str:
-        with session_settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
-            catalog.QUERIES[name](spark, small_sample).explain()
-        return capsys.readouterr().out
+        return catalog.QUERIES[name](spark, small_sample)._jdf.queryExecution().executedPlan().toString()
 
-    return explain
+    settings = {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        plans = {name: pool.submit(explain, name) for name in catalog.QUERIES}
+    return lambda name: plans[name].result()
 
 
 def scans_of(plan: str, table: str) -> list[str]:
