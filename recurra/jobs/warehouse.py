@@ -34,8 +34,8 @@ def publish_tables(tables: Tables, location: str, database: str) -> Tables:
     """Make `tables` the five tables of `database`, in place of the previous load, and return them as read by name.
 
     Each load is written to a new folder and its keys are checked there. Only then do the names move over, so
-    queries never see half a load and a load with orphans leaves the previous one in service. Repeated primary keys
-    are kept, logged, and counted in the table `key_violations`. The files of earlier loads are left to housekeeping.
+    no query sees a half-written table and a load with orphans leaves the previous one in service. Repeated primary
+    keys are kept, logged, and counted in the table `key_violations`. Earlier loads' files are left to housekeeping.
     """
     spark = tables.customers.sparkSession
     location = Folder(spark, location).uri
