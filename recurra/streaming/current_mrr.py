@@ -30,7 +30,7 @@ def stream_current_mrr(
     """
     output_dir = output_folder(spark, output_dir, "stream")
     data = Dataset(spark, data_dir)
-    totals = MergedTable(StoredTable(spark, f"{output_dir}/current_mrr", _TOTALS_SCHEMA), _add_up)
+    totals = stored_current_mrr(spark, output_dir)
     shares_table = StoredTable(spark, f"{output_dir}/mrr_shares", _SHARES_SCHEMA)
     shares = MergedTable(shares_table, changes.newest_entries, MAX_DELTAS)
 
@@ -48,6 +48,11 @@ def stream_current_mrr(
     return totals.read()
 
 
+def stored_current_mrr(spark: SparkSession, output_dir: str) -> MergedTable:
+    """The totals that the stream publishes. They can be read while it runs."""
+    return MergedTable(StoredTable(spark, f"{output_dir}/current_mrr", _TOTALS_SCHEMA), _add_up)
+
+
 def _shares(entries: DataFrame, customers: DataFrame) -> DataFrame:
     counts = or_false(F.col("is_known") & is_active() & ~F.col("is_deleted"))
     return flag_known(entries, customers, "customer_id").select(

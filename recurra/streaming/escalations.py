@@ -33,7 +33,7 @@ def stream_tickets_after_failed_payment(
     subscriptions = Dataset(spark, data_dir).subscriptions
     day = F.coalesce("created_date", "failed_on")
     history = StoredTable(spark, f"{output_dir}/escalation_events", _EVENTS_SCHEMA, month_of(day))
-    escalations = StoredTable(spark, f"{output_dir}/escalations", _ESCALATIONS_SCHEMA)
+    escalations = stored_escalations(spark, output_dir)
 
     def match(rows: DataFrame, batch: str) -> None:
         arrived = materialize(stack(_tickets(rows), alerts.failure_days(rows, subscriptions)))
@@ -54,6 +54,11 @@ def stream_tickets_after_failed_payment(
     return escalations.read()
 
 
+def stored_escalations(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The matches that the stream has found. They can be read while it runs."""
+    return StoredTable(spark, f"{output_dir}/escalations", _ESCALATIONS_SCHEMA)
+
+
 def _tickets(events: DataFrame) -> DataFrame:
     return events.where(F.col("ticket_id").isNotNull()).select(*TICKET_COLUMNS)
 

@@ -23,17 +23,21 @@ def stream_payment_leakage(
     Only those invoices are remembered for spotting copies; the paid ones never enter the state.
     """
     subscriptions = Dataset(spark, data_dir).subscriptions
-    table = StoredTable(spark, f"{output_folder(spark, output_dir, 'stream')}/payment_leakage", _SCHEMA)
-    report = MergedTable(table, _add_up)
+    report = stored_payment_leakage(spark, output_folder(spark, output_dir, "stream"))
 
     def add(invoices: DataFrame, batch: str) -> None:
         report.merge(reconciliation.leakage_totals(cleaning.type_invoice_amounts(invoices), subscriptions), batch)
 
     leaked = read_export_stream(spark, data_dir, "invoices", pace).where(is_leaked())
-    run_into_table(first_sightings(leaked), table, add, pace, stateful=True)
+    run_into_table(first_sightings(leaked), report.table, add, pace, stateful=True)
     return report.read()
 
 
+def stored_payment_leakage(spark: SparkSession, output_dir: str) -> MergedTable:
+    """The report that the stream maintains. It can be read while the stream runs."""
+    return MergedTable(StoredTable(spark, f"{output_dir}/payment_leakage", _SCHEMA), _add_up)
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """In update mode, pass each distinct row once, in the batch in which it first appears.
 

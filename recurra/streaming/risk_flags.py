@@ -33,8 +33,7 @@ def stream_risk_flags(
     that a batch changed are judged again and looked up in the static tables. Late rows can also clear a flag.
     """
     data = Dataset(spark, data_dir)
-    table = StoredTable(spark, f"{output_folder(spark, output_dir, 'stream')}/risk_flags/as_of={as_of}", _SCHEMA)
-    flags = MergedTable(table, _current_flags, MAX_DELTAS)
+    flags = stored_risk_flags(spark, output_folder(spark, output_dir, "stream"), as_of)
 
     usage = cleaning.repair_usage_events(read_export_stream(spark, data_dir, "usage_events", pace))
     tickets = cleaning.repair_support_tickets(read_export_stream(spark, data_dir, "support_tickets", pace))
@@ -55,11 +54,17 @@ def stream_risk_flags(
         flags.merge(judged.select("customer_id", judged_in, *FLAGS), batch)
 
     totals = activity.groupBy("key_kind", "key").agg(*signals.signal_totals(F.lit(as_of), rules))
-    run_into_table(totals, table, judge, pace, stateful=True)
+    run_into_table(totals, flags.table, judge, pace, stateful=True)
     scored = flags.read().select("customer_id", *FLAGS, signals.flag_count().alias("risk_flag_count"))
     return scored.where(F.col("risk_flag_count") > 0)
 
 
+def stored_risk_flags(spark: SparkSession, output_dir: str, as_of: date = AS_OF) -> MergedTable:
+    """The flags of every account that the stream has judged. They can be read while it runs."""
+    table = StoredTable(spark, f"{output_dir}/risk_flags/as_of={as_of}", _SCHEMA)
+    return MergedTable(table, _current_flags, MAX_DELTAS)
+
+
 def _keyed_by(id_column: str, rows: DataFrame) -> DataFrame:
     return rows.withColumns({"key_kind": F.lit(id_column), "key": F.col(id_column)})
 

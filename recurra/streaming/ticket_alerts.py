@@ -32,9 +32,7 @@ def stream_ticket_alerts(
     output_dir = output_folder(spark, output_dir, "stream")
     customers = Dataset(spark, data_dir).customer_ids
     days = MergedTable(StoredTable(spark, f"{output_dir}/urgent_ticket_days", _DAYS_SCHEMA), _add_up, MAX_DELTAS)
-    # Tickets are only ever added, so of two versions of an alert the newer has more of them.
-    newest = partial(last_per_key, keys=["customer_id", "alert_date"], order=["high_priority_tickets"])
-    raised = MergedTable(StoredTable(spark, f"{output_dir}/ticket_alerts", _ALERTS_SCHEMA), newest, MAX_DELTAS)
+    raised = stored_ticket_alerts(spark, output_dir)
 
     def revise(tickets: DataFrame, batch: str) -> None:
         new_days = alerts.urgent_ticket_days(tickets).join(customers, "customer_id", "left_semi")
@@ -46,6 +44,13 @@ def stream_ticket_alerts(
     return raised.read()
 
 
+def stored_ticket_alerts(spark: SparkSession, output_dir: str) -> MergedTable:
+    """The alerts that the stream maintains. They can be read while it runs."""
+    # Tickets are only ever added, so of two versions of an alert the newer has more of them.
+    newest = partial(last_per_key, keys=["customer_id", "alert_date"], order=["high_priority_tickets"])
+    return MergedTable(StoredTable(spark, f"{output_dir}/ticket_alerts", _ALERTS_SCHEMA), newest, MAX_DELTAS)
+
+
 def _add_up(days: DataFrame, *carried: str) -> DataFrame:
     return days.groupBy("customer_id", "day", *carried).agg(*(F.sum(name).alias(name) for name in ("tickets", "csat")))
 

@@ -20,17 +20,21 @@ def stream_weekly_usage(
     The totals are additive, so the small table is all the state there is.
     """
     customers = Dataset(spark, data_dir).customer_ids
-    table = StoredTable(spark, f"{output_folder(spark, output_dir, 'stream')}/weekly_usage", _SCHEMA)
-    totals = MergedTable(table, _add_up)
+    totals = stored_weekly_usage(spark, output_folder(spark, output_dir, "stream"))
 
     def add(readings: DataFrame, batch: str) -> None:
         totals.merge(usage.weekly_feature_usage(readings, customers), batch)
 
     readings = cleaning.repair_usage_events(read_export_stream(spark, data_dir, "usage_events", pace))
-    run_into_table(readings.drop("received_date"), table, add, pace)
+    run_into_table(readings.drop("received_date"), totals.table, add, pace)
     return totals.read()
 
 
+def stored_weekly_usage(spark: SparkSession, output_dir: str) -> MergedTable:
+    """The totals that the stream maintains. They can be read while it runs."""
+    return MergedTable(StoredTable(spark, f"{output_dir}/weekly_usage", _SCHEMA), _add_up)
+
+
 def _add_up(totals: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("readings", "logins", "active_users"))
     return totals.groupBy("week_start", "feature_used").agg(*sums)

@@ -12,7 +12,7 @@ from recurra.streaming.escalations import stream_tickets_after_failed_payment
 from recurra.streaming.risk_flags import stream_risk_flags
 from recurra.streaming.runner import Pace
 from recurra.streaming.ticket_alerts import stream_ticket_alerts
-from recurra.streaming.weekly_usage import stream_weekly_usage
+from recurra.streaming.weekly_usage import stored_weekly_usage, stream_weekly_usage
 from tests.helpers import (
     assert_matches_sql,
     customer,
@@ -86,16 +86,17 @@ def test_rewriting_a_table_in_mid_stream_changes_nothing(spark, deliver, monkeyp
     assert_matches_sql(stream(spark, folder, pace=FILE_BY_FILE), folder, name.removeprefix("stream_"))
 
 
-def test_a_polling_stream_takes_in_new_files_until_it_is_stopped(spark, exports):
+def test_a_polling_stream_takes_in_new_files_until_it_is_stopped(spark, exports, output):
     folder = exports(customers=[customer("a")], usage_events=[reading("e1", "a", "2025-12-01", 1)])
 
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(stream_weekly_usage, spark, folder, pace=Pace(poll_interval="100 milliseconds"))
+        running = pool.submit(stream_weekly_usage, spark, folder, output, pace=Pace(poll_interval="100 milliseconds"))
         while not (running.done() or spark.streams.active):
             time.sleep(0.1)
         (query,) = spark.streams.active
         try:
             query.processAllAvailable()
+            assert rows_of(stored_weekly_usage(spark, output).read()) == [("2025-12-01", "Forms", 1, 1, 0)]
             exports(usage_events=[reading("e2", "a", "2025-12-07", 2)])
             query.processAllAvailable()
         finally:
