@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.llm.arrays import Batches, bounded_batches, single_spaced
-from recurra.llm.tables import one_row_per_id, stored, utf8, without_documents
+from recurra.llm.tables import document_bytes, stored, without_documents
 from recurra.primitives.joins import join_parent
 
 CHUNK_BYTES = 1 << 16
@@ -36,7 +36,7 @@ def find_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, moduli: Sequenc
     Returns, for every document, `doc_id`, the `keep_id` that stays for it, `group_size`, `kept` and the
     `text_sha256` of its normalised text. The parameters change the work done, never the result.
     """
-    texts = _texts(docs)
+    texts = document_bytes(docs)
     prints = stored(_fingerprints(texts, chunk_bytes, moduli), "fingerprints")
     shared = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("documents"))
     leaders = shared.where("documents > 1").drop("documents")
@@ -61,12 +61,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Each `doc_id` with its `fingerprint`: the length of its normalised text and a remainder for each modulus."""
-    return _fingerprints(_texts(docs), chunk_bytes, MODULI).drop("sha256")
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    named = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
-    return named.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    return _fingerprints(document_bytes(docs), chunk_bytes, MODULI).drop("sha256")
 
 
 def _fingerprints(texts: DataFrame, chunk_bytes: int, moduli: Sequence[int]) -> DataFrame:

@@ -49,6 +49,12 @@ def one_row_per_id(df: DataFrame, key: str, *content: str) -> DataFrame:
     return named.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*content)).alias("row")).select("row.*")
 
 
+def document_bytes(docs: DataFrame) -> DataFrame:
+    """One row per `doc_id`, with its `text` as UTF-8 bytes."""
+    named = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
+    return named.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, one row per id and with all their columns, whose `doc_id` is not in `unwanted`."""
     named, ids = one_row_per_id(docs, "doc_id", "text"), unwanted.select(F.col("doc_id").alias("id"))
