@@ -1,11 +1,28 @@
 """The corpus operators with their production settings, applied to the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from recurra.llm import exact_dedup, mixing, packing, simhash, warc
+from pyspark.sql import functions as F
+
+from recurra.llm import (
+    exact_dedup,
+    language_model,
+    main_text,
+    mixing,
+    near_vectors,
+    packing,
+    repeats,
+    simhash,
+    toxicity,
+    warc,
+)
+from recurra.llm.tables import in_fold
 from recurra.session import output_folder
 from recurra.sources.tables import export_path
 
+# The documents that each model never learns from: a number of folds, and which of them is held out.
+TOXICITY_HELD_OUT = (5, 0)
+LANGUAGE_MODEL_HELD_OUT = (7, 2)
+
 EXACT_COPIES_SQL = r"""
 WITH normalised AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
@@ -41,6 +58,52 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(export_path(data_dir, name))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes or more that have occurred before."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier, fitted on the folder's labelled documents but for the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HELD_OUT))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and whether its label was held out of training."""
+    score = toxicity_model(spark, data_dir).score("text")
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", in_fold(*TOXICITY_HELD_OUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under word counts and under the neural model, both learnt from 6 in 7."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_MODEL_HELD_OUT)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model fitted on common layouts and on pages that mark their own article."""
+    pages = read_table(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_extractor(main_text.label_by_markup(pages)))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of 150% of the corpus, with sources weighed 5, 2, 1 in turn."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"))
@@ -51,6 +114,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links, and its group, among those of its label with a cosine of 0.93 or more."""
+    return near_vectors.find_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of at most 1,024 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
