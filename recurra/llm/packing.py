@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from recurra.llm.arrays import Batches, bounded_batches, list_array, offsets_of, owners, ranges
 from recurra.llm.bin_packing import Pattern, pack_histogram
 from recurra.llm.tables import stored, utf8
-from recurra.llm.tokens import TextEncoder
+from recurra.llm.tokens import TextEncoder, token_widths
 from recurra.primitives.ordering import OrderedGroups
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BATCH_BYTES = 1 << 19
+_BATCH_BYTES = 8 << 20
 
 
 def pack_documents(
@@ -64,15 +64,14 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
-    ending = end_id.to_bytes(4, "little")
+    widths = token_widths(definition)
 
     def cut(batches: Batches) -> Batches:
         encoder = None
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            encoder = encoder or TextEncoder(definition)
-            encoded = encoder.encode([text.decode(errors="replace") for text in batch["text"].to_pylist()])
-            ids = np.frombuffer(ending.join([*encoded, b""]), "<u4")
-            totals = np.array([len(packed) // 4 + 1 for packed in encoded])
+            encoder = encoder or TextEncoder(definition, widths)
+            ids, totals = encoder.encode(batch["text"])
+            ids, totals = np.insert(ids, totals.cumsum(), end_id).astype("<i4", copy=False), totals + 1
 
             counts = -(-totals // capacity)
             document, piece = owners(counts), ranges(0, counts)
@@ -85,10 +84,11 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int, with_i
                 "length": length,
                 "ids_crc32": [zlib.crc32(part) for part in np.split(ids, offsets_of(length)[1:-1])],
             }
-            yield pa.record_batch(columns | ({"ids": list_array(ids.astype(np.int32), length)} if with_ids else {}))
+            yield pa.record_batch(columns | ({"ids": list_array(ids, length)} if with_ids else {}))
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(cut, schema)
+    texts = docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
+    return texts.mapInArrow(cut, schema)
 
 
 def _slots(patterns: list[Pattern]) -> pa.Table:

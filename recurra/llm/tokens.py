@@ -1,59 +1,86 @@
 """Token ids for whole texts, from a `tokenizers` vocabulary file."""
 
 import json
-import re
-from array import array
-from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# A byte-level tokenizer never lets a token run from a visible character into a space, so a text can be cut there.
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+from recurra.llm.arrays import SPACE, binary_array, bounded_slices, flat_bytes, list_array, offsets_of
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+_BYTES_PER_CALL = 1 << 12
+
+
+def token_widths(definition: str) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer is a plain byte-level one; otherwise None."""
+    settings = json.loads(definition)
+    splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
+    is_plain = (
+        settings["normalizer"] is None
+        and (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and sum(len(token) == 1 for token in model["vocab"]) == 256
+    )
+    if not is_plain:
+        return None
+    widths = {number: len(token) for token, number in model["vocab"].items()}
+    widths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
 
 
 class TextEncoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` as packed unsigned 32-bit integers.
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for a batch of texts.
 
-    Where the tokenizer treats words independently, each distinct word is encoded once and then looked up.
+    A plain byte-level tokenizer always begins a token at a space that precedes a visible character. Given its
+    `token_widths`, texts are therefore cut into words there, and each distinct word of a batch is encoded once.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, widths: np.ndarray | None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _treats_words_independently(json.loads(definition))
-        self._ids_after_space: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        if not self._by_word:
-            return self._encode_each(texts)
-        known = self._ids_after_space
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-
-        split = [_SPACE_AFTER_WORD.split(text) for text in texts]
-        openings = self._encode_each([words.pop(0) for words in split])
-        new = list(set(chain.from_iterable(split)).difference(known))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            words = new[first : first + _WORDS_PER_CALL]
-            known.update(zip(words, self._encode_each([" " + word for word in words])))
-        return [opening + b"".join(map(known.__getitem__, words)) for opening, words in zip(openings, split)]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-
-def _treats_words_independently(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in definition["added_tokens"])
-    )
+        self._widths = widths
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the UTF-8 texts end to end, and how many each has."""
+        if self._widths is None:
+            each = [self._ids(text) for text in texts.to_pylist()]
+            return np.concatenate(each), np.array([len(ids) for ids in each])
+
+        data, offsets = flat_bytes(texts)
+        is_border = _opens_word(data)
+        is_border[offsets] = True
+        borders = np.flatnonzero(is_border)
+        words = binary_array(data, np.diff(borders)).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[np.searchsorted(borders, offsets)])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words that keep themselves apart are encoded as one text, and told apart by width."""
+        data, offsets = flat_bytes(words)
+        is_apart = _opens_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        runs = [0, *np.flatnonzero(~is_apart), len(words)]
+        parts = [np.empty(0, np.int32)]
+        for start, stop in zip(runs, runs[1:]):
+            for first, end in bounded_slices(offsets[start : stop + 1], _BYTES_PER_CALL):
+                parts.append(self._ids(data[offsets[start + first] : offsets[start + end]].tobytes()))
+        ids = np.concatenate(parts)
+        return list_array(ids, np.diff(np.searchsorted(offsets_of(self._widths[ids]), offsets)))
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
+
+
+def _opens_word(data: np.ndarray) -> np.ndarray:
+    """For each position up to the end, whether it holds a space followed by a character that can't be white space.
+
+    In UTF-8, all white space begins with a byte up to that of the space, or with C2, E1, E2 or E3.
+    """
+    is_visible = np.arange(256) > SPACE
+    is_visible[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+    opens = np.zeros(len(data) + 1, bool)
+    opens[:-2] = (data[:-1] == SPACE) & is_visible[data[1:]]
+    return opens
