@@ -41,7 +41,7 @@ class ChainModel:
         return labels[::-1]
 
 
-def fit_chains(pages: Sequence[Sequence[tuple[Block, bool]]], penalty: float = 0.5, steps: int = 150) -> ChainModel:
+def fit_chains(pages: Sequence[Sequence[tuple[Block, bool]]], penalty: float = 0.2, steps: int = 150) -> ChainModel:
     """Maximise the likelihood of the pages' labels, less an L2 `penalty`. Features of a single page are left out."""
     seen = Counter(feature for page in pages for feature in set().union(*(block.features for block, _ in page)))
     column = {name: index for index, name in enumerate(sorted(name for name in seen if seen[name] > 1))}

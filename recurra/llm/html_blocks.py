@@ -34,6 +34,9 @@ _ENDED_BY = {
 }
 _CONTAINERS = ("ul", "ol", "menu", "dl", "table")
 
+# Directly within these, an inline element that is named as furniture, such as an advert, is a block of its own.
+_LAYOUT_TAGS = ("article", "body", "div", "main", "section")
+
 # Tags, and words of classes, ids and roles, with which sites mark their articles and the furniture around them.
 CONTENT_TAGS = frozenset(["article", "main"])
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -47,11 +50,17 @@ FURNITURE_NAMES = frozenset(
 _STOCK_PHRASES = ("©", "all rights reserved", "cookies", "privacy policy", "subscribe", "advertisement", "read more")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_PARAGRAPH_CHARACTERS = 80
+_NEVER_WRAPPERS = frozenset(f"in:{tag}" for tag in FURNITURE_TAGS - {"form"})
+
+# A block with so many characters outside links counts as a paragraph.
+_PARAGRAPH = 80
+
+# The feature of a block that lies in `<article>` or `<main>` and in no furniture.
+MARKED_AS_MAIN = "marked as main"
 
 
 class Block(NamedTuple):
-    """A block's `text` and `features`. It `continues` the one before it if both have the same parent element."""
+    """A block's `text` and `features`. It `continues` the one before it if they are siblings of the same kind."""
 
     text: str
     features: frozenset[str]
@@ -59,11 +68,14 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """An open element. `block`, `parent` and `furniture` number the nearest such elements around it, 0 for none."""
+
     tag: str
     features: frozenset[str]
     block_tag: str
     block: int
     parent: int
+    furniture: int
     hidden: bool
 
 
@@ -73,15 +85,19 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
 
+    paragraphs = [(len(text) - linked, at) for text, linked, at in reader.found if len(text) - linked >= _PARAGRAPH]
+    # What holds both the headline and paragraphs is a wrapper of the page, even if it is a form or oddly named.
+    headlines = (at for *_, at in reader.found if at.block_tag == "h1" and at.features.isdisjoint(_NEVER_WRAPPERS))
+    in_the_open = {0} | ({at.furniture for at in headlines} & {at.furniture for _, at in paragraphs})
     prose: Counter[int] = Counter()
-    for text, linked, element in reader.found:
-        if len(text) - linked >= _PARAGRAPH_CHARACTERS and "furniture" not in element.features:
-            prose[element.parent] += len(text) - linked
-    most_prose = max(prose.values(), default=1)
-    marked = any("content" in element.features and "furniture" not in element.features for *_, element in reader.found)
+    for characters, element in paragraphs:
+        if element.furniture in in_the_open:
+            prose[element.parent] += characters
+    most_prose = max(prose.values(), default=0)
+    marked = any("content" in at.features and at.furniture in in_the_open for *_, at in reader.found)
     title = " ".join("".join(reader.title).split())
 
-    blocks, previous_parent = [], None
+    blocks, previous = [], None
     for text, linked, element in reader.found:
         features = [
             "bias",
@@ -89,16 +105,22 @@ def leaf_blocks(html: str) -> list[Block]:
             f"length:{min(len(text).bit_length(), 9)}",
             f"links:{min(round(3 * linked / len(text)), 3)}",
             f"sentence:{text[-1] in '.!?'}",
-            f"prose around:{round(3 * prose[element.parent] / most_prose)}",
         ]
+        if element.furniture not in in_the_open:
+            features.append("furniture")
+        else:
+            features.append(f"prose around:{round(3 * prose[element.parent] / most_prose) if prose else None}")
+            if "in:article" in element.features or "in:main" in element.features:
+                features.append(MARKED_AS_MAIN)
         if marked and "content" not in element.features:
             features.append("outside content")
         if title.startswith(text):
             features.append("page title")
-        if len(text) < 3 * _PARAGRAPH_CHARACTERS and any(map(text.lower().__contains__, _STOCK_PHRASES)):
+        if len(text) < 3 * _PARAGRAPH and any(map(text.lower().__contains__, _STOCK_PHRASES)):
             features.append("stock phrase")
-        blocks.append(Block(text, element.features.union(features), element.parent == previous_parent))
-        previous_parent = element.parent
+        surroundings = (element.parent, element.furniture)
+        blocks.append(Block(text, element.features.union(features), surroundings == previous))
+        previous = surroundings
     return blocks
 
 
@@ -109,14 +131,14 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.found: list[tuple[str, int, _Element]] = []
         self.title: list[str] = []
-        self._open = [_Element("", frozenset(), "body", 0, 0, False)]
+        self._open = [_Element("", frozenset(), "body", 0, 0, 0, False)]
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._linked = self._elements = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        own = _element_features(tag, attrs)
-        is_block = tag in BLOCK_TAGS or ("furniture" in own and not self._depth_of("p", "pre"))
+        own, is_furniture = _describe(tag, attrs, in_article=bool(self._depths.get("article")))
+        is_block = tag in BLOCK_TAGS or (is_furniture and self._open[-1].block_tag in _LAYOUT_TAGS)
         if is_block:
             self._end_block()
             self._close_from(self._depth_of("p"))
@@ -134,10 +156,8 @@ class _BlockReader(HTMLParser):
         if not is_block:
             self._open.append(outer._replace(tag=tag, hidden=hidden))
             return
-        # The header of an article holds its headline.
-        if tag == "header" and "in:article" in outer.features:
-            own.discard("furniture")
-        self._open.append(_Element(tag, outer.features | own, tag, self._elements, outer.block, hidden))
+        furniture = self._elements if is_furniture else outer.furniture
+        self._open.append(_Element(tag, outer.features | own, tag, self._elements, outer.block, furniture, hidden))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -179,16 +199,17 @@ class _BlockReader(HTMLParser):
             self._pieces, self._linked = [], 0
 
 
-def _element_features(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
-    """What an element passes on to the blocks within it. The classes of the whole page say nothing about a block."""
+def _describe(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> tuple[set[str], bool]:
+    """The features that an element passes on to the blocks within it, and whether it is marked as furniture."""
+    # The classes of the whole page say nothing about any one block.
     if tag in ("html", "body"):
-        return set()
+        return set(), False
     labels = " ".join([value for name, value in attrs if value and name in ("class", "id", "role")])
     names = {word.lower() for word in _NAME_WORD.findall(labels)}
+    is_content = tag in CONTENT_TAGS or bool(names & CONTENT_NAMES)
+
+    # A class such as "has-sidebar" describes a wrapper, and the header of an article holds its headline.
+    marks = FURNITURE_TAGS & {tag} | (names & FURNITURE_NAMES if names.isdisjoint(["has", "with", "no"]) else set())
+    is_furniture = bool(marks - {"header"} if is_content or in_article else marks)
     features = {f"in:{tag}", *(f"name:{name}" for name in names)}
-    # A class such as "has-sidebar" describes a wrapper, not the sidebar.
-    if tag in FURNITURE_TAGS or (names & FURNITURE_NAMES and names.isdisjoint(["has", "with", "no"])):
-        features.add("furniture")
-    elif tag in CONTENT_TAGS or names & CONTENT_NAMES:
-        features.add("content")
-    return features
+    return features | {"content"} if is_content and not is_furniture else features, is_furniture

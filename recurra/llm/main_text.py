@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recurra.llm.crf import ChainModel, fit_chains
-from recurra.llm.html_blocks import Block, leaf_blocks
+from recurra.llm.html_blocks import MARKED_AS_MAIN, Block, leaf_blocks
 from recurra.llm.page_layouts import example_pages
 from recurra.llm.tables import bounded_sample
 
@@ -22,8 +22,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 200) -> DataFrame:
 
     @F.udf("string", useArrow=True)
     def marked_text(html: str) -> str:
-        inside = (block for block in leaf_blocks(html) if block.features & {"in:article", "in:main"})
-        return "\n".join(block.text for block in inside if "furniture" not in block.features)
+        return "\n".join(block.text for block in leaf_blocks(html) if MARKED_AS_MAIN in block.features)
 
     sample = bounded_sample(pages.select("html").where("html IS NOT NULL"), "html", max_pages)
     return sample.select(F.make_valid_utf8("html").alias("html")).withColumn("main_text", marked_text("html"))

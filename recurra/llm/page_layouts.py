@@ -6,7 +6,7 @@ Each page marks its parts in one of three styles: with semantic tags, with telli
 
 from random import Random
 
-from recurra.llm.html_blocks import CONTENT_NAMES
+from recurra.llm.html_blocks import CONTENT_NAMES, FURNITURE_NAMES
 
 # For each part of a page: its semantic tag, if HTML has one, and the class names that sites give it.
 _MARKUP = {
@@ -21,6 +21,7 @@ _MARKUP = {
     "comments": (None, ["comments", "discussion", "replies", "responses"]),
     "footer": ("footer", ["footer", "site-footer", "legal", "bottom"]),
 }
+_WITHIN_ARTICLES = ("advert", "advert", "sharing", "sidebar", "form", "comments", "footer")
 
 
 def example_pages(count: int = 450) -> list[tuple[str, str]]:
@@ -51,7 +52,7 @@ class _Page:
             parts.append(pick([heading, heading, f"<header>{heading}</header>"]) if self._style == "tags" else heading)
         paragraph = pick(["p", "p", "p", "div"])
         shortest = 15 if self._style == "bare" else 1
-        body = [self._keep(paragraph, self._prose(shortest, 90))]
+        body = [self._keep(paragraph, self._prose(shortest, pick([shortest + 3, 90, 90])))]
         for _ in range(pick([0, 1, 3, 5, 8]) + 2 * (self._style == "bare")):
             if self._random.random() < 0.4:
                 body.append(self._insert())
@@ -63,9 +64,9 @@ class _Page:
 
     def _insert(self) -> str:
         """Something between paragraphs, which may or may not belong to the article."""
-        kind = self._random.choice(["h2", "h3", "blockquote", "pre", "ul", "ol", "table", "figure", *["furniture"] * 3])
+        kind = self._random.choice(["h2", "h3", "blockquote", "pre", "ul", "ol", "table", "figure", *["furniture"] * 5])
         if kind == "furniture":
-            return "" if self._style == "bare" else self._some("advert", "sharing", "sidebar", "comments", "footer")
+            return "" if self._style == "bare" else self._some(*self._random.sample(_WITHIN_ARTICLES, 2))
         if kind in ("ul", "ol"):
             return f"<{kind}>{''.join(self._keep('li', self._prose(1, 20)) for _ in range(3))}</{kind}>"
         if kind == "table":
@@ -109,11 +110,12 @@ class _Page:
     def _wrap(self, part: str, inner: str) -> str:
         tag, names = _MARKUP[part]
         if self._style == "bare":
-            return f"<div>{inner}</div>"
+            return self._random.choice(["<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]).format(inner)
         if self._style == "tags" and tag:
             tag = "main" if tag == "article" and "<header>" not in inner and self._random.random() < 0.25 else tag
             return f"<{tag}>{inner}</{tag}>"
-        tag = self._random.choice(["div", "div", "section"])
+        tag = self._random.choice(["div", "div", "section" if "<" in inner else "p"])
+        names = names if part == "article" else self._random.choice([names, sorted(FURNITURE_NAMES)])
         return f'<{tag} class="{self._random.choice(names)}">{inner}</{tag}>'
 
     def _links(self, longest: int) -> str:
