@@ -130,17 +130,18 @@ def _scale(distinct_words: np.ndarray) -> np.ndarray:
 
 
 def _cues_in(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text's row and the cue's position for every cue found, and each text's scale."""
+    """The text's row and the cue's position for every cue found, in order, and each text's scale."""
     rows, codes, hashes = _word_features(texts)
     positions = pc.index_in(hashes.ravel(), pa.array(cues)).fill_null(-1).to_numpy().reshape(hashes.shape)
     is_cued = (positions >= 0).any(axis=1)[codes]
     found = positions[codes[is_cued]]
-    return rows[is_cued][(found >= 0).nonzero()[0]], found[found >= 0], _scale(np.bincount(rows, minlength=len(texts)))
+    pairs = np.sort((rows[is_cued, None] << 32 | found)[found >= 0])
+    return *np.divmod(pairs, 1 << 32), _scale(np.bincount(rows, minlength=len(texts)))
 
 
 def _cue_array(texts: pa.Array, cues: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     rows, positions, scales = _cues_in(texts, cues)
-    return list_array(positions, np.bincount(rows, minlength=len(texts))), scales
+    return list_array(positions.astype(np.int32), np.bincount(rows, minlength=len(texts))), scales
 
 
 def _select_cues(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
