@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) that labels blocks as main text or not.
+"""A linear-chain conditional random field (Lafferty et al., 2001) that labels blocks as main text or not.
 
 A labelling scores the weights of the features of its main blocks, plus a weight for each pair of neighbouring labels.
 The latter depends on whether the two blocks share their parent element, so a verdict carries further among siblings.

@@ -7,7 +7,6 @@ Odd input: null or empty HTML, and a page without main text, give the empty text
 also if it repeats or has a null id or URL. Other columns are ignored. An empty table gives an empty result.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -111,7 +111,7 @@ def _audited_search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> t
 
 
 def _shards(nodes: DataFrame, sample: pa.Table, index: GraphIndex) -> DataFrame:
-    """One row per node and `cluster`, with its `shard` among the cluster's `shards`, and all of the node's `clusters`."""
+    """One row per node and `cluster`, with its `shard` among the cluster's `shards`, and all its `clusters`."""
     depth = F.when(F.col("shards") > 1, F.ceil(F.log(float(BRANCHES), F.col("shards") * index.overlap))).otherwise(0)
     (levels,) = nodes.agg(F.max(depth)).first()
     samples = [_unit_vectors(rows) for rows in _by_space(sample)] or [np.ones((1, 1))]
@@ -171,8 +171,8 @@ def _search(shards: DataFrame, min_cosine: float, index: GraphIndex) -> DataFram
         return pa.table({"node": nodes, "neighbours": neighbours, "links": links, "root": roots}).filter(neighbours > 0)
 
     paired = shards.select("*", "cluster.*", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("other"))
-    paired = paired.drop("cluster").withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
-    tasks = _per_group(paired, "space", "number", "low", "high")
+    paired = paired.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
+    tasks = _per_group(paired.drop("cluster"), "space", "number", "low", "high")
     return tasks.applyInArrow(search, "node long, neighbours long, links long, root long")
 
 

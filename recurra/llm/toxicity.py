@@ -125,7 +125,7 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
 
 
 def _scale(distinct_words: np.ndarray) -> np.ndarray:
-    """How much a cue counts in a text of so many words: 1 in a typical paragraph, and less by the root of the length."""
+    """How much a cue counts in a text of so many words: 1 in a paragraph, and less by the root of the length."""
     return np.sqrt(150 / (distinct_words + 20))
 
 
@@ -176,7 +176,8 @@ def _cue_lists(examples: DataFrame, cues: np.ndarray) -> pa.Table:
             yield pa.record_batch({"order": batch["order"], "toxic": batch["toxic"], "cues": lists, "scale": scales})
 
     ordered = examples.withColumn("order", F.xxhash64("text", "toxic"))
-    return ordered.mapInArrow(find, "order long, toxic boolean, cues array<int>, scale double").toArrow().sort_by("order")
+    lists = ordered.mapInArrow(find, "order long, toxic boolean, cues array<int>, scale double")
+    return lists.toArrow().sort_by("order")
 
 
 def _counterfactual_changes(examples: DataFrame, cues: np.ndarray, training: Training) -> pa.Table:
@@ -191,8 +192,9 @@ def _counterfactual_changes(examples: DataFrame, cues: np.ndarray, training: Tra
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             texts = batch["text"].cast(pa.string()).to_pylist()
             if pairs := [tuple(map(set, pair)) for text in texts for pair in counterfactuals(text, alternatives)]:
+                lost, gained = cues_only_in(pairs, 0), cues_only_in(pairs, 1)
                 scales = _scale(np.array([len(original) for original, _ in pairs]))
-                yield pa.record_batch([cues_only_in(pairs, 0), cues_only_in(pairs, 1), scales], ["lost", "gained", "scale"])
+                yield pa.record_batch({"lost": lost, "gained": gained, "scale": scales})
 
     changes = examples.mapInArrow(swap, "lost array<int>, gained array<int>, scale double").where("lost <> gained")
     weighed = changes.groupBy("lost", "gained").agg(F.round(F.sum(F.col("scale") ** 2), 3).alias("weight"))
