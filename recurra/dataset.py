@@ -5,7 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.operators import cleaning
-from recurra.primitives.joins import lookup_keys
+from recurra.primitives.joins import lookup_keys, narrow_to
+from recurra.session import materialize
 from recurra.sources.tables import Tables, read_export
 
 
@@ -25,6 +26,15 @@ class Dataset:
         """An export as it was delivered."""
         return read_export(self._spark, self._data_dir, name)
 
+    def customer_ids_of(self, batch: DataFrame) -> DataFrame:
+        """The distinct known accounts among those that a batch names."""
+        return narrow_to(self.raw("customers").select("customer_id"), batch, "customer_id").distinct()
+
+    def subscriptions_of(self, batch: DataFrame) -> DataFrame:
+        """The clean subscriptions among those that a batch names. No others are cleaned or shuffled."""
+        named = materialize(narrow_to(self.raw("subscriptions"), batch, "subscription_id"))
+        return cleaning.clean_subscriptions(named, self.customer_ids_of(named))
+
     @cached_property
     def customer_ids(self) -> DataFrame:
         """The ids of the known accounts, only for checking other tables against. They may repeat."""
@@ -45,6 +55,11 @@ class Dataset:
         """Invoices without exact copies and with parsed amounts, orphans included."""
         return cleaning.repair_invoices(self.raw("invoices"))
 
+    @cached_property
+    def booked_invoices(self) -> DataFrame:
+        """The books: one clean row per invoice id. Picking it removes exact copies too, so they cost no shuffle."""
+        return cleaning.booked_invoices(cleaning.type_invoice_amounts(self.raw("invoices")), self.subscriptions)
+
     @cached_property
     def usage_events(self) -> DataFrame:
         """Readings with named features and no negative counts, orphans included."""

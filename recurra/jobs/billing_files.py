@@ -8,12 +8,13 @@ from recurra.functions.dates import month_of
 from recurra.functions.numbers import or_false
 from recurra.primitives.frames import stack
 from recurra.primitives.groups import last_per_key
-from recurra.primitives.joins import drop_orphans, find_orphans
+from recurra.primitives.joins import batch_keys, flag_known, narrow_to
 from recurra.session import materialize, output_folder, run_together
+from recurra.sources.arrivals import arrivals
 from recurra.sources.billing_lines import ACCEPTED, HARMLESS_VERDICTS, INVOICE_SCHEMA, parse_billing_lines
 from recurra.sources.schemas import RAW_SCHEMAS, ddl
 from recurra.sources.stored_tables import StoredTable
-from recurra.sources.tables import read_export, write_table
+from recurra.sources.tables import write_table
 
 _LOADED_SCHEMA = {"line_id": "bigint", **INVOICE_SCHEMA}
 _REJECTED_SCHEMA = {**RAW_SCHEMAS["billing_export_lines"], "verdict": "string"}
@@ -25,21 +26,21 @@ _STORED_INVOICE_SCHEMA = {**INVOICE_SCHEMA, "outcome": "string", "line_id": "big
 def ingest_billing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the good lines of the billing files to `invoice_lines/` as typed rows, and the bad to `rejected_lines/`.
 
-    A line that either table already holds is passed over, so no rerun loads anything twice.
+    Files that were loaded aren't read again, and a line that comes again in another file is passed over.
     """
     output_dir = output_folder(spark, output_dir, "billing")
     loaded = StoredTable(spark, f"{output_dir}/invoice_lines", ddl(_LOADED_SCHEMA))
     rejected = rejected_lines(spark, output_dir)
 
-    handled = stack(loaded.read().select("line_id"), rejected.read().select("line_id"))
-    new_lines = read_export(spark, data_dir, "billing_export_lines").join(handled, "line_id", "left_anti")
-    judged = materialize(parse_billing_lines(new_lines))
-
-    verdicts = {row.verdict for row in judged.select("verdict").distinct().collect()}
-    if faults := verdicts - {ACCEPTED, *HARMLESS_VERDICTS}:
-        rejected.append(judged.where(F.col("verdict").isin(*faults)).select(*_REJECTED_SCHEMA))
-    if ACCEPTED in verdicts:
-        loaded.append(judged.where(F.col("verdict") == ACCEPTED).select(*_LOADED_SCHEMA))
+    for arrival in arrivals(spark, data_dir, "billing_export_lines", f"{output_dir}/billing_files"):
+        if loaded.has(arrival.name):
+            continue
+        handled = stack(loaded.read().select("line_id"), rejected.read().select("line_id"))
+        new_lines = arrival.rows.join(narrow_to(handled, arrival.rows, "line_id"), "line_id", "left_anti")
+        judged, verdict = materialize(parse_billing_lines(new_lines)), F.col("verdict")
+        faulty = judged.where(~verdict.isin(ACCEPTED, *HARMLESS_VERDICTS))
+        rejected.append(faulty.select(*_REJECTED_SCHEMA), arrival.name)
+        loaded.append(judged.where(verdict == ACCEPTED).select(*_LOADED_SCHEMA), arrival.name)
     return loaded.read()
 
 
@@ -58,13 +59,15 @@ def merge_invoice_corrections(spark: SparkSession, data_dir: str, output_dir: st
     data = Dataset(spark, data_dir)
     invoices = stored_invoices(spark, output_dir)
 
-    starting_rows = _starting_rows(drop_orphans(data.invoices, data.subscriptions, "subscription_id"))
-    _, changes = run_together(
-        spark,
-        [lambda: invoices.append(starting_rows, "start"), lambda: ingest_billing_files(spark, data_dir, output_dir)],
-    )
-    write_table(find_orphans(changes, data.subscriptions, "subscription_id"), f"{output_dir}/unknown_subscriptions")
-    upsert_invoices(invoices, drop_orphans(changes, data.subscriptions, "subscription_id"))
+    def start() -> None:
+        if not invoices.has("start"):
+            unchanged = {"outcome": F.lit("kept"), "line_id": F.lit(None).cast("long")}
+            invoices.append(data.booked_invoices.drop("customer_id").withColumns(unchanged), "start")
+
+    _, changes = run_together(spark, [start, lambda: ingest_billing_files(spark, data_dir, output_dir)])
+    changes = materialize(flag_known(changes, data.subscriptions_of(changes), "subscription_id"))
+    write_table(changes.where("NOT is_known").drop("is_known"), f"{output_dir}/unknown_subscriptions")
+    upsert_invoices(invoices, changes.where("is_known").drop("is_known"))
     return invoices.read().drop("line_id")
 
 
@@ -76,9 +79,11 @@ def stored_invoices(spark: SparkSession, output_dir: str) -> StoredTable:
 def upsert_invoices(invoices: StoredTable, changes: DataFrame) -> None:
     """Apply each invoice's latest change, if it is later than what is stored, in one commit.
 
-    Only the months that a changed invoice leaves or enters are rewritten.
+    The stored rows are looked up without a shuffle, and only the months that a changed invoice leaves or enters
+    are rewritten.
     """
-    stored = invoices.read().select("invoice_id", F.struct("line_id", "invoice_date", "outcome").alias("stored"))
+    stored = narrow_to(invoices.read(), changes, "invoice_id")
+    stored = stored.select("invoice_id", F.struct("line_id", "invoice_date", "outcome").alias("stored"))
     in_starting_table = or_false(F.col("stored.outcome") != "inserted")
     pending = materialize(
         last_per_key(changes, ["invoice_id"], ["line_id"])
@@ -89,12 +94,5 @@ def upsert_invoices(invoices: StoredTable, changes: DataFrame) -> None:
     touched = pending.select(F.explode(F.array(month_of("invoice_date"), month_of("stored.invoice_date"))))
     months = [month for (month,) in touched.dropna().distinct().collect()]
     if months:
-        unchanged = invoices.read(months).join(pending, "invoice_id", "left_anti")
+        unchanged = invoices.read(months).join(batch_keys(pending, "invoice_id"), "invoice_id", "left_anti")
         invoices.replace(unchanged.unionByName(pending.drop("stored")), partitions=months)
-
-
-def _starting_rows(clean_invoices: DataFrame) -> DataFrame:
-    """Of the rows of one invoice id keep the latest, and among those the greatest in the other columns."""
-    preference = ["invoice_date", "subscription_id", "amount_due", "amount_paid", "payment_status", "discount_pct"]
-    one_per_id = last_per_key(clean_invoices, ["invoice_id"], preference)
-    return one_per_id.withColumns({"outcome": F.lit("kept"), "line_id": F.lit(None).cast("long")})

@@ -13,9 +13,9 @@ from recurra.errors import DataQualityError
 from recurra.functions.numbers import money_total
 from recurra.jobs.quality import write_quality_log
 from recurra.operators import churn, cleaning, reconciliation, revenue, risk, rules, support
-from recurra.primitives.frames import stack
+from recurra.primitives.frames import digest, stack
 from recurra.session import output_folder, run_together
-from recurra.sources.files import Folder
+from recurra.sources.files import Folder, file_versions
 from recurra.sources.schemas import CORE_TABLES
 from recurra.sources.tables import Tables, export_path, read_exports, write_table
 
@@ -30,11 +30,8 @@ STANDING_REPORTS: dict[str, tuple[str, Callable[[Tables, date], DataFrame]]] = {
         "high_priority_tickets",
         lambda t, _: support.support_vs_churn(t.support_tickets, t.subscriptions, t.customers),
     ),
-    "reconciliation_totals": (
-        "amount_billed",
-        lambda t, _: reconciliation.reconciliation_totals(t.invoices, t.subscriptions),
-    ),
-    "payment_leakage": ("revenue_gap", lambda t, _: reconciliation.payment_leakage(t.invoices, t.subscriptions)),
+    "reconciliation_totals": ("amount_billed", lambda t, _: reconciliation.reconciliation_totals(t.invoices)),
+    "payment_leakage": ("revenue_gap", lambda t, _: reconciliation.payment_leakage(t.invoices)),
     "mrr_by_start_month": ("mrr", lambda t, _: revenue.mrr_by_start_month(t.subscriptions)),
     "arr_snapshot": ("current_mrr", lambda t, _: revenue.arr_snapshot(t.subscriptions)),
     "mrr_by_tier": ("mrr", lambda t, _: revenue.mrr_by_tier(t.subscriptions)),
@@ -49,7 +46,7 @@ STANDING_REPORTS: dict[str, tuple[str, Callable[[Tables, date], DataFrame]]] = {
 class Stages:
     """The stages of one run. Each has a folder, whose `_STATUS` file says "finished" only once all its work is done.
 
-    The status names the state of the input files. A stage is done again if it isn't finished,
+    The status names the path, length and time of every input file. A stage is done again if it isn't finished,
     as after a stop, or if it was made from other inputs.
     """
 
@@ -82,45 +79,57 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Started again after a stop, the run goes on with the stages that weren't finished.
     """
     run_dir = f"{output_folder(spark, output_dir, 'refresh')}/as_of={as_of}"
-    input_state = Folder(spark, data_dir).fingerprint(*(export_path(".", name) for name in CORE_TABLES))
+    input_state = digest(file_versions(spark, *(export_path(data_dir, name) for name in CORE_TABLES)))
     stages = Stages(spark, run_dir, input_state)
     raw = read_exports(spark, data_dir)
 
-    log_quality = partial(stages.run, "quality", partial(write_quality_log, raw))
-    loaded, _ = run_together(spark, [partial(_load_clean_tables, stages, raw), log_quality])
-    stages.run("reconciliation", lambda _: reconcile(raw, loaded))
-    return stack(*run_together(spark, [partial(_publish, stages, name, loaded, as_of) for name in STANDING_REPORTS]))
+    loaded, triaged = _load_clean_tables(stages, raw)
+    stages.run("reconciliation", lambda _: reconcile(raw, triaged, loaded))
+    log_quality = partial(stages.run, "quality", partial(write_quality_log, raw, triaged_invoices=triaged))
+    reports = [partial(_publish, stages, name, loaded, as_of) for name in STANDING_REPORTS]
+    return stack(*run_together(spark, [log_quality, *reports])[1:])
 
 
-def reconcile(raw: Tables, loaded: Tables) -> None:
-    """Refuse to go on unless the loaded accounts are unique and the loaded invoices add up to those of the exports."""
+def reconcile(raw: Tables, triaged_invoices: DataFrame, loaded: Tables) -> None:
+    """Refuse to go on unless the loaded accounts are unique and every exported invoice is loaded or accounted for."""
 
     def totals(invoices: DataFrame) -> dict:
         sums = invoices.agg(F.count("*").alias("invoice_count"), *reconciliation.billed_and_collected())
         return sums.first().asDict()
 
-    exported = cleaning.clean_invoices(raw.invoices, cleaning.clean_subscriptions(raw.subscriptions, raw.customers))
-    unique_accounts = partial(rules.assert_unique, loaded.customers, ["customer_id"])
-    checks = [partial(totals, exported), partial(totals, loaded.invoices), unique_accounts]
-    expected, found, _ = run_together(exported.sparkSession, checks)
+    checks = [
+        raw.invoices.count,
+        lambda: triaged_invoices.agg(F.sum(F.col("extra_copies") + 1)).first()[0] or 0,
+        partial(totals, cleaning.accepted_invoices(triaged_invoices)),
+        partial(totals, loaded.invoices),
+        partial(rules.assert_unique, loaded.customers, ["customer_id"]),
+    ]
+    exported, triaged, expected, found, _ = run_together(triaged_invoices.sparkSession, checks)
+    if triaged != exported:
+        raise DataQualityError(f"The exports have {exported} invoices, but cleaning accounts for {triaged}.")
     if found != expected:
         raise DataQualityError(f"The loaded invoices total {found}, but the exports give {expected}.")
 
 
-def _load_clean_tables(stages: Stages, raw: Tables) -> Tables:
-    """Store the parents first, so that the three large tables are checked against what was stored."""
+def _load_clean_tables(stages: Stages, raw: Tables) -> tuple[Tables, DataFrame]:
+    """Store the parents first, so that the three large tables are checked against what was stored.
+
+    Invoices are deduplicated once, into a triage table that the clean table, the log and the reconciliation share.
+    """
 
-    def load(name: str, clean: Callable[..., DataFrame], *parent: DataFrame) -> DataFrame:
-        return stages.table(f"clean/{name}", partial(clean, raw[name], *parent))
+    def load(name: str, clean: Callable[..., DataFrame], *parent: DataFrame, stage: str = "clean") -> DataFrame:
+        return stages.table(f"{stage}/{name}", partial(clean, raw[name], *parent))
 
     customers = load("customers", cleaning.clean_customers)
     subscriptions = load("subscriptions", cleaning.clean_subscriptions, customers)
     large_tables = [
-        partial(load, "invoices", cleaning.clean_invoices, subscriptions),
+        partial(load, "invoices", cleaning.triage_invoices, subscriptions, stage="triage"),
         partial(load, "usage_events", cleaning.clean_usage_events, customers),
         partial(load, "support_tickets", cleaning.clean_support_tickets, customers),
     ]
-    return Tables(customers, subscriptions, *run_together(customers.sparkSession, large_tables))
+    triaged, usage, tickets = run_together(customers.sparkSession, large_tables)
+    invoices = stages.table("clean/invoices", partial(cleaning.accepted_invoices, triaged))
+    return Tables(customers, subscriptions, invoices, usage, tickets), triaged
 
 
 def _publish(stages: Stages, name: str, loaded: Tables, as_of: date) -> DataFrame:

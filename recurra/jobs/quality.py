@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.operators import audit
-from recurra.operators.quality_log import quality_log, quality_summary
+from recurra.operators.quality_log import quality_log
 from recurra.session import output_folder
 from recurra.sources.files import Folder
 from recurra.sources.tables import Tables, read_exports, write_table
@@ -22,18 +22,18 @@ def quarantine_dropped_rows(spark: SparkSession, data_dir: str, output_dir: str
     return write_table(audit.dropped_rows(read_exports(spark, data_dir)), path).drop("raw_values")
 
 
-def write_quality_log(raw: Tables, output_dir: str) -> DataFrame:
+def write_quality_log(raw: Tables, output_dir: str, triaged_invoices: DataFrame | None = None) -> DataFrame:
     """Write the table `quality_log/` and, from its 17 rows, a Markdown report with a summary."""
-    log = write_table(quality_log(raw), f"{output_dir}/quality_log")
-    summary = quality_summary(log).first()
+    log = write_table(quality_log(raw, triaged_invoices), f"{output_dir}/quality_log")
+    checks = sorted(log.collect())
     lines = [
         "# What cleaning found",
         "",
-        f"{summary.issues_checked} checks touched {summary.total_rows_affected} rows in all.",
+        f"{len(checks)} checks touched {sum(check.rows_affected for check in checks)} rows in all.",
         "",
         "| Check | Table | Finding | Rows | Handling |",
         "| ---: | --- | --- | ---: | --- |",
-        *(f"| {' | '.join(map(str, check))} |" for check in sorted(log.collect())),
+        *(f"| {' | '.join(map(str, check))} |" for check in checks),
         "",
         "Each check counts among the rows that earlier checks left. Check 2 counts spellings, not rows.",
     ]

@@ -1,17 +1,17 @@
 """Stored summaries of the usage table, which spare later questions a scan of all readings."""
 
-from collections.abc import Iterator, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.business import AS_OF
 from recurra.dataset import Dataset
-from recurra.errors import DataQualityError
-from recurra.functions.dates import first_of_month
-from recurra.operators import usage
+from recurra.functions.dates import month_number
+from recurra.functions.numbers import or_false
+from recurra.operators import cleaning, usage
 from recurra.session import default_settings, materialize, output_folder
+from recurra.sources.arrivals import arrivals
 from recurra.sources.stored_tables import StoredTable
 from recurra.sources.tables import write_table
 
@@ -26,25 +26,34 @@ _SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshol
 def incremental_usage_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Bring the table `monthly_usage/` up to date, one delivery of readings at a time.
+    """Bring the table `monthly_usage/` up to date, one delivery at a time, and return the rows of known accounts.
 
-    A first run makes three deliveries: what arrived before, in and after the month of `as_of`. A later run, or one
-    that follows a stop, goes on after the last day that was loaded. The export must hold whole days of arrival.
+    Every file that no run has seen is loaded, whatever its dates, as three deliveries: what was received before, in
+    and after the month of `as_of`. A stopped run goes on with the first that is unfinished. If a file changes or
+    disappears after it was loaded, the table is built again. So the result always equals one pass over the export.
     """
-    data = Dataset(spark, data_dir)
-    summary = stored_monthly_usage(spark, output_folder(spark, output_dir, "usage"))
-    month_ends = [first_of_month(as_of, shift) - timedelta(1) for shift in (0, 1)]
-    for name, readings in _pending_deliveries(data.usage_events, month_ends, summary.batches()):
-        load_usage_delivery(summary, readings, data.customer_ids, name)
-    return summary.read()
+    output_dir = output_folder(spark, output_dir, "usage")
+    summary = stored_monthly_usage(spark, output_dir)
+    for arrival in arrivals(spark, data_dir, "usage_events", f"{output_dir}/usage_files", note=as_of.isoformat()):
+        if arrival.starts_over:
+            summary.replace(summary.read(partitions=[]), f"{arrival.name}-start")
+        readings = cleaning.repair_usage_events(arrival.rows)
+        months_later = month_number("received_date") - month_number(date.fromisoformat(arrival.note))
+        deliveries = {"before": months_later < 0, "during": months_later == 0, "after": ~or_false(months_later <= 0)}
+        for name, belongs in deliveries.items():
+            load_usage_delivery(summary, readings.where(belongs), f"{arrival.name}-{name}")
+    return summary.read().join(Dataset(spark, data_dir).customer_ids, "customer_id", "left_semi")
 
 
 def stored_monthly_usage(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The usage per account and month that `load_usage_delivery` maintains, partitioned by month."""
+    """The usage per account and month that `load_usage_delivery` maintains, partitioned by month.
+
+    It includes accounts that aren't known yet, as an account's readings can arrive before the account does.
+    """
     return StoredTable(spark, f"{output_dir}/monthly_usage", _MONTHLY_SCHEMA, F.col("month"))
 
 
-def load_usage_delivery(summary: StoredTable, readings: DataFrame, customers: DataFrame, name: str) -> None:
+def load_usage_delivery(summary: StoredTable, readings: DataFrame, name: str) -> None:
     """Add a delivery of repaired readings to the summary, unless one of that name is already in it.
 
     A late reading corrects the month in which it was taken. Months that the delivery doesn't touch are
@@ -52,7 +61,7 @@ def load_usage_delivery(summary: StoredTable, readings: DataFrame, customers: Da
     """
     if summary.has(name):
         return
-    additions = materialize(usage.monthly_account_usage(readings, customers))
+    additions = materialize(usage.monthly_account_usage(readings))
     months = [row.month for row in additions.select("month").distinct().collect()]
     merged = (
         summary.read(months)
@@ -75,20 +84,3 @@ def approx_active_customers(spark: SparkSession, data_dir: str, output_dir: str
     with default_settings(spark, _SKETCHES_IN_MEMORY):
         sketches = write_table(usage.active_customer_sketches(data.usage_events, data.customer_ids), path)
     return usage.estimate_active_customers(sketches)
-
-
-def _pending_deliveries(
-    readings: DataFrame, closing_days: Sequence[date], loaded: Sequence[str]
-) -> Iterator[tuple[str, DataFrame]]:
-    """Split the readings that arrived since the `loaded` deliveries. Each is named for its last day of arrival."""
-    latest, undated = readings.agg(F.max("received_date"), F.count_if(F.col("received_date").isNull())).first()
-    if undated:
-        raise DataQualityError(f"{undated} readings have no received_date and so belong to no delivery.")
-    if latest is None:
-        return
-    done = max(map(date.fromisoformat, loaded), default=None)
-    for closes in sorted({*(day for day in closing_days if day < latest), latest}):
-        if done is None or done < closes:
-            since_last = F.lit(True) if done is None else F.col("received_date") > done
-            yield closes.isoformat(), readings.where(since_last & (F.col("received_date") <= closes))
-            done = closes

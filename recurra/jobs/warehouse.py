@@ -50,8 +50,7 @@ def publish_tables(tables: Tables, location: str, database: str) -> Tables:
 
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
     for name, rows in [*stored.items(), ("key_violations", violations)]:
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [f"{database}.{name}"])
-        spark.catalog.createTable(f"{database}.{name}", f"{load_dir}/{name}", "parquet", rows.schema)
+        _point_at(f"{database}.{name}", f"{load_dir}/{name}", rows)
     return read_warehouse(spark, database)
 
 
@@ -60,6 +59,16 @@ def read_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Tab
     return Tables.build(lambda name: spark.table(f"{database}.{name}"))
 
 
+def _point_at(table: str, path: str, rows: DataFrame) -> None:
+    """Move an existing table to the new files in one step, so that its name never stops working."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, path])
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path, "parquet", rows.schema)
+
+
 def _store(name: str, rows: DataFrame, load_dir: str) -> DataFrame:
     """Gather the rows by month and sort them by day, so that Parquet's statistics let date filters skip most files.
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from recurra.business import HIGHEST_CSAT, LOWEST_CSAT, UNKNOWN_INDUSTRY, UNSPECIFIED_FEATURE
 from recurra.functions.numbers import money
 from recurra.operators import rules
-from recurra.primitives.joins import drop_orphans
+from recurra.primitives.groups import last_per_key
+from recurra.primitives.joins import drop_orphans, flag_known, join_parent
 from recurra.sources.tables import Tables
 
 USAGE_COUNTS = ("active_users_count", "login_count")
@@ -67,6 +68,30 @@ def clean_invoices(raw: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return drop_orphans(repair_invoices(raw), subscriptions, "subscription_id")
 
 
+def triage_invoices(raw: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each distinct raw invoice with its number of `extra_copies`, and whether its subscription `is_known`."""
+    return flag_known(rules.count_copies(raw), subscriptions, "subscription_id")
+
+
+def accepted_invoices(triaged: DataFrame) -> DataFrame:
+    """The rows of `clean_invoices`, from those of `triage_invoices`."""
+    return type_invoice_amounts(triaged.where("is_known").drop("is_known", "extra_copies"))
+
+
+def booked_invoices(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The books: one row per invoice id of the clean subscriptions, with its `customer_id`.
+
+    Of several rows the latest counts, and of those the greatest in the other columns.
+    """
+    preference = ["invoice_date", "subscription_id", "amount_due", "amount_paid", "payment_status", "discount_pct"]
+    return last_per_key(with_owner(invoices, subscriptions), ["invoice_id"], preference)
+
+
+def with_owner(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The invoices of the given subscriptions, each with the `customer_id` of its own."""
+    return join_parent(invoices, subscriptions.select("subscription_id", "customer_id"), "subscription_id")
+
+
 def clean_usage_events(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """The repaired usage readings of known accounts."""
     return drop_orphans(repair_usage_events(raw), customers, "customer_id")

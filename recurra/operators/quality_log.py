@@ -47,17 +47,17 @@ CHECKS = (
 )
 
 
-def quality_log(raw: Tables) -> DataFrame:
+def quality_log(raw: Tables, triaged_invoices: DataFrame | None = None) -> DataFrame:
     """One row per check, zero counts included, from one aggregation per table.
 
     The second check counts the industry spellings that tidying merged or removed; all others count rows.
+    A caller that has stored the result of `cleaning.triage_invoices` can pass it to spare a second deduplication.
     """
     customers = raw.customers.select("customer_id").distinct()
-    subscriptions = drop_orphans(raw.subscriptions, customers, "customer_id")
     counts = {
         "customers": _customer_counts(raw.customers),
         "subscriptions": _subscription_counts(raw.subscriptions, customers),
-        "invoices": _invoice_counts(raw.invoices, subscriptions),
+        "invoices": _invoice_counts(raw, customers, triaged_invoices),
         "usage_events": _usage_counts(raw.usage_events, customers),
         "support_tickets": _ticket_counts(raw.support_tickets, customers),
     }
@@ -107,15 +107,17 @@ def _subscription_counts(subscriptions: DataFrame, customers: DataFrame) -> Data
     )
 
 
-def _invoice_counts(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    distinct = rules.count_copies(invoices).withColumn("amount_text", F.col("amount_due"))
-    return _child_counts(
-        rules.flag_overpaid(cleaning.type_invoice_amounts(distinct)),
-        subscriptions,
-        "subscription_id",
-        copies=F.col("extra_copies"),
-        dollar_sign=F.col("amount_text").contains("$"),
-        overpaid=F.col("overpaid"),
+def _invoice_counts(raw: Tables, customers: DataFrame, triaged: DataFrame | None) -> DataFrame:
+    distinct = rules.count_copies(raw.invoices) if triaged is None else triaged
+    invoices = rules.flag_overpaid(cleaning.type_invoice_amounts(distinct.withColumn("written", F.col("amount_due"))))
+    conditions = {"dollar_sign": F.col("written").contains("$"), "overpaid": F.col("overpaid")}
+    if triaged is None:
+        subscriptions = drop_orphans(raw.subscriptions, customers, "customer_id")
+        return _child_counts(invoices, subscriptions, "subscription_id", F.col("extra_copies"), **conditions)
+    return invoices.agg(
+        F.sum("extra_copies").alias("copies"),
+        F.count_if(~F.col("is_known")).alias("orphans"),
+        *(F.count_if(F.col("is_known") & condition).alias(name) for name, condition in conditions.items()),
     )
 
 
@@ -130,15 +132,24 @@ def _usage_counts(usage: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _ticket_counts(tickets: DataFrame, customers: DataFrame) -> DataFrame:
-    valid_csat = rules.in_range("csat_score", LOWEST_CSAT, HIGHEST_CSAT)
-    counts = _child_counts(
-        tickets,
-        customers,
-        "customer_id",
-        invalid_csat=~valid_csat,
-        no_hours=valid_csat & F.col("resolution_hours").isNull(),
+    """Tickets are read once, into a histogram of their hours that gives both the counts and the median."""
+    valid_csat = rules.in_range("csat_score", LOWEST_CSAT, HIGHEST_CSAT).alias("valid_csat")
+    histogram = (
+        tickets.groupBy("customer_id", valid_csat, "resolution_hours")
+        .count()
+        .join(customers.withColumn("linked", F.lit(True)), "customer_id", "left")
+        .groupBy("linked", "valid_csat", "resolution_hours")
+        .agg(F.sum("count").alias("tickets"))
+        .withColumn("kept", F.when(F.col("linked") & F.col("valid_csat"), F.col("tickets")))
+    )
+    counts = histogram.agg(
+        F.sum(F.when(F.col("linked").isNull(), F.col("tickets"))).alias("orphans"),
+        F.sum(F.when(F.col("linked") & ~F.col("valid_csat"), F.col("tickets"))).alias("invalid_csat"),
+        F.sum(F.when(F.col("resolution_hours").isNull(), F.col("kept"))).alias("no_hours"),
     )
-    median = exact_median(drop_orphans(tickets.where(valid_csat), customers, "customer_id"), "resolution_hours")
+    # A filter on the hours alone would be pushed into the scan, and the two uses would no longer share a shuffle.
+    timed = histogram.withColumn("hours", F.when(F.col("kept") > 0, F.col("resolution_hours")))
+    median = exact_median(timed, "hours", times="kept")
     whole_hours = F.concat(F.bround(median).cast("long").cast("string"), F.lit(" hours"))
     return counts.withColumn("no_hours_detail", F.coalesce(whole_hours, F.lit("none, as no ticket has hours")))
 

@@ -1,4 +1,7 @@
-"""Billed against collected revenue, and what explains the gap. An invoice id that repeats counts each time."""
+"""Billed against collected revenue, and what explains the gap. An invoice id that repeats counts each time.
+
+Where `subscriptions` is optional, leave it out for invoices that are known to have no orphans.
+"""
 
 from datetime import date
 
@@ -25,15 +28,15 @@ def collection_rate() -> Column:
     return percent("amount_collected", "amount_billed")
 
 
-def payment_leakage(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def payment_leakage(invoices: DataFrame, subscriptions: DataFrame | None = None) -> DataFrame:
     """Failed and refunded invoices per month. The gap only covers rows that have both amounts."""
     return leakage_totals(invoices, subscriptions).orderBy("month", "payment_status")
 
 
-def leakage_totals(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def leakage_totals(invoices: DataFrame, subscriptions: DataFrame | None = None) -> DataFrame:
     """The lines of `payment_leakage` in no order. Those of separate sets of invoices can be added up."""
     return (
-        drop_orphans(invoices.where(is_leaked()), subscriptions, "subscription_id")
+        _linked(invoices.where(is_leaked()), subscriptions)
         .groupBy(month_of("invoice_date").alias("month"), "payment_status")
         .agg(
             F.count("*").alias("invoice_count"),
@@ -44,9 +47,9 @@ def leakage_totals(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def reconciliation_totals(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def reconciliation_totals(invoices: DataFrame, subscriptions: DataFrame | None = None) -> DataFrame:
     """One row over all invoices: counts, billed, collected, the gap by cause, and the collection rate."""
-    totals = drop_orphans(invoices, subscriptions, "subscription_id").agg(
+    totals = _linked(invoices, subscriptions).agg(
         F.count("*").alias("invoice_count"),
         F.count_distinct("invoice_id").alias("distinct_invoices"),
         *billed_and_collected(),
@@ -109,9 +112,12 @@ def unpaid_invoice_aging(invoices: DataFrame, subscriptions: DataFrame, as_of: d
     )
 
 
+def _linked(invoices: DataFrame, subscriptions: DataFrame | None) -> DataFrame:
+    return invoices if subscriptions is None else drop_orphans(invoices, subscriptions, "subscription_id")
+
+
 def _per_month(invoices: DataFrame, subscriptions: DataFrame, *measures: Column) -> DataFrame:
-    linked = drop_orphans(invoices, subscriptions, "subscription_id")
-    return linked.groupBy(month_number("invoice_date").alias("month_no")).agg(*measures)
+    return _linked(invoices, subscriptions).groupBy(month_number("invoice_date").alias("month_no")).agg(*measures)
 
 
 def _gaps_by_status() -> list[Column]:

@@ -46,15 +46,15 @@ def weekly_feature_usage(usage: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def monthly_account_usage(usage: DataFrame, customers: DataFrame, late_after_days: int = 7) -> DataFrame:
-    """Readings, logins, peak users and late arrivals per account and month."""
+def monthly_account_usage(usage: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Readings, logins, peak users and late arrivals per account id, known or not, and month."""
     totals = usage.groupBy("customer_id", month_number("event_date").alias("month")).agg(
         F.count("*").alias("readings"),
         or_zero(F.sum("login_count")).alias("logins"),
         F.max("active_users_count").alias("peak_active_users"),
         F.count_if(F.datediff("received_date", "event_date") > late_after_days).alias("late_readings"),
     )
-    return totals.join(customers, "customer_id", "left_semi").withColumn("month", month_label("month"))
+    return totals.withColumn("month", month_label("month"))
 
 
 def usage_before_churn(usage: DataFrame, subscriptions: DataFrame, weeks: int = 16) -> DataFrame:

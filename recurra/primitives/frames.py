@@ -16,3 +16,9 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Da
     """A few constant rows. Unlike `createDataFrame`, this starts no Python workers."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     return spark.tvf.inline(structs.cast(f"array<struct<{schema}>>"))
+
+
+def digest(df: DataFrame) -> str:
+    """A short name for the rows of `df`, whatever their order. It changes if any of them does."""
+    rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first()
+    return f"{rows}-{int(total or 0) % 2**64:016x}"

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.functions.numbers import or_false
+from recurra.sources.schemas import REPEATING_IDS
 
 # Key sizes are estimated from one row in so many, and the largest so many keys are salted; any other holds
 # under 0.1% of the rows. Both only decide how the work is spread, never what the join returns.
@@ -24,20 +25,25 @@ _MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
 _PIECE_SIZE = 0.25
 
+# The keys of a batch are broadcast up to this size, which counts an allowance for each key's row.
+_MAX_BATCH_KEY_BYTES = 64 << 20
+_BYTES_PER_ROW = 32
+
 
 def join_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that never gathers the children of a hot key, or of null, in one task.
 
-    Those children are spread by a hash of their first column other than `key`, which should be their own id,
-    so a retried task sends each row to the same place. Only the parents of hot keys are repeated.
-    If the parents are too large to broadcast, this call runs a job that looks for hot keys.
+    Those children are spread by a hash of their first column other than `key`, which should be their own id, or of
+    the whole row if that id may repeat. So a retried task sends each row to the same place. Only the parents of hot
+    keys are repeated. If the parents are too large to broadcast, this call runs a job that looks for hot keys.
     """
-    child_id = next(name for name in children.columns if name != key)
-    salts = None if _fits_broadcast(parents) else _salts_per_key(children, key, child_id)
+    others = [name for name in children.columns if name != key]
+    identity = others if others[0] in REPEATING_IDS else others[:1]
+    salts = None if _fits_broadcast(parents) else _salts_per_key(children, key, identity)
     if salts is None:
         joined = children.join(parents, key, how)
     else:
-        spread = children.withColumn("_salt", F.pmod(F.hash(child_id), salts))
+        spread = children.withColumn("_salt", F.pmod(F.hash(*identity), salts))
         repeated = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = spread.join(repeated, [key, "_salt"], how).drop("_salt")
     return joined.select(*children.columns, *(name for name in joined.columns if name not in children.columns))
@@ -68,19 +74,34 @@ def flag_known(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return join_parent(children, known, key, "left").withColumn("is_known", or_false("is_known"))
 
 
+def batch_keys(batch: DataFrame, key: str) -> DataFrame:
+    """A batch's keys for the right side of a semi or anti join, measured by a job and broadcast if they are few.
+
+    Spark's own estimate of a batch is often far too high, and it would then shuffle the whole other table.
+    """
+    keys = batch.select(key)
+    (size,) = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ROW)).first()
+    return F.broadcast(keys.dropna()) if (size or 0) <= _MAX_BATCH_KEY_BYTES else keys.distinct()
+
+
+def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table that have one of a batch's keys. A small batch costs no shuffle of the table."""
+    return table.join(batch_keys(batch, key), key, "left_semi").select(table.columns)
+
+
 def _fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark, going by its own size estimate and threshold, will broadcast `df` in a join."""
     estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimated_bytes <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salts_per_key(children: DataFrame, key: str, child_id: str) -> Column | None:
+def _salts_per_key(children: DataFrame, key: str, identity: list[str]) -> Column | None:
     """Into how many pieces a row's key must be cut, as a power of two; None if no key needs cutting.
 
     Rows are probed by a hash rather than with `sample`, because Spark pushes a filter below a deduplication.
     """
     key_hash = F.xxhash64(key)
-    probe = children.where(F.pmod(F.xxhash64(key, child_id), F.lit(_PROBE_RATE)) == 0).select(key_hash.alias("key"))
+    probe = children.where(F.pmod(F.xxhash64(key, *identity), F.lit(_PROBE_RATE)) == 0).select(key_hash.alias("key"))
     sizes = dict(probe.rollup("key").count().orderBy(F.desc("count"), "key").head(_MAX_HOT_KEYS + 1))
     partitions = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece = _PIECE_SIZE * sizes.pop(None, 0) / partitions

@@ -8,14 +8,17 @@ from recurra.functions.numbers import grand_total, or_zero
 _BLOCK_BITS = 16
 
 
-def exact_median(df: DataFrame, column: str) -> Column:
+def exact_median(df: DataFrame, column: str, times: str | None = None) -> Column:
     """The median of a 32-bit integer column, as a scalar subquery of type double; null without values.
 
+    Rows that were counted beforehand name their count in `times`.
+
     Spark's own `median` merges all distinct values in one task. This counts the values, finds the one or two
     blocks of 65,536 consecutive integers that hold the middle, and looks only into those. There are at most
     65,536 such blocks, so no window sees more rows than that.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+    rows = F.sum(times) if times else F.count("*")
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(rows.alias("rows"))
     # With a block that is known not to be null, the join adds no filter and both uses of the counts share a shuffle.
     counts = counts.withColumn("block", F.shiftright(or_zero("value"), _BLOCK_BITS))
     holds_middle = F.col("total").between(2 * (F.col("through") - F.col("rows")), 2 * F.col("through"))

@@ -76,6 +76,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Like `materialize`, but as a Parquet table that stays in the shared storage.
+
+    A checkpoint inherits the size estimate of the joins that made it. This table's true size is known,
+    so a small one is broadcast and estimates don't pile up over the steps of a loop.
+    """
+    path = output_folder(df.sparkSession, None, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones don't leave the cluster idle.
 

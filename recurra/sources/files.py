@@ -1,9 +1,10 @@
 """Small files next to the data, such as commit records and reports, on any file system that Spark can write to."""
 
-import hashlib
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -28,7 +29,7 @@ class Folder:
         """The sorted names of the entries that aren't hidden; none if the folder doesn't exist."""
         if not self._file_system.exists(self._root):
             return []
-        # Fetched as one text, because every call into the JVM takes time and a stream leaves many records.
+        # Fetched as one text, because every call into the JVM takes time.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._root))
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
@@ -57,15 +58,16 @@ class Folder:
         if self.has(name) or not self._file_system.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"Could not publish {self._entry(name).toString()}; is another run writing here?")
 
-    def fingerprint(self, *names: str) -> str:
-        """A short digest of the place, modification time, size and file count of the named entries."""
-        digest = hashlib.sha256()
-        for name in names:
-            status = self._file_system.getFileStatus(self._entry(name))
-            contents = self._file_system.getContentSummary(self._entry(name))
-            place, modified = status.getPath().toString(), status.getModificationTime()
-            digest.update(f"{place}|{modified}|{contents.getLength()}|{contents.getFileCount()}\n".encode())
-        return digest.hexdigest()[:16]
-
     def _entry(self, name: str):
         return self._new_path(self._root, name)
+
+
+def file_versions(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `path`, `length` and time `modified` of every file at or under the paths. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def literal_path(path: str) -> str:
+    """Keep Spark's readers from taking characters of a file's name for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

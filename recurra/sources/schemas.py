@@ -65,8 +65,24 @@ RAW_SCHEMAS: dict[str, Schema] = {
         **_SUBSCRIPTIONS,
     },
     "billing_export_lines": {"line_id": "bigint", "file_name": "string", "line_text": "string"},
+    "payment_attempts": {
+        "attempt_id": "bigint",
+        "invoice_id": "string",
+        "attempt_date": "date",
+        "amount": "decimal(12,2)",
+        "result": "string",
+    },
+    "retention_actions": {
+        "action_id": "bigint",
+        "customer_id": "string",
+        "action_date": "date",
+        "action_type": "string",
+    },
 }
 
+# Ids that several different rows of their own table may share, even after cleaning.
+REPEATING_IDS = ("invoice_id",)
+
 
 @dataclass(frozen=True)
 class TableKeys:

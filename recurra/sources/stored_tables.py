@@ -10,18 +10,22 @@ A table has one writer at a time. Nothing is ever deleted; `unused_folders` tell
 
 import json
 import uuid
-from collections.abc import Callable, Collection
-from urllib.parse import quote, unquote
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
+from itertools import count
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from recurra.sources.files import Folder
 
-# How many batches a large `MergedTable` should take on the side before it is rewritten.
+# How many folders of like age a partition may gather before they are rewritten as one.
 MAX_DELTAS = 16
 
 _PARTITION = "part"
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class StoredTable:
     """A table that changes by whole batches.
@@ -35,22 +39,33 @@ class StoredTable:
         self.path = path
         self._data_dir = f"{path}/data"
         self._commits = Folder(spark, f"{path}/commits")
+        self._claims = Folder(spark, f"{path}/batches")
         self._schema = schema
         self._partition_by = partition_by
-
-    def batches(self) -> list[str]:
-        """The names of the committed changes that have one, oldest first."""
-        names = (record.removesuffix(".json").partition("-")[2] for record in self._commits.names())
-        return [unquote(name) for name in names if name]
+        self._known_commits = 0
+
+    def commits(self) -> int:
+        """How many changes were committed. Records have consecutive numbers, so a few probes find the last."""
+        step = 1
+        while step:
+            if self._commits.has(_record_name(self._known_commits + step - 1)):
+                self._known_commits += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known_commits
 
     def has(self, batch: str | None) -> bool:
-        """Whether a change of that name was committed."""
-        return batch in self.batches()
+        """Whether a change of that name was committed. Each notes beforehand which record it means to publish."""
+        if batch is None or not self._claims.has(_claim_name(batch)):
+            return False
+        record = self._claims.read_text(_claim_name(batch))
+        return bool(record) and self._commits.has(record) and self._record(record)["batch"] == batch
 
-    def folders(self) -> list[str]:
-        """The folders under `data/` that make up the table now."""
-        records = self._commits.names()
-        return json.loads(self._commits.read_text(records[-1])) if records else []
+    def folders(self) -> dict[str, int]:
+        """The folders under `data/` that make up the table now, each with how often its rows were compacted."""
+        commits = self.commits()
+        return self._record(_record_name(commits - 1))["folders"] if commits else {}
 
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never committed. They may be removed once nothing reads or writes."""
@@ -60,45 +75,68 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or only those of some partitions. Later changes don't affect the frame."""
-        folders = [folder for folder in self.folders() if partitions is None or _partition_of(folder) in partitions]
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._data_dir}/{folder}" for folder in folders))
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows."""
-        if not self.has(batch):
-            self._commit(self.folders() + self._write(rows), batch)
+        return self._scan(f for f in self.folders() if partitions is None or _partition_of(f) in partitions)
+
+    def append(
+        self, rows: DataFrame, batch: str | None = None, combine: Combine | None = None, max_deltas: int = MAX_DELTAS
+    ) -> None:
+        """Add rows, and compact a partition's folders once more than `max_deltas` were compacted equally often.
+
+        Both the number of folders and the rewrites of a row thus grow only with the logarithm of the batches.
+        `combine` may condense the rows that are compacted.
+        """
+        if self.has(batch):
+            return
+        folders = self.folders() | self._write(rows)
+        for level in count():
+            peers = [folder for folder, compactions in folders.items() if compactions == level]
+            crowding = Counter(map(_partition_of, peers))
+            due = [folder for folder in peers if crowding[_partition_of(folder)] > max_deltas]
+            if not due:
+                break
+            compacted = combine(self._scan(due)) if combine else self._scan(due).hint("rebalance")
+            folders = {f: n for f, n in folders.items() if f not in due} | self._write(compacted, level + 1)
+        self._commit(folders, batch)
 
     def replace(self, rows: DataFrame, batch: str | None = None, partitions: Collection[str] | None = None) -> None:
         """Put `rows` in place of the whole table, or in place of the given partitions."""
         if not self.has(batch):
-            kept = [] if partitions is None else [f for f in self.folders() if _partition_of(f) not in partitions]
-            self._commit(kept + self._write(rows), batch)
+            untouched = {f: n for f, n in self.folders().items() if _partition_of(f) not in (partitions or ())}
+            self._commit(({} if partitions is None else untouched) | self._write(rows), batch)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._data_dir}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, compactions: int = 0) -> dict[str, int]:
         folder = uuid.uuid4().hex
         path = f"{self._data_dir}/{folder}"
         if self._partition_by is None:
             rows.write.parquet(path)
-            return [folder]
+            return {folder: compactions}
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         labelled = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
         labelled.write.partitionBy(_PARTITION).parquet(path)
-        return [f"{folder}/{partition}" for partition in Folder(self._spark, path).names()]
+        return {f"{folder}/{partition}": compactions for partition in Folder(self._spark, path).names()}
+
+    def _record(self, name: str) -> dict:
+        return json.loads(self._commits.read_text(name))
 
-    def _commit(self, folders: list[str], batch: str | None) -> None:
-        record = f"{len(self._commits.names()):010d}-{quote(batch or '', safe='')}.json"
-        self._commits.publish_text(record, json.dumps(folders, indent=1))
+    def _commit(self, folders: dict[str, int], batch: str | None) -> None:
+        record = _record_name(self.commits())
+        if batch is not None:
+            self._claims.write_text(_claim_name(batch), record)
+        self._commits.publish_text(record, json.dumps({"batch": batch, "folders": folders}, indent=1))
 
 
 class MergedTable:
     """A table with one row per key, into which batches are merged by a `combine` function.
 
     `combine` reduces any mix of old and new rows to one row per key, for instance by adding them up or by keeping
-    the newest. So that a small batch doesn't cost a rewrite of a large table, up to `max_deltas` batches are
-    stored on their own and combined when the table is read. The next one rewrites the table in merged form.
+    the newest; a key must stay in its partition. A small table is rewritten with every batch. Given `max_deltas`,
+    batches are appended instead and combined when the table is read, so that a batch costs only what it brings.
     """
 
-    def __init__(self, table: StoredTable, combine: Callable[[DataFrame], DataFrame], max_deltas: int = 0):
+    def __init__(self, table: StoredTable, combine: Combine, max_deltas: int = 0):
         self.table = table
         self._combine = combine
         self._max_deltas = max_deltas
@@ -106,23 +144,32 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         rows = self.table.read()
-        return self._combine(rows) if self._deltas() > 0 else rows
+        return self._combine(rows) if self._has_deltas() else rows
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Merge a batch in, unless it was merged before."""
-        if self._deltas() < self._max_deltas:
-            self.table.append(self._combine(rows), batch)
+        if self._max_deltas:
+            self.table.append(self._combine(rows), batch, self._combine, self._max_deltas)
         else:
             self.table.replace(self._combine(self.table.read().unionByName(rows)), batch)
 
     def compact(self) -> None:
         """Rewrite the table in merged form now, so that reading it needs no shuffle."""
-        if self._deltas() > 0:
+        if self._has_deltas():
             self.table.replace(self.read())
 
-    def _deltas(self) -> int:
-        return len(self.table.folders()) - 1
+    def _has_deltas(self) -> bool:
+        folders = self.table.folders()
+        return len(set(map(_partition_of, folders))) < len(folders)
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _claim_name(batch: str) -> str:
+    return f"{quote(batch, safe='')}.txt"
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition(f"/{_PARTITION}=")[2]
+    return folder.partition(f"/{_PARTITION}=")[2]

@@ -9,8 +9,8 @@ from recurra.functions.numbers import MONEY, annual, money, money_total, or_fals
 from recurra.operators import changes
 from recurra.operators.changes import UPDATE_ORDER
 from recurra.primitives.frames import stack
-from recurra.primitives.joins import flag_known
-from recurra.session import output_folder
+from recurra.primitives.joins import flag_known, narrow_to
+from recurra.session import materialize, output_folder
 from recurra.sources.stored_tables import MAX_DELTAS, MergedTable, StoredTable
 from recurra.streaming.runner import Pace, read_export_stream, run_into_table
 
@@ -19,6 +19,9 @@ _SHARES_SCHEMA = (
     f"subscription_id string, updated_at timestamp_ntz, update_id bigint, plan_tier string, mrr {MONEY}, counts boolean"
 )
 
+# Shares are stored in so many partitions, by a hash of their id. A stream's tables depend on this number.
+_SHARE_BUCKETS = 32
+
 
 def stream_current_mrr(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -27,21 +30,25 @@ def stream_current_mrr(
 
     `mrr_shares/` remembers what each subscription's newest entry contributes. A batch takes back the old share
     of the subscriptions it changes and adds the new one, so the totals are never summed from scratch.
+    It reads only the partitions that hold those subscriptions, and shuffles only their rows.
     """
     output_dir = output_folder(spark, output_dir, "stream")
     data = Dataset(spark, data_dir)
     totals = stored_current_mrr(spark, output_dir)
-    shares_table = StoredTable(spark, f"{output_dir}/mrr_shares", _SHARES_SCHEMA)
+    bucket = F.pmod(F.xxhash64("subscription_id"), F.lit(_SHARE_BUCKETS)).cast("string")
+    shares_table = StoredTable(spark, f"{output_dir}/mrr_shares", _SHARES_SCHEMA, bucket)
     shares = MergedTable(shares_table, changes.newest_entries, MAX_DELTAS)
 
     def apply(entries: DataFrame, batch: str) -> None:
-        incoming = _shares(changes.newest_entries(entries), data.customer_ids)
+        newest = materialize(changes.newest_entries(entries))
+        incoming = _shares(newest, data.customer_ids_of(newest))
+        touched = shares_table.read([label for (label,) in newest.select(bucket).distinct().collect()])
         # The totals go first, because they need the shares as they were before this batch.
-        totals.merge(_differences(shares_table.read(), incoming), batch)
+        totals.merge(_differences(narrow_to(touched, newest, "subscription_id"), incoming), batch)
         shares.merge(incoming, batch)
 
-    starting_shares = _shares(changes.as_first_entries(data.raw("subscriptions")), data.customer_ids)
-    shares_table.append(starting_shares, "start")
+    if not shares_table.has("start"):
+        shares_table.append(_shares(changes.as_first_entries(data.raw("subscriptions")), data.customer_ids), "start")
     totals.merge(_tier_lines(shares_table.read().withColumn("sign", F.lit(1))), "start")
 
     run_into_table(read_export_stream(spark, data_dir, "subscription_updates", pace), shares_table, apply, pace)
@@ -70,7 +77,7 @@ def _differences(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     def newest(sign: int, among: Column) -> Column:
         return F.max(F.when(among, F.struct(*UPDATE_ORDER, "plan_tier", "mrr", "counts", F.lit(sign).alias("sign"))))
 
-    earlier = stored.join(incoming, "subscription_id", "left_semi").withColumn("was_stored", F.lit(True))
+    earlier = stored.withColumn("was_stored", F.lit(True))
     signed = F.array(newest(-1, among=F.col("was_stored")), newest(1, among=F.lit(True)))
     per_subscription = stack(earlier, incoming).groupBy("subscription_id").agg(signed.alias("shares"))
     return _tier_lines(per_subscription.select(F.inline("shares")))

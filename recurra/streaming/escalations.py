@@ -9,6 +9,7 @@ from recurra.functions.dates import month_of
 from recurra.operators import alerts, cleaning
 from recurra.operators.alerts import ESCALATION_DAYS, TICKET_COLUMNS
 from recurra.primitives.frames import stack
+from recurra.primitives.joins import narrow_to
 from recurra.session import materialize, output_folder
 from recurra.sources.stored_tables import StoredTable
 from recurra.streaming.runner import Pace, read_export_stream, run_into_table
@@ -27,18 +28,20 @@ def stream_tickets_after_failed_payment(
     """Append to `escalations/` each ticket raised within 14 days of a failed payment, whichever arrives first.
 
     Either side can be any amount late, so a stream-stream join would hold all history in executor state. It is kept
-    in the table `escalation_events/` instead, by month, and a batch reads only the months near its own rows.
+    in the table `escalation_events/` instead, by month, and a batch takes from the months near its own rows
+    only what concerns its own customers.
     """
     output_dir = output_folder(spark, output_dir, "stream")
-    subscriptions = Dataset(spark, data_dir).subscriptions
+    data = Dataset(spark, data_dir)
     day = F.coalesce("created_date", "failed_on")
     history = StoredTable(spark, f"{output_dir}/escalation_events", _EVENTS_SCHEMA, month_of(day))
     escalations = stored_escalations(spark, output_dir)
 
     def match(rows: DataFrame, batch: str) -> None:
-        arrived = materialize(stack(_tickets(rows), alerts.failure_days(rows, subscriptions)))
+        arrived = materialize(stack(_tickets(rows), alerts.failure_days(rows, data.subscriptions_of(rows))))
         near = F.array(*(month_of(F.date_add(day, shift)) for shift in (-ESCALATION_DAYS, 0, ESCALATION_DAYS)))
-        earlier = history.read([month for (month,) in arrived.select(F.explode(near)).distinct().collect()])
+        months = [month for (month,) in arrived.select(F.explode(near)).distinct().collect()]
+        earlier = materialize(narrow_to(history.read(months), arrived, "customer_id"))
         new_failures = _failures(arrived).join(_failures(earlier), ["customer_id", "failed_on"], "left_anti")
 
         # A pair is new if one of its sides is. The history is committed last, so a repeated batch sees it unchanged.

@@ -11,7 +11,8 @@ from recurra.functions.numbers import or_false
 from recurra.operators import cleaning, signals
 from recurra.operators.signals import FLAGS, RiskRules
 from recurra.primitives.frames import stack
-from recurra.session import output_folder
+from recurra.primitives.joins import narrow_to
+from recurra.session import materialize, output_folder
 from recurra.sources.stored_tables import MAX_DELTAS, MergedTable, StoredTable
 from recurra.streaming.runner import Pace, read_export_stream, run_into_table
 
@@ -30,7 +31,8 @@ def stream_risk_flags(
     """Keep the flags in `risk_flags/as_of=<day>/` current, and return the accounts that have at least one.
 
     The state is one row of running sums per account, and one per subscription with a failed payment. Only the rows
-    that a batch changed are judged again and looked up in the static tables. Late rows can also clear a flag.
+    that a batch changed are judged again and looked up in a table of owners, which is stored once per run.
+    Late rows can also clear a flag.
     """
     data = Dataset(spark, data_dir)
     flags = stored_risk_flags(spark, output_folder(spark, output_dir, "stream"), as_of)
@@ -43,14 +45,16 @@ def stream_risk_flags(
         _keyed_by("customer_id", signals.recent_ticket_activity(tickets, as_of, rules)),
         _keyed_by("subscription_id", failures.withColumn("failures", F.lit(1))),
     )
-    owners = stack(
-        _keyed_by("customer_id", data.customer_ids),
-        _keyed_by("subscription_id", data.subscriptions.select("subscription_id", "customer_id")),
+    owners = materialize(
+        stack(
+            _keyed_by("customer_id", data.customer_ids.distinct()),
+            _keyed_by("subscription_id", data.subscriptions.select("subscription_id", "customer_id")),
+        ).drop("subscription_id")
     )
 
     def judge(changed: DataFrame, batch: str) -> None:
         judged_in = F.when(F.col("key_kind") == "customer_id", batch).alias("judged_in")
-        judged = signals.with_risk_score(changed, rules).join(owners, ["key_kind", "key"])
+        judged = signals.with_risk_score(changed, rules).join(narrow_to(owners, changed, "key"), ["key_kind", "key"])
         flags.merge(judged.select("customer_id", judged_in, *FLAGS), batch)
 
     totals = activity.groupBy("key_kind", "key").agg(*signals.signal_totals(F.lit(as_of), rules))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.dataset import Dataset
+from recurra.functions.dates import month_label, month_number, month_of
 from recurra.operators import alerts, cleaning
 from recurra.operators.signals import RiskRules
 from recurra.primitives.groups import last_per_key
-from recurra.session import output_folder
+from recurra.primitives.joins import narrow_to
+from recurra.session import materialize, output_folder
 from recurra.sources.stored_tables import MAX_DELTAS, MergedTable, StoredTable
 from recurra.streaming.runner import Pace, read_export_stream, run_into_table
 
@@ -27,17 +29,24 @@ def stream_ticket_alerts(
     """Keep in `ticket_alerts/` every day on which an account reached two high-priority tickets within 60 days.
 
     Daily counts are kept in `urgent_ticket_days/`. A batch works out the alerts again only for its own accounts,
-    and only within 60 days of its tickets, so a late ticket revises exactly the alerts it belongs to.
+    and only within 60 days of its tickets, so a late ticket revises exactly the alerts it belongs to. Both tables
+    are stored by month, and a batch reads and writes only the months that it can affect.
     """
     output_dir = output_folder(spark, output_dir, "stream")
-    customers = Dataset(spark, data_dir).customer_ids
-    days = MergedTable(StoredTable(spark, f"{output_dir}/urgent_ticket_days", _DAYS_SCHEMA), _add_up, MAX_DELTAS)
+    data = Dataset(spark, data_dir)
+    days_table = StoredTable(spark, f"{output_dir}/urgent_ticket_days", _DAYS_SCHEMA, month_of("day"))
+    days = MergedTable(days_table, _add_up, MAX_DELTAS)
     raised = stored_ticket_alerts(spark, output_dir)
 
     def revise(tickets: DataFrame, batch: str) -> None:
-        new_days = alerts.urgent_ticket_days(tickets).join(customers, "customer_id", "left_semi")
+        arrived = materialize(alerts.urgent_ticket_days(tickets))
+        new_days = materialize(arrived.join(data.customer_ids_of(arrived), "customer_id", "left_semi"))
         days.merge(new_days, batch)
-        raised.merge(_affected_alerts(days.table.read(), new_days, rules), batch)
+
+        in_reach = F.sequence(*(month_number(F.date_add("day", side * rules.ticket_days)) for side in (-1, 1)))
+        months = new_days.select(F.explode(in_reach).alias("month")).distinct().select(month_label("month"))
+        nearby = narrow_to(days_table.read([month for (month,) in months.collect()]), new_days, "customer_id")
+        raised.merge(_affected_alerts(nearby, new_days, rules), batch)
 
     tickets = cleaning.repair_support_tickets(read_export_stream(spark, data_dir, "support_tickets", pace))
     run_into_table(tickets.select("customer_id", "created_date", "priority", "csat_score"), raised.table, revise, pace)
@@ -48,7 +57,8 @@ def stored_ticket_alerts(spark: SparkSession, output_dir: str) -> MergedTable:
     """The alerts that the stream maintains. They can be read while it runs."""
     # Tickets are only ever added, so of two versions of an alert the newer has more of them.
     newest = partial(last_per_key, keys=["customer_id", "alert_date"], order=["high_priority_tickets"])
-    return MergedTable(StoredTable(spark, f"{output_dir}/ticket_alerts", _ALERTS_SCHEMA), newest, MAX_DELTAS)
+    table = StoredTable(spark, f"{output_dir}/ticket_alerts", _ALERTS_SCHEMA, month_of("alert_date"))
+    return MergedTable(table, newest, MAX_DELTAS)
 
 
 def _add_up(days: DataFrame, *carried: str) -> DataFrame:
@@ -56,14 +66,12 @@ def _add_up(days: DataFrame, *carried: str) -> DataFrame:
 
 
 def _affected_alerts(stored_days: DataFrame, new_days: DataFrame, rules: RiskRules) -> DataFrame:
-    """The alerts that the new days can have changed. The overall earliest day lets the scan skip older files."""
+    """The alerts that the new days can have changed."""
     reach = new_days.groupBy("customer_id").agg(
         F.min("day").alias("first"), F.date_add(F.max("day"), rules.ticket_days).alias("last")
     )
-    earliest = reach.agg(F.date_sub(F.min("first"), rules.ticket_days)).scalar()
     return (
-        stored_days.where(F.col("day") >= earliest)
-        .join(reach, "customer_id")
+        stored_days.join(reach, "customer_id")
         .where(F.col("day").between(F.date_sub("first", rules.ticket_days), F.col("last")))
         .transform(_add_up, "first")
         .transform(alerts.ticket_alerts, rules)

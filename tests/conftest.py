@@ -37,13 +37,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_sample():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001/ and sf0.01/.", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_sample():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_sample(samples):
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_sample(samples):
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

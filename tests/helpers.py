@@ -65,6 +65,15 @@ def update(update_id, updated_at, row, is_deleted=False):
     return {"update_id": update_id, "updated_at": updated_at, "is_deleted": is_deleted, **row}
 
 
+def attempt(attempt_id, invoice_id, attempt_date, amount=100, result="Succeeded"):
+    named = {"attempt_id": attempt_id, "invoice_id": invoice_id, "attempt_date": attempt_date}
+    return {**named, "amount": amount, "result": result}
+
+
+def action(action_id, customer_id, action_date, action_type="check_in"):
+    return {"action_id": action_id, "customer_id": customer_id, "action_date": action_date, "action_type": action_type}
+
+
 def billing_lines(*texts, first_id=1):
     return [{"line_id": first_id + n, "file_name": "week.csv", "line_text": text} for n, text in enumerate(texts)]
 
@@ -112,6 +121,15 @@ def rows_of(df, *columns) -> list[tuple]:
     return [tuple(map(plain, row)) for row in (df.select(*columns) if columns else df).collect()]
 
 
+def columns_of(df) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in df.dtypes)
+
+
+def assert_report(df, columns: str, rows: list[tuple]) -> None:
+    assert columns_of(df) == columns
+    assert_same_rows(rows_of(df), rows)
+
+
 def assert_same_rows(found, expected) -> None:
     """Equal as multisets; floats may differ by rounding error."""
     found, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))
@@ -175,7 +193,7 @@ def session_settings(spark, settings: dict[str, str]):
 
 
 def _is_commit(table: str, batch: str):
-    return lambda folder, record, _: folder.uri.endswith(f"/{table}/commits") and batch in record
+    return lambda folder, record, text: folder.uri.endswith(f"/{table}/commits") and batch in record + text
 
 
 def _typed(value, kind: str):

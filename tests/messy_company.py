@@ -34,7 +34,7 @@ BROKEN_FIELDS = [
 
 
 def messy_company(seed: int, accounts: int = 60) -> dict[str, list[dict]]:
-    """The rows of all eight exports, by export name."""
+    """The rows of all ten exports, by export name."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -91,7 +91,7 @@ def messy_company(seed: int, accounts: int = 60) -> dict[str, list[dict]]:
         }
         for update_id in range(-3, 4 * accounts)
     ]
-    return {
+    company = {
         "customers": [
             {
                 "line_no": line_no,
@@ -141,3 +141,18 @@ def messy_company(seed: int, accounts: int = 60) -> dict[str, list[dict]]:
             {"line_id": n, "file_name": f"week{n % 3}.csv", "line_text": billing_line()} for n in range(10 * accounts)
         ],
     }
+    attempts = [
+        {
+            "attempt_id": n,
+            "invoice_id": one_of([row["invoice_id"] for row in invoices]),
+            "attempt_date": some_day(),
+            "amount": pick(PRICES),
+            "result": pick(["Succeeded", "Succeeded", "Succeeded", "Declined", "Refunded", "succeeded", None]),
+        }
+        for n in range(40 * accounts)
+    ]
+    actions = [
+        {"action_id": n, "customer_id": one_of(customer_ids), "action_date": some_day(), "action_type": pick(NAMES)}
+        for n in range(10 * accounts)
+    ]
+    return company | {"payment_attempts": attempts + rng.sample(attempts, accounts), "retention_actions": actions}

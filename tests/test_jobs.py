@@ -2,12 +2,14 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from recurra.errors import DataQualityError
 from recurra.jobs import billing_files, full_refresh, publishing, subscription_feed, usage_summaries, warehouse
-from recurra.operators import changes, cleaning, revenue
+from recurra.operators import changes, cleaning, revenue, rules
 from recurra.sources.files import Folder
 from recurra.sources.schemas import CORE_TABLES
 from recurra.sources.tables import read_exports
@@ -23,11 +25,21 @@ from tests.helpers import (
     stopping_before_commit,
     subscription,
     update,
+    write_exports,
 )
 
 ONE_ACCOUNT = {"customers": [customer("a")], "subscriptions": [subscription("s", "a")]}
 
 
+def correct_in_place(folder, scratch, **table):
+    """Overwrite an export's first file with other rows of exactly the same size."""
+    (name,) = table
+    corrected = write_exports(scratch / "corrected", **table)
+    old, new = (Path(at, f"{name}.parquet", "part-001.parquet") for at in (folder, corrected))
+    assert old.stat().st_size == new.stat().st_size
+    old.write_bytes(new.read_bytes())
+
+
 def test_full_refresh_resumes_after_a_stop_and_starts_over_on_new_exports(spark, exports, output):
     folder = exports(**ONE_ACCOUNT, invoices=[invoice("i1", "s", "2025-12-01", "Failed")])
     run_dir = f"{output}/as_of=2025-12-31"
@@ -49,10 +61,27 @@ def test_a_load_that_lost_invoices_does_not_reconcile(spark, exports):
     folder = exports(**ONE_ACCOUNT, invoices=[invoice("i1", "s", "2025-11-01"), invoice("i2", "s", "2025-12-01")])
     raw = read_exports(spark, folder)
     clean = cleaning.clean_all(raw)
+    triaged = cleaning.triage_invoices(raw.invoices, clean.subscriptions)
+    incomplete = replace(clean, invoices=clean.invoices.where("invoice_id = 'i1'"))
 
-    full_refresh.reconcile(raw, clean)
+    full_refresh.reconcile(raw, triaged, clean)
     with pytest.raises(DataQualityError, match="loaded invoices"):
-        full_refresh.reconcile(raw, replace(clean, invoices=clean.invoices.where("invoice_id = 'i1'")))
+        full_refresh.reconcile(raw, triaged, incomplete)
+    with pytest.raises(DataQualityError, match="cleaning accounts for 1"):
+        full_refresh.reconcile(raw, triaged.where("invoice_id = 'i1'"), incomplete)
+
+
+def test_full_refresh_notices_a_correction_of_the_same_size_and_dedups_once(spark, exports, output, tmp_path):
+    folder = exports(**ONE_ACCOUNT)
+    full_refresh.full_refresh(spark, folder, output)
+    correct_in_place(folder, tmp_path, subscriptions=[subscription("s", "a", mrr_amount=149)])
+
+    with mock.patch.object(rules, "count_copies", wraps=rules.count_copies) as deduplication:
+        with mock.patch.object(rules, "dedup_exact", side_effect=AssertionError):
+            totals = full_refresh.full_refresh(spark, folder, output)
+
+    assert ("arr_snapshot", 1, 149) in rows_of(totals)
+    assert deduplication.call_count == 1
 
 
 def test_warehouse_replaces_its_load_keeps_repeated_ids_and_refuses_orphans(spark, exports, output, caplog):
@@ -70,6 +99,16 @@ def test_warehouse_replaces_its_load_keeps_repeated_ids_and_refuses_orphans(spar
     assert "1 rows of invoices repeat a primary key" in caplog.text
 
 
+def test_warehouse_names_keep_working_when_a_load_stops_halfway(spark, exports, output):
+    warehouse.load_warehouse(spark, exports(**ONE_ACCOUNT), output, database="halfway")
+    folder = exports(customers=[customer("b", line_no=2)], subscriptions=[subscription("t", "b")])
+
+    with stopping_at(warehouse, "_point_at", lambda table, *_: table.endswith("subscriptions")):
+        warehouse.load_warehouse(spark, folder, output, database="halfway")
+
+    assert [rows.count() for _, rows in warehouse.read_warehouse(spark, "halfway").items()] == [2, 1, 0, 0, 0]
+
+
 def test_ingest_loads_each_line_once_across_stops_and_new_files(spark, exports, output):
     header = "invoice_id,subscription_id,invoice_date,amount_due,amount_paid,payment_status,discount_pct"
     good, bad = '"i1",s,2026-01-05,"$1,000.005",-0.005,NULL,12.25', "i2,s,soon,1,1,Paid,0"
@@ -184,11 +223,32 @@ def test_usage_load_resumes_catches_up_and_leaves_untouched_months_alone(spark,
     assert may_files and summary.read(["2025-05"]).inputFiles() == may_files
 
 
-def test_usage_load_refuses_readings_without_a_day_of_arrival(spark, exports):
-    folder = exports(usage_events=[reading("e", "a", "2025-05-01", received_date=None)])
+def test_usage_load_takes_every_new_file_whatever_its_days_of_arrival(spark, exports, output):
+    mistyped = reading("e", "a", "2025-05-01", received_date="2026-07-01")
+    folder = exports(customers=[customer("a")], usage_events=[mistyped])
+    usage_summaries.incremental_usage_load(spark, folder, output)
+
+    for number, received in enumerate(["2025-05-02", "2026-07-01", "2099-01-01", None], start=2):
+        exports(usage_events=[reading(f"e{number}", "a", "2025-05-01", received_date=received)])
+        summary = usage_summaries.incremental_usage_load(spark, folder, output)
+        assert rows_of(summary, "readings") == [(number,)]
+    assert_matches_sql(summary, folder, "incremental_usage_load")
+
+
+def test_usage_load_survives_a_changed_day_a_late_account_and_a_corrected_file(spark, exports, output, tmp_path):
+    def readings(logins):
+        return [reading("e1", "a", "2025-11-01", logins), reading("e2", "a", "2025-12-01", 2)]
+
+    folder = exports(usage_events=readings(1))
+    with stopping_before_commit("monthly_usage", batch="during"):
+        usage_summaries.incremental_usage_load(spark, folder, output)
+    exports(customers=[customer("a")])
+    resumed = usage_summaries.incremental_usage_load(spark, folder, output, as_of=date(2026, 3, 1))
+    assert sorted(rows_of(resumed, "month", "logins")) == [("2025-11", 1), ("2025-12", 2)]
 
-    with pytest.raises(DataQualityError, match="no received_date"):
-        usage_summaries.incremental_usage_load(spark, folder)
+    correct_in_place(folder, tmp_path, usage_events=readings(7))
+    rebuilt = usage_summaries.incremental_usage_load(spark, folder, output)
+    assert sorted(rows_of(rebuilt, "month", "logins")) == [("2025-11", 7), ("2025-12", 2)]
 
 
 def test_running_a_week_again_replaces_only_that_week(spark, messy, output):

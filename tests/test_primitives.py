@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recurra.functions.dates import month_label, month_number
 from recurra.primitives.groups import last_per_key, repeat_rows
-from recurra.primitives.joins import join_parent
+from recurra.primitives.joins import join_parent, narrow_to
 from recurra.primitives.median import exact_median
 from recurra.primitives.months import balance, changes_per_month
 from recurra.primitives.ordering import OrderedGroups
@@ -50,6 +50,20 @@ def test_salted_join_equals_the_plain_join_and_spreads_hot_keys(spark, skewed, h
     assert largest_task_share(joined) < 0.2
 
 
+def test_differing_rows_of_one_invoice_id_are_spread_too(spark):
+    invoices = spark.range(ROWS).selectExpr("string(id DIV 9999) AS invoice_id", "id DIV 9999 AS key", "id AS amount")
+
+    assert largest_task_share(join_parent(invoices, spark.range(5).toDF("key"), "key")) < 0.25
+
+
+def test_a_table_is_narrowed_to_a_small_batch_without_a_shuffle(skewed, capsys):
+    narrowed = narrow_to(skewed, skewed.where("id IN (1, 2)"), "key")
+    narrowed.explain()
+
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(narrowed.collect(), skewed.where("key = 'k1'").collect())
+
+
 def test_a_join_without_hot_keys_is_not_salted(spark, capsys):
     children = spark.range(ROWS).withColumn("key", F.col("id") + 1)
 

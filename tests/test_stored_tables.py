@@ -1,5 +1,7 @@
 """Stored tables change by whole batches, once."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +74,31 @@ def test_merged_batches_read_the_same_before_and_after_a_rewrite(spark, output,
         assert len(totals.table.folders()) <= max_deltas + 1
 
 
+def test_appends_are_compacted_by_partition_without_listing_commits_or_rewriting_old_rows(spark, output, rows):
+    table = StoredTable(spark, output, SCHEMA, partition_by=F.col("month"))
+    table.append(rows(jan=1, feb=0))
+    january_files = table.read(["jan"]).inputFiles()
+
+    for batch in range(1, 8):
+        table.append(rows(feb=batch), str(batch), max_deltas=2)
+
+    with mock.patch.object(Folder, "names", side_effect=AssertionError):
+        reopened = StoredTable(spark, output, SCHEMA, partition_by=F.col("month"))
+        assert (reopened.commits(), reopened.has("3"), reopened.has("8")) == (8, True, False)
+        assert sorted(rows_of(reopened.read(["feb"]), "amount")) == [(amount,) for amount in range(8)]
+    assert sorted(table.folders().values()) == [0, 0, 0, 1, 1]
+    assert table.read(["jan"]).inputFiles() == january_files
+
+
+def test_a_batch_whose_record_went_to_another_is_still_due(spark, output, rows):
+    table = StoredTable(spark, output, SCHEMA)
+    with stopping_before_commit("output"):
+        table.append(rows(jan=1), "stopped")
+    table.append(rows(jan=2), "other")
+
+    assert not table.has("stopped")
+
+
 def test_a_published_file_is_never_replaced(spark, output):
     folder = Folder(spark, output)
     folder.publish_text("record", "première")
