@@ -1,20 +1,22 @@
 """K-means segments of accounts by the mix of features they use.
 
-Feature names are free text, so their number has no bound. Profiles and centres therefore stay tables with a row
-per feature, and a step of Lloyd's algorithm is a join and two aggregations. Unlike MLlib's k-means, this can
-start from a meaningful division, which it can only improve, and it gives the same segments on every run.
+Unlike MLlib's k-means, this starts from a meaningful division, which it can only improve, and gives the same segments
+on every run. Each account's sparse profile is stored once, and a step of Lloyd's algorithm is one pass over them with
+the centres at hand. Feature names are free text, though, so their number is checked first: if the centres are too
+large to hand to every task, they stay a table and a step joins it instead.
 """
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from recurra.business import UNSPECIFIED_FEATURE
 from recurra.functions.numbers import ratio
 from recurra.primitives.joins import join_parent
-from recurra.session import materialize
+from recurra.session import store
 
 logger = logging.getLogger(__name__)
 
@@ -31,37 +33,96 @@ class Segmentation:
 
 
 def segment_accounts(
-    usage: DataFrame, customers: DataFrame, segments: int = 5, tolerance: float = 0.005, max_steps: int = 100
+    usage: DataFrame, customers: DataFrame, segments: int = 5, tolerance: float = 0.005, max_held_features: int = 2000
 ) -> Segmentation:
     """Divide the accounts into at most `segments` groups with similar shares of readings per feature.
 
-    Stops once no more than `tolerance` of the accounts are nearer to another centre than to their own.
-    Centres are the exact means of the members that are returned.
+    Runs until no more than `tolerance` of the accounts are nearer to another centre than to their own; every step
+    lowers the total distance, so it gets there. Centres are the exact means of the members that are returned.
+    Tasks hold the centres if there are at most `max_held_features`, which doesn't change the result.
     """
-    counts = materialize(
-        usage.where(F.col("feature_used") != UNSPECIFIED_FEATURE).groupBy("customer_id", "feature_used").count()
-    )
-    members = materialize(_by_favourite_feature(counts, customers, segments))
-    sizes = _sizes(members.groupBy("segment").count().collect(), "segment", segments)
+    named = usage.where(F.col("feature_used") != UNSPECIFIED_FEATURE)
+    counts = store(named.groupBy("customer_id", "feature_used").count(), "feature-counts")
+    members = _by_favourite_feature(counts, customers, segments)
+    features = store(counts.select("feature_used").distinct(), "features")
+    if features.count() <= max_held_features:
+        members, centres = _settle_with_held_centres(counts, members, features, segments, tolerance)
+    else:
+        members, centres = _settle_by_joins(counts, store(members, "members"), segments, tolerance)
 
-    for step in range(1, max_steps + 1):
-        centres = materialize(_centres(counts, members, sizes))
-        measured = materialize(_measure(counts, members, centres, sizes))
+    shares = centres.select("feature_used", F.posexplode("centre").alias("segment", "mean_share"))
+    return Segmentation(members, shares.where(F.col("mean_share") > 0).select("segment", "feature_used", "mean_share"))
+
+
+def _settle_with_held_centres(
+    counts: DataFrame, members: DataFrame, features: DataFrame, segments: int, tolerance: float
+) -> tuple[DataFrame, DataFrame]:
+    """An account's segment follows from the previous centres, so a step stores nothing and shuffles only sums."""
+    position = F.row_number().over(Window.orderBy("feature_used")) - 1
+    numbered = store(features.withColumn("feature", position), "features")
+    uses = join_parent(counts, numbered, "feature_used").groupBy("customer_id")
+    profiles = uses.agg(F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("uses"))
+    profiles, width = store(members.join(profiles, "customer_id"), "profiles"), features.count()
+
+    def mean_profiles(rows: DataFrame) -> tuple[np.ndarray, bool]:
+        """The centres that the `nearest` segments would have, and whether few enough accounts would move."""
+        opens_profile = F.col("place") == 0
+        tallies = (
+            rows.select("segment", "nearest", "readings", F.posexplode("uses").alias("place", "use"))
+            .groupBy("segment", "nearest", "use.feature")
+            .agg(F.sum(F.col("use.count") / F.col("readings")).alias("shares"), F.count_if(opens_profile).alias("size"))
+        )
+        sums, moves = np.zeros((segments, width)), np.zeros((segments, segments), int)
+        for tally in sorted(tallies.collect()):
+            sums[tally.nearest, tally.feature] += tally.shares
+            moves[tally.segment, tally.nearest] += tally.size
+        # A segment without members gets a centre that is far from every profile.
+        sizes = moves.sum(axis=0)[:, None]
+        means = np.divide(sums, sizes, out=np.full_like(sums, -9.0), where=sizes > 0)
+        return means, _is_settled(int(moves.sum() - moves.trace()), int(moves.sum()), tolerance)
+
+    def with_distances(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+        def distance(centre: np.ndarray) -> Column:
+            def add(total: Column, use: Column) -> Column:
+                share = use["count"] / F.col("readings")
+                return total + share * (share - 2 * F.lit(centre)[use["feature"]])
+
+            return F.abs(F.aggregate("uses", F.lit(float(centre @ centre)), add))
+
+        nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+        return rows.withColumn("distances", F.array(*map(distance, centres))).withColumn("nearest", nearest)
+
+    assigned, own = profiles, F.col("distances")[F.col("segment")]
+    centres, _ = mean_profiles(profiles.withColumn("nearest", F.col("segment")))
+    while True:
+        measured = with_distances(assigned, centres)
+        is_tie = own <= F.array_min("distances") + _TIE
+        judged = measured.withColumn("segment", F.when(is_tie, F.col("nearest")).otherwise(F.col("segment")))
+        improved, is_settled = mean_profiles(judged)
+        if is_settled:
+            centre = F.array(*(F.lit(shares)[F.col("feature")] for shares in centres))
+            settled = measured.select(*members.columns, own.alias("squared_distance"))
+            return settled, numbered.withColumn("centre", centre)
+        assigned, centres = with_distances(profiles, centres).withColumn("segment", F.col("nearest")), improved
+
+
+def _settle_by_joins(
+    counts: DataFrame, members: DataFrame, segments: int, tolerance: float
+) -> tuple[DataFrame, DataFrame]:
+    sizes = _sizes(members.groupBy("segment").count().collect(), "segment", segments)
+    while True:
+        centres = store(_centres(counts, members, sizes), "centres")
+        measured = store(_measure(counts, members, centres, sizes), "members")
         moves = measured.groupBy("segment", "nearest").count().collect()
-        misplaced = sum(move["count"] for move in moves if move.segment != move.nearest)
-        logger.info("Step %d: %d accounts are nearer to another centre.", step, misplaced)
-        if misplaced <= tolerance * sum(sizes):
-            break
+        if _is_settled(sum(move["count"] for move in moves if move.segment != move.nearest), sum(sizes), tolerance):
+            return measured.drop("nearest"), centres
         members = measured.select("customer_id", "readings", F.col("nearest").alias("segment"))
         sizes = _sizes(moves, "nearest", segments)
-    else:
-        logger.warning("The segments have not settled after %d steps.", max_steps)
 
-    shares = centres.select("feature_used", F.posexplode("centre").alias("segment", "mean_share"))
-    return Segmentation(
-        members=measured.drop("nearest"),
-        centres=shares.where(F.col("mean_share") > 0).select("segment", "feature_used", "mean_share"),
-    )
+
+def _is_settled(misplaced: int, accounts: int, tolerance: float) -> bool:
+    logger.info("%d of %d accounts are nearer to another centre.", misplaced, accounts)
+    return misplaced <= tolerance * accounts
 
 
 def _sizes(tallies: list[Row], by: str, segments: int) -> list[int]:
