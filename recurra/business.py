@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The day the books were last closed. Whatever depends on "today" takes `as_of` and defaults to this day,
-# so a report can be reproduced later.
+# The day the books were last closed. Functions that depend on "today" take `as_of` and default to this day,
+# so a report can be reproduced later. The command line passes the actual day unless it is told another.
 AS_OF = date(2025, 12, 31)
 
 # The plan tiers on sale, cheapest first.

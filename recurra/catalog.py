@@ -11,6 +11,7 @@ from recurra import plans
 from recurra.jobs import (
     billing_files,
     cleaning_run,
+    closing,
     full_refresh,
     modelling,
     publishing,
@@ -37,7 +38,7 @@ def _named_queries() -> dict[str, Runnable]:
 QUERIES: dict[str, Runnable] = _named_queries()
 
 JOBS: dict[str, Runnable] = {
-    "import_csv": cleaning_run.import_csv,
+    "import_raw_exports": cleaning_run.import_raw_exports,
     "cleaning_run": cleaning_run.run_cleaning,
     "quality_log": quality.publish_quality_log,
     "dropped_rows": quality.quarantine_dropped_rows,
@@ -47,6 +48,8 @@ JOBS: dict[str, Runnable] = {
     "merge_invoice_corrections": billing_files.merge_invoice_corrections,
     "upsert_subscriptions": subscription_feed.upsert_subscriptions,
     "subscription_versions": subscription_feed.publish_subscription_versions,
+    "payment_reconciliation": closing.reconcile_payments,
+    "restate_monthly_figures": closing.restate_monthly_figures,
     "incremental_usage_load": usage_summaries.incremental_usage_load,
     "approx_active_customers": usage_summaries.approx_active_customers,
     "dashboard_cube": publishing.publish_dashboard_cube,

@@ -14,13 +14,13 @@ from recurra.streaming.runner import Pace
 # The parameters that can be set from the command line. A command offers those that its function has.
 _OPTIONS = {
     "output_dir": {"help": "where the job keeps its tables; give the same folder again to resume or update"},
-    "as_of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the reporting day"},
+    "as_of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the reporting day; today by default"},
     "database": {"help": "the database that receives the tables"},
     "customer_filter": {"help": "a SQL condition on customers"},
     "plan_filter": {"help": "a SQL condition on subscriptions"},
     "batches": {"type": int, "help": "into how many batches the feed is cut"},
     "segments": {"type": int, "help": "the most segments to form"},
-    "missing_tokens": {"action": argparse.BooleanOptionalAction, "help": "read NA, null and the like as missing"},
+    "missing_text": {"action": argparse.BooleanOptionalAction, "help": "read NA and the like as missing in text too"},
     "multiline": {"action": argparse.BooleanOptionalAction, "help": "allow line breaks inside CSV values"},
 }
 
@@ -58,7 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name in _OPTIONS:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.name])
+                default = date.today() if parameter.name == "as_of" else parameter.default
+                command.add_argument(flag, default=default, **_OPTIONS[parameter.name])
         if name in catalog.STREAMS:
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="micro-batch size")
             command.add_argument("--poll-interval", help="keep running and look for files this often, like '1 minute'")

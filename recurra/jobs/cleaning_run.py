@@ -3,11 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recurra.jobs.quality import write_quality_log
 from recurra.operators import audit, cleaning, rules
-from recurra.primitives.frames import stack
 from recurra.session import output_folder, run_together
 from recurra.sources.csv_files import read_csv, read_raw_csv, write_csv
 from recurra.sources.files import Folder
@@ -19,7 +17,7 @@ def run_cleaning(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    missing_tokens: bool = False,
+    missing_text: bool = False,
     multiline: bool = True,
 ) -> DataFrame:
     """Clean the five CSV exports `<table>.csv` into CSV folders of the same names, and count the rows in and out.
@@ -32,7 +30,7 @@ def run_cleaning(
     if Folder(spark, output_dir).uri == Folder(spark, data_dir).uri:
         raise ValueError("The clean tables would replace the raw ones; choose another output folder.")
 
-    raw = _convert(spark, data_dir, output_folder(spark, None, "typed"), missing_tokens, multiline)
+    raw = _convert(spark, data_dir, output_folder(spark, None, "typed"), missing_text, multiline)
     clean = cleaning.clean_all(raw)
     rules.assert_unique(clean.customers, ["customer_id"])
 
@@ -42,17 +40,25 @@ def run_cleaning(
     return audit.row_counts(raw, written)
 
 
-def import_csv(
+def import_raw_exports(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    missing_tokens: bool = False,
+    missing_text: bool = False,
     multiline: bool = True,
 ) -> DataFrame:
-    """Convert the five CSV exports, uncleaned, into the Parquet folder that all other queries and jobs read."""
-    raw = _convert(spark, data_dir, output_folder(spark, output_dir, "typed"), missing_tokens, multiline)
-    counts = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in raw.items())
-    return stack(*counts)
+    """Load the five CSV exports, uncleaned, as the typed tables that all other commands read, and total what arrived.
+
+    If the output folder holds an earlier load, all five files are parsed before any of it is replaced, so a malformed
+    number or date leaves it as it was. For the last two arguments see `read_raw_csv`.
+    """
+    output_dir = output_folder(spark, output_dir, "typed")
+    if not Folder(spark, output_dir).names():
+        return audit.control_totals(_convert(spark, data_dir, output_dir, missing_text, multiline))
+
+    parsed = _convert(spark, data_dir, output_folder(spark, None, "typed"), missing_text, multiline)
+    writes = [partial(write_table, rows, export_path(output_dir, name)) for name, rows in parsed.items()]
+    return audit.control_totals(Tables(*run_together(spark, writes)))
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -60,9 +66,9 @@ def csv_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
 
 
-def _convert(spark: SparkSession, csv_dir: str, parquet_dir: str, missing_tokens: bool, multiline: bool) -> Tables:
+def _convert(spark: SparkSession, csv_dir: str, parquet_dir: str, missing_text: bool, multiline: bool) -> Tables:
     def convert(name: str) -> DataFrame:
-        rows = read_raw_csv(spark, csv_path(csv_dir, name), name, missing_tokens, multiline)
+        rows = read_raw_csv(spark, csv_path(csv_dir, name), name, missing_text, multiline)
         return write_table(rows, export_path(parquet_dir, name))
 
     return Tables(*run_together(spark, [partial(convert, name) for name in CORE_TABLES]))

@@ -1,10 +1,12 @@
 """Audits of the exports and of what cleaning did to them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.business import HIGHEST_CSAT, LOWEST_CSAT, unpaid_amount
-from recurra.functions.numbers import money, or_zero
+from recurra.functions.numbers import money, or_false, or_zero
 from recurra.functions.sketches import distinct_sketch
 from recurra.operators import rules
 from recurra.primitives.frames import stack
@@ -13,6 +15,8 @@ from recurra.primitives.joins import drop_orphans, find_orphans, flag_known, joi
 from recurra.sources.schemas import CORE_TABLES
 from recurra.sources.tables import Tables
 
+TOTAL = "total"
+
 _MERGE_GROUPS = 1024
 
 
@@ -55,20 +59,25 @@ def dropped_rows(raw: Tables) -> DataFrame:
 
 
 def suspected_duplicates(raw: Tables) -> DataFrame:
-    """Readings and tickets that agree in everything but their id and day of arrival, as one row per group.
+    """Each reading or ticket that agrees with one of a lower id in everything but its day of arrival.
 
-    Cleaning keeps them, because two real events can look alike, so every report counts them several times.
+    `repeats_id` is the lowest such id. Cleaning keeps these rows, because two real events can look alike,
+    so every report counts them.
     """
 
-    def groups(table: str) -> DataFrame:
+    def repeats(table: str) -> DataFrame:
         keys = CORE_TABLES[table]
-        content = [name for name in raw[table].columns if name not in (keys.id_column, "received_date")]
-        ids = [F.min(keys.id_column).alias("first_id"), F.max(keys.id_column).alias("last_id")]
-        repeated = raw[table].groupBy(*content).agg(*ids, F.count("*").alias("records")).where(F.col("records") > 1)
-        day = F.col(keys.date_column).alias("day")
-        return repeated.select(F.lit(table).alias("table_name"), "customer_id", day, "first_id", "last_id", "records")
+        content = F.struct(*(name for name in raw[table].columns if name not in (keys.id_column, "received_date")))
+        rows = raw[table].select(keys.id_column, content.alias("content"))
+        groups = rows.groupBy("content").agg(F.min(keys.id_column).alias("repeats_id"), F.count("*").alias("records"))
+        day = F.col("content")[keys.date_column].alias("day")
+        return (
+            join_parent(rows, groups.where(F.col("records") > 1), "content")
+            .where(F.col(keys.id_column) > F.col("repeats_id"))
+            .select(*_record(table), "repeats_id", "content.customer_id", day)
+        )
 
-    return stack(groups("usage_events"), groups("support_tickets"))
+    return stack(repeats("usage_events"), repeats("support_tickets"))
 
 
 def key_violations(tables: Tables) -> DataFrame:
@@ -76,25 +85,59 @@ def key_violations(tables: Tables) -> DataFrame:
     return stack(*(_key_checks(tables, name) for name in CORE_TABLES))
 
 
-def integrity_report(raw: Tables, clean: Tables) -> DataFrame:
-    """The key checks before and after cleaning. Afterwards only invoice ids should still repeat."""
-    stages = {"raw": raw, "clean": clean}
-    return stack(*(key_violations(tables).select(F.lit(stage).alias("stage"), "*") for stage, tables in stages.items()))
+def integrity_report(raw: Tables) -> DataFrame:
+    """The key checks before and after cleaning. Afterwards only invoice ids should still repeat.
+
+    Each row is marked once, as having a raw parent and as being kept, and one aggregation counts both stages.
+    """
+    is_known, valid_csat = F.col("is_known"), rules.in_range("csat_score", LOWEST_CSAT, HIGHEST_CSAT)
+    accounts = rules.count_copies(raw.customers.select("customer_id"))
+    subscriptions = flag_known(raw.subscriptions, raw.customers, "customer_id")
+    plans = subscriptions.groupBy("subscription_id").agg(F.bool_or("is_known").alias("plan_is_kept"))
+    invoices = join_parent(rules.count_copies(raw.invoices), plans, "subscription_id", "left")
+    usage = flag_known(raw.usage_events, raw.customers, "customer_id")
+    tickets = flag_known(raw.support_tickets, raw.customers, "customer_id")
+    return stack(
+        _checks_at_both_stages("customers", accounts, linked=F.lit(True), kept=F.lit(True)),
+        _checks_at_both_stages("subscriptions", subscriptions, linked=is_known, kept=is_known),
+        _checks_at_both_stages("invoices", invoices, F.col("plan_is_kept").isNotNull(), or_false("plan_is_kept")),
+        _checks_at_both_stages("usage_events", usage, linked=is_known, kept=is_known),
+        _checks_at_both_stages("support_tickets", tickets, linked=is_known, kept=is_known & valid_csat),
+    )
 
 
-def row_counts(raw: Tables, clean: Tables) -> DataFrame:
-    """Rows per table before and after cleaning; an empty table has its line too."""
+def row_counts(raw: Tables, clean: Tables, with_total: bool = False) -> DataFrame:
+    """Rows per table before and after cleaning, and on request their `total`; an empty table has its line too."""
     counts = [
         df.agg(F.count("*").alias(side)).withColumn("table_name", F.lit(name))
         for side, tables in {"rows_in": raw, "rows_out": clean}.items()
         for name, df in tables.items()
     ]
-    return (
-        stack(*counts)
-        .groupBy("table_name")
-        .agg(F.sum("rows_in").alias("rows_in"), F.sum("rows_out").alias("rows_out"))
-        .withColumn("rows_dropped", F.col("rows_in") - F.col("rows_out"))
-    )
+    lines = _summed_by_table(stack(*counts)).withColumn("rows_dropped", F.col("rows_in") - F.col("rows_out"))
+    return lines if with_total else lines.where(F.col("table_name") != TOTAL)
+
+
+def control_totals(tables: Tables) -> DataFrame:
+    """Per table and in `total`, figures that any lost or altered cell would change, to hold against the sender's."""
+
+    def totals(name: str, df: DataFrame) -> DataFrame:
+        texts, days = ([F.col(column) for column, found in df.dtypes if found == kind] for kind in ("string", "date"))
+        numbers = [F.col(column) for column, found in df.dtypes if found not in ("string", "date")]
+
+        def total(cells: Iterable[Column]) -> Column:
+            return sum((or_zero(F.sum(cell)) for cell in cells), F.lit(0))
+
+        return df.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            total(cell.isNull().cast("int") for cell in numbers + days).alias("missing_values"),
+            total(cell.isNull().cast("int") for cell in texts).alias("null_texts"),
+            total(map(F.char_length, texts)).alias("text_length"),
+            total(cell.cast("decimal(21,2)") for cell in numbers).alias("number_total"),
+            total(map(F.unix_date, days)).alias("day_total"),
+        )
+
+    return _summed_by_table(stack(*(totals(name, df) for name, df in tables.items())))
 
 
 def record_ids(tables: Tables) -> DataFrame:
@@ -111,6 +154,34 @@ def _record(table: str) -> list[Column]:
     return [F.lit(table).alias("table_name"), F.col(CORE_TABLES[table].id_column).alias("record_id")]
 
 
+def _summed_by_table(lines: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in lines.columns if name != "table_name")
+    return lines.rollup("table_name").agg(*sums).fillna({"table_name": TOTAL})
+
+
+def _checks_at_both_stages(name: str, rows: DataFrame, linked: Column, kept: Column) -> DataFrame:
+    """A table's lines of the integrity report. A row may stand for `extra_copies` of itself, which cleaning drops."""
+    keys = CORE_TABLES[name]
+    raw_rows = F.col("extra_copies") + 1 if "extra_copies" in rows.columns else F.lit(1)
+    weights = {"raw": raw_rows, "clean": kept.cast("int")}
+    per_id = rows.groupBy(keys.id_column).agg(
+        *(F.sum(weight).alias(stage) for stage, weight in weights.items()),
+        *(F.sum(F.when(~linked, weight)).alias(f"{stage}_orphans") for stage, weight in weights.items()),
+    )
+
+    def line(stage: str, kind: str, violations: Column) -> Column:
+        return F.struct(F.lit(stage), F.lit(name), F.lit(kind), or_zero(F.sum(stage)), or_zero(violations))
+
+    lines = []
+    for stage in weights:
+        distinct_ids = F.count_if((F.col(stage) > 0) & F.col(keys.id_column).isNotNull())
+        lines.append(line(stage, "primary_key", F.sum(stage) - distinct_ids))
+        if keys.parent:
+            lines.append(line(stage, "foreign_key", F.sum(f"{stage}_orphans")))
+    report = per_id.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return report.toDF("stage", "table_name", "check_kind", "rows_checked", "violations")
+
+
 def _later_lines(customers: DataFrame) -> DataFrame:
     repeated_ids = (
         customers.groupBy("customer_id")

@@ -6,8 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recurra.business import is_failed, unpaid_amount
-from recurra.functions.numbers import money, or_false, or_zero, percent, ratio
+from recurra.functions.numbers import money, money_total, or_false, or_zero, percent, ratio
 from recurra.operators import risk_history, signals
 from recurra.operators.lifecycle import plans_in_force
 from recurra.operators.risk_history import CHURN_HORIZON_DAYS
@@ -28,19 +27,26 @@ ASSUMED_SUCCESS = {
 
 
 def retention_action_impact(
-    tables: Tables, as_of: date, success: Mapping[str, float] = ASSUMED_SUCCESS, rules: RiskRules = RiskRules()
+    tables: Tables,
+    recoveries: DataFrame,
+    as_of: date,
+    success: Mapping[str, float] = ASSUMED_SUCCESS,
+    rules: RiskRules = RiskRules(),
 ) -> DataFrame:
     """One row per action, the most valuable first, over the accounts that have a plan in force on `as_of`.
 
-    `accounts` are those the action would address and `revenue_exposed` is their annual recurring revenue, or for
-    payment recovery what their failed invoices of the last year left open. `expected_loss` is the part that is lost
-    without the action, and `annual_value` the assumed share of that which the action saves.
+    All four are measured over the same 60 days. `accounts` are those the action would address now, and
+    `revenue_exposed` is their annual recurring revenue, or for payment recovery what failed in the last 60 days.
+    `expected_loss` is the part of it that 60 days without the action lose, going by last year. `loss_prevented` is the
+    assumed share of that which the action saves, and `annual_value` is a whole year at that pace.
+    `recoveries` are the rows of `payments.failed_payment_recovery`.
 
     An account can fall under several actions, so the values don't add up. The losses rest on observed
     differences, which are not proof of cause.
     """
     actions = literal_table(tables.customers.sparkSession, success.items(), "action string, assumed_success double")
-    losses = stack(_excess_churn(tables, as_of, rules), _open_failed_invoices(tables, as_of))
+    losses = stack(_excess_churn(tables, as_of, rules), _unrecovered_payments(tables, recoveries, as_of))
+    prevented = or_zero("loss") * F.col("assumed_success")
     return (
         actions.join(losses, "action", "left")
         .select(
@@ -50,18 +56,15 @@ def retention_action_impact(
             percent("loss", "exposed").alias("loss_rate_pct"),
             money(or_zero("loss")).alias("expected_loss"),
             "assumed_success",
-            money(or_zero("loss") * F.col("assumed_success")).alias("annual_value"),
+            money(prevented).alias("loss_prevented"),
+            money(prevented * (DAYS_PER_YEAR / CHURN_HORIZON_DAYS)).alias("annual_value"),
         )
         .orderBy(F.desc("annual_value"), "action")
     )
 
 
 def _excess_churn(tables: Tables, as_of: date, rules: RiskRules) -> DataFrame:
-    """Apply to today's accounts how much more often such accounts churned than others of their size last year.
-
-    A warning sign is an episode, so its excess counts for one churn horizon. Having no manager lasts,
-    so its excess compounds over the year.
-    """
+    """Apply to today's accounts how much more often such accounts churned than others of their size last year."""
     snapshots = risk_history.account_snapshots(tables, risk_history.weekly_cutoffs(as_of, 52), rules)
     history = risk_history.with_account_details(signals.with_risk_score(snapshots, rules), tables)
     addressed = {
@@ -80,11 +83,10 @@ def _excess_churn(tables: Tables, as_of: date, rules: RiskRules) -> DataFrame:
     def total(name: str, targeted: bool = True) -> Column:
         return F.sum(F.when(F.col("targeted") == targeted, F.col(name)))
 
-    def share_staying(targeted: bool) -> Column:
-        horizons = F.when(F.col("action") == "assign_success_managers", DAYS_PER_YEAR / CHURN_HORIZON_DAYS).otherwise(1)
-        return F.pow(1 - ratio(total("churned", targeted), total("observed", targeted)), horizons)
+    def churn_rate(targeted: bool) -> Column:
+        return ratio(total("churned", targeted), total("observed", targeted))
 
-    excess_churn = F.greatest(share_staying(targeted=False) - share_staying(targeted=True), F.lit(0))
+    excess_churn = F.greatest(churn_rate(targeted=True) - churn_rate(targeted=False), F.lit(0))
     return (
         cells.unpivot([name for name in cells.columns if name not in addressed], list(addressed), "action", "targeted")
         .groupBy("action", "company_size_band")
@@ -98,17 +100,24 @@ def _excess_churn(tables: Tables, as_of: date, rules: RiskRules) -> DataFrame:
     )
 
 
-def _open_failed_invoices(tables: Tables, as_of: date) -> DataFrame:
-    in_last_year = F.col("invoice_date").between(as_of - timedelta(DAYS_PER_YEAR - 1), as_of)
-    in_force = (F.col("start_date") <= as_of) & ~or_false(F.col("in_force_until") <= as_of)
-    return (
-        tables.invoices.where(is_failed() & in_last_year & (unpaid_amount() > 0))
-        .groupBy("subscription_id")
-        .agg(F.sum(unpaid_amount()).alias("open"))
-        .join(tables.subscriptions, "subscription_id")
+def _unrecovered_payments(tables: Tables, recoveries: DataFrame, as_of: date) -> DataFrame:
+    """Apply to the recent failures of today's accounts the share of last year's older ones that retries left open."""
+    age = F.datediff(F.lit(as_of), "invoice_date")
+    per_account = (
+        recoveries.where(age < DAYS_PER_YEAR)
         .groupBy("customer_id")
-        .agg(money(F.sum("open")).alias("open"))
-        .join(plans_in_force(tables.subscriptions).where(in_force), "customer_id", "left_semi")
-        .agg(F.count("*").alias("accounts"), F.sum("open").alias("exposed"), F.sum("open").alias("loss"))
-        .withColumn("action", F.lit("recover_failed_payments"))
+        .agg(
+            money_total("amount_failed", where=age < CHURN_HORIZON_DAYS).alias("recent"),
+            money_total("amount_failed", where=age >= CHURN_HORIZON_DAYS).alias("older"),
+            money_total("amount_open", where=age >= CHURN_HORIZON_DAYS).alias("left_open"),
+        )
+    )
+    in_force = (F.col("start_date") <= as_of) & ~or_false(F.col("in_force_until") <= as_of)
+    current = plans_in_force(tables.subscriptions).where(in_force).select("customer_id", "start_date")
+    exposed = F.when(F.col("start_date").isNotNull() & (F.col("recent") > 0), F.col("recent"))
+    return per_account.join(current, "customer_id", "left").agg(
+        F.lit("recover_failed_payments").alias("action"),
+        F.count(exposed).alias("accounts"),
+        F.sum(exposed).alias("exposed"),
+        money(F.sum(exposed) * ratio(F.sum("left_open"), F.sum("older"))).alias("loss"),
     )

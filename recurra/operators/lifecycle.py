@@ -36,14 +36,15 @@ def with_successor(subscriptions: DataFrame, columns: Sequence[str]) -> DataFram
     return OrderedGroups.of(subscriptions, ["customer_id"], PLAN_ORDER).with_next("successor", columns).rows()
 
 
-def plans_in_force(subscriptions: DataFrame) -> DataFrame:
+def plans_in_force(subscriptions: DataFrame, *columns: str) -> DataFrame:
     """The periods in which a plan governs an account: from `start_date` until the day before `in_force_until`.
 
     A plan is in force until it ends or a later one starts; a null `in_force_until` means that neither happened.
     Status is ignored, because a plan change usually leaves the old row marked active, and a replaced plan never
     resumes. The periods of a customer don't overlap, and at most one starts per day, which bounds the window.
+    Besides its tier and price, a period carries the given `columns` of its plan.
     """
-    plans = subscriptions.select("customer_id", *PLAN_ORDER, "end_date", "plan_tier", "mrr_amount")
+    plans = subscriptions.select("customer_id", *PLAN_ORDER, "end_date", "plan_tier", "mrr_amount", *columns)
     next_start = F.lead("start_date").over(Window.partitionBy("customer_id").orderBy("start_date"))
     return (
         last_per_key(plans, ["customer_id", "start_date"], ["subscription_id"])

@@ -4,6 +4,7 @@ The common input is `revenue_runs`, which has a row per stretch of months with u
 can work from the stretches do so and never expand to one row per customer and month.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from recurra.primitives.frames import stack
 from recurra.primitives.groups import last_per_key
 from recurra.primitives.months import balance, changes_per_month
 from recurra.primitives.ordering import OrderedGroups
+from recurra.session import materialize
 
 # What a customer can be at a month end: on a tier that is on sale, paying for something else, or not paying.
 OTHER, INACTIVE = "Other", "Inactive"
@@ -65,7 +67,7 @@ def revenue_runs(subscriptions: DataFrame, as_of: date) -> DataFrame:
 
 def customer_month_mrr(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Each customer's plan and recurring revenue at every month end, without gaps."""
-    return _month_ends(revenue_runs(subscriptions, as_of)).select(
+    return month_ends(revenue_runs(subscriptions, as_of)).select(
         "customer_id", month_label("month_no").alias("month"), "subscription_id", "plan_tier", "mrr"
     )
 
@@ -104,7 +106,7 @@ def mrr_bridge(subscriptions: DataFrame, as_of: date) -> DataFrame:
 def net_revenue_retention(subscriptions: DataFrame, as_of: date, months: int = 12) -> DataFrame:
     """Per month, what the customers who paid `months` earlier pay now, as a share of what they paid then."""
     return (
-        _paying_base(_month_ends(revenue_runs(subscriptions, as_of)), months)
+        _paying_base(month_ends(revenue_runs(subscriptions, as_of)), months)
         .groupBy("month_no")
         .agg(
             F.count("*").alias("base_customers"),
@@ -120,7 +122,7 @@ def gross_revenue_retention(subscriptions: DataFrame, as_of: date, months: int =
     """Like net retention, but no customer counts for more than they paid before; the loss is split by cause."""
     lost_to_contraction = F.col("base_mrr") - F.col("retained_mrr") - F.col("lost_to_churn")
     return (
-        _paying_base(_month_ends(revenue_runs(subscriptions, as_of)), months)
+        _paying_base(month_ends(revenue_runs(subscriptions, as_of)), months)
         .groupBy("month_no")
         .agg(
             money_total("before").alias("base_mrr"),
@@ -133,10 +135,60 @@ def gross_revenue_retention(subscriptions: DataFrame, as_of: date, months: int =
     )
 
 
+def nrr_change_drivers(
+    customers: DataFrame,
+    subscriptions: DataFrame,
+    as_of: date,
+    months_apart: int = 18,
+    by: Sequence[str] = ("industry", "country", "company_size_band", "acquisition_channel"),
+) -> DataFrame:
+    """Split the change in twelve-month net retention since `months_apart` earlier among the segments of each kind.
+
+    A segment's churn, contraction and expansion effects are the changes in its own rates at its present weight.
+    Its mix effect is the change in its weight at its earlier rates. For each kind they all add up to the whole change,
+    in percentage points. There are no rows unless somebody paid a year before each of the two months.
+    """
+
+    def mrr_in(months_ago: int) -> Column:
+        month = month_number(as_of) - months_ago
+        return money_total("mrr", where=month.between(F.col("first_month"), F.col("last_month")))
+
+    periods, sorts, measures = {"earlier": months_apart, "later": 0}, ("churn", "contraction", "expansion"), {}
+    for period, months_ago in periods.items():
+        was, now = mrr_in(months_ago + 12), mrr_in(months_ago)
+        measures[f"{period}_base"] = was
+        for sort, applies in zip(sorts, (now == 0, (now > 0) & (now < was), (was > 0) & (now > was))):
+            measures[f"{period}_{sort}"] = F.when(applies, now - was).otherwise(0)
+
+    accounts = revenue_runs(subscriptions, as_of).groupBy("customer_id")
+    segments = materialize(
+        accounts.agg(*(amount.alias(name) for name, amount in measures.items()))
+        .where((F.col("earlier_base") > 0) | (F.col("later_base") > 0))
+        .join(customers, "customer_id")
+        .unpivot(list(measures), list(by), "segment_kind", "segment")
+        .groupBy("segment_kind", "segment")
+        .agg(*(money_total(name).alias(name) for name in measures))
+    )
+    totals = segments.groupBy("segment_kind").agg(*(F.sum(f"{period}_base").alias(period) for period in periods))
+    earlier_share, later_share = (ratio(f"{period}_base", period) for period in periods)
+
+    def rate(period: str, sort: str) -> Column:
+        return or_zero(percent(f"{period}_{sort}", f"{period}_base"))
+
+    return segments.join(F.broadcast(totals.where("earlier > 0 AND later > 0")), "segment_kind").select(
+        "segment_kind",
+        "segment",
+        earlier_share.alias("earlier_share"),
+        later_share.alias("later_share"),
+        *((later_share * (rate("later", sort) - rate("earlier", sort))).alias(f"{sort}_effect") for sort in sorts),
+        ((later_share - earlier_share) * sum(rate("earlier", sort) for sort in sorts)).alias("mix_effect"),
+    )
+
+
 def quarterly_retention_by_channel(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Customer, net and gross retention from each quarter end to the next, by acquisition channel."""
     runs = with_channel(revenue_runs(subscriptions, as_of), customers)
-    quarter_ends = _month_ends(runs).where(F.month(month_start("month_no")).isin(3, 6, 9, 12))
+    quarter_ends = month_ends(runs).where(F.month(month_start("month_no")).isin(3, 6, 9, 12))
     return (
         _paying_base(quarter_ends, 1)
         .groupBy("month_no", "acquisition_channel")
@@ -231,14 +283,15 @@ def with_channel(runs: DataFrame, customers: DataFrame) -> DataFrame:
     return runs.join(customers.select("customer_id", "acquisition_channel"), "customer_id")
 
 
-def _month_ends(runs: DataFrame) -> DataFrame:
+def month_ends(runs: DataFrame) -> DataFrame:
+    """One row for each `month_no` of each run."""
     return runs.withColumn("month_no", F.explode(F.sequence("first_month", "last_month")))
 
 
-def _paying_base(month_ends: DataFrame, periods: int) -> DataFrame:
+def _paying_base(months: DataFrame, periods: int) -> DataFrame:
     """Keep the rows of customers who paid something `periods` rows earlier, with that amount as `before`."""
     before = F.lag("mrr", periods).over(Window.partitionBy("customer_id").orderBy("month_no"))
-    return month_ends.withColumn("before", before).where(F.col("before") > 0)
+    return months.withColumn("before", before).where(F.col("before") > 0)
 
 
 def _labelled(report: DataFrame, name: str, label: Column) -> DataFrame:

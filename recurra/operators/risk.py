@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.business import HIGHEST_CSAT, is_active
-from recurra.functions.numbers import annual, or_zero, rounded_percent
+from recurra.functions.numbers import annual, or_false, or_zero, rounded_percent
 from recurra.operators import signals
-from recurra.operators.lifecycle import latest_plan
+from recurra.operators.lifecycle import latest_plan, plans_in_force
 from recurra.operators.signals import FLAGS, RiskRules
 from recurra.primitives.frames import stack
 from recurra.primitives.joins import join_parent
@@ -100,24 +100,31 @@ def at_risk_accounts(tables: Tables, as_of: date, limit: int = 50, rules: RiskRu
 
 def scored_accounts(tables: Tables, as_of: date, rules: RiskRules = RiskRules()) -> DataFrame:
     """One row per customer whose latest plan is active, with that plan, its price as `mrr`, and the four flags."""
-    accounts = latest_plan(tables.subscriptions, "plan_tier", "billing_cycle", "mrr_amount", "status")
+    accounts = latest_plan(tables.subscriptions, "plan_tier", "mrr_amount", "status")
     evidence = accounts.where(is_active()).join(current_signals(tables, as_of, rules), "customer_id", "left")
     scored = signals.with_risk_score(evidence, rules).select(*accounts.columns, *FLAGS, "risk_flag_count")
     return scored.withColumnRenamed("mrr_amount", "mrr")
 
 
 def renewals_at_risk(tables: Tables, as_of: date, within_days: int = 90, rules: RiskRules = RiskRules()) -> DataFrame:
-    """Accounts with a warning sign whose annual plan has its next anniversary within `within_days` days."""
+    """Active annual plans with an anniversary within `within_days` days, on accounts that show a warning sign.
+
+    A plan only renews if it is still in force on that day: it has neither ended nor been replaced by then.
+    """
 
     def anniversary(years_ahead: int) -> Column:
         return F.add_months("start_date", 12 * (as_of.year + years_ahead - F.year("start_date")))
 
     renewal_date = F.when(anniversary(0) > as_of, anniversary(0)).otherwise(anniversary(1))
+    renewing = (
+        plans_in_force(tables.subscriptions, "billing_cycle", "status")
+        .where(is_active() & (F.col("billing_cycle") == "Annual") & (F.col("start_date") <= as_of))
+        .where((renewal_date <= as_of + timedelta(within_days)) & ~or_false(F.col("in_force_until") <= renewal_date))
+        .withColumns({"renewal_date": renewal_date, "arr": annual("mrr_amount")})
+    )
     return (
-        scored_accounts(tables, as_of, rules)
-        .where((F.col("billing_cycle") == "Annual") & (F.col("start_date") <= as_of) & (F.col("risk_flag_count") > 0))
-        .withColumns({"renewal_date": renewal_date, "arr": annual("mrr")})
-        .where(F.col("renewal_date") <= as_of + timedelta(within_days))
+        signals.with_risk_score(renewing.join(current_signals(tables, as_of, rules), "customer_id"), rules)
+        .where(F.col("risk_flag_count") > 0)
         .select("renewal_date", "customer_id", "subscription_id", "plan_tier", "arr", *FLAGS, "risk_flag_count")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurra.business import AS_OF
 from recurra.dataset import Dataset
-from recurra.operators import billing, reconciliation
+from recurra.operators import billing, payments, reconciliation
 
 
 def payment_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,12 @@ def unpaid_invoice_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return reconciliation.unpaid_invoice_aging(data.invoices, data.subscriptions, as_of)
 
 
+def failed_payment_recovery(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every failed invoice with what its later payment attempts have recovered and what is still open."""
+    data = Dataset(spark, data_dir)
+    return payments.failed_payment_recovery(data.booked_invoices, data.raw("payment_attempts"), as_of)
+
+
 def billing_schedule(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every monthly charge that each subscription should have produced."""
     return billing.billing_schedule(Dataset(spark, data_dir).subscriptions, as_of)

@@ -37,9 +37,9 @@ def clean_support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each table has before and after cleaning."""
+    """How many rows each table has before and after cleaning, and all of them together."""
     raw = read_exports(spark, data_dir)
-    return audit.row_counts(raw, cleaning.clean_all(raw))
+    return audit.row_counts(raw, cleaning.clean_all(raw), with_total=True)
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,7 @@ def suspected_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the five primary and four foreign keys, before and after cleaning."""
-    raw = read_exports(spark, data_dir)
-    return audit.integrity_report(raw, cleaning.clean_all(raw))
+    return audit.integrity_report(read_exports(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

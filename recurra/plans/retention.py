@@ -24,6 +24,12 @@ def net_revenue_retention(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return retention.net_revenue_retention(Dataset(spark, data_dir).subscriptions, as_of)
 
 
+def nrr_change_drivers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """What each segment's churn, downgrades, expansion and weight did to net retention over six quarters."""
+    data = Dataset(spark, data_dir)
+    return retention.nrr_change_drivers(data.customers, data.subscriptions, as_of)
+
+
 def gross_revenue_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How much of last year's revenue was kept, with no credit for expansion, per month."""
     return retention.gross_revenue_retention(Dataset(spark, data_dir).subscriptions, as_of)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurra.business import AS_OF
 from recurra.dataset import Dataset
-from recurra.operators import impact, risk, risk_history
+from recurra.operators import impact, outreach, payments, risk, risk_history
 
 
 def at_risk_accounts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -54,4 +54,12 @@ def churn_training_set(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def retention_action_impact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A money value on more success managers, payment recovery, usage outreach and better support."""
-    return impact.retention_action_impact(Dataset(spark, data_dir).tables, as_of)
+    data = Dataset(spark, data_dir)
+    recoveries = payments.failed_payment_recovery(data.booked_invoices, data.raw("payment_attempts"), as_of)
+    return impact.retention_action_impact(data.tables, recoveries, as_of)
+
+
+def outreach_follow_through(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every spell with two or more warning signs: whether customer success acted, how soon, and how it ended."""
+    data = Dataset(spark, data_dir)
+    return outreach.outreach_follow_through(data.tables, data.raw("retention_actions"), as_of)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recurra.functions.dates import parse_iso_date
 from recurra.functions.numbers import MONEY
 from recurra.functions.text import null_if_missing, parse_amount
+from recurra.sources.csv_records import FIELD
 from recurra.sources.schemas import RAW_SCHEMAS, Schema
 
 INVOICE_SCHEMA: Schema = {**RAW_SCHEMAS["invoices"], "amount_due": MONEY, "amount_paid": MONEY}
@@ -22,11 +23,8 @@ HARMLESS_VERDICTS = ("blank", "header")
 # The most digits that each plain number may have before its dot.
 _WHOLE_DIGITS = {"amount_paid": 10, "discount_pct": 3}
 
-# One field: wholly quoted with inner quotes doubled, or free of commas and quotes. The quantifiers are
-# possessive, so matching takes linear time and no stack on lines of any length.
-_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-_NEXT_FIELD = rf"\G({_FIELD}),"
-_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(INVOICE_SCHEMA) - 1}}}\z"
+_NEXT_FIELD = rf"\G({FIELD}),"
+_LINE = rf"\A(?:{FIELD})(?:,(?:{FIELD})){{{len(INVOICE_SCHEMA) - 1}}}\z"
 
 
 def parse_billing_lines(lines: DataFrame) -> DataFrame:

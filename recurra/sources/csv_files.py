@@ -4,13 +4,18 @@ Quotes are doubled as in RFC 4180, padding is kept, null is an empty field and e
 """
 
 import uuid
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.errors import DataQualityError
 from recurra.functions.text import null_if_missing, parse_strictly
+from recurra.operators.rules import parse_dates
 from recurra.primitives.ordering import OrderedGroups
+from recurra.sources.csv_records import read_records
 from recurra.sources.schemas import RAW_SCHEMAS, Schema, ddl
 
 _DIALECT = {
@@ -21,6 +26,10 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# With a null token that occurs nowhere, only unquoted empty fields are null. The escape of the escape
+# character is named because it is otherwise NUL, which the parser would then swallow.
+_LOSSLESS_READING = {**_DIALECT, "nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
+
 # Columns that an export may leave out. The position is then taken from the files and the arrival day is unknown.
 _OPTIONAL_COLUMNS = ("line_no", "received_date")
 
@@ -28,27 +37,28 @@ _OPTIONAL_COLUMNS = ("line_no", "received_date")
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 2_000_000) -> None:
     """Write `df` as a folder of CSV files, by default in place of an earlier version.
 
-    A file with line breaks inside its values can't be split, so `rows_per_file` bounds the task that reads it.
+    Most readers can't split a file with line breaks inside its values, so `rows_per_file` bounds their tasks.
     """
     df.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read what `write_csv` wrote. A wrong header or a value of the wrong type fails the job that reads it."""
-    return _typed(_read_fields(spark, path, list(schema), multiline=True), schema)
+    reader = spark.read.schema(_as_text(schema)).options(**_LOSSLESS_READING)
+    return _typed(reader.csv(path, multiLine=True, enforceSchema=False), schema)
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, table: str, missing_tokens: bool = False, multiline: bool = True
+    spark: SparkSession, path: str, table: str, missing_text: bool = False, multiline: bool = True
 ) -> DataFrame:
-    """Read the CSV export of a core table, a file or a folder of files, into the table's raw schema.
+    """Read the CSV export of a core table, a file of any size or a folder of files, into the table's raw schema.
 
-    Columns are matched by header name. A malformed date or number fails the job that reads it.
+    Columns are matched by header name. `NA`, `null` and the like are missing numbers and dates, but stay as they
+    are in text. Any other malformed date or number fails the job that reads it.
 
     Args:
-        missing_tokens: also read `NA`, `null` and the like, and empty text, as null.
-        multiline: allow line breaks inside values. Turn it off where there are none, so that Spark can
-            split large files over many tasks.
+        missing_text: read those tokens, and empty text, as null in text columns too.
+        multiline: allow line breaks inside values. Turning it off where there are none saves a pass over the file.
     """
     schema = RAW_SCHEMAS[table]
     header = spark.read.options(**_DIALECT).csv(path).columns
@@ -56,33 +66,23 @@ def read_raw_csv(
     if absent:
         raise DataQualityError(f"{path} lacks the columns {', '.join(absent)}.")
 
-    fields = _read_fields(spark, path, header, multiline)
+    parsed = F.from_csv("record", _as_text(header), {name: str(value) for name, value in _LOSSLESS_READING.items()})
+    is_header = reduce(and_, (F.col(name).eqNullSafe(name) for name in schema if name in header))
+    fields = read_records(spark, path, multiline).select(F.col("place").alias("_source"), F.inline(F.array(parsed)))
+    fields = fields.where(~is_header)
     if "line_no" in schema and "line_no" not in header:
-        fields = _with_line_numbers(fields)
+        numbered = OrderedGroups.of(fields, [], ["_source"]).with_running_totals(line_no=F.lit(1)).rows()
+        fields = numbered.withColumn("line_no", F.col("line_no").cast("string"))
     fields = fields.withColumns({name: F.lit(None).cast("string") for name in schema if name not in fields.columns})
-    if missing_tokens:
-        fields = fields.withColumns({name: null_if_missing(name) for name in schema})
-    return _typed(fields, schema)
-
+    with_tokens = [name for name, data_type in schema.items() if missing_text or data_type != "string"]
+    return _typed(fields.withColumns({name: null_if_missing(name) for name in with_tokens}), schema)
 
-def _read_fields(spark: SparkSession, path: str, names: list[str], multiline: bool) -> DataFrame:
-    """Read all fields as text.
 
-    With a null token that occurs nowhere, only unquoted empty fields are null. The escape of the escape
-    character is named because it is otherwise NUL, which the parser would then swallow.
-    """
-    lossless = {"nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
-    reader = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**_DIALECT, **lossless)
-    return reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
+def _as_text(names: Iterable[str]) -> str:
+    return ddl(dict.fromkeys(names, "string"))
 
 
 def _typed(fields: DataFrame, schema: Schema) -> DataFrame:
-    return fields.select(*(parse_strictly(name, data_type).alias(name) for name, data_type in schema.items()))
-
-
-def _with_line_numbers(fields: DataFrame) -> DataFrame:
-    """Number freshly scanned records from 1, by file name and then by place in the file."""
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    in_file_order = OrderedGroups.of(fields.withColumn("_source", place), [], ["_source"])
-    numbered = in_file_order.with_running_totals(line_no=F.lit(1)).rows()
-    return numbered.withColumn("line_no", F.col("line_no").cast("string"))
+    dates = [name for name, data_type in schema.items() if data_type == "date"]
+    others = {name: parse_strictly(name, data_type) for name, data_type in schema.items() if name not in dates}
+    return parse_dates(fields, dates).withColumns(others).select(*schema)

@@ -7,13 +7,22 @@ import pyarrow as pa
 import pytest
 
 from recurra.errors import DataQualityError
-from recurra.jobs.cleaning_run import csv_path, import_csv, run_cleaning
+from recurra.jobs.cleaning_run import csv_path, import_raw_exports, run_cleaning
 from recurra.jobs.quality import QUALITY_REPORT
 from recurra.operators import cleaning
 from recurra.plans import revenue
 from recurra.sources.csv_files import read_csv, read_raw_csv, write_csv
+from recurra.sources.schemas import RAW_SCHEMAS
 from recurra.sources.tables import read_exports
-from tests.helpers import assert_matches_sql, assert_same_rows, modification_times, rows_of, session_settings
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_report,
+    assert_same_rows,
+    modification_times,
+    rows_of,
+    session_settings,
+)
 
 CUSTOMER_HEADER = (
     "customer_id,company_name,industry,company_size_band,country,signup_date,acquisition_channel,assigned_csm"
@@ -50,12 +59,17 @@ def export_as_csv(spark, parquet_dir: str, folder: Path) -> str:
     return str(folder)
 
 
-def test_any_text_survives_writing_and_reading(spark, output):
-    # The garbled texts are made up for the test.
+def garbled_texts(*columns: str) -> pa.Table:
+    """Texts made up for the tests, full of what CSV has to quote or might take for something else."""
     rng = random.Random(0)
-    pieces = [*'a \t,"\\\n\r#\0é😀\u00a0\u2028\ufeff', '""', "\r\n", "null"]
-    texts = [None, ""] * 200 + ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(3000)] + ["x" * 50_000]
-    table = spark.createDataFrame(pa.table({name: rng.sample(texts, len(texts)) for name in ("a", "b", "c")}))
+    pieces = [*'a \t,"\\\n\r#\0é😀\u00a0\u2028\ufeff', '""', "\r\n", "null", "NA"]
+    texts = [None, ""] * 200 + ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(3000)]
+    texts += ["x" * 50_000, "line\n" * 10_000]
+    return pa.table({name: rng.sample(texts, len(texts)) for name in columns})
+
+
+def test_any_text_survives_writing_and_reading(spark, output):
+    table = spark.createDataFrame(garbled_texts("a", "b", "c"))
 
     write_csv(table, output)
 
@@ -65,11 +79,13 @@ def test_any_text_survives_writing_and_reading(spark, output):
 def test_cleaning_run_writes_the_clean_tables_and_replaces_them_next_time(spark, messy, empty, tmp_path, output):
     schemas = {name: dict(rows.dtypes) for name, rows in cleaning.clean_all(read_exports(spark, messy)).items()}
 
-    assert_matches_sql(run_cleaning(spark, export_as_csv(spark, messy, tmp_path / "raw"), output), messy, "row_counts")
+    counts = run_cleaning(spark, export_as_csv(spark, messy, tmp_path / "raw"), output)
+    assert_matches_sql(counts, messy, "cleaning_run")
     for name, schema in schemas.items():
         assert_matches_sql(read_csv(spark, csv_path(output, name), schema), messy, f"clean_{name}")
 
-    assert_matches_sql(run_cleaning(spark, export_as_csv(spark, empty, tmp_path / "none"), output), empty, "row_counts")
+    counts = run_cleaning(spark, export_as_csv(spark, empty, tmp_path / "none"), output)
+    assert_matches_sql(counts, empty, "cleaning_run")
     assert "touched 0 rows" in Path(output, QUALITY_REPORT).read_text()
 
 
@@ -89,16 +105,70 @@ def test_the_raw_files_are_never_the_output(spark, tmp_path):
 
 
 def test_imported_exports_are_typed_and_ready_for_the_reports(spark, tmp_path, output):
-    counts = import_csv(spark, write_files(tmp_path / "raw", **HAND_WRITTEN), output, missing_tokens=True)
+    counts = import_raw_exports(spark, write_files(tmp_path / "raw", **HAND_WRITTEN), output, missing_text=True)
     raw = read_exports(spark, output)
 
-    assert dict(rows_of(counts))["customers"] == 2
+    assert dict(rows_of(counts, "table_name", "row_count"))["customers"] == 2
     assert rows_of(cleaning.clean_customers(raw.customers), "company_name", "industry") == [("First, Inc.", "Unknown")]
     assert rows_of(raw.subscriptions, "end_date", "change_type") == [(None, "New")]
     assert rows_of(raw.support_tickets, "resolution_hours", "csat_score") == [(12, 5)]
     assert rows_of(revenue.arr_snapshot(spark, output)) == [(2388, 199, 1)]
 
 
+def test_one_file_with_line_breaks_is_read_whole_by_many_tasks(spark, output):
+    schema = RAW_SCHEMAS["customers"]
+    texts = spark.createDataFrame(garbled_texts(*(name for name, kind in schema.items() if kind == "string")))
+    customers = texts.selectExpr("*", "DATE'2025-01-01' AS signup_date").select(*list(schema)[1:])
+    write_csv(customers.coalesce(1), output)
+
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "32k"}):
+        found = read_raw_csv(spark, output, "customers").orderBy("line_no").drop("line_no").collect()
+
+    assert found == customers.collect()
+
+
+def test_one_large_file_without_line_breaks_is_split_and_never_shuffled(spark, tmp_path, capsys):
+    lines = "".join(f'e{n},a,2025-01-01,"Forms, new",NA,{n}.0\n' for n in range(2000))
+    path = csv_path(write_files(tmp_path, usage_events=HAND_WRITTEN["usage_events"] + lines), "usage_events")
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        usage = read_raw_csv(spark, path, "usage_events")
+        usage.explain()
+        found = usage.selectExpr("login_count", "spark_partition_id()").collect()
+
+    assert "Exchange" not in capsys.readouterr().out
+    assert len({task for _, task in found}) >= 10 and sorted(logins for logins, _ in found) == sorted([2, *range(2000)])
+
+
+def test_missing_tokens_are_null_in_numbers_and_dates_only_and_a_bad_load_replaces_nothing(spark, tmp_path, output):
+    def load(ticket_line):
+        files = HAND_WRITTEN | {"support_tickets": HAND_WRITTEN["support_tickets"] + ticket_line}
+        return import_raw_exports(spark, write_files(tmp_path / "raw", **files), output)
+
+    totals = load('NA,u,NA,N/A,"","two\nlines",nan\n')
+    assert_report(
+        totals.where("table_name = 'support_tickets'"),
+        "table_name string, row_count bigint, missing_values bigint, null_texts bigint, text_length bigint, "
+        "number_total decimal(38,2), day_total bigint",
+        [("support_tickets", 2, 3, 1, len("taLowuNAtwo lines"), 5 + 12, 20089)],
+    )
+    assert rows_of(totals.where("table_name = 'total'"), "row_count") == [(6,)]
+
+    loaded = modification_times(output)
+    with pytest.raises(Exception, match="Malformed int in column csat_score: 2.5"):
+        load("2.5,u,a,2025-01-01,Low,,1\n")
+    assert modification_times(output) == loaded
+
+
+@pytest.mark.parametrize("names", [['5" disk', '3" disk'], ['"never closed', "x"]])
+def test_a_stray_quote_fails_rather_than_swallowing_lines(spark, tmp_path, names):
+    lines = "".join(f"a,{name},,,,2025-01-01,,\n" for name in names)
+    path = csv_path(write_files(tmp_path, customers=f"{CUSTOMER_HEADER}\n{lines}"), "customers")
+
+    with pytest.raises(Exception, match="A quote is out of place"):
+        read_raw_csv(spark, path, "customers").collect()
+
+
 def test_line_numbers_follow_the_file_across_splits(spark, tmp_path):
     lines = "".join(f"c{n},,,,,2025-01-01,,\n" for n in range(1, 2001))
     path = csv_path(write_files(tmp_path, customers=f"{CUSTOMER_HEADER}\n{lines}"), "customers")

@@ -4,14 +4,17 @@ import json
 from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from recurra.jobs import modelling
+from recurra.models import segments
 from recurra.operators.retention import PLAN_STATES
 from recurra.plans import forecasts, risk
-from tests.helpers import assert_same_rows, customer, invoice, reading, rows_of, sql_records, subscription
+from recurra.primitives.joins import join_parent
+from tests.helpers import assert_same_rows, attempt, customer, invoice, reading, rows_of, sql_records, subscription
 
 
 @pytest.fixture(params=["medium_sample", "messy", "empty"])
@@ -170,6 +173,20 @@ def test_segments_are_a_settled_k_means_division(spark, folder, output):
     assert_same_rows(spark.read.parquet(f"{output}/segment_centres").collect(), shares)
 
 
+def test_evenly_mixed_features_settle_fully_whether_or_not_tasks_hold_the_centres(spark, caplog):
+    usage = spark.range(3000).selectExpr("string(id % 60) AS customer_id", "string(pmod(hash(id), 6)) AS feature_used")
+
+    def settle(max_held_features):
+        return sorted(segments.segment_accounts(usage, usage, 4, 0, max_held_features).members.collect())
+
+    with caplog.at_level("INFO", "recurra"), mock.patch.object(segments, "join_parent", wraps=join_parent) as joins:
+        held = settle(max_held_features=6)
+    steps = [record.args[0] for record in caplog.records]
+
+    assert len(steps) > 2 and steps[-1] == 0 and joins.call_count == 1
+    assert_same_rows(held, settle(max_held_features=5))
+
+
 def test_there_are_no_more_segments_than_kinds_of_account(spark, exports, empty):
     usage = [reading("e1", "a", "2025-01-01"), reading("e2", "b", "2025-01-01")]
     folder = exports(customers=[customer("a"), customer("b")], usage_events=usage)
@@ -189,21 +206,23 @@ def test_action_values_follow_from_last_years_excess_churn(spark, exports):
             subscription("s3", "left", end_date="2025-01-10", status="Cancelled"),
         ],
         invoices=[
-            invoice("open", "s1", "2025-06-01", "Failed"),
+            *(invoice("recent", "s1", "2025-11-02", "Failed", amount_due) for amount_due in ("100", "$100")),
+            invoice("older", "s1", "2025-11-01", "Failed"),
             invoice("too old", "s1", "2024-12-31", "Failed"),
-            invoice("of a former customer", "s3", "2025-01-01", "Failed"),
+            invoice("of a former customer", "s3", "2025-12-01", "Failed"),
         ],
+        payment_attempts=[attempt(1, "older", "2025-11-08", 80)],
     )
     # The 43 weekly cutoffs from January 8 to October 29 have an outcome. The account that left saw only the first.
-    yearly_churn = 1 - (1 - 1 / (43 + 1)) ** (365 / 60)
+    lost_to_churn, lost_payments, saved_in_a_year = round(1200 / (43 + 1), 2), 100 * 0.2, 0.5 * 365 / 60
 
     actions = risk.retention_action_impact(spark, folder)
 
-    assert rows_of(actions, "action", "accounts", "revenue_exposed", "annual_value") == [
-        ("assign_success_managers", 1, 1200, pytest.approx(1200 * yearly_churn * 0.5, abs=0.01)),
-        ("recover_failed_payments", 1, 100, 50),
-        ("improve_support", 0, 0, 0),
-        ("reach_out_on_usage_drop", 0, 0, 0),
+    assert rows_of(actions, "action", "accounts", "revenue_exposed", "expected_loss", "annual_value") == [
+        ("assign_success_managers", 1, 1200, lost_to_churn, round(lost_to_churn * saved_in_a_year, 2)),
+        ("recover_failed_payments", 1, 100, lost_payments, round(lost_payments * saved_in_a_year, 2)),
+        ("improve_support", 0, 0, 0, 0),
+        ("reach_out_on_usage_drop", 0, 0, 0, 0),
     ]
 
 
@@ -215,4 +234,5 @@ def test_actions_address_the_accounts_that_are_flagged_today(spark, folder):
     assert len(actions) == 4
     assert actions["reach_out_on_usage_drop"].accounts == sum(row["usage_flag"] for row in today)
     assert actions["improve_support"].accounts == sum(row["ticket_flag"] or row["csat_flag"] for row in today)
-    assert all(0 <= row.annual_value <= row.expected_loss <= row.revenue_exposed for row in actions.values())
+    assert all(0 <= row.loss_prevented <= row.expected_loss <= row.revenue_exposed for row in actions.values())
+    assert all(abs(row.annual_value * 60 / 365 - row.loss_prevented) < 0.01 for row in actions.values())

@@ -2,10 +2,14 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
 from recurra import catalog
+from recurra.operators.quality_log import quality_log
+from recurra.primitives import joins
+from recurra.sources.tables import read_exports
 from tests.helpers import AS_IF_LARGE, session_settings
 
 
@@ -56,3 +60,25 @@ def test_usage_is_condensed_before_it_is_shuffled(plan_of, name):
 
     between_shuffle_and_scan = plan[: plan.index(scan)].rpartition("Exchange")[2]
     assert "partial_" in between_shuffle_and_scan
+
+
+@pytest.mark.parametrize("table", ["invoices", "usage_events", "support_tickets"])
+def test_integrity_report_reads_each_large_table_once(plan_of, table):
+    assert len(scans_of(plan_of("integrity_report"), table)) == 1
+
+
+@pytest.mark.parametrize("name", ["integrity_report", "quality_summary", "row_counts"])
+def test_no_table_is_probed_for_hot_keys_twice(spark, small_sample, name):
+    with session_settings(spark, AS_IF_LARGE), mock.patch.object(joins, "_salts_per_key", return_value=None) as probe:
+        catalog.QUERIES[name](spark, small_sample)
+
+    probed = [call.args[0].columns[0] for call in probe.call_args_list]
+    assert len(probed) == len(set(probed))
+
+
+def test_the_quality_log_and_its_median_share_one_scan_of_each_large_table(spark, small_sample):
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            plan = quality_log(read_exports(spark, small_sample))._jdf.queryExecution().executedPlan().toString()
+
+    assert [len(scans_of(plan, table)) for table in ("invoices", "usage_events", "support_tickets")] == [1, 1, 1]

@@ -1,5 +1,6 @@
 """The command line and the session's shared storage."""
 
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -39,6 +40,10 @@ def test_a_result_is_saved_for_the_given_day_but_never_over_other_files(folder,
     assert [file.read_text() for file in Path(output).glob("*.csv")] == ["customer_id\na\n"]
 
 
+def test_the_reporting_day_is_today_unless_given():
+    assert cli.build_parser().parse_args(["at_risk_accounts", "exports"]).as_of == date.today()
+
+
 def test_a_job_takes_its_own_options(spark, folder, output):
     cli.main(["slice_tables", folder, "--output-dir", output, "--customer-filter", "customer_id = 'a'"])
 

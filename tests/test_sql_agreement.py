@@ -16,7 +16,7 @@ TESTED_ELSEWHERE = {
     "churn_flag_weights",
     "churn_prediction",
     "cleaning_run",
-    "import_csv",
+    "import_raw_exports",
     "lifetime_value_by_tier",
     "payment_failure_prediction",
     "plan_mix_forecast",
