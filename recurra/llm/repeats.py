@@ -12,6 +12,10 @@ Texts are UTF-8 bytes, and matches never cross documents. Odd input: a null text
 an empty result.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,7 +36,7 @@ from recurra.llm.arrays import (
     run_starts,
 )
 from recurra.llm.segments import Segments, cut_segments
-from recurra.llm.suffix_array import build_suffix_array, maximal_repeats
+from recurra.llm.suffix_array import EnhancedSuffixArray, build_suffix_array, maximal_repeats
 from recurra.llm.tables import document_bytes, stored
 from recurra.primitives.joins import join_parent
 
@@ -42,12 +46,16 @@ SEGMENTS_PER_SHARD = 8192
 _BATCH_BYTES = 2 << 20
 _PLACE = "struct<doc_id: long, start: long>"
 _SEGMENTS = f"anchor long, text binary, places array<{_PLACE}>"
+_SEGMENT = "segment struct<anchor: long, digest: long>"
+_SPANS = "array<struct<start: long, end: long>>"
 
-# One row per maximal repeat and suffix in it. `place` is where the suffix first stands, `original` where the repeat does.
-_MEMBERS = (
-    "segment struct<anchor: long, digest: long>, copies long, offset long, length long, is_whole_segment boolean, "
-    f"place {_PLACE}, original {_PLACE}"
-)
+
+class _Occurrences(NamedTuple):
+    """One entry per maximal repeat and suffix in it: the repeat's `length`, the suffix's `rank`, and the `earliest`."""
+
+    length: np.ndarray
+    rank: np.ndarray
+    earliest: np.ndarray
 
 
 def remove_repeats(
@@ -60,15 +68,17 @@ def remove_repeats(
     been cut inside a character. `segments_per_shard` bounds a task's memory and doesn't change the result.
     """
     texts = document_bytes(docs)
-    members, places = _repeats(texts, min_length, segments_per_shard)
-    in_first_copies = members.where("place <> original").select("place.*", "length")
-    # In the later copies of a segment, the repeat that spans all of it covers the others.
-    spanning = members.where("is_whole_segment AND copies > 1").select("segment", "length", "original")
-    in_later_copies = join_parent(places, spanning, "segment").where("place <> original").select("place.*", "length")
-    cuts = in_first_copies.union(in_later_copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")))
+    shards, places = _shards(texts, min_length, segments_per_shard)
+    schema = f"{_SEGMENT}, first {_PLACE}, spans {_SPANS}, repeated_bytes long"
+    verdicts = stored(shards.mapInArrow(partial(_later_occurrences, min_length=min_length), schema), "segment-cuts")
 
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return texts.join(cuts.toDF("doc_id", "cuts"), "doc_id", "left").mapInArrow(_apply_cuts, schema)
+    in_first_copies = verdicts.select("first.doc_id", F.inline("spans"))
+    copied = verdicts.where("repeated_bytes > 0").drop("spans")
+    later_copies = join_parent(places, copied, "segment").where("place <> first")
+    cuts = in_first_copies.union(later_copies.selectExpr("place.*", "place.start + repeated_bytes"))
+    per_document = cuts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    marked = texts.join(stored(per_document, "document-cuts"), "doc_id", "left")
+    return marked.mapInArrow(_apply_cuts, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary")
 
 
 def repeat_groups(
@@ -80,15 +90,16 @@ def repeat_groups(
     `occurrences`. Pieces are joined for as long as they occur in the same places. Where further texts share the middle
     of a long passage, that middle is a group of its own, and the parts before and after it are reported apart.
     """
-    members, places = _repeats(document_bytes(docs), min_length, segments_per_shard)
-    in_segment = F.collect_list(F.struct(F.struct("original.*", "length").alias("piece"), "offset"))
-    joined = join_parent(places, members.groupBy("segment").agg(in_segment.alias("members")), "segment")
-    occurrences = joined.select("place.*", F.inline("members")).selectExpr(
-        "doc_id", "start + offset - piece.start AS shift", "piece"
-    )
+    shards, places = _shards(document_bytes(docs), min_length, segments_per_shard)
+    schema = f"{_SEGMENT}, offset long, piece struct<doc_id: long, start: long, length: long>"
+    members = shards.mapInArrow(partial(_all_occurrences, min_length=min_length), schema).groupBy("segment")
+    per_segment = stored(members.agg(F.collect_list(F.struct("piece", "offset")).alias("members")), "repeat-members")
+    occurrences = join_parent(places, per_segment, "segment").select("place.*", F.inline("members"))
+    occurrences = occurrences.selectExpr("start + offset - piece.start AS shift", "doc_id", "piece")
+    occurrences = occurrences.select(F.xxhash64("doc_id", "shift").alias("position"), "*")
 
     pieces = occurrences.groupBy("piece").agg(
-        F.count("*").alias("occurrences"), F.bit_xor(F.xxhash64("doc_id", "shift")).alias("layout")
+        F.count("*").alias("occurrences"), F.bit_xor("position").alias("layout")
     )
     same_places = [F.col("piece.doc_id"), "occurrences", "layout"]
     in_order, end = Window.partitionBy(*same_places).orderBy("piece"), F.expr("piece.start + piece.length")
@@ -105,8 +116,8 @@ def repeat_groups(
     )
 
 
-def _repeats(texts: DataFrame, min_length: int, segments_per_shard: int) -> tuple[DataFrame, DataFrame]:
-    """The members of all maximal repeats among the distinct segments, and every `place` of each `segment`."""
+def _shards(texts: DataFrame, min_length: int, segments_per_shard: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct segments dealt out by anchor, with their `copies` and first `place`; and all places of each."""
     if min_length < 3 or segments_per_shard < 1:
         raise ValueError("min_length must be at least 3 and segments_per_shard at least 1.")
     segments = _shared_segments(texts, min_length)
@@ -123,14 +134,8 @@ def _repeats(texts: DataFrame, min_length: int, segments_per_shard: int) -> tupl
         F.sum(F.size("places")).alias("copies"), F.min(F.array_min("places")).alias("place")
     )
     shards = distinct.repartition("anchor").sortWithinPartitions("anchor").withColumn("digest", F.xxhash64("text"))
-
-    def scan(batches: Batches) -> Batches:
-        hasher = SubstringHasher()
-        for shard in _whole_anchors(batches):
-            yield from _members(shard, min_length, hasher)
-
-    members = shards.select(segment, "text", "copies", "place").mapInArrow(scan, _MEMBERS)
-    return stored(members, "repeat-members"), segments.select(F.explode("places").alias("place"), segment)
+    places = segments.select(F.explode("places").alias("place"), segment)
+    return shards.select(segment, "text", "copies", "place"), places
 
 
 def _shared_segments(texts: DataFrame, min_length: int) -> DataFrame:
@@ -193,7 +198,8 @@ def _segment_rows(batch: pa.RecordBatch, segments: Segments) -> pa.RecordBatch:
 
     sizes = _sizes(batch["places"])
     doc_ids, starts = batch["places"].take(rows).flatten().flatten()
-    places = _places(doc_ids, starts.to_numpy() + np.repeat(segments.start[order], sizes[rows]))
+    shifted = starts.to_numpy() + np.repeat(segments.start[order], sizes[rows])
+    places = pa.StructArray.from_arrays([doc_ids, shifted], ["doc_id", "start"])
     return pa.record_batch(
         {
             "anchor": segments.anchor[order][run_starts(codes)],
@@ -216,61 +222,98 @@ def _whole_anchors(batches: Batches) -> Batches:
         yield held
 
 
-def _members(shard: pa.RecordBatch, min_length: int, hasher: SubstringHasher) -> Batches:
-    """Expand each maximal repeat of a shard into its suffixes."""
-    copies = shard["copies"].to_numpy()
-    suffixes = build_suffix_array(*flat_bytes(shard["text"]), copies, min_length, hasher)
-    repeats = np.fromiter(maximal_repeats(suffixes, copies), np.dtype((np.int64, 3)))
+def _scanned(
+    batches: Batches, min_length: int
+) -> Iterator[tuple[pa.RecordBatch, EnhancedSuffixArray, Iterator[_Occurrences]]]:
+    """Each shard with its suffix array and, a bounded number at a time, the occurrences of its maximal repeats."""
+
+    def occurrences(shard: pa.RecordBatch, suffixes: EnhancedSuffixArray) -> Iterator[_Occurrences]:
+        repeats = np.fromiter(maximal_repeats(suffixes, shard["copies"].to_numpy()), np.dtype((np.int64, 3)))
+        in_corpus_order = np.lexsort(_first_places(shard, suffixes)[::-1])
+        seniority = np.argsort(in_corpus_order)
+        for low, high in bounded_slices(offsets_of(repeats[:, 2] - repeats[:, 1]), 1 << 16):
+            lengths, firsts, ends = repeats[low:high].T
+            sizes, ranks = ends - firsts, ranges(firsts, ends - firsts)
+            earliest = in_corpus_order[np.minimum.reduceat(seniority[ranks], offsets_of(sizes)[:-1])]
+            yield _Occurrences(lengths.repeat(sizes), ranks, earliest.repeat(sizes))
 
+    hasher = SubstringHasher()
+    for shard in _whole_anchors(batches):
+        suffixes = build_suffix_array(*flat_bytes(shard["text"]), shard["copies"].to_numpy(), min_length, hasher)
+        yield shard, suffixes, occurrences(shard, suffixes)
+
+
+def _first_places(shard: pa.RecordBatch, suffixes: EnhancedSuffixArray) -> tuple[np.ndarray, np.ndarray]:
     doc_ids, starts = (field.to_numpy()[suffixes.string] for field in shard["place"].flatten())
-    places = _places(doc_ids, starts + suffixes.offset)
-    in_corpus_order = np.lexsort((starts + suffixes.offset, doc_ids))
-    seniority = np.argsort(in_corpus_order)
-    for low, high in bounded_slices(offsets_of(repeats[:, 2] - repeats[:, 1]), 1 << 17):
-        lengths, firsts, ends = repeats[low:high].T
-        repeat, rank = owners(ends - firsts), ranges(firsts, ends - firsts)
-        earliest = in_corpus_order[np.minimum.reduceat(seniority[rank], offsets_of(ends - firsts)[:-1])]
-        string, offset = suffixes.string[rank], suffixes.offset[rank]
-        yield pa.record_batch(
-            {
-                "segment": shard["segment"].take(string),
-                "copies": copies[string],
-                "offset": offset,
-                "length": lengths[repeat],
-                "is_whole_segment": (offset == 0) & (lengths[repeat] == suffixes.length[rank]),
-                "place": places.take(rank),
-                "original": places.take(earliest[repeat]),
-            }
-        )
+    return doc_ids, starts + suffixes.offset
+
+
+def _all_occurrences(batches: Batches, min_length: int) -> Batches:
+    """At which `offset` of which `segment` each repeat stands. A repeat, or `piece`, is named by its earliest place."""
+    for shard, suffixes, occurrences in _scanned(batches, min_length):
+        doc_ids, starts = _first_places(shard, suffixes)
+        for length, rank, earliest in occurrences:
+            fields = [doc_ids[earliest], starts[earliest], length]
+            piece = pa.StructArray.from_arrays(fields, ["doc_id", "start", "length"])
+            segment = shard["segment"].take(suffixes.string[rank])
+            yield pa.record_batch({"segment": segment, "offset": suffixes.offset[rank], "piece": piece})
+
+
+def _later_occurrences(batches: Batches, min_length: int) -> Batches:
+    """Per segment, what is covered by occurrences that aren't their repeat's earliest. Nested repeats are merged.
+
+    In the segment's `first` copy that is the `spans`. In each later one it is the `repeated_bytes` of the longest
+    repeat at its start, which is the segment itself.
+    """
+    for shard, suffixes, occurrences in _scanned(batches, min_length):
+        longest, longest_seen_before = np.zeros((2, len(suffixes.lcp)), np.int64)
+        for length, rank, earliest in occurrences:
+            np.maximum.at(longest, rank, length)
+            np.maximum.at(longest_seen_before, rank, length * (rank != earliest))
+
+        repeated_bytes, opens_segment = np.zeros(len(shard), np.int64), suffixes.offset == 0
+        repeated_bytes[suffixes.string[opens_segment]] = longest[opens_segment]
+        repeated_bytes *= shard["copies"].to_numpy() > 1
+        starts, is_cut = _first_places(shard, suffixes)[1], longest_seen_before > 0
+        rows, *bounds = _merged(suffixes.string[is_cut], starts[is_cut], (starts + longest_seen_before)[is_cut])
+        spans = _span_lists(rows, *bounds, len(shard))
+        columns = [shard["segment"], shard["place"], spans, repeated_bytes]
+        verdicts = pa.record_batch(columns, ["segment", "first", "spans", "repeated_bytes"])
+        yield verdicts.filter(repeated_bytes + _sizes(spans) > 0)
 
 
 def _apply_cuts(batches: Batches) -> Batches:
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
-        rows = owners(_sizes(batch["cuts"]))
-        starts, lengths = (field.to_numpy() for field in batch["cuts"].flatten().flatten())
-        order = np.argsort(offsets[rows] + starts)
-        starts = offsets[rows] + starts[order]
-        reach = np.maximum.accumulate(starts + lengths[order])
-        opens = run_starts(rows) | (starts > np.roll(reach, 1))
-        rows, starts, ends = rows[opens], starts[opens], reach[np.roll(opens, -1)]
-
-        stretches = np.diff(np.stack([starts, ends], axis=1).ravel(), prepend=0, append=len(data))
+        cuts = (field.to_numpy() for field in batch["cuts"].flatten().flatten())
+        rows, starts, ends = _merged(owners(_sizes(batch["cuts"])), *cuts)
+
+        borders = np.stack([starts, ends], axis=1) + offsets[rows, None]
+        stretches = np.diff(borders.ravel(), prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         removed = np.bincount(rows, ends - starts, len(batch)).astype(np.int64)
-        spans = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(offsets),
-                "spans": list_array(spans, np.bincount(rows, minlength=len(batch))),
+                "spans": _span_lists(rows, starts, ends, len(batch)),
                 "kept": binary_array(kept, np.diff(offsets) - removed),
             }
         )
 
 
-def _places(doc_ids: np.ndarray | pa.Array, starts: np.ndarray) -> pa.Array:
-    return pa.StructArray.from_arrays([doc_ids, starts], ["doc_id", "start"])
+def _merged(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the spans of each row that overlap or touch, and sort them by row and start."""
+    shift = rows * (ends.max(initial=0) + 1)
+    order = np.argsort(starts + shift)
+    rows, starts, shift = rows[order], starts[order], shift[order]
+    reach = np.maximum.accumulate(ends[order] + shift) - shift
+    opens = run_starts(rows) | (starts > np.roll(reach, 1))
+    return rows[opens], starts[opens], reach[np.roll(opens, -1)]
+
+
+def _span_lists(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: int) -> pa.Array:
+    return list_array(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), np.bincount(rows, minlength=count))
 
 
 def _sizes(lists: pa.Array) -> np.ndarray:
