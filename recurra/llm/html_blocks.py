@@ -33,6 +33,7 @@ _ENDED_BY = {
     "body": ("head",),
 }
 _CONTAINERS = ("ul", "ol", "menu", "dl", "table")
+_WHOLE_PAGE = ("html", "body")
 
 # Directly within these, an inline element that is named as furniture, such as an advert, is a block of its own.
 _LAYOUT_TAGS = ("article", "body", "div", "main", "section")
@@ -150,7 +151,7 @@ class _BlockReader(HTMLParser):
             return
 
         outer = self._open[-1]
-        hidden = outer.hidden or tag in HIDDEN_TAGS
+        hidden = outer.hidden or tag in HIDDEN_TAGS or (tag not in _WHOLE_PAGE and _is_hidden(dict(attrs)))
         self._elements += 1
         self._depths.setdefault(tag, []).append(len(self._open))
         if not is_block:
@@ -199,10 +200,14 @@ class _BlockReader(HTMLParser):
             self._pieces, self._linked = [], 0
 
 
+def _is_hidden(attrs: dict[str, str | None]) -> bool:
+    return "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
+
+
 def _describe(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> tuple[set[str], bool]:
     """The features that an element passes on to the blocks within it, and whether it is marked as furniture."""
     # The classes of the whole page say nothing about any one block.
-    if tag in ("html", "body"):
+    if tag in _WHOLE_PAGE:
         return set(), False
     labels = " ".join([value for name, value in attrs if value and name in ("class", "id", "role")])
     names = {word.lower() for word in _NAME_WORD.findall(labels)}

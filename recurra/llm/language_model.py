@@ -49,6 +49,7 @@ _BATCH_BYTES = 2 << 20
 _WORDS_PER_FLUSH = 1_000_000
 _MAX_COMMON_WORD_BYTES = 64
 _STATE_BLOCKS = 64
+_COPIES_PER_AVERAGE = 1000
 
 
 @dataclass(frozen=True)
@@ -217,9 +218,16 @@ def _train_round(texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear,
             blocks = np.array_split(local.state.ravel(), _STATE_BLOCKS)
             yield pa.record_batch({"block": range(_STATE_BLOCKS), "tokens": [tokens] * _STATE_BLOCKS, "state": blocks})
 
-    copies = texts.mapInArrow(train, "block long, tokens long, state array<float>")
-    mean = Summarizer.mean(array_to_vector(F.col("state")), F.col("tokens").cast("double"))
-    blocks = copies.groupBy("block").agg(vector_to_array(mean, "float32").alias("state")).toArrow().sort_by("block")
+    def averaged(states: DataFrame, *keys: str) -> DataFrame:
+        mean = Summarizer.mean(F.col("state"), F.col("tokens").cast("double"))
+        return states.groupBy(*keys).agg(mean.alias("state"), F.sum("tokens").alias("tokens"))
+
+    # Averaging in two steps keeps any one task from reading a block of every partition's copy.
+    copies = texts.mapInArrow(train, "block long, tokens long, state array<float>").withColumns(
+        {"state": array_to_vector(F.col("state")), "team": F.floor(F.spark_partition_id() / _COPIES_PER_AVERAGE)}
+    )
+    overall = averaged(averaged(copies, "block", "team"), "block")
+    blocks = overall.withColumn("state", vector_to_array(F.col("state"), "float32")).toArrow().sort_by("block")
     if not len(blocks):
         return network
     return replace(network, state=pc.list_flatten(blocks["state"]).to_numpy().reshape(network.state.shape))

@@ -49,7 +49,7 @@ class GraphIndex:
 
     overlap: int = 3
     degree: int = 16
-    beam: int = 12
+    beam: int = 16
     shard_size: int = 768
     sample_size: int = 4000
     min_recall: float = 0.95

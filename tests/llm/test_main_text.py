@@ -66,9 +66,10 @@ def test_unseen_layouts(model, layout):
         ("<div>before<p>inside</p>after</div>", ["before", "inside", "after"]),
         ("<p><b>open<p>again</i></span><li>one<li>two", ["open", "again", "one", "two"]),
         ("<title>t</title><style>p{}</style><!-- c --><script>'</p>'</script><![odd]>seen", ["seen"]),
+        ("<body hidden><p hidden>no<p style='display: none'>no<p>shown", ["shown"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts

@@ -1,6 +1,7 @@
 """Near-duplicate embeddings, against the cosines of all pairs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -48,10 +49,11 @@ def test_recall_against_brute_force_without_false_links(spark, planted):
 
 def test_the_audit_widens_a_poor_index_or_refuses_it(spark, planted):
     embeddings = table(spark, planted[0], EMBEDDINGS)
+    without_overlap = GraphIndex(overlap=1, shard_size=150, sample_size=400)
     with pytest.raises(DataQualityError):
-        find_near_vectors(embeddings, index=GraphIndex(overlap=1, shard_size=400, attempts=1))
+        find_near_vectors(embeddings, index=replace(without_overlap, attempts=1))
 
-    assert find_near_vectors(embeddings, index=GraphIndex(overlap=1, shard_size=400)).first().audited_recall >= 0.95
+    assert find_near_vectors(embeddings, index=without_overlap).first().audited_recall >= 0.95
 
 
 def test_odd_rows_chains_and_the_exact_threshold(spark):
@@ -77,7 +79,8 @@ def test_pruning_drops_a_neighbour_that_hides_behind_a_nearer_one():
 
 def test_a_search_looks_at_a_small_part_of_its_shard():
     vectors = unit(np.random.default_rng(0).normal(size=(1000, 16))).astype(np.float32)
-    seen = greedy_search(vectors, build_graph(vectors, 16, 12), [medoid(vectors)], 12) > UNSEEN
+    graph = build_graph(vectors, GraphIndex.degree, GraphIndex.beam)
+    seen = greedy_search(vectors, graph, [medoid(vectors)], GraphIndex.beam) > UNSEEN
 
     assert seen.mean() < 0.2
     assert seen[np.arange(1000), np.argsort(vectors @ vectors.T)[:, -2]].mean() > 0.99
