@@ -4,13 +4,15 @@ Cleaning has two halves. Repairing needs only the table itself. Linking drops ro
 children are checked against their cleaned parent, drops cascade from customers to subscriptions to invoices.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from recurra.business import HIGHEST_CSAT, LOWEST_CSAT, UNKNOWN_INDUSTRY, UNSPECIFIED_FEATURE
 from recurra.functions.numbers import money
 from recurra.operators import rules
 from recurra.primitives.groups import last_per_key
-from recurra.primitives.joins import drop_orphans, flag_known, join_parent
+from recurra.primitives.joins import drop_orphans, flag_known, join_parent, lookup_keys
+from recurra.primitives.median import exact_median
 from recurra.sources.tables import Tables
 
 USAGE_COUNTS = ("active_users_count", "login_count")
@@ -99,7 +101,16 @@ def clean_usage_events(raw: DataFrame, customers: DataFrame) -> DataFrame:
 
 def clean_support_tickets(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """The validly scored tickets of known accounts; missing resolution times get the median of those tickets."""
-    return rules.impute_median(drop_orphans(repair_support_tickets(raw), customers, "customer_id"), "resolution_hours")
+    tickets = repair_support_tickets(raw)
+    linked = drop_orphans(tickets, customers, "customer_id")
+    return rules.impute_median(linked, "resolution_hours", median_hours(tickets, customers))
+
+
+def median_hours(tickets: DataFrame, customers: DataFrame) -> Column:
+    """The median resolution time of known accounts' tickets, which are counted before they meet the accounts."""
+    counts = tickets.groupBy("customer_id", F.col("resolution_hours").cast("int").alias("hours")).count()
+    known = counts.join(lookup_keys(customers, "customer_id"), "customer_id", "left_semi")
+    return exact_median(known, "hours", times="count")
 
 
 def clean_all(raw: Tables) -> Tables:

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.functions.dates import DAYS_PER_WEEK
-from recurra.functions.numbers import or_zero
+from recurra.functions.numbers import or_zero, percent
 from recurra.operators.risk_history import risk_score_history, weekly_cutoffs
 from recurra.operators.signals import RiskRules
 from recurra.sources.tables import Tables
@@ -50,3 +50,23 @@ def outreach_follow_through(
         )
     )
     return tables.customers.select("customer_id", "assigned_csm").join(spells.drop("spell"), "customer_id")
+
+
+def outreach_by_manager(spells: DataFrame) -> DataFrame:
+    """Per manager, how many of the spells got a contact, how soon, and how those that are over ended with and without.
+
+    A longer spell has more time to get a contact, so the two churn rates describe; they don't prove an effect.
+    """
+    contacted, is_over = F.col("contact_days") > 0, F.col("outcome") != "open"
+
+    def churn_among(chosen: Column) -> Column:
+        return percent(F.count_if(chosen & (F.col("outcome") == "churned")), F.count_if(chosen & is_over))
+
+    return spells.groupBy("assigned_csm").agg(
+        F.count("*").alias("spells"),
+        F.count_if(contacted).alias("contacted"),
+        F.count_if(~contacted & ~is_over).alias("still_waiting"),
+        F.avg("days_to_contact").alias("avg_days_to_contact"),
+        churn_among(contacted).alias("churn_pct_contacted"),
+        churn_among(~contacted).alias("churn_pct_not_contacted"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.business import is_failed, unpaid_amount
-from recurra.functions.numbers import money, money_total, or_zero
+from recurra.functions.numbers import money, money_total, or_false, or_zero, percent
 from recurra.primitives.frames import stack
 
 
@@ -53,6 +53,31 @@ def payment_differences(books: DataFrame, attempts: DataFrame, as_of: date) -> D
     )
 
 
+def retry_success(attempts: DataFrame, as_of: date) -> DataFrame:
+    """How often a retry collects money, by the days waited since the invoice's previous day of unsuccessful charges.
+
+    All charges of an invoice on one day are one try, which succeeds if any of them does. Refunds aren't tries.
+    """
+    succeeded = or_false(F.col("result") == "Succeeded")
+    history = Window.partitionBy("invoice_id").orderBy("attempt_date")
+    days_waited = F.datediff("attempt_date", F.lag("attempt_date").over(history))
+    return (
+        attempts_through(attempts, as_of)
+        .where(F.col("invoice_id").isNotNull() & ~F.col("result").eqNullSafe("Refunded"))
+        .groupBy("invoice_id", "attempt_date")
+        .agg(F.bool_or(succeeded).alias("paid"), money_total("amount", where=succeeded).alias("collected"))
+        .withColumn("days_waited", F.when(~F.lag("paid").over(history), days_waited))
+        .where(F.col("days_waited").isNotNull())
+        .groupBy("days_waited")
+        .agg(
+            F.count("*").alias("retries"),
+            F.count_if("paid").alias("succeeded"),
+            money_total("collected").alias("amount_collected"),
+        )
+        .withColumn("success_pct", percent("succeeded", "retries"))
+    )
+
+
 def failed_payment_recovery(books: DataFrame, attempts: DataFrame, as_of: date) -> DataFrame:
     """Every failed invoice with money outstanding, what later charges have collected, and the day that covered it.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recurra.business import is_active, is_cancelled, is_leaked, unpaid_amount
 from recurra.functions.dates import month_label, month_number, month_of
-from recurra.functions.numbers import annual, grand_total, money, money_sum, money_total, rounded_percent
+from recurra.functions.numbers import annual, money, money_sum, money_total, rounded_percent
 from recurra.operators.lifecycle import PLAN_ORDER, with_successor
 from recurra.primitives.months import balance, changes_per_month
 
@@ -37,11 +37,10 @@ def arr_snapshot(subscriptions: DataFrame) -> DataFrame:
 
 def mrr_by_tier(subscriptions: DataFrame) -> DataFrame:
     """Active revenue per tier with the tier's share, largest first."""
+    tiers = subscriptions.where(is_active()).groupBy("plan_tier").agg(*_customers_and_revenue())
     return (
-        subscriptions.where(is_active())
-        .groupBy("plan_tier")
-        .agg(*_customers_and_revenue())
-        .withColumn("pct_of_total_mrr", rounded_percent("mrr", grand_total("mrr")))
+        tiers.withColumn("total", tiers.agg(F.sum("mrr")).scalar())
+        .select(*tiers.columns, rounded_percent("mrr", "total").alias("pct_of_total_mrr"))
         .orderBy(F.desc("arr"), "plan_tier")
     )
 

@@ -17,6 +17,7 @@ from recurra.operators.signals import FLAGS, RiskRules
 from recurra.primitives.frames import stack
 from recurra.primitives.joins import join_parent
 from recurra.primitives.ordering import OrderedGroups
+from recurra.session import store
 from recurra.sources.tables import Tables
 
 
@@ -61,23 +62,26 @@ def current_signals(tables: Tables, as_of: date, rules: RiskRules = RiskRules())
     return activity.groupBy("customer_id").agg(*signals.signal_totals(F.lit(as_of), rules))
 
 
-def at_risk_accounts(tables: Tables, as_of: date, limit: int = 50, rules: RiskRules = RiskRules()) -> DataFrame:
-    """The `limit` active subscriptions with the most warning signs, the dearer first, with the evidence.
-
-    A customer with several active subscriptions can appear several times. Without recent tickets,
-    satisfaction is shown as the top score.
-    """
+def most_at_risk(tables: Tables, as_of: date, limit: int = 50, rules: RiskRules = RiskRules()) -> DataFrame:
+    """The `limit` active subscriptions with the most warning signs, the dearer first, with their account's signals."""
     candidates = tables.subscriptions.where(is_active()).select(
         "subscription_id", "customer_id", "plan_tier", F.col("mrr_amount").alias("mrr")
     )
     evidence = join_parent(candidates, current_signals(tables, as_of, rules), "customer_id", "left")
-    ranking = [F.desc("risk_flag_count"), F.desc("mrr"), "customer_id", "subscription_id"]
-    most_at_risk = signals.with_risk_score(evidence, rules).orderBy(*ranking).limit(limit)
+    return signals.with_risk_score(evidence, rules).orderBy(*_ranking()).limit(limit)
+
 
+def at_risk_accounts(tables: Tables, as_of: date, limit: int = 50, rules: RiskRules = RiskRules()) -> DataFrame:
+    """The report of the subscriptions `most_at_risk`, with the evidence. Only their own accounts are cleaned for it.
+
+    A customer with several active subscriptions can appear several times. Without recent tickets,
+    satisfaction is shown as the top score.
+    """
+    listed = store(most_at_risk(tables, as_of, limit, rules), "most-at-risk")
     recent, prior = F.col("recent_avg_logins"), F.col("prior_avg_logins")
     return (
-        most_at_risk.join(tables.customers, "customer_id")
-        .orderBy(*ranking)
+        listed.join(tables.customers.join(listed, "customer_id", "left_semi"), "customer_id")
+        .orderBy(*_ranking())
         .limit(limit)
         .select(
             "customer_id",
@@ -146,6 +150,10 @@ def weekly_action_list(tables: Tables, as_of: date, min_flags: int = 2, rules: R
     )
 
 
+def _ranking() -> list[Column]:
+    return [F.desc("risk_flag_count"), F.desc("mrr"), F.asc("customer_id"), F.asc("subscription_id")]
+
+
 def _subscriptions_with_failure(
     invoices: DataFrame, subscriptions: DataFrame, as_of: date, rules: RiskRules
 ) -> DataFrame:

@@ -84,9 +84,10 @@ def drop_out_of_range(df: DataFrame, column: str, lowest: int, highest: int) ->
     return df.where(in_range(column, lowest, highest))
 
 
-def impute_median(df: DataFrame, column: str) -> DataFrame:
-    """Fill the nulls of an integer column with its exact median. The column becomes a double."""
-    return df.withColumn(column, F.coalesce(F.col(column).cast("double"), exact_median(df, column)))
+def impute_median(df: DataFrame, column: str, median: Column | None = None) -> DataFrame:
+    """Fill the nulls of an integer column with its exact median, unless that is given. The column becomes a double."""
+    median = exact_median(df, column) if median is None else median
+    return df.withColumn(column, F.coalesce(F.col(column).cast("double"), median))
 
 
 def flag_active_with_end(subscriptions: DataFrame) -> DataFrame:

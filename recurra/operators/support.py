@@ -7,27 +7,27 @@ from pyspark.sql import functions as F
 
 from recurra.business import is_cancelled, is_high_priority
 from recurra.functions.dates import month_of
-from recurra.functions.numbers import grand_total, or_false, or_zero, percent, ratio, rounded_ratio
+from recurra.functions.numbers import or_false, or_zero, percent, ratio, rounded_ratio
 from recurra.operators.churn import customer_churn
+from recurra.operators.cleaning import median_hours
 from recurra.operators.lifecycle import latest_plan, plans_in_force, stop_date
 from recurra.operators.signals import RiskRules
 from recurra.primitives.frames import stack
 from recurra.primitives.joins import drop_orphans, join_parent
-from recurra.primitives.median import exact_median
 
 RESOLUTION_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 
 def ticket_priority_distribution(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     """The number and share of tickets per priority."""
-    return (
+    priorities = (
         tickets.groupBy("customer_id", "priority")
         .agg(F.count("*").alias("tickets"))
         .join(customers, "customer_id", "left_semi")
         .groupBy("priority")
         .agg(F.sum("tickets").alias("tickets"))
-        .withColumn("share_pct", percent("tickets", grand_total("tickets")))
     )
+    return priorities.withColumn("share_pct", percent("tickets", priorities.agg(F.sum("tickets")).scalar()))
 
 
 def resolution_percentiles(tickets: DataFrame, customers: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -70,10 +70,9 @@ def support_vs_churn(tickets: DataFrame, subscriptions: DataFrame, customers: Da
             *(F.sum(F.col("plans") * F.col(name)).alias(name) for name in per_customer.columns[1:]),
         )
     )
-    measured = drop_orphans(tickets, customers, "customer_id").select(F.col("resolution_hours").cast("int"))
     filled_hours = F.col("untimed") * F.col("median").cast("decimal(11,1)")
     return (
-        pairs.withColumn("median", exact_median(measured, "resolution_hours"))
+        pairs.withColumn("median", median_hours(tickets, customers))
         .select(
             "customer_status",
             rounded_ratio("csat", "tickets", 2).cast("double").alias("avg_csat"),

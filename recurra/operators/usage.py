@@ -29,7 +29,8 @@ def feature_adoption(usage: DataFrame, customers: DataFrame) -> DataFrame:
             (F.grouping("feature_used") == 1).alias("is_total"),
         )
     )
-    adoption = percent("customers", grand_total(F.when(F.col("is_total"), F.col("customers"))))
+    # The total line is the greatest. Naming both measures lets this lookup share the report's own shuffles.
+    adoption = percent("customers", per_feature.agg(F.max(F.struct("readings", "customers"))["customers"]).scalar())
     return per_feature.withColumn("adoption_pct", adoption).where(~F.col("is_total")).drop("is_total")
 
 

@@ -45,6 +45,11 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str, as_of: date = AS
     return payments.failed_payment_recovery(data.booked_invoices, data.raw("payment_attempts"), as_of)
 
 
+def retry_success(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How often retrying a failed charge works, by the days waited, for tuning the retry schedule."""
+    return payments.retry_success(Dataset(spark, data_dir).raw("payment_attempts"), as_of)
+
+
 def billing_schedule(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every monthly charge that each subscription should have produced."""
     return billing.billing_schedule(Dataset(spark, data_dir).subscriptions, as_of)

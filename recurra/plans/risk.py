@@ -63,3 +63,8 @@ def outreach_follow_through(spark: SparkSession, data_dir: str, as_of: date = AS
     """Every spell with two or more warning signs: whether customer success acted, how soon, and how it ended."""
     data = Dataset(spark, data_dir)
     return outreach.outreach_follow_through(data.tables, data.raw("retention_actions"), as_of)
+
+
+def outreach_by_manager(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How reliably and how fast each customer success manager reacts to warning signs, and how those accounts fared."""
+    return outreach.outreach_by_manager(outreach_follow_through(spark, data_dir, as_of))

@@ -7,25 +7,34 @@ from unittest import mock
 import pytest
 
 from recurra import catalog
+from recurra.business import AS_OF
+from recurra.dataset import Dataset
 from recurra.operators.quality_log import quality_log
+from recurra.operators.risk import most_at_risk
 from recurra.primitives import joins
 from recurra.sources.tables import read_exports
 from tests.helpers import AS_IF_LARGE, session_settings
 
+# Without adaptive execution, the plan shows beforehand which shuffles are shared.
+STATIC_PLANS = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}
+
 
 @pytest.fixture(scope="module")
 def plan_of(spark, small_sample):
     """Look up the physical plan that a query has when nothing is small enough to broadcast."""
 
     def explain(name: str) -> str:
-        return catalog.QUERIES[name](spark, small_sample)._jdf.queryExecution().executedPlan().toString()
+        return physical_plan(catalog.QUERIES[name](spark, small_sample))
 
-    settings = {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}
-    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+    with session_settings(spark, STATIC_PLANS), ThreadPoolExecutor(6) as pool:
         plans = {name: pool.submit(explain, name) for name in catalog.QUERIES}
     return lambda name: plans[name].result()
 
 
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def scans_of(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
@@ -35,8 +44,9 @@ def test_no_query_pairs_all_rows_or_leaves_the_jvm(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas", plan_of(name))
 
 
-def test_at_risk_report_reads_only_recent_facts_once_and_never_sorts_them_all(plan_of):
-    plan = plan_of("at_risk_accounts")
+def test_at_risk_report_reads_only_recent_facts_once_and_never_sorts_them_all(spark, small_sample):
+    with session_settings(spark, STATIC_PLANS):
+        plan = physical_plan(most_at_risk(Dataset(spark, small_sample).tables, AS_OF))
     (usage,), (tickets,), (invoices,) = (scans_of(plan, t) for t in ("usage_events", "support_tickets", "invoices"))
 
     assert "GreaterThanOrEqual(event_date,2025-09-10)" in usage
@@ -46,6 +56,12 @@ def test_at_risk_report_reads_only_recent_facts_once_and_never_sorts_them_all(pl
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_at_risk_report_narrows_the_accounts_before_it_cleans_them(spark, small_sample):
+    plan = physical_plan(catalog.QUERIES["at_risk_accounts"](spark, small_sample))
+
+    assert plan.index("partial_min_by") < plan.index("LeftSemi")
+
+
 def test_leakage_report_filters_invoices_before_it_removes_copies(plan_of):
     scans = scans_of(plan_of("payment_leakage"), "invoices")
 
@@ -77,8 +93,7 @@ def test_no_table_is_probed_for_hot_keys_twice(spark, small_sample, name):
 
 
 def test_the_quality_log_and_its_median_share_one_scan_of_each_large_table(spark, small_sample):
-    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            plan = quality_log(read_exports(spark, small_sample))._jdf.queryExecution().executedPlan().toString()
+    with session_settings(spark, STATIC_PLANS):
+        plan = physical_plan(quality_log(read_exports(spark, small_sample)))
 
     assert [len(scans_of(plan, table)) for table in ("invoices", "usage_events", "support_tickets")] == [1, 1, 1]

@@ -101,6 +101,22 @@ def test_failed_invoices_are_followed_through_their_retries(run):
     )
 
 
+def test_a_retry_is_a_day_of_charges_after_an_unsuccessful_one(run):
+    attempts = [
+        attempt(1, "i", "2025-06-01", result="Declined"),
+        attempt(2, "i", "2025-06-04", result="Error"),
+        attempt(3, "i", "2025-06-05", result="Refunded"),
+        attempt(4, "i", "2025-06-07", result="Declined"),
+        *[attempt(5, "i", "2025-06-07", 70)] * 2,
+        attempt(6, "i", "2025-06-08", 30),
+    ]
+    assert_report(
+        run("retry_success", payment_attempts=attempts),
+        "days_waited int, retries bigint, succeeded bigint, amount_collected decimal(18,2), success_pct double",
+        [(3, 2, 1, 70, 50)],
+    )
+
+
 def test_booked_payments_are_held_against_cash(run):
     invoices = [invoice(name, "s", "2025-06-01") for name in ("agrees", "twice", "refunded", "never charged")]
     charged = ["agrees", "twice", "twice", "refunded", "next year", None, None]
@@ -150,6 +166,15 @@ def test_spells_count_their_contacts_and_know_how_they_ended(run, troubled_accou
     )
 
 
+def test_managers_are_judged_on_the_spells_that_are_over(run, troubled_accounts):
+    assert_report(
+        run("outreach_by_manager", **troubled_accounts, retention_actions=[action(1, "cleared", "2025-06-09")]),
+        "assigned_csm string, spells bigint, contacted bigint, still_waiting bigint, avg_days_to_contact double, "
+        "churn_pct_contacted double, churn_pct_not_contacted double",
+        [("M", 1, 1, 0, 5, 0, None), (None, 2, 0, 1, None, None, 100)],
+    )
+
+
 def test_the_action_list_has_the_accounts_that_are_troubled_now(run, troubled_accounts):
     assert_report(
         run("weekly_action_list", **troubled_accounts),
