@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -72,6 +73,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def padded_substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Short substrings as the rows of a matrix, each followed by at least one zero, and a mask of their own bytes."""
+    width = int(lengths.max(initial=0)) + 1
+    is_own = np.arange(width) < lengths[:, None]
+    return sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts] * is_own, is_own
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it. The first does."""
     changed = np.ones(len(values), bool)

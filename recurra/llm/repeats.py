@@ -32,6 +32,7 @@ from recurra.llm.arrays import (
     list_array,
     offsets_of,
     owners,
+    padded_substrings,
     ranges,
     run_starts,
 )
@@ -191,8 +192,8 @@ def _store_segments(segments: DataFrame) -> DataFrame:
 def _segment_rows(batch: pa.RecordBatch, segments: Segments) -> pa.RecordBatch:
     """One row per distinct segment of a batch of texts, each of which stands at all of its `places`."""
     data, offsets = flat_bytes(batch["text"])
-    contents = data[ranges(offsets[segments.row] + segments.start, segments.length)]
-    texts = binary_array(contents, segments.length).dictionary_encode()
+    contents, is_own = padded_substrings(data, offsets[segments.row] + segments.start, segments.length)
+    texts = binary_array(contents[is_own], segments.length).dictionary_encode()
     order = np.argsort(texts.indices.to_numpy(), kind="stable")
     codes, rows = texts.indices.to_numpy()[order], segments.row[order]
 

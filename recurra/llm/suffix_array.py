@@ -9,9 +9,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from recurra.llm.arrays import SubstringHasher, owners, ranges, run_starts
+from recurra.llm.arrays import SubstringHasher, owners, padded_substrings, ranges, run_starts
 
 # The left context of a suffix that begins its string, or of an interval whose suffixes follow different bytes.
 DIVERSE = -1
@@ -45,10 +44,8 @@ def build_suffix_array(
     strings, positions, left = strings[useful], positions[useful], left[useful]
 
     lengths = offsets[strings + 1] - positions
-    width = int(lengths.max(initial=0)) + 1
-    padded = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[positions]
-    padded *= np.arange(width) < lengths[:, None]
-    order = np.lexsort((lengths, padded.view(f"S{width}").ravel()))
+    padded, _ = padded_substrings(data, positions, lengths)
+    order = np.lexsort((lengths, padded.view(f"S{padded.shape[1]}").ravel()))
     padded, lengths = padded[order], lengths[order]
 
     differs = padded[1:] != padded[:-1]
