@@ -14,9 +14,8 @@ from recurra.sources.arrivals import arrivals
 from recurra.sources.billing_lines import ACCEPTED, HARMLESS_VERDICTS, INVOICE_SCHEMA, parse_billing_lines
 from recurra.sources.schemas import RAW_SCHEMAS, ddl
 from recurra.sources.stored_tables import StoredTable
-from recurra.sources.tables import write_table
 
-_LOADED_SCHEMA = {"line_id": "bigint", **INVOICE_SCHEMA}
+_LINE_SCHEMA = {"line_id": "bigint", **INVOICE_SCHEMA}
 _REJECTED_SCHEMA = {**RAW_SCHEMAS["billing_export_lines"], "verdict": "string"}
 
 # `line_id` is that of the change which last set the row, and null for a row of the starting table.
@@ -29,7 +28,7 @@ def ingest_billing_files(spark: SparkSession, data_dir: str, output_dir: str | N
     Files that were loaded aren't read again, and a line that comes again in another file is passed over.
     """
     output_dir = output_folder(spark, output_dir, "billing")
-    loaded = StoredTable(spark, f"{output_dir}/invoice_lines", ddl(_LOADED_SCHEMA))
+    loaded = stored_invoice_lines(spark, output_dir)
     rejected = rejected_lines(spark, output_dir)
 
     for arrival in arrivals(spark, data_dir, "billing_export_lines", f"{output_dir}/billing_files"):
@@ -40,8 +39,14 @@ def ingest_billing_files(spark: SparkSession, data_dir: str, output_dir: str | N
         judged, verdict = materialize(parse_billing_lines(new_lines)), F.col("verdict")
         faulty = judged.where(~verdict.isin(ACCEPTED, *HARMLESS_VERDICTS))
         rejected.append(faulty.select(*_REJECTED_SCHEMA), arrival.name)
-        loaded.append(judged.where(verdict == ACCEPTED).select(*_LOADED_SCHEMA), arrival.name)
-    return loaded.read()
+        accepted = judged.where(verdict == ACCEPTED).select(*_LINE_SCHEMA)
+        loaded.append(accepted.withColumn("load", F.lit(loaded.commits())), arrival.name)
+    return loaded.read().drop("load")
+
+
+def stored_invoice_lines(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The good lines of `ingest_billing_files`, each with the number, from 0, of the `load` that brought it."""
+    return StoredTable(spark, f"{output_dir}/invoice_lines", ddl({**_LINE_SCHEMA, "load": "int"}))
 
 
 def rejected_lines(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -53,7 +58,8 @@ def merge_invoice_corrections(spark: SparkSession, data_dir: str, output_dir: st
     """Upsert the invoices of the billing files into the stored table `invoices/`, one row per invoice id.
 
     The table starts from the clean invoices. `outcome` tells whether a row was `kept`, `updated` or `inserted`.
-    Changes for subscriptions that aren't known wait in `unknown_subscriptions/` and are tried again next time.
+    Changes for subscriptions that aren't known wait in `unknown_subscriptions/` and are tried again next time;
+    other lines are merged once.
     """
     output_dir = output_folder(spark, output_dir, "billing")
     data = Dataset(spark, data_dir)
@@ -64,10 +70,16 @@ def merge_invoice_corrections(spark: SparkSession, data_dir: str, output_dir: st
             unchanged = {"outcome": F.lit("kept"), "line_id": F.lit(None).cast("long")}
             invoices.append(data.booked_invoices.drop("customer_id").withColumns(unchanged), "start")
 
-    _, changes = run_together(spark, [start, lambda: ingest_billing_files(spark, data_dir, output_dir)])
+    run_together(spark, [start, lambda: ingest_billing_files(spark, data_dir, output_dir)])
+    lines, waiting = stored_invoice_lines(spark, output_dir), waiting_changes(spark, output_dir)
+    loads = lines.commits()
+    merged = next((count for count in range(loads, 0, -1) if waiting.has(f"after-{count}-loads")), 0)
+    changes = stack(waiting.read(), lines.read().where(F.col("load") >= merged).drop("load"))
     changes = materialize(flag_known(changes, data.subscriptions_of(changes), "subscription_id"))
-    write_table(changes.where("NOT is_known").drop("is_known"), f"{output_dir}/unknown_subscriptions")
+
+    # The waiting list is committed last and marks the loads as merged. Merging them twice, after a stop, is harmless.
     upsert_invoices(invoices, changes.where("is_known").drop("is_known"))
+    waiting.replace(changes.where("NOT is_known").drop("is_known"), f"after-{loads}-loads" if merged < loads else None)
     return invoices.read().drop("line_id")
 
 
@@ -76,6 +88,11 @@ def stored_invoices(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/invoices", ddl(_STORED_INVOICE_SCHEMA), month_of("invoice_date"))
 
 
+def waiting_changes(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The changes that `merge_invoice_corrections` has set aside because their subscription isn't known."""
+    return StoredTable(spark, f"{output_dir}/unknown_subscriptions", ddl(_LINE_SCHEMA))
+
+
 def upsert_invoices(invoices: StoredTable, changes: DataFrame) -> None:
     """Apply each invoice's latest change, if it is later than what is stored, in one commit.
 

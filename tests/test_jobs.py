@@ -154,7 +154,14 @@ def test_merge_is_all_or_nothing_and_rewrites_only_the_months_it_touches(spark,
     ]
     assert table.folders() == merged_folders
     assert table.read(["2025-10"]).inputFiles() == october_files
-    assert rows_of(spark.read.parquet(f"{output}/unknown_subscriptions"), "line_id") == [(4,)]
+    assert rows_of(billing_files.waiting_changes(spark, output).read(), "line_id") == [(4,)]
+
+    exports(subscriptions=[subscription("unknown", "a")])
+    with mock.patch.object(billing_files, "upsert_invoices", wraps=billing_files.upsert_invoices) as upsert:
+        caught_up = billing_files.merge_invoice_corrections(spark, folder, output)
+    assert rows_of(upsert.call_args.args[1], "line_id") == [(4,)]
+    assert rows_of(caught_up.where("invoice_id = 'stays'"), "amount_due", "outcome") == [(4, "updated")]
+    assert billing_files.waiting_changes(spark, output).read().isEmpty()
 
 
 def test_late_older_updates_neither_overwrite_nor_revive(spark, exports, output):
