@@ -1,8 +1,8 @@
 """Packing tokenised documents into as few training sequences as possible, without cutting any that fit in one.
 
 Spark tokenises the corpus and counts the pieces of each length. That histogram, which has at most one entry per
-possible length, is packed for the whole corpus at once (`bin_packing`). Spark then numbers the pieces within each
-length, and a piece's number says which sequence it goes to.
+possible length, is packed for the whole corpus at once (`bin_packing`). A piece's number among those of its length
+then says which sequence it goes to. Each task numbers its own pieces, so no sort is needed and no length is a hot key.
 
 Odd input: a null or empty text is its end token alone. Every row is packed, so repeated rows, as mixing makes them,
 each get their own place, and a null `doc_id` stays null. Other columns are ignored. An empty table gives no rows.
@@ -15,14 +15,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.llm.arrays import Batches, bounded_batches, list_array, offsets_of, owners, ranges
 from recurra.llm.bin_packing import Pattern, pack_histogram
 from recurra.llm.tables import stored, utf8
 from recurra.llm.tokens import TextEncoder, token_widths
-from recurra.primitives.ordering import OrderedGroups
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -41,14 +41,16 @@ def pack_documents(
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     pieces = stored(_pieces(docs, definition, capacity, end_id, with_ids), "pieces")
-    patterns = pack_histogram(dict(pieces.groupBy("length").count().collect()), capacity)
+    counts = stored(pieces.groupBy("task", "length").count(), "piece-counts")
+    patterns = pack_histogram(dict(counts.groupBy("length").sum("count").collect()), capacity)
     slots = docs.sparkSession.createDataFrame(_slots(patterns))
 
-    lined_up = OrderedGroups.of(pieces, ["length"], ["doc_id", "piece", "ids_crc32"])
-    numbered = lined_up.with_running_totals(number=F.lit(1)).rows()
+    in_earlier_tasks = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    numbered = pieces.join(counts.withColumn("earlier", in_earlier_tasks), ["task", "length"])
+    numbered = numbered.withColumn("number", F.col("earlier") + F.col("number"))
     placed = numbered.join(F.broadcast(slots), "length").where("number BETWEEN first_number AND last_number")
     return placed.select(
-        *pieces.columns,
+        *pieces.drop("task", "number").columns,
         F.expr("first_sequence + (number - first_number) DIV per_sequence").alias("sequence_id"),
         F.expr("first_offset + (number - first_number) % per_sequence * length").alias("offset"),
     )
@@ -67,7 +69,7 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int, with_i
     widths = token_widths(definition)
 
     def cut(batches: Batches) -> Batches:
-        encoder = None
+        encoder, numbered = None, np.zeros(capacity + 1, np.int64)
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             encoder = encoder or TextEncoder(definition, widths)
             ids, totals = encoder.encode(batch["text"])
@@ -77,7 +79,12 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int, with_i
             document, piece = owners(counts), ranges(0, counts)
             end = totals[document] - (counts[document] - 1 - piece) * capacity
             length = np.minimum(end, capacity)
+            per_length, number = np.bincount(length, minlength=capacity + 1), np.empty_like(length)
+            number[np.argsort(length, kind="stable")] = ranges(numbered + 1, per_length)
+            numbered += per_length
             columns = {
+                "task": np.full(len(length), TaskContext.get().partitionId()),
+                "number": number,
                 "doc_id": batch["doc_id"].take(document),
                 "piece": piece.astype(np.int32),
                 "start": end - length,
@@ -86,9 +93,9 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int, with_i
             }
             yield pa.record_batch(columns | ({"ids": list_array(ids, length)} if with_ids else {}))
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "task long, number long, doc_id long, piece int, start long, length long, ids_crc32 long"
     texts = docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
-    return texts.mapInArrow(cut, schema)
+    return texts.mapInArrow(cut, f"{schema}, ids array<int>" if with_ids else schema)
 
 
 def _slots(patterns: list[Pattern]) -> pa.Table:
