@@ -159,7 +159,9 @@ def _search(shards: DataFrame, min_cosine: float, index: GraphIndex) -> DataFram
         is_found = greedy_search(exact.astype(np.float32), _local_graph(task), medoids, index.beam, reach) >= reach
 
         is_ours = np.triu(is_found | is_found.T, 1) & ~_share_earlier_cluster(task)
-        left, right = (is_ours & (shard[:, None] != shard) if len(sides) > 1 else is_ours).nonzero()
+        if task["low"][0] != task["high"][0]:
+            is_ours &= shard[:, None] != shard
+        left, right = is_ours.nonzero()
         verified = pair_products(exact, left, right) >= min_cosine
         left, right = left[verified], right[verified]
 
