@@ -100,7 +100,7 @@ def _audited_search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> t
     sample = stored(bounded_sample(nodes, "node", index.sample_size), "sampled-nodes").toArrow().sort_by("node")
     expected = stored(_true_neighbours(nodes, sample, min_cosine), "true-neighbours")
     for _ in range(index.attempts):
-        shards = stored(_shards(nodes, sample, index), "vector-shards")
+        shards = stored(_shards(nodes, sample, min_cosine, index), "vector-shards")
         found = stored(_search(shards.join(_adjacency(shards, index), "node"), min_cosine, index), "vector-links")
         recall = _recall(found, expected)
         log.info("Audited recall is %.4f with overlap %d and beam %d.", recall, index.overlap, index.beam)
@@ -110,13 +110,13 @@ def _audited_search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> t
     raise DataQualityError(f"The vector index did not reach a recall of {index.min_recall}.")
 
 
-def _shards(nodes: DataFrame, sample: pa.Table, index: GraphIndex) -> DataFrame:
+def _shards(nodes: DataFrame, sample: pa.Table, min_cosine: float, index: GraphIndex) -> DataFrame:
     """One row per node and `cluster`, with its `shard` among the cluster's `shards`, and all its `clusters`."""
     depth = F.when(F.col("shards") > 1, F.ceil(F.log(float(BRANCHES), F.col("shards") * index.overlap))).otherwise(0)
     (levels,) = nodes.agg(F.max(depth)).first()
     samples = [_unit_vectors(rows) for rows in _by_space(sample)] or [np.ones((1, 1))]
     width = max(vectors.shape[1] for vectors in samples)
-    codebook = fit_codebook(np.vstack([fit_width(vectors, width) for vectors in samples]), levels or 0)
+    codebook = fit_codebook(np.vstack([fit_width(vectors, width) for vectors in samples]), levels or 0, min_cosine)
 
     def assign(batches: Batches) -> Batches:
         for rows in (rows for batch in batches for rows in _by_space(batch)):

@@ -11,9 +11,14 @@ BRANCHES = 8
 _KMEANS_STEPS = 8
 
 
-def fit_codebook(sample: np.ndarray, levels: int) -> np.ndarray:
-    """The centres, by level and branch."""
-    random, residuals = np.random.default_rng(0), sample.astype(np.float32)
+def fit_codebook(sample: np.ndarray, levels: int, min_cosine: float) -> np.ndarray:
+    """The centres of a sample of unit vectors, by level and branch.
+
+    Near copies count once. A large group of them would otherwise draw several centres and be cut apart by them.
+    """
+    sample = sample.astype(np.float32)
+    sample = sample[[not (sample[:row] @ vector >= min_cosine).any() for row, vector in enumerate(sample)]]
+    random, residuals = np.random.default_rng(0), sample
     codebook = np.empty((levels, BRANCHES, sample.shape[1]), np.float32)
     for centres in codebook:
         centres[:] = residuals[random.choice(len(sample), BRANCHES, replace=len(sample) < BRANCHES)]

@@ -8,8 +8,9 @@ import numpy as np
 
 UNSEEN = np.float32(-np.inf)
 
-# The first pass keeps only edges that no shorter one makes redundant; the second allows detours, for fewer steps.
-_SLACK_BY_PASS = (1.0, 1.2)
+# An edge is dropped only if a kept neighbour is this many times nearer to its target, which keeps searches short.
+_SLACK = 1.2
+_PASSES = 2
 _NUMBERS_AT_ONCE = 1 << 18
 
 
@@ -23,17 +24,17 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int) -> np.ndarray:
     count = len(vectors)
     nodes = np.arange(count)
     graph = (nodes[:, None] + 1 + np.random.default_rng(0).permutation(count)[:degree]) % count
-    for slack in _SLACK_BY_PASS:
+    for _ in range(_PASSES):
         seen = greedy_search(vectors, graph, [medoid(vectors)], beam)
         np.fill_diagonal(seen, UNSEEN)
         is_edge = np.zeros((count, count + 1), bool)
-        is_edge[nodes[:, None], robust_prune(vectors, seen, degree, slack)] = True
+        is_edge[nodes[:, None], robust_prune(vectors, seen, degree)] = True
         edges = np.where(is_edge[:, :count], seen, UNSEEN)
-        graph = robust_prune(vectors, np.maximum(edges, edges.T), degree, slack)
+        graph = robust_prune(vectors, np.maximum(edges, edges.T), degree)
     return np.hstack([graph, _ways_back(vectors, graph[:, 0])])
 
 
-def robust_prune(vectors: np.ndarray, similarities: np.ndarray, degree: int, slack: float) -> np.ndarray:
+def robust_prune(vectors: np.ndarray, similarities: np.ndarray, degree: int, slack: float = _SLACK) -> np.ndarray:
     """Keep each node's nearest candidate, drop those `slack` times nearer to it than to the node, and so on."""
     count, width = len(vectors), min(len(vectors), 3 * degree)
     candidates = np.argsort(-similarities, axis=1)[:, :width]

@@ -70,11 +70,11 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert result == linked | {12: (2, 10, False)} | {key: (0, key, True) for key, *_ in alone}
 
 
-def test_a_link_counts_once_even_if_some_shards_are_empty(spark):
+def test_a_tight_group_stays_together_and_each_link_counts_once_in_the_smallest_shards(spark):
     rows = [(number, at_angle(number / 1000), 1) for number in range(12)]
-    result = find_near_vectors(table(spark, rows, EMBEDDINGS), index=GraphIndex(shard_size=1, min_recall=0)).collect()
+    result = find_near_vectors(table(spark, rows, EMBEDDINGS), index=GraphIndex(shard_size=1)).collect()
 
-    assert 0 < max(row.n_links for row in result) <= 11
+    assert [row.n_links for row in result] == [11] * 12
 
 
 def test_pruning_drops_a_neighbour_that_hides_behind_a_nearer_one():
