@@ -51,6 +51,14 @@ FURNITURE_NAMES = frozenset(
 _STOCK_PHRASES = ("©", "all rights reserved", "cookies", "privacy policy", "subscribe", "advertisement", "read more")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
+
+# Beyond so many, a block takes no more features from its ancestors, however deep it is nested.
+_MAX_INHERITED = 200
+
 _NEVER_WRAPPERS = frozenset(f"in:{tag}" for tag in FURNITURE_TAGS - {"form"})
 
 # A block with so many characters outside links counts as a paragraph.
@@ -83,7 +91,7 @@ class _Element(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks that hold text, in page order, with references decoded and white space reduced to single spaces."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_NUMBER.sub(lambda digits: "&#0" + digits[1].lstrip("0")[:8], html))
     reader.close()
 
     paragraphs = [(len(text) - linked, at) for text, linked, at in reader.found if len(text) - linked >= _PARAGRAPH]
@@ -158,7 +166,8 @@ class _BlockReader(HTMLParser):
             self._open.append(outer._replace(tag=tag, hidden=hidden))
             return
         furniture = self._elements if is_furniture else outer.furniture
-        self._open.append(_Element(tag, outer.features | own, tag, self._elements, outer.block, furniture, hidden))
+        features = outer.features | own if len(outer.features) < _MAX_INHERITED else outer.features
+        self._open.append(_Element(tag, features, tag, self._elements, outer.block, furniture, hidden))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -180,7 +189,9 @@ class _BlockReader(HTMLParser):
         return super().parse_html_declaration(start)
 
     def close(self) -> None:
-        super().close()
+        """Drop markup that the page ends in, as browsers do; the base class takes quadratic time to make text of it."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _depth_of(self, *tags: str) -> int:

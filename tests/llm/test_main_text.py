@@ -67,9 +67,11 @@ def test_unseen_layouts(model, layout):
         ("<p><b>open<p>again</i></span><li>one<li>two", ["open", "again", "one", "two"]),
         ("<title>t</title><style>p{}</style><!-- c --><script>'</p>'</script><![odd]>seen", ["seen"]),
         ("<body hidden><p hidden>no<p style='display: none'>no<p>shown", ["shown"]),
+        ("<p>cut off" + "<a " * 50_000, ["cut off"]),
+        (f"&#{'0' * 5000}65; &#{'1' * 5000};", ["A \ufffd"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
