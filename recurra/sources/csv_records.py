@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurra.functions.numbers import or_zero
-from recurra.session import materialize
+from recurra.session import store
 
 # One field: wholly quoted with inner quotes doubled, or free of commas and quotes. The quantifiers are
 # possessive, so matching takes linear time and no stack on lines of any length.
@@ -39,10 +39,13 @@ def read_records(spark: SparkSession, path: str, multiline: bool = True) -> Data
 def _join_broken_lines(lines: DataFrame) -> DataFrame:
     quotes = F.octet_length("record") - F.octet_length(F.replace("record", F.lit('"')))
     marked = lines.withColumn("toggles", quotes % 2)
-    splits = materialize(marked.groupBy("file", "split").agg(F.sum("toggles").alias("toggles")))
-    if splits.where("toggles > 0").isEmpty():
+    if marked.where("toggles > 0").isEmpty():
         return lines
 
+    # Split borders depend on how many executors there are just then, so all later steps must see the same scan.
+    marked = store(marked, "csv-lines")
+    splits = marked.groupBy("file", "split").agg(F.sum("toggles").alias("toggles"))
+
     def toggles_before(order: str, *group: str) -> Column:
         earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return or_zero(F.sum("toggles").over(earlier))
