@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = function(build_session(f"recurra {arguments.command}"), arguments.data_dir, **options)
 
     if arguments.save_csv:
-        write_csv(result, arguments.save_csv, mode="errorifexists")
+        write_csv(result, arguments.save_csv, replace=False)
     elif arguments.save_parquet:
         result.write.parquet(arguments.save_parquet)
     else:

@@ -8,7 +8,7 @@ from recurra.jobs.quality import write_quality_log
 from recurra.operators import audit, cleaning, rules
 from recurra.session import output_folder, run_together
 from recurra.sources.csv_files import read_csv, read_raw_csv, write_csv
-from recurra.sources.files import Folder
+from recurra.sources.files import Folder, claim_output
 from recurra.sources.schemas import CORE_TABLES
 from recurra.sources.tables import Tables, export_path, write_table
 
@@ -34,6 +34,8 @@ def run_cleaning(
     clean = cleaning.clean_all(raw)
     rules.assert_unique(clean.customers, ["customer_id"])
 
+    for name in CORE_TABLES:
+        claim_output(spark, csv_path(output_dir, name))
     writes = [partial(write_csv, df, csv_path(output_dir, name)) for name, df in clean.items()]
     run_together(spark, [partial(write_quality_log, raw, output_dir), *writes])
     written = Tables.build(lambda name: read_csv(spark, csv_path(output_dir, name), dict(clean[name].dtypes)))
@@ -57,6 +59,8 @@ def import_raw_exports(
         return audit.control_totals(_convert(spark, data_dir, output_dir, missing_text, multiline))
 
     parsed = _convert(spark, data_dir, output_folder(spark, None, "typed"), missing_text, multiline)
+    for name in CORE_TABLES:
+        claim_output(spark, export_path(output_dir, name))
     writes = [partial(write_table, rows, export_path(output_dir, name)) for name, rows in parsed.items()]
     return audit.control_totals(Tables(*run_together(spark, writes)))
 

@@ -16,6 +16,7 @@ from recurra.functions.text import null_if_missing, parse_strictly
 from recurra.operators.rules import parse_dates
 from recurra.primitives.ordering import OrderedGroups
 from recurra.sources.csv_records import read_records
+from recurra.sources.files import claim_output
 from recurra.sources.schemas import RAW_SCHEMAS, Schema, ddl
 
 _DIALECT = {
@@ -34,11 +35,12 @@ _LOSSLESS_READING = {**_DIALECT, "nullValue": uuid.uuid4().hex, "charToEscapeQuo
 _OPTIONAL_COLUMNS = ("line_no", "received_date")
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 2_000_000) -> None:
-    """Write `df` as a folder of CSV files, by default in place of an earlier version.
+def write_csv(df: DataFrame, path: str, replace: bool = True, rows_per_file: int = 2_000_000) -> None:
+    """Write `df` as a folder of CSV files, by default in place of a job's earlier version.
 
     Most readers can't split a file with line breaks inside its values, so `rows_per_file` bounds their tasks.
     """
+    mode = claim_output(df.sparkSession, path) if replace else "errorifexists"
     df.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 

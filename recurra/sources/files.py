@@ -62,6 +62,21 @@ class Folder:
         return self._new_path(self._root, name)
 
 
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Reserve `path` for a job's table and return the mode to write it with. Only a job's own table is ever replaced.
+
+    The claim is a hidden file beside the table. It is made before the first write, so it also covers a stopped one.
+    """
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    folder, claim = Folder(spark, parent + slash or "."), f".{name}.recurra"
+    exists = folder.has(name)
+    if not folder.has(claim):
+        if exists:
+            raise FileExistsError(f"{path} was not written by a job and won't be replaced; choose another folder.")
+        folder.write_text(claim, "")
+    return "overwrite" if exists else "errorifexists"
+
+
 def file_versions(spark: SparkSession, *paths: str) -> DataFrame:
     """The `path`, `length` and time `modified` of every file at or under the paths. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

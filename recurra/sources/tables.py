@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recurra.sources.files import claim_output
 from recurra.sources.schemas import CORE_TABLES, RAW_SCHEMAS, ddl
 
 
@@ -49,6 +50,6 @@ def read_exports(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Store `df` as the Parquet table at `path`, in place of its earlier contents, and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    """Store `df` as the Parquet table at `path`, in place of a job's earlier version, and return the stored rows."""
+    df.write.mode(claim_output(df.sparkSession, path)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -104,6 +104,18 @@ def test_the_raw_files_are_never_the_output(spark, tmp_path):
         run_cleaning(spark, str(tmp_path), f"file:{tmp_path}/")
 
 
+@pytest.mark.parametrize("job, name", [(run_cleaning, "invoices.csv"), (import_raw_exports, "invoices.parquet")])
+def test_a_table_that_no_job_wrote_is_not_replaced(spark, tmp_path, output, job, name):
+    theirs = Path(output, name, "only-copy")
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("somebody's own data")
+
+    with pytest.raises(FileExistsError, match=f"{name} was not written by a job"):
+        job(spark, write_files(tmp_path / "raw", **HAND_WRITTEN), output)
+
+    assert [path for path in modification_times(output) if not path.name.startswith(".")] == [theirs]
+
+
 def test_imported_exports_are_typed_and_ready_for_the_reports(spark, tmp_path, output):
     counts = import_raw_exports(spark, write_files(tmp_path / "raw", **HAND_WRITTEN), output, missing_text=True)
     raw = read_exports(spark, output)
