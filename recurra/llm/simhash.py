@@ -2,9 +2,12 @@
 
 One tree over a whole corpus would prune little, so the distinct fingerprints are first dealt into buckets: cut into
 `max_distance + k` blocks of bits, two close fingerprints agree in at least `k` whole blocks. Buckets are hashed into
-cells, and a cell is cut into shards of bounded size, each holding one BK-tree per bucket. Every shard searches its own
-trees, and the trees of a cell with several shards are broadcast to its other shards. No link is missed, and a task
-passes on only enough links to connect what it found.
+cells, and a cell is cut into shards of bounded size, each holding one BK-tree per bucket.
+
+Every shard first searches its own trees. A fingerprint meets other company in each of its cells, so that alone connects
+nearly all of a large group of near copies. Links within a cell's largest group can then add nothing, and only the
+fingerprints outside it search the cell's other trees, which are broadcast to them. The groups are exactly those of all
+links, and a task passes on only enough links to connect what it found.
 
 Odd input: a null text, or one without words, has fingerprint zero and links like any other. Ids are settled by
 `tables.one_row_per_id`. Other columns are ignored. An empty table gives an empty result.
@@ -15,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -26,8 +29,11 @@ from recurra.llm.tables import one_row_per_id, stored, utf8, without_documents
 from recurra.primitives.joins import join_parent
 
 HASH_SEED = 42
+SHARD_SIZE = 1024
+MAX_BROADCAST_NODES = 500_000
 
 _BATCH_BYTES = 4 << 20
+_PROBES = "array<struct<node: long, bucket: long, fingerprint: long>>"
 _SHINGLES_AT_ONCE = 60_000
 _TYPICAL_BUCKET = 256
 
@@ -36,8 +42,8 @@ def find_near_copies(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
-    shard_size: int = 1024,
-    max_broadcast_nodes: int = 500_000,
+    shard_size: int = SHARD_SIZE,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
     """Group documents whose fingerprints are connected by steps of at most `max_distance` differing bits.
 
@@ -45,19 +51,32 @@ def find_near_copies(
     must travel are broadcast up to `max_broadcast_nodes` (32 bytes each) and shuffled beyond that. Neither this nor
     `shard_size` changes the result.
     """
+    prints = stored(simhash(one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text"), shingle_words), "simhash")
+    groups = group_fingerprints(prints, max_distance, shard_size, max_broadcast_nodes)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def group_fingerprints(
+    prints: DataFrame,
+    max_distance: int = 4,
+    shard_size: int = SHARD_SIZE,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
+    """Add the `component_id` of `find_near_copies` to rows as `simhash` gives them, without reading the texts again."""
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must be from 0 to 15 bits.")
-    prints = stored(simhash(one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text"), shingle_words), "simhash")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-simhash")
     trees = stored(_shard_trees(distinct, max_distance, shard_size), "shard-trees")
-    roots = connected_components(_links(trees, max_distance, max_broadcast_nodes))
+    roots = connected_components(_links(trees.withColumn("probes", _members()), max_distance))
 
-    components = distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
-    return join_parent(prints, components, "fingerprint").select(
-        "doc_id",
-        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        F.col("root").alias("component_id"),
-    )
+    crowded = trees.where("shards > 1")
+    if not crowded.isEmpty():
+        stragglers = stored(_stragglers(crowded, roots, shard_size), "stragglers")
+        searches = _with_trees_of_cell(stragglers, crowded, max_broadcast_nodes)
+        roots = connected_components(roots.union(_links(searches, max_distance)))
+
+    components = distinct.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS component_id")
+    return join_parent(prints.select("doc_id", "fingerprint"), components, "fingerprint")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -121,7 +140,7 @@ def _shard_trees(distinct: DataFrame, max_distance: int, shard_size: int) -> Dat
     sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
     crowded = stored(sizes.where("shards > 1"), "crowded-cells")
     sharded = join_parent(entries, crowded, "cell", "left").fillna({"shards": 1})
-    sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("fingerprint"), "shards"))
+    sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("fingerprint", "cell"), "shards"))
 
     def build(shard: pa.Table) -> pa.Table:
         forest = build_forest(*(shard[name].to_numpy() for name in ("bucket", "fingerprint", "node")))
@@ -132,27 +151,45 @@ def _shard_trees(distinct: DataFrame, max_distance: int, shard_size: int) -> Dat
     return sharded.groupBy("cell", "shard").applyInArrow(build, f"cell long, shard long, shards long, {arrays}")
 
 
-def _links(trees: DataFrame, max_distance: int, max_broadcast_nodes: int) -> DataFrame:
-    """Search each shard's fingerprints in its own trees and in those of the earlier shards of its cell."""
-    forest = F.struct(*Forest._fields)
-    travelling = trees.where("shard < shards - 1").select("cell", "shard", forest.alias("searched"))
-    (nodes,) = travelling.agg(F.sum(F.size("searched.ids"))).first()
+def _members() -> Column:
+    """The fingerprints in a shard's trees, as probes."""
+    return F.arrays_zip("ids", "buckets", "fingerprints").cast(_PROBES)
+
+
+def _stragglers(crowded: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
+    """For each `cell`, in blocks of bounded size, the `probes` that `roots` leaves outside its largest group."""
+    members = crowded.select(F.inline(_members()), "cell", "shards").join(roots, "node", "left")
+    members = members.withColumn("root", F.coalesce("root", "node"))
+    cells = members.groupBy("cell", "root").count().groupBy("cell").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("blocks"),
+    )
+    outside = join_parent(members, stored(cells.where("blocks > 0"), "divided-cells"), "cell").where("root <> largest")
+    blocks = outside.groupBy("cell", "shards", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    return blocks.agg(F.collect_list(F.struct("node", "bucket", "fingerprint")).alias("probes"))
+
+
+def _with_trees_of_cell(stragglers: DataFrame, crowded: DataFrame, max_broadcast_nodes: int) -> DataFrame:
+    """Each block of `probes` beside the trees of every shard of its cell."""
+    travelling = join_parent(crowded.drop("shards"), stragglers.select("cell").distinct(), "cell", "left_semi")
+    (nodes,) = travelling.agg(F.sum(F.size("ids"))).first()
     if (nodes or 0) <= max_broadcast_nodes:
         travelling = F.broadcast(travelling)
-    earlier = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shard") - 1))
-    visitors = trees.where("shard > 0").select("cell", earlier.alias("shard"), forest.alias("probes"))
-    searches = trees.select(forest.alias("probes"), forest.alias("searched")).union(
-        visitors.join(travelling, ["cell", "shard"]).select("probes", "searched")
-    )
+    visits = stragglers.selectExpr("cell", "explode(sequence(0L, shards - 1)) AS shard", "probes")
+    return visits.repartition("cell", "shard").join(travelling, ["cell", "shard"])
+
+
+def _links(searches: DataFrame, max_distance: int) -> DataFrame:
+    """Search for each row's `probes` in its trees, and return links that span what they find."""
 
     def search(batches: Batches) -> Batches:
-        for batch in batches:
-            for pair in zip(batch["probes"], batch["searched"]):
-                probes, searched = (Forest(*(row[name].values.to_numpy() for name in Forest._fields)) for row in pair)
-                linked = roots = np.empty(0, np.int64)
-                for positions, found in search_forest(searched, probes.buckets, probes.fingerprints, max_distance):
-                    linked, roots = spanning_stars(np.append(linked, probes.ids[positions]), np.append(roots, found))
-                if len(linked):
-                    yield pa.record_batch({"node": linked, "root": roots})
-
-    return searches.mapInArrow(search, LINKS)
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            forest = Forest(*(row[name].values.to_numpy() for name in Forest._fields))
+            ids, buckets, fingerprints = (field.to_numpy() for field in row["probes"].values.flatten())
+            linked = roots = np.empty(0, np.int64)
+            for positions, found in search_forest(forest, buckets, fingerprints, max_distance):
+                linked, roots = spanning_stars(np.append(linked, ids[positions]), np.append(roots, found))
+            if len(linked):
+                yield pa.record_batch({"node": linked, "root": roots})
+
+    return searches.select("probes", *Forest._fields).mapInArrow(search, LINKS)

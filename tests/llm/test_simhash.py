@@ -2,15 +2,17 @@
 
 from itertools import combinations
 from random import Random
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from recurra.llm import queries
+from recurra.llm import queries, simhash
 from recurra.llm.bk_trees import build_forest, hamming, search_forest
 from recurra.llm.components import LINKS, connected_components
-from recurra.llm.simhash import bucket_masks, drop_near_copies, find_near_copies
+from recurra.llm.simhash import bucket_masks, drop_near_copies, find_near_copies, group_fingerprints
 from tests.llm.helpers import ascii_lower, documents, like_a_cluster, prose, smallest_reachable, words
 
 
@@ -53,6 +55,35 @@ def test_crowded_cells_lose_no_link(spark, max_broadcast_nodes):
     assert len({root for *_, root in found}) < len({value for _, value, _ in found}) / 2
 
 
+def fingerprint_table(spark, prints):
+    return spark.createDataFrame(pa.table({"doc_id": np.arange(len(prints)), "fingerprint": prints}))
+
+
+def test_thin_chains_through_a_crowded_cell_lose_no_link(spark):
+    # Pairs that differ in every block of bits but the first meet only in its cell, where they all are.
+    random, free_bits = Random(0), [bit for bit in range(64) if bit % 5]
+    prints = [sum(1 << bit for bit in random.sample(free_bits, 25)) for _ in range(40)]
+    for _ in range(160):
+        prints.append(random.choice(prints) ^ sum(1 << (block + 5 * random.randrange(12)) for block in range(1, 5)))
+    with like_a_cluster(spark):
+        table = fingerprint_table(spark, np.array(prints, np.uint64).view(np.int64))
+        found = rows(group_fingerprints(table, shard_size=16).drop("fingerprint"))
+
+    links = [(a, b) for a, b in combinations(range(200), 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    assert found == sorted(smallest_reachable(range(200), links).items())
+
+
+def test_only_stragglers_search_the_other_shards_of_a_large_group(spark):
+    # The group varies in the first block of bits alone. The last fingerprint shares some of its cells from far away.
+    prints = [sum(1 << 5 * bit for bit in range(11) if number >> bit & 1) for number in range(2**11)]
+    prints.append(prints[-1] << 1)
+    with mock.patch.object(simhash, "_with_trees_of_cell", wraps=simhash._with_trees_of_cell) as visits:
+        found = group_fingerprints(fingerprint_table(spark, prints), shard_size=128)
+
+    assert rows(found.groupBy("component_id").count()) == [(0, 2**11), (2**11, 1)]
+    assert set(rows(visits.call_args.args[0].selectExpr("explode(probes.node)"))) == {(2**11,)}
+
+
 def test_a_forest_finds_exactly_the_neighbours_in_the_same_bucket():
     random = np.random.default_rng(0)
     prints, buckets = random.integers(-(2**11), 2**11, 700), random.integers(-2, 2, 700)
