@@ -5,7 +5,7 @@
    bytes share an anchor, so each interval of the suffix array lies whole in one shard. An anchor with too many
    different segments is cut again by longer anchors, in the end by whole windows, which are all alike.
 3. Each shard scans its `suffix_array` for maximal repeats with all their occurrences. A repeat is maximal within its
-   segments, so a long passage comes out as a chain of overlapping pieces.
+   segments, so a long passage comes out as a chain of overlapping pieces, which `passages` makes whole.
 
 Texts are UTF-8 bytes, and matches never cross documents. Odd input: a null text is empty, and one shorter than
 `min_length` is left alone. Ids are settled by `tables.one_row_per_id`. Other columns are ignored. An empty table gives
@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recurra.llm.arrays import (
@@ -36,6 +36,7 @@ from recurra.llm.arrays import (
     ranges,
     run_starts,
 )
+from recurra.llm.passages import whole_passages
 from recurra.llm.segments import Segments, cut_segments
 from recurra.llm.suffix_array import EnhancedSuffixArray, build_suffix_array, maximal_repeats
 from recurra.llm.tables import document_bytes, stored
@@ -88,33 +89,17 @@ def repeat_groups(
     """One row for each occurrence (`doc_id`, `start`) of each repeated passage.
 
     A passage is named by its `length` and earliest place (`first_doc_id`, `first_start`), and has so many
-    `occurrences`. Pieces are joined for as long as they occur in the same places. Where further texts share the middle
-    of a long passage, that middle is a group of its own, and the parts before and after it are reported apart.
+    `occurrences`. It is maximal: they don't all have the same byte before them, nor after. Where further texts share
+    a part of it, that part is a group as well. A passage of which every stretch is shared more widely appears only
+    through those wider groups.
     """
-    shards, places = _shards(document_bytes(docs), min_length, segments_per_shard)
+    texts = document_bytes(docs)
+    shards, places = _shards(texts, min_length, segments_per_shard)
     schema = f"{_SEGMENT}, offset long, piece struct<doc_id: long, start: long, length: long>"
     members = shards.mapInArrow(partial(_all_occurrences, min_length=min_length), schema).groupBy("segment")
     per_segment = stored(members.agg(F.collect_list(F.struct("piece", "offset")).alias("members")), "repeat-members")
-    occurrences = join_parent(places, per_segment, "segment").select("place.*", F.inline("members"))
-    occurrences = occurrences.selectExpr("start + offset - piece.start AS shift", "doc_id", "piece")
-    occurrences = occurrences.select(F.xxhash64("doc_id", "shift").alias("position"), "*")
-
-    pieces = occurrences.groupBy("piece").agg(
-        F.count("*").alias("occurrences"), F.bit_xor("position").alias("layout")
-    )
-    same_places = [F.col("piece.doc_id"), "occurrences", "layout"]
-    in_order, end = Window.partitionBy(*same_places).orderBy("piece"), F.expr("piece.start + piece.length")
-    is_apart = F.col("piece.start") > F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chained = pieces.withColumn("is_apart", is_apart).withColumn("chain", F.count_if("is_apart").over(in_order))
-    passages = chained.groupBy(*same_places, "chain").agg(F.min("piece").alias("piece"), F.max(end).alias("end"))
-    return join_parent(occurrences, passages.select("piece", "end", "occurrences"), "piece").selectExpr(
-        "piece.doc_id AS first_doc_id",
-        "piece.start AS first_start",
-        "end - piece.start AS length",
-        "occurrences",
-        "doc_id",
-        "piece.start + shift AS start",
-    )
+    pieces = join_parent(places, per_segment, "segment").select("place.*", F.inline("members"))
+    return whole_passages(pieces.selectExpr("piece", "doc_id", "start + offset - piece.start AS shift"), texts)
 
 
 def _shards(texts: DataFrame, min_length: int, segments_per_shard: int) -> tuple[DataFrame, DataFrame]:

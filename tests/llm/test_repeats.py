@@ -101,6 +101,39 @@ def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     assert sorted(map(tuple, groups)) == [(0, 1, len(passage), 4, *place) for place in places]
 
 
+def test_a_passage_stays_whole_where_further_texts_share_its_middle_or_end(spark):
+    opening, middle, bridge, ending = (f"<{prose(seed, 300)}>" for seed in range(4))
+    passage = opening + middle + bridge + ending
+    groups = repeat_groups(documents(spark, [f"é{passage}", f"{passage}b", f"c{middle}d", ending])).collect()
+
+    middle_at, ending_at = len(opening), len(passage) - len(ending)
+    assert sorted(map(tuple, groups)) == [
+        *((0, 2, len(passage), 2, *place) for place in [(0, 2), (1, 0)]),
+        *((0, middle_at + 2, len(middle), 3, *place) for place in [(0, middle_at + 2), (1, middle_at), (2, 1)]),
+        *((0, ending_at + 2, len(ending), 3, *place) for place in [(0, ending_at + 2), (1, ending_at), (3, 0)]),
+    ]
+
+
+def test_groups_are_maximal_list_all_occurrences_and_cover_every_repeat(spark):
+    random, lines = Random(0), [prose(seed, 10 + 7 * seed) for seed in range(12)]
+    texts = ["\n".join(random.sample(lines, 5)) for _ in range(25)]
+    with like_a_cluster(spark):
+        found = repeat_groups(documents(spark, [*texts, None])).collect()
+
+    groups, removed = defaultdict(list), [np.zeros(len(text), bool) for text in texts]
+    for row in found:
+        groups[texts[row.first_doc_id][row.first_start :][: row.length]].append((row.doc_id, row.start))
+        removed[row.doc_id][row.start : row.start + row.length] |= row[:2] != (row.doc_id, row.start)
+    for passage, places in groups.items():
+        anywhere = [(n, at) for n, text in enumerate(texts) for at in range(len(text)) if text.startswith(passage, at)]
+        assert sorted(places) == anywhere
+        before = {texts[n][:at][-1:] for n, at in places}
+        after = {texts[n][at + len(passage) :][:1] for n, at in places}
+        assert all(len(side) > 1 or "" in side for side in (before, after))
+    kept = [np.frombuffer(text.encode(), np.uint8)[~cut].tobytes() for text, cut in zip(texts, removed)]
+    assert kept == [left for *_, left in brute_force(dict(enumerate(texts)), 100).values()]
+
+
 def test_a_repeated_row_is_not_its_own_repeat_and_unnamed_rows_are_left_out(spark):
     text = prose(1, 50)
     result = remove_repeats(documents(spark, [(None, text), (4, text), (4, text)]))
@@ -110,6 +143,7 @@ def test_a_repeated_row_is_not_its_own_repeat_and_unnamed_rows_are_left_out(spar
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+    assert repeat_groups(documents(spark, [])).collect() == []
 
 
 def test_sample_corpus(spark, small_sample):
