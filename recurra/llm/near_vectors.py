@@ -8,6 +8,10 @@
    and tasks pass on counts and spanning links, never all pairs.
 5. Sampled nodes are compared with all others by brute force. While recall is too low, the index is built wider.
 
+A group of near copies that overflows a shard would make step 3 quadratic. Its core, the nodes so close to its centre
+that all of them are sure to link, therefore gets shards of its own. Those are paired with the cluster's other shards
+but not with each other, and the links within the core follow from its size.
+
 Odd input: a vector links with nothing if it or its label is null, or if it is empty, all zero or has a null or
 non-finite component. Vectors of different lengths never link. Ids are settled by `tables.one_row_per_id`. Other
 columns are ignored. An empty table gives an empty result.
@@ -27,7 +31,7 @@ from recurra.errors import DataQualityError
 from recurra.llm.arrays import Batches, list_array, owners, ranges
 from recurra.llm.components import connected_components, spanning_stars
 from recurra.llm.tables import bounded_sample, one_row_per_id, stored
-from recurra.llm.vector_clusters import BRANCHES, fit_codebook, fit_width, nearest_clusters
+from recurra.llm.vector_clusters import BRANCHES, core_numbers, fit_codebook, fit_width, group_centres, nearest_clusters
 from recurra.llm.vector_graph import build_graph, greedy_search, medoid, pair_products
 from recurra.primitives.joins import join_parent
 
@@ -101,7 +105,8 @@ def _audited_search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> t
     expected = stored(_true_neighbours(nodes, sample, min_cosine), "true-neighbours")
     for _ in range(index.attempts):
         shards = stored(_shards(nodes, sample, min_cosine, index), "vector-shards")
-        found = stored(_search(shards.join(_adjacency(shards, index), "node"), min_cosine, index), "vector-links")
+        searched = _search(shards.join(_adjacency(shards, index), "node"), min_cosine, index)
+        found = stored(searched.union(_links_within_cores(shards)), "vector-links")
         recall = _recall(found, expected)
         log.info("Audited recall is %.4f with overlap %d and beam %d.", recall, index.overlap, index.beam)
         if recall >= index.min_recall:
@@ -111,25 +116,51 @@ def _audited_search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> t
 
 
 def _shards(nodes: DataFrame, sample: pa.Table, min_cosine: float, index: GraphIndex) -> DataFrame:
-    """One row per node and `cluster`, with its `shard` among the cluster's `shards`, and all its `clusters`."""
+    """One row per node and `cluster`, with its place there (see `_cut_clusters`), its `core` and all its `clusters`."""
     depth = F.when(F.col("shards") > 1, F.ceil(F.log(float(BRANCHES), F.col("shards") * index.overlap))).otherwise(0)
     (levels,) = nodes.agg(F.max(depth)).first()
     samples = [_unit_vectors(rows) for rows in _by_space(sample)] or [np.ones((1, 1))]
     width = max(vectors.shape[1] for vectors in samples)
     codebook = fit_codebook(np.vstack([fit_width(vectors, width) for vectors in samples]), levels or 0, min_cosine)
+    centres = _overflowing_groups(sample, min_cosine)
 
     def assign(batches: Batches) -> Batches:
         for rows in (rows for batch in batches for rows in _by_space(batch)):
-            clusters = nearest_clusters(_unit_vectors(rows), codebook[: rows["depth"][0].as_py()], index.overlap)
-            yield rows.append_column("clusters", list_array(clusters.ravel(), np.full(len(rows), clusters.shape[1])))
+            vectors = _unit_vectors(rows)
+            clusters = nearest_clusters(vectors, codebook[: rows["depth"][0].as_py()], index.overlap)
+            cores = core_numbers(vectors, centres.get(rows["space"][0].as_py(), np.empty(0)), min_cosine)
+            rows = rows.append_column("clusters", list_array(clusters.ravel(), np.full(len(rows), clusters.shape[1])))
+            yield rows.append_column("core", pa.array(cores))
 
     deep = nodes.select("node", "copies", "embedding", "space", depth.alias("depth"))
-    assigned = deep.mapInArrow(assign, f"{deep.schema.toDDL()}, clusters array<long>")
+    assigned = deep.mapInArrow(assign, f"{deep.schema.toDDL()}, clusters array<long>, core long")
     placed = assigned.withColumn("number", F.explode("clusters")).select(
-        "node", "copies", "embedding", "clusters", F.struct("space", "number").alias("cluster")
+        "node", "copies", "embedding", "clusters", "core", F.struct("space", "number").alias("cluster")
+    )
+    return _cut_clusters(placed, index.shard_size)
+
+
+def _overflowing_groups(sample: pa.Table, min_cosine: float) -> dict[int, np.ndarray]:
+    """By space, the centres of the groups of near copies that, going by the sample, are too large for one shard."""
+    centres = {}
+    for space in set(sample.filter(pc.greater(sample["shards"], 1))["space"].to_pylist()):
+        rows = sample.filter(pc.equal(sample["space"], space))
+        centres[space] = group_centres(_unit_vectors(rows), min_cosine, len(rows) / rows["shards"][0].as_py())
+    return centres
+
+
+def _cut_clusters(placed: DataFrame, shard_size: int) -> DataFrame:
+    """Add each row's `shard` among its cluster's `shards`. The first `loose` of them hold all but the largest core."""
+    core_size = F.when(F.col("core") > 0, F.col("count")).otherwise(0)
+    loose = F.ceil((F.sum("count") - F.max(core_size)) / shard_size)
+    sizes = placed.groupBy("cluster", "core").count().groupBy("cluster").agg(
+        F.nullifzero(F.max_by("core", F.struct(core_size, "core"))).alias("largest"),
+        loose.alias("loose"),
+        (loose + F.ceil(F.max(core_size) / shard_size)).alias("shards"),
     )
-    sizes = stored(placed.groupBy("cluster").agg(F.ceil(F.count("*") / index.shard_size).alias("shards")), "clusters")
-    return join_parent(placed, sizes, "cluster").withColumn("shard", F.pmod(F.xxhash64("node", "cluster"), "shards"))
+    lot = "xxhash64(node, cluster)"
+    shard = F.expr(f"if(core = largest, loose + pmod({lot}, shards - loose), pmod({lot}, loose))")
+    return join_parent(placed, stored(sizes, "clusters"), "cluster").withColumn("shard", shard).drop("largest")
 
 
 def _adjacency(shards: DataFrame, index: GraphIndex) -> DataFrame:
@@ -158,7 +189,9 @@ def _search(shards: DataFrame, min_cosine: float, index: GraphIndex) -> DataFram
         reach = min_cosine - _SEARCH_MARGIN
         is_found = greedy_search(exact.astype(np.float32), _local_graph(task), medoids, index.beam, reach) >= reach
 
+        core = task["core"].to_numpy()
         is_ours = np.triu(is_found | is_found.T, 1) & ~_share_earlier_cluster(task)
+        is_ours &= (core[:, None] != core) | (core == 0)
         if task["low"][0] != task["high"][0]:
             is_ours &= shard[:, None] != shard
         left, right = is_ours.nonzero()
@@ -172,12 +205,24 @@ def _search(shards: DataFrame, min_cosine: float, index: GraphIndex) -> DataFram
         links = np.bincount(ends, task["copies"].to_numpy()[others], len(task)).astype(np.int64)
         return pa.table({"node": nodes, "neighbours": neighbours, "links": links, "root": roots}).filter(neighbours > 0)
 
-    paired = shards.select("*", "cluster.*", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("other"))
+    partners = F.expr("sequence(0, if(shard < loose, shards, loose) - 1)")
+    paired = shards.where("loose > 0").select("*", "cluster.*", F.explode(partners).alias("other"))
     paired = paired.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
     tasks = _per_group(paired.drop("cluster"), "space", "number", "low", "high")
     return tasks.applyInArrow(search, "node long, neighbours long, links long, root long")
 
 
+def _links_within_cores(shards: DataFrame) -> DataFrame:
+    """Rows like those of `_search` for the links that it leaves out: each node of a core links with all the others."""
+    once_each = shards.where("core > 0 AND cluster.number = clusters[0]")
+    members = once_each.select("node", "copies", F.struct("cluster.space", "core").alias("core"))
+    totals = F.count("*").alias("nodes"), F.sum("copies").alias("rows"), F.min("node").alias("root")
+    cores = stored(members.groupBy("core").agg(*totals), "cores")
+    return join_parent(members, cores, "core").selectExpr(
+        "node", "nodes - 1 AS neighbours", "rows - copies AS links", "root"
+    )
+
+
 def _true_neighbours(nodes: DataFrame, sample: pa.Table, min_cosine: float) -> DataFrame:
     """For each sampled `node` that has any, the `expected` number of neighbours, from one pass over all nodes."""
     queries: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}

@@ -10,6 +10,9 @@ BRANCHES = 8
 
 _KMEANS_STEPS = 8
 
+# A core is narrowed by far more than rounding can move a cosine.
+_CORE_MARGIN = 1e-9
+
 
 def fit_codebook(sample: np.ndarray, levels: int, min_cosine: float) -> np.ndarray:
     """The centres of a sample of unit vectors, by level and branch.
@@ -42,6 +45,28 @@ def nearest_clusters(vectors: np.ndarray, codebook: np.ndarray, overlap: int) ->
     return np.sort(clusters[:, :overlap], axis=1)
 
 
+def group_centres(sample: np.ndarray, min_cosine: float, min_members: float) -> np.ndarray:
+    """The unit centre of each group of near copies that has more than `min_members` in a sample of unit vectors."""
+    centres, waiting = [], np.ones(len(sample), bool)
+    for row, vector in enumerate(sample):
+        if waiting[row]:
+            members = waiting & (sample @ vector >= min_cosine)
+            waiting &= ~members
+            if members.sum() > max(min_members, 1):
+                total = sample[members].sum(axis=0)
+                centres.append(total / np.linalg.norm(total))
+    return np.reshape(centres, (-1, sample.shape[1]))
+
+
+def core_numbers(vectors: np.ndarray, centres: np.ndarray, min_cosine: float) -> np.ndarray:
+    """For each unit vector the first centre, counted from 1, within half the angle of a link; 0 if there is none.
+
+    By the triangle inequality, any two vectors of one such core have a cosine of at least `min_cosine`.
+    """
+    is_within = vectors @ centres.reshape(-1, vectors.shape[1]).T >= np.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN
+    return np.pad(is_within, [(0, 0), (1, 0)]).argmax(axis=1)
+
+
 def fit_width(vectors: np.ndarray, width: int) -> np.ndarray:
     """The vectors cut, or padded with zeros, so that one codebook serves those of any length."""
     return np.pad(vectors[:, :width], [(0, 0), (0, max(width - vectors.shape[1], 0))])

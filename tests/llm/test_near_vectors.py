@@ -2,12 +2,15 @@
 
 import math
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from recurra.errors import DataQualityError
+from recurra.llm import near_vectors, queries
 from recurra.llm.near_vectors import GraphIndex, find_near_vectors
+from recurra.llm.vector_clusters import core_numbers
 from recurra.llm.vector_graph import UNSEEN, build_graph, greedy_search, medoid, robust_prune
 from tests.llm.helpers import by_id, like_a_cluster, smallest_reachable, table
 
@@ -77,6 +80,40 @@ def test_a_tight_group_stays_together_and_each_link_counts_once_in_the_smallest_
     assert [row.n_links for row in result] == [11] * 12
 
 
+def test_large_tight_groups_are_counted_exactly_without_pairing_their_shards(spark):
+    random = np.random.default_rng(1)
+    centres = unit(random.normal(size=(2, 48)))
+    tight = np.repeat(centres, 600, axis=0) + 0.1 * unit(random.normal(size=(1200, 48)))
+    fringe = centres[0] + 0.3 * unit(random.normal(size=(5, 48)))
+    vectors = np.vstack([tight, tight[:40], fringe])
+    labels = (vectors @ centres[0] > 0.8).astype(int)
+    rows = [(number, vector.tolist(), int(labels[number])) for number, vector in enumerate(vectors)]
+    with mock.patch.object(near_vectors, "_per_group", wraps=near_vectors._per_group) as per_group:
+        result = sorted(find_near_vectors(table(spark, rows, EMBEDDINGS), index=GraphIndex(shard_size=30)).collect())
+
+    is_link = unit(vectors) @ unit(vectors).T >= 0.93
+    assert [row.n_links for row in result] == (is_link.sum(axis=1) - 1).tolist()
+    assert [row.component_id for row in result] == np.where(labels, 0, 600).tolist()
+    assert per_group.call_args.args[0].count() < GraphIndex.overlap * len(rows)
+
+
+def test_a_core_reaches_half_the_angle_of_a_link():
+    half = math.acos(0.93) / 2
+    vectors = np.array([at_angle(angle) for angle in (half - 1e-6, 1e-6 - half, half + 1e-6, 2)])
+
+    assert core_numbers(vectors, np.array([at_angle(0), at_angle(2)]), 0.93).tolist() == [1, 1, 0, 2]
+    assert core_numbers(vectors, np.empty(0), 0.93).tolist() == [0] * 4
+
+
+def test_sample_embeddings(spark, medium_sample):
+    ids, vectors, labels = map(np.array, zip(*sorted(queries.read_table(spark, medium_sample, "embeddings").collect())))
+    true = ((unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)).sum(axis=1) - 1
+    result = by_id(queries.embedding_groups(spark, medium_sample))
+
+    found = np.array([result[vec_id].n_links for vec_id in ids])
+    assert (found <= true).all() and found.sum() >= 0.95 * true.sum()
+
+
 def test_pruning_drops_a_neighbour_that_hides_behind_a_nearer_one():
     vectors = np.array([at_angle(angle) for angle in (0, 0.1, 0.2, -0.3)], np.float32)
     similarities = np.where(np.eye(4), UNSEEN, vectors @ vectors.T)
