@@ -2,9 +2,15 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.helpers import documents, prose
 
+LONG = prose(1000, 30_000)
+ODD_ROWS = [(1, None, None), (2, "", "a"), (3, "twice", "a"), (3, "twice", "a"), (None, "unnamed", "a")]
+ODD_ROWS += [(4, LONG, None), (5, LONG, "a")]
+
 
 def run(spark, folder, rows, labels):
     docs = documents(spark, rows)
@@ -20,8 +26,7 @@ def run(spark, folder, rows, labels):
 def test_every_stages_decisions_take_effect(spark, tmp_path):
     # The insults are made up for the test.
     labelled = [(n, prose(n, 30) + " idiot scum" * (n % 5 == 0), f"source{n % 3}") for n in range(100)]
-    long = prose(1000, 30_000)
-    planted = [(100, long, None), (101, long.replace(" ", "\n"), "a"), (102, long + " more", "a")]
+    planted = [(100, LONG, None), (101, LONG.replace(" ", "\n"), "a"), (102, LONG + " more", "a")]
     planted.append((103, "idiot scum", "a"))
     odd = [(104, None, "a"), (105, "", "a"), (106, " ", "a"), (None, "unnamed", "a"), labelled[1]]
     labels = [(n, int(n % 5 == 0)) for n in range(100)]
@@ -35,5 +40,29 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
     assert packed == mixed
 
 
+@pytest.mark.parametrize(
+    "stage, expected",
+    [
+        (corpus_pipeline.drop_toxic, [1, 2, 3, 3, None, 4, 5]),
+        (corpus_pipeline.drop_exact_copies, [1, 3, 4]),
+        (corpus_pipeline.drop_near_copies, [1, 3, 4]),
+        (corpus_pipeline.mix_sources, [1, 2, 2, 3, 3, 4, 5, 5]),
+    ],
+)
+def test_a_stage_passes_odd_rows_on_unchanged_or_drops_them(spark, small_sample, stage, expected):
+    docs = documents(spark, ODD_ROWS)
+    kept, given = stage(spark, docs, small_sample), {row.doc_id: row for row in docs.collect()}
+
+    assert kept.dtypes == docs.dtypes
+    assert Counter(kept.collect()) == Counter(given[doc_id] for doc_id in expected)
+
+
+def test_packing_gives_every_odd_row_a_place_of_its_own(spark, small_sample):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_ROWS), small_sample).collect()
+
+    assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(doc_id for doc_id, *_ in ODD_ROWS)
+    assert len({(row.sequence_id, row.offset) for row in pieces}) == len(pieces)
+
+
 def test_empty_table(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == [Counter()] * 5
