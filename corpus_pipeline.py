@@ -5,8 +5,10 @@
 The data folder holds `documents.parquet` and `labels.parquet`. Each stage works on all that the one before it kept, and
 is stored as Parquet before the next begins. All but the last return the columns that they were given.
 
-Odd input: a null text is empty at every stage. The deduplicating and mixing stages leave out rows without a `doc_id`
-and count rows that share one as a single document. A table without rows passes through every stage.
+Odd input: a null text is empty at every stage, a null source is a source of its own, and a text of any length is
+processed whole. The deduplicating and mixing stages leave out rows without a `doc_id` and count rows that share one as
+a single document; the first and last stage treat every row on its own. Ties go to the smallest id. Further columns are
+passed on untouched, whatever their names, until packing leaves them out. A table without rows passes every stage.
 """
 
 import argparse
