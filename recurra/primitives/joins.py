@@ -39,8 +39,10 @@ def join_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "i
     """
     others = [name for name in children.columns if name != key]
     identity = others if others[0] in REPEATING_IDS else others[:1]
-    salts = None if _fits_broadcast(parents) else _salts_per_key(children, key, identity)
-    if salts is None:
+    if _fits_broadcast(parents):
+        # Left to itself Spark may broadcast the children instead, and a hot parent's task would emit all of its own.
+        joined = children.join(F.broadcast(parents), key, how)
+    elif (salts := _salts_per_key(children, key, identity)) is None:
         joined = children.join(parents, key, how)
     else:
         spread = children.withColumn("_salt", F.pmod(F.hash(*identity), salts))

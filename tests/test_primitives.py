@@ -140,3 +140,12 @@ def test_samples_depend_on_the_seed_but_not_on_partitioning(skewed):
     assert len(draw(skewed, fraction=0.1)) == pytest.approx(ROWS / 10, rel=0.15)
     with pytest.raises(ValueError):
         sample_rows(skewed, "id", n=1, fraction=0.1)
+
+
+def test_few_children_of_one_parent_stay_in_their_partitions(spark):
+    children = spark.range(0, 400, 1, 4).selectExpr("id AS child", "id DIV 400 AS key")
+    parents = spark.range(0, 20_000, 1, 4).selectExpr("id AS key", "-id AS detail")
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        per_task = join_parent(children, parents, "key").groupBy(F.spark_partition_id()).count()
+        assert rows_of(per_task, "count") == [(100,)] * 4
