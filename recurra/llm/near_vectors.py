@@ -1,12 +1,13 @@
 """Near-duplicate embeddings, by searching a robust-pruned graph that is built on overlapping cluster shards.
 
-1. Identical vectors of a label become one node. Each node joins its few nearest `vector_clusters`, of which a label
-   has more the larger it is. A cluster that is still too large is cut into several shards.
+1. Identical vectors of a label become one node. Each node joins its few nearest `vector_clusters`. A larger label has
+   finer clusters, and its nodes join more of them. A cluster that is still too large is cut into several shards.
 2. Every shard builds a `vector_graph`, and each node's adjacency lists from all its shards are united.
 3. Every node is searched for in that graph, within each of its shards and each pair of shards of one cluster.
 4. What a search finds is verified in double precision. A link is counted in the first cluster that its ends share,
    and tasks pass on counts and spanning links, never all pairs.
-5. Sampled nodes are compared with all others by brute force. While recall is too low, the index is built wider.
+5. A share of the nodes is compared with all others by brute force. While the search misses too many of their links,
+   the index is built wider. A pair weighs as much in that audit as a group of any size.
 
 A group of near copies that overflows a shard would make step 3 quadratic. Its core, the nodes so close to its centre
 that all of them are sure to link, therefore gets shards of its own. Those are paired with the cluster's other shards
@@ -40,15 +41,17 @@ log = logging.getLogger(__name__)
 # Searches also pass through nodes this much less similar than a link needs, which more than covers single precision.
 _SEARCH_MARGIN = 0.02
 _ROWS_AT_ONCE = 1024
+_AUDIT_BLOCK_ROWS = 8192
 
 
 @dataclass(frozen=True)
 class GraphIndex:
     """How the index is built and audited.
 
-    A node joins `overlap` clusters and keeps `degree` neighbours in each; a search keeps the `beam` best nodes.
-    A shard has about `shard_size` nodes at most. The clusters are fitted on `sample_size` nodes, and as many are the
-    audit's queries. Below `min_recall`, overlap and beam are doubled, for up to `attempts` builds.
+    A node joins at least `overlap` clusters and keeps `degree` neighbours in each; a search keeps the `beam` best
+    nodes. A shard has about `shard_size` nodes at most. The clusters are fitted on `sample_size` nodes. The audit's
+    queries are those nodes and every vector whose id is divisible by `audit_every`. Below `min_recall`, overlap and
+    beam are doubled, for up to `attempts` builds.
     """
 
     overlap: int = 3
@@ -58,13 +61,26 @@ class GraphIndex:
     sample_size: int = 4000
     min_recall: float = 0.95
     attempts: int = 5
+    audit_every: int = 20
+
+    def overlap_at(self, depth: int) -> int:
+        """How many clusters a node joins. Every further level is another chance to part it from its neighbours."""
+        return self.overlap * max(depth - 1, 1)
+
+    def depth_for(self, shards: float) -> int:
+        """The fewest levels at which an average cluster fits a shard, for nodes that would fill so many `shards`."""
+        depth = 0
+        while shards > 1 and BRANCHES**depth < shards * self.overlap_at(depth):
+            depth += 1
+        return depth
 
 
 def find_near_vectors(embeddings: DataFrame, min_cosine: float = 0.93, index: GraphIndex = GraphIndex()) -> DataFrame:
     """Link the rows (`vec_id`, `embedding`, `label`) of equal label whose cosine is at least `min_cosine`.
 
     Returns `vec_id`, `n_links` (to other vectors), `component_id` (the smallest id that links lead to), `kept` (that
-    id is its own) and the index's `audited_recall`. Raises `DataQualityError` if no attempt reaches the recall asked.
+    id is its own) and the index's `audited_recall`. That is null, for unmeasured, if the audit met no link that the
+    search had to find. Raises `DataQualityError` if no attempt reaches the recall asked.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1.")
@@ -75,7 +91,9 @@ def find_near_vectors(embeddings: DataFrame, min_cosine: float = 0.93, index: Gr
         & F.forall("point.embedding", lambda component: F.abs(component) < float("inf"))
         & F.exists("point.embedding", lambda component: component != 0)
     )
-    points = stored(usable.groupBy("point").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "points")
+    audited = F.bool_or(F.col("vec_id") % index.audit_every == 0).alias("audited")
+    points = usable.groupBy("point").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), audited)
+    points = stored(points, "points")
     found, recall = _audited_search(_nodes(points, index), min_cosine, index)
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -88,26 +106,32 @@ def find_near_vectors(embeddings: DataFrame, min_cosine: float = 0.93, index: Gr
         (F.col("links") + F.col("copies") - 1).alias("n_links"),
         component_id.alias("component_id"),
         (component_id == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
 def _nodes(points: DataFrame, index: GraphIndex) -> DataFrame:
     """Add the `space` of the nodes that can be compared with each other, and how many `shards` they would fill."""
     kind = F.struct("point.label", F.size("point.embedding")).alias("kind")
-    nodes = points.select("node", "copies", "point.embedding", kind)
+    nodes = points.select("node", "copies", "audited", "point.embedding", kind)
     spaces = nodes.groupBy("kind").agg(F.min("node").alias("space"), (F.count("*") / index.shard_size).alias("shards"))
     return stored(join_parent(nodes, stored(spaces, "spaces"), "kind").drop("kind"), "nodes")
 
 
-def _audited_search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> tuple[DataFrame, float]:
-    sample = stored(bounded_sample(nodes, "node", index.sample_size), "sampled-nodes").toArrow().sort_by("node")
-    expected = stored(_true_neighbours(nodes, sample, min_cosine), "true-neighbours")
+def _audited_search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> tuple[DataFrame, float | None]:
+    sampled = stored(bounded_sample(nodes, "node", index.sample_size), "sampled-nodes")
+    queries = nodes.where("audited").unionByName(sampled.where("NOT audited"))
+    expected = stored(_true_neighbours(nodes, queries, min_cosine), "true-neighbours")
+    sample = sampled.toArrow().sort_by("node")
     for _ in range(index.attempts):
         shards = stored(_shards(nodes, sample, min_cosine, index), "vector-shards")
         searched = _search(shards.join(_adjacency(shards, index), "node"), min_cosine, index)
-        found = stored(searched.union(_links_within_cores(shards)), "vector-links")
+        certain = _links_within_cores(shards).withColumn("searched", F.lit(False))
+        found = stored(searched.withColumn("searched", F.lit(True)).union(certain), "vector-links")
         recall = _recall(found, expected)
+        if recall is None:
+            log.warning("Recall is unmeasured: no audited vector has a link that the search had to find.")
+            return found, None
         log.info("Audited recall is %.4f with overlap %d and beam %d.", recall, index.overlap, index.beam)
         if recall >= index.min_recall:
             return found, recall
@@ -117,23 +141,22 @@ def _audited_search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> t
 
 def _shards(nodes: DataFrame, sample: pa.Table, min_cosine: float, index: GraphIndex) -> DataFrame:
     """One row per node and `cluster`, with its place there (see `_cut_clusters`), its `core` and all its `clusters`."""
-    depth = F.when(F.col("shards") > 1, F.ceil(F.log(float(BRANCHES), F.col("shards") * index.overlap))).otherwise(0)
-    (levels,) = nodes.agg(F.max(depth)).first()
+    levels = index.depth_for(nodes.agg(F.max("shards")).first()[0] or 0)
     samples = [_unit_vectors(rows) for rows in _by_space(sample)] or [np.ones((1, 1))]
     width = max(vectors.shape[1] for vectors in samples)
-    codebook = fit_codebook(np.vstack([fit_width(vectors, width) for vectors in samples]), levels or 0, min_cosine)
+    codebook = fit_codebook(np.vstack([fit_width(vectors, width) for vectors in samples]), levels, min_cosine)
     centres = _overflowing_groups(sample, min_cosine)
 
     def assign(batches: Batches) -> Batches:
         for rows in (rows for batch in batches for rows in _by_space(batch)):
-            vectors = _unit_vectors(rows)
-            clusters = nearest_clusters(vectors, codebook[: rows["depth"][0].as_py()], index.overlap)
+            vectors, depth = _unit_vectors(rows), index.depth_for(rows["shards"][0].as_py())
+            clusters = nearest_clusters(vectors, codebook[:depth], index.overlap_at(depth))
             cores = core_numbers(vectors, centres.get(rows["space"][0].as_py(), np.empty(0)), min_cosine)
             rows = rows.append_column("clusters", list_array(clusters.ravel(), np.full(len(rows), clusters.shape[1])))
             yield rows.append_column("core", pa.array(cores))
 
-    deep = nodes.select("node", "copies", "embedding", "space", depth.alias("depth"))
-    assigned = deep.mapInArrow(assign, f"{deep.schema.toDDL()}, clusters array<long>, core long")
+    sized = nodes.select("node", "copies", "embedding", "space", "shards")
+    assigned = sized.mapInArrow(assign, f"{sized.schema.toDDL()}, clusters array<long>, core long")
     placed = assigned.withColumn("number", F.explode("clusters")).select(
         "node", "copies", "embedding", "clusters", "core", F.struct("space", "number").alias("cluster")
     )
@@ -223,27 +246,51 @@ def _links_within_cores(shards: DataFrame) -> DataFrame:
     )
 
 
-def _true_neighbours(nodes: DataFrame, sample: pa.Table, min_cosine: float) -> DataFrame:
-    """For each sampled `node` that has any, the `expected` number of neighbours, from one pass over all nodes."""
-    queries: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-    for rows in _by_space(sample):
-        queries.setdefault(rows["space"][0].as_py(), []).append((rows["node"].to_numpy(), _unit_vectors(rows)))
-
-    def compare(batches: Batches) -> Batches:
-        for rows in (rows for batch in batches for rows in _by_space(batch)):
-            for ids, vectors in queries.get(rows["space"][0].as_py(), []):
-                is_link = (vectors @ _unit_vectors(rows).T >= min_cosine) & (ids[:, None] != rows["node"].to_numpy())
-                yield pa.record_batch({"node": ids, "expected": is_link.sum(axis=1)}).filter(is_link.any(axis=1))
-
-    counts = nodes.select("node", "space", "embedding").mapInArrow(compare, "node long, expected long")
-    return counts.groupBy("node").agg(F.sum("expected").alias("expected"))
+def _true_neighbours(nodes: DataFrame, queries: DataFrame, min_cosine: float) -> DataFrame:
+    """For each query `node` that has any, the `expected` number of neighbours.
 
+    Each block of queries meets each block of the nodes of its space, so no task holds more as the table grows.
+    """
 
-def _recall(found: DataFrame, expected: DataFrame) -> float:
-    """The lower of the share of all true links and the mean share per query, so that large groups can't hide misses."""
-    audited = found.join(expected, "node", "left_semi").groupBy("node").agg(F.sum("neighbours").alias("found"))
-    both = expected.join(audited, "node", "left").fillna(0)
-    return both.selectExpr("least(sum(found) / sum(expected), avg(found / expected), 1D)").first()[0]
+    def compare(task: pa.Table) -> pa.Table:
+        asked, others = task.filter(task["is_query"]), task.filter(pc.invert(task["is_query"]))
+        blocks = [(rows["node"].to_numpy(), _unit_vectors(rows)) for rows in _by_space(others)]
+        ids, expected = asked["node"].to_numpy(), np.zeros(len(asked), np.int64)
+        for first in range(0, len(asked), _ROWS_AT_ONCE):
+            rows = slice(first, first + _ROWS_AT_ONCE)
+            vectors = _unit_vectors(asked[rows])
+            for other_ids, other_vectors in blocks:
+                is_link = (vectors @ other_vectors.T >= min_cosine) & (ids[rows, None] != other_ids)
+                expected[rows] += is_link.sum(axis=1)
+        return pa.table({"node": ids, "expected": expected}).filter(expected > 0)
+
+    sides = queries.withColumn("is_query", F.lit(True)).unionByName(nodes.withColumn("is_query", F.lit(False)))
+    axes = {"query_block": F.col("is_query"), "node_block": ~F.col("is_query")}
+    counts = (F.ceil(F.count_if(is_own) / _AUDIT_BLOCK_ROWS).alias(f"{axis}s") for axis, is_own in axes.items())
+    grids = stored(sides.groupBy("space").agg(*counts).where("query_blocks > 0"), "audit-blocks")
+    placed = join_parent(sides.select("space", "node", "embedding", "is_query"), grids, "space")
+    for axis, is_own in axes.items():
+        own, every = F.expr(f"array(pmod(xxhash64(node), {axis}s))"), F.expr(f"sequence(0, {axis}s - 1)")
+        placed = placed.withColumn(axis, F.explode(F.when(is_own, own).otherwise(every)))
+    tasks = _per_group(placed.drop("query_blocks", "node_blocks"), "space", *axes)
+    compared = tasks.applyInArrow(compare, "node long, expected long")
+    return compared.groupBy("node").agg(F.sum("expected").alias("expected"))
+
+
+def _recall(found: DataFrame, expected: DataFrame) -> float | None:
+    """The share that the search found of the links left to it, or None if the queries have no such link.
+
+    Links within cores are certain and say nothing about the index. Of the rest, this is the lowest of the shares per
+    link, per query and per group. In the last, a group's members divide one vote, so that it can't hide missed pairs.
+    """
+    audited = found.join(expected, "node", "left_semi").groupBy("node").agg(
+        F.expr("sum(if(searched, neighbours, 0)) AS found"), F.expr("sum(if(searched, 0, neighbours)) AS certain")
+    )
+    both = expected.join(audited, "node", "left").fillna(0).where("expected > certain")
+    weighed = both.selectExpr("found", "expected - certain AS wanted", "1 / (expected + 1) AS vote")
+    shares = "sum(found) / sum(wanted), avg(found / wanted), sum(vote * (found / wanted)) / sum(vote)"
+    # Rounded, so that the order of summation moves neither the figure nor the decision to widen the index.
+    return weighed.selectExpr(f"round(least({shares}), 9)").first()[0]
 
 
 def _per_group(df: DataFrame, *keys: str):

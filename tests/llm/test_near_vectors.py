@@ -10,7 +10,7 @@ import pytest
 from recurra.errors import DataQualityError
 from recurra.llm import near_vectors, queries
 from recurra.llm.near_vectors import GraphIndex, find_near_vectors
-from recurra.llm.vector_clusters import core_numbers
+from recurra.llm.vector_clusters import core_numbers, fit_codebook, nearest_clusters
 from recurra.llm.vector_graph import UNSEEN, build_graph, greedy_search, medoid, robust_prune
 from tests.llm.helpers import by_id, like_a_cluster, smallest_reachable, table
 
@@ -59,6 +59,58 @@ def test_the_audit_widens_a_poor_index_or_refuses_it(spark, planted):
     assert find_near_vectors(embeddings, index=without_overlap).first().audited_recall >= 0.95
 
 
+def pairs_beside_a_hot_group(pairs, hot):
+    """Rows with ids from 0: first the two ends of pairs that barely link, then one group of distinct near copies."""
+    random = np.random.default_rng(2)
+    ends, turns = unit(random.normal(size=(2, pairs, 48)))
+    turns = unit(turns - (turns * ends).sum(axis=1, keepdims=True) * ends)
+    group = unit(random.normal(size=48)) + 0.1 * unit(random.normal(size=(hot, 48)))
+    vectors = np.vstack([ends, ends + math.tan(math.acos(0.935)) * turns, group])
+    return [(number, vector.tolist(), 1) for number, vector in enumerate(vectors)]
+
+
+def test_a_hot_group_does_not_hide_missed_pairs_from_the_audit(spark):
+    embeddings = table(spark, pairs_beside_a_hot_group(pairs=100, hot=5000), EMBEDDINGS)
+    without_overlap = GraphIndex(overlap=1, shard_size=200, sample_size=1500)
+    result = sorted(find_near_vectors(embeddings, index=without_overlap).collect())
+
+    assert np.mean([row.n_links for row in result[:200]]) >= 0.95
+    assert {row.n_links for row in result[200:]} == {4999}
+
+
+def test_the_audit_covers_every_twentieth_id_exactly_across_blocks(spark, planted):
+    rows = planted[0]
+    with (
+        mock.patch.object(near_vectors, "_AUDIT_BLOCK_ROWS", 60, create=True),
+        mock.patch.object(near_vectors, "_recall", wraps=near_vectors._recall) as recall,
+    ):
+        find_near_vectors(table(spark, rows, EMBEDDINGS), index=GraphIndex(sample_size=20))
+
+    vectors, nodes, places = np.unique([row[1] for row in rows], axis=0, return_index=True, return_inverse=True)
+    true = (unit(vectors) @ unit(vectors).T >= 0.93).sum(axis=1) - 1
+    audited = dict(recall.call_args.args[1].collect())
+    assert [audited.get(node, 0) for node in nodes[places[::20]]] == true[places[::20]].tolist()
+
+
+def test_recall_is_unmeasured_when_the_search_had_nothing_to_find(spark):
+    rows = pairs_beside_a_hot_group(pairs=30, hot=300)[30:]
+    result = find_near_vectors(table(spark, rows, EMBEDDINGS), index=GraphIndex(shard_size=100))
+
+    assert dict(result.dtypes)["audited_recall"] == "double"
+    assert {row.audited_recall for row in result.collect()} == {None}
+
+
+@pytest.mark.parametrize("nodes", [100_000, 10_000_000])
+def test_pairs_still_share_a_cluster_when_a_large_label_makes_them_fine(nodes):
+    index = GraphIndex()
+    depth = index.depth_for(nodes / index.shard_size)
+    codebook = fit_codebook(unit(np.random.default_rng(0).normal(size=(index.sample_size, 48))), depth, 0.93)
+    vectors = unit(np.array([row[1] for row in pairs_beside_a_hot_group(pairs=1000, hot=0)]))
+    left, right = np.split(nearest_clusters(vectors, codebook, index.overlap_at(depth)), 2)
+
+    assert (left[:, :, None] == right[:, None, :]).any(axis=(1, 2)).mean() >= index.min_recall
+
+
 def test_odd_rows_chains_and_the_exact_threshold(spark):
     limit = math.acos(0.93)
     chain = [(1, at_angle(0), 1), (2, at_angle(limit - 1e-9), 1), (3, at_angle(2 * limit - 2e-9), 1)]
