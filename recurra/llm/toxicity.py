@@ -1,7 +1,11 @@
 """A toxicity classifier that is trained not to care which group of people a sentence is about.
 
 It is a logistic regression on cues: words, and their beginnings and endings, that are far more common in toxic
-documents. A cue counts once per distinct word that has it, and for less in a long text, which has more by chance.
+documents. A window slides over the whole text, word by word, and the text scores as its most toxic window, in training
+as in use. Within a window a cue counts once per distinct word that has it, and for more if the text has too few
+distinct words to fill one. Beyond that, no amount of text around a passage lowers its score, and cues that lie far
+apart don't add up by chance.
+
 Abuse often names its target, which makes the names of groups look like cues. Training therefore swaps those names in
 the labelled sentences and penalises any change in the score (counterfactual logit pairing; Garg et al., 2019).
 
@@ -36,7 +40,12 @@ from recurra.llm.optimize import minimize, sigmoid
 from recurra.llm.tables import bounded_sample, stored, utf8
 
 THRESHOLD = 0.5
+WINDOW_WORDS = 256
 
+# Training ends once no example has a window whose logit is this far above those that it was fitted on.
+_LOGIT_TOLERANCE = 0.05
+# Windows are ranked in whole multiples of this, so that rounding in a running sum can't pass from text to text.
+_WEIGHT_UNIT = 2.0**-32
 _BATCH_BYTES = 1 << 20
 _PREFIX_BYTES = (4, 5, 6, 7, 8)
 _SUFFIX_BYTES = (5,)
@@ -71,13 +80,13 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: str | Column) -> Column:
-        """The probability that the whole text is toxic."""
+        """The probability that the text is toxic, going by its most toxic window."""
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
             logits = np.full(len(texts), self.intercept)
             for first, end in bounded_slices(flat_bytes(texts)[1], _BATCH_BYTES):
-                rows, cues, scales = _cues_in(texts[first:end], self.cues)
+                rows, cues, scales = _strongest_cues(texts[first:end], self.cues, self.weights)
                 logits[first:end] += scales * np.bincount(rows, self.weights[cues], end - first)
             return pa.array(sigmoid(logits))
 
@@ -94,7 +103,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     cues, purity = _select_cues(examples, training)
     changes = _counterfactual_changes(examples, cues, training)
-    weights, intercept = _fit_weights(_cue_lists(examples, cues), changes, purity, training)
+    weights, intercept = _fit_on_windows(examples, cues, changes, purity, training)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], intercept)
 
 
@@ -104,7 +113,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and code of each text's distinct words, and per code the hashes of the word, its beginnings and ends."""
+    """The row and code of every word, in order, and per code the hashes of the word, its beginnings and ends."""
     words, counts = split_words(texts, _ASCII_WORDS)
     coded = words.dictionary_encode()
     spellings = pc.utf8_trim(pc.utf8_lower(coded.dictionary.cast(pa.string())), _WIDE_PUNCTUATION)
@@ -116,7 +125,7 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         *((np.maximum(ends - size - 1, starts), ends) for size in _SUFFIX_BYTES),
     ]
     hashes = SubstringHasher().between(data, *np.stack(spans, axis=-1)).view(np.int64)
-    return *_distinct_pairs(owners(counts), coded.indices.to_numpy()), hashes
+    return owners(counts), coded.indices.to_numpy(), hashes
 
 
 def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,23 +134,52 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
 
 
 def _scale(distinct_words: np.ndarray) -> np.ndarray:
-    """How much a cue counts in a text of so many words: 1 in a paragraph, and less by the root of the length."""
-    return np.sqrt(150 / (distinct_words + 20))
+    """How much a cue counts in a text of so many words: less by the root of the length, until a window is full."""
+    return np.sqrt(150 / (np.minimum(distinct_words, WINDOW_WORDS) + 20))
+
+
+def _cue_positions(hashes: np.ndarray, cues: np.ndarray) -> np.ndarray:
+    """Each hash's position among the cues, or -1."""
+    return pc.index_in(hashes.ravel(), pa.array(cues)).fill_null(-1).to_numpy().reshape(hashes.shape)
+
 
+def _cues_of(rows: np.ndarray, codes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the cue's position for every cue in the distinct words of each row, in order."""
+    rows, codes = _distinct_pairs(rows, codes)
+    found = positions[codes]
+    return np.divmod(np.sort((rows[:, None] << 32 | found)[found >= 0]), 1 << 32)
 
-def _cues_in(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text's row and the cue's position for every cue found, in order, and each text's scale."""
+
+def _strongest_cues(texts: pa.Array, cues: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Like `_cues_of`, for the window of each text whose cues weigh most, followed by each text's scale.
+
+    No weight is negative, so only the windows that begin at a word with a cue need to be compared.
+    """
     rows, codes, hashes = _word_features(texts)
-    positions = pc.index_in(hashes.ravel(), pa.array(cues)).fill_null(-1).to_numpy().reshape(hashes.shape)
-    is_cued = (positions >= 0).any(axis=1)[codes]
-    found = positions[codes[is_cued]]
-    pairs = np.sort((rows[is_cued, None] << 32 | found)[found >= 0])
-    return *np.divmod(pairs, 1 << 32), _scale(np.bincount(rows, minlength=len(texts)))
+    scales = _scale(np.bincount(_distinct_pairs(rows, codes)[0], minlength=len(texts)))
+    positions = _cue_positions(hashes, cues)
+    places = np.flatnonzero((positions >= 0).any(axis=1)[codes])
+    rows, codes = rows[places], codes[places]
+    # Texts are set a window apart, so that none reaches into the next.
+    places += rows * WINDOW_WORDS
+
+    # A word counts from the first window that holds it, but no earlier use of it, to the one that it begins.
+    enters = np.searchsorted(places, places - WINDOW_WORDS, "right")
+    by_word = np.argsort(codes, kind="stable")
+    repeats = np.flatnonzero(~run_starts(codes[by_word]))
+    np.maximum.at(enters, by_word[repeats], by_word[repeats - 1] + 1)
+    units = np.append(weights / _WEIGHT_UNIT, 0).astype(np.int64)[positions].sum(axis=1)[codes]
+    steps = np.append(0, -units)
+    np.add.at(steps, enters, units)
 
+    best = np.lexsort((-np.cumsum(steps[:-1]), rows))[run_starts(rows)]
+    distances = places - places[best][np.cumsum(run_starts(rows)) - 1]
+    is_inside = (distances >= 0) & (distances < WINDOW_WORDS)
+    return *_cues_of(rows[is_inside], codes[is_inside], positions), scales
 
-def _cue_array(texts: pa.Array, cues: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    rows, positions, scales = _cues_in(texts, cues)
-    return list_array(positions.astype(np.int32), np.bincount(rows, minlength=len(texts))), scales
+
+def _cue_array(rows: np.ndarray, positions: np.ndarray, length: int) -> pa.Array:
+    return list_array(positions.astype(np.int32), np.bincount(rows, minlength=length))
 
 
 def _select_cues(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
@@ -150,6 +188,7 @@ def _select_cues(examples: DataFrame, training: Training) -> tuple[np.ndarray, n
     def count_features(batches: Batches) -> Batches:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             rows, codes, hashes = _word_features(batch["text"])
+            rows, codes = _distinct_pairs(rows, codes)
             features, positions = np.unique(hashes, return_inverse=True)
             rows, positions = _distinct_pairs(rows[:, None], positions.reshape(hashes.shape)[codes])
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
@@ -167,12 +206,13 @@ def _select_cues(examples: DataFrame, training: Training) -> tuple[np.ndarray, n
     return chosen["feature"].to_numpy(), np.log(chosen["lift"].to_numpy())
 
 
-def _cue_lists(examples: DataFrame, cues: np.ndarray) -> pa.Table:
-    """Each example's label, cues and scale, in an order that doesn't depend on partitions."""
+def _strongest_windows(examples: DataFrame, cues: np.ndarray, weights: np.ndarray) -> pa.Table:
+    """Each example's label, scale and strongest window's cues, in an order that doesn't depend on partitions."""
 
     def find(batches: Batches) -> Batches:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            lists, scales = _cue_array(batch["text"], cues)
+            rows, positions, scales = _strongest_cues(batch["text"], cues, weights)
+            lists = _cue_array(rows, positions, len(batch))
             yield pa.record_batch({"order": batch["order"], "toxic": batch["toxic"], "cues": lists, "scale": scales})
 
     ordered = examples.withColumn("order", F.xxhash64("text", "toxic"))
@@ -186,7 +226,8 @@ def _counterfactual_changes(examples: DataFrame, cues: np.ndarray, training: Tra
 
     def cues_only_in(pairs: list[tuple[set[str], ...]], side: int) -> pa.Array:
         words = [" ".join(sorted(pair[side] - pair[1 - side])) for pair in pairs]
-        return _cue_array(pa.array(words, pa.binary()), cues)[0]
+        rows, codes, hashes = _word_features(pa.array(words, pa.binary()))
+        return _cue_array(*_cues_of(rows, codes, _cue_positions(hashes, cues)), len(words))
 
     def swap(batches: Batches) -> Batches:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
@@ -204,7 +245,7 @@ def _counterfactual_changes(examples: DataFrame, cues: np.ndarray, training: Tra
 class _Incidence:
     """A sparse matrix of ones, from the list of columns that each row holds."""
 
-    def __init__(self, lists: pa.ChunkedArray, width: int):
+    def __init__(self, lists: pa.Array | pa.ChunkedArray, width: int):
         self._rows = owners(pc.list_value_length(lists).to_numpy())
         self._columns = pc.list_flatten(lists).to_numpy()
         self._height, self._width = len(lists), width
@@ -216,18 +257,58 @@ class _Incidence:
         return np.bincount(self._columns, errors[self._rows], self._width)
 
 
+def _fit_on_windows(
+    examples: DataFrame, cues: np.ndarray, changes: pa.Table, purity: np.ndarray, training: Training
+) -> tuple[np.ndarray, float]:
+    """Fit the weights, search all windows for stronger ones under those weights, and repeat until there are none.
+
+    A pass brings back one window per example, however long its text is.
+    """
+    documents = _strongest_windows(examples, cues, purity)
+    lists, rows = documents["cues"].combine_chunks(), np.arange(len(documents))
+    while True:
+        windows = _Incidence(lists, len(cues))
+        weights, intercept = _fit_weights(documents, windows, rows, changes, purity, training)
+        known = windows.times(weights)
+        latest = _strongest_windows(examples, cues, weights)["cues"].combine_chunks()
+        gains = _Incidence(latest, len(cues)).times(weights) - known[_first_maxima(known, rows)]
+        stronger = np.flatnonzero(np.array(documents["scale"]) * gains > _LOGIT_TOLERANCE)
+        if not len(stronger):
+            return weights, intercept
+        rows = np.append(rows, stronger)
+        order = np.argsort(rows, kind="stable")
+        lists, rows = pa.concat_arrays([lists, latest.take(stronger)]).take(order), rows[order]
+
+
+def _first_maxima(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each run of equal `rows`, which count up from 0, the first place of its greatest value."""
+    places = np.flatnonzero(values == np.maximum.reduceat(values, np.flatnonzero(run_starts(rows)))[rows])
+    return places[run_starts(rows[places])]
+
+
 def _fit_weights(
-    documents: pa.Table, changes: pa.Table, purity: np.ndarray, training: Training
+    documents: pa.Table,
+    windows: _Incidence,
+    rows: np.ndarray,
+    changes: pa.Table,
+    purity: np.ndarray,
+    training: Training,
 ) -> tuple[np.ndarray, float]:
-    """Minimise log loss plus both penalties. Weight costs less on a purer cue."""
-    held, lost, gained = (_Incidence(lists, len(purity)) for lists in (documents["cues"], *changes.columns[:2]))
+    """Minimise the log loss of each example's strongest window plus both penalties. Weight costs less on a purer cue.
+
+    `rows` names the example of each window.
+    """
+    lost, gained = (_Incidence(lists, len(purity)) for lists in changes.columns[:2])
     toxic, scales, sentences = map(np.array, (documents["toxic"], documents["scale"], changes["weight"]))
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, intercept = parameters[:-1], parameters[-1]
-        errors = sigmoid(scales * held.times(weights) + intercept) - toxic
+        evidence = windows.times(weights)
+        strongest = _first_maxima(evidence, rows)
+        errors = sigmoid(scales * evidence[strongest] + intercept) - toxic
+        blame = np.bincount(strongest, scales * errors, len(rows))
         pull = 2 * training.fairness * sentences * (lost.times(weights) - gained.times(weights))
-        slopes = held.transposed_times(scales * errors) + lost.transposed_times(pull) - gained.transposed_times(pull)
+        slopes = windows.transposed_times(blame) + lost.transposed_times(pull) - gained.transposed_times(pull)
         # One imagined clean document without cues keeps a model that has seen nothing from rejecting everything.
         return np.append(slopes + training.sparsity / purity, errors.sum() + sigmoid(intercept))
 

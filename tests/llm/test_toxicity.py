@@ -1,5 +1,6 @@
 """The toxicity classifier: held-out accuracy, and indifference to the group that a sentence names."""
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from recurra.llm import queries
 from recurra.llm.tables import in_fold
-from recurra.llm.toxicity import Training, drop_toxic, fit_toxicity
+from recurra.llm.toxicity import WINDOW_WORDS, Training, drop_toxic, fit_toxicity
 from tests.llm.helpers import documents, prose
 
 LABELS = "doc_id long, toxic int"
@@ -56,6 +57,40 @@ def test_odd_rows_are_scored_on_their_whole_text(spark, model):
     assert drop_toxic(documents(spark, []), model).collect() == []
 
 
+def test_a_toxic_passage_scores_alike_anywhere_in_varied_text_of_any_length(spark, model):
+    # The insults and the words around them are made up for the test.
+    passage, calm = "Those people are idiots, morons and scum!", [f"v{number}" for number in range(100_000)]
+    spots = [(place, length) for length in (300, 5_000, len(calm)) for place in (0, 251, length // 2, length)]
+    texts = [" ".join([*calm[:place], passage, *calm[place:length]]) for place, length in spots]
+    clean, *surrounded = scores(spark, model, [" ".join(calm), *texts])
+
+    assert clean < 0.5 < min(surrounded) == max(surrounded)
+
+
+def test_a_text_scores_as_the_highest_of_all_its_windows(spark, model):
+    # Made up for the test: insults strewn so thinly that windows hold different ones, some of them twice.
+    random, insults = Random(1), ["idiots", "morons", "scum"]
+    texts = [[random.choice(insults) if random.random() < 0.007 else f"v{n}" for n in range(600)] for _ in range(12)]
+    padding = [f"u{number}" for number in range(WINDOW_WORDS)]
+    windows = [" ".join(text[first:][:WINDOW_WORDS] + padding) for text in texts for first in range(len(text))]
+    highest = np.reshape(scores(spark, model, windows), (len(texts), -1)).max(axis=1)
+
+    assert scores(spark, model, [" ".join(text) for text in texts]) == pytest.approx(highest)
+
+
+def test_training_tells_words_said_together_from_the_same_words_far_apart(spark):
+    # Made up for the test: three words that are abusive only as a phrase.
+    phrase = ["shut", "your", "trap"]
+    together = [f"{prose(seed, 300)} {' '.join(phrase)} {prose(-seed, 300)}" for seed in range(41)]
+    apart = [f" {prose(seed, 300)} ".join(phrase) for seed in range(41)]
+    texts = [*together[1:], *apart[1:], *(prose(seed, 20) for seed in range(400))]
+    labels = spark.createDataFrame([(number, int(number < 40)) for number in range(len(texts))], LABELS)
+    fitted = fit_toxicity(documents(spark, texts), labels)
+    toxic, clean = scores(spark, fitted, [together[0], f"{apart[0]} {prose(0, 300)} " * 50])
+
+    assert clean < 0.5 < toxic
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (0, 0), (1, None), (None, 1), (99, 1)]])
 def test_nothing_is_rejected_without_toxic_examples(spark, labels):
     docs = documents(spark, [None, "idiots", "fine"])
