@@ -35,13 +35,15 @@ _LOSSLESS_READING = {**_DIALECT, "nullValue": uuid.uuid4().hex, "charToEscapeQuo
 _OPTIONAL_COLUMNS = ("line_no", "received_date")
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = True, rows_per_file: int = 2_000_000) -> None:
+def write_csv(
+    df: DataFrame, path: str, replace: bool = True, rows_per_file: int = 2_000_000, header: bool = True
+) -> None:
     """Write `df` as a folder of CSV files, by default in place of a job's earlier version.
 
     Most readers can't split a file with line breaks inside its values, so `rows_per_file` bounds their tasks.
     """
     mode = claim_output(df.sparkSession, path) if replace else "errorifexists"
-    df.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    df.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, header=header)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
