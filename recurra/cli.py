@@ -22,6 +22,7 @@ _OPTIONS = {
     "segments": {"type": int, "help": "the most segments to form"},
     "missing_text": {"action": argparse.BooleanOptionalAction, "help": "read NA and the like as missing in text too"},
     "multiline": {"action": argparse.BooleanOptionalAction, "help": "allow line breaks inside CSV values"},
+    "compression": {"choices": ("gzip", "bzip2", "none"), "help": "how the clean CSV files are compressed"},
 }
 
 

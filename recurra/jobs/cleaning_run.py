@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurra.jobs.quality import write_quality_log
 from recurra.operators import audit, cleaning, rules
+from recurra.primitives.joins import drop_rare_orphans
 from recurra.session import output_folder, run_together
 from recurra.sources.csv_files import read_csv, read_raw_csv, write_csv
 from recurra.sources.files import Folder, claim_output
@@ -19,24 +20,26 @@ def run_cleaning(
     output_dir: str | None = None,
     missing_text: bool = False,
     multiline: bool = True,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Clean the five CSV exports `<table>.csv` into CSV folders of the same names, and count the rows in and out.
 
     The exports are parsed once, into shared storage, before any output is touched. So a malformed date
-    or number fails the run and leaves the previous outputs as they were. For the last two arguments
-    see `read_raw_csv`.
+    or number fails the run and leaves the previous outputs as they were. The clean files are compressed
+    unless `compression` is "none". For `missing_text` and `multiline` see `read_raw_csv`.
     """
     output_dir = output_folder(spark, output_dir, "clean")
     if Folder(spark, output_dir).uri == Folder(spark, data_dir).uri:
         raise ValueError("The clean tables would replace the raw ones; choose another output folder.")
 
     raw = _convert(spark, data_dir, output_folder(spark, None, "typed"), missing_text, multiline)
-    clean = cleaning.clean_all(raw)
+    clean = cleaning.clean_all(raw, drop_rare_orphans)
     rules.assert_unique(clean.customers, ["customer_id"])
 
     for name in CORE_TABLES:
         claim_output(spark, csv_path(output_dir, name))
-    writes = [partial(write_csv, df, csv_path(output_dir, name)) for name, df in clean.items()]
+    write = partial(write_csv, compression=compression)
+    writes = [partial(write, df, csv_path(output_dir, name)) for name, df in clean.items()]
     run_together(spark, [partial(write_quality_log, raw, output_dir), *writes])
     written = Tables.build(lambda name: read_csv(spark, csv_path(output_dir, name), dict(clean[name].dtypes)))
     return audit.row_counts(raw, written)

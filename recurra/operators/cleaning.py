@@ -4,6 +4,8 @@ Cleaning has two halves. Repairing needs only the table itself. Linking drops ro
 children are checked against their cleaned parent, drops cascade from customers to subscriptions to invoices.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from recurra.sources.tables import Tables
 
 USAGE_COUNTS = ("active_users_count", "login_count")
 
+# A way to keep the children that have a parent, called like `drop_orphans`.
+Link = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """One row per account, the earliest of the export, with tidy industry and country names."""
@@ -94,15 +99,15 @@ def with_owner(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return join_parent(invoices, subscriptions.select("subscription_id", "customer_id"), "subscription_id")
 
 
-def clean_usage_events(raw: DataFrame, customers: DataFrame) -> DataFrame:
+def clean_usage_events(raw: DataFrame, customers: DataFrame, link: Link = drop_orphans) -> DataFrame:
     """The repaired usage readings of known accounts."""
-    return drop_orphans(repair_usage_events(raw), customers, "customer_id")
+    return link(repair_usage_events(raw), customers, "customer_id")
 
 
-def clean_support_tickets(raw: DataFrame, customers: DataFrame) -> DataFrame:
+def clean_support_tickets(raw: DataFrame, customers: DataFrame, link: Link = drop_orphans) -> DataFrame:
     """The validly scored tickets of known accounts; missing resolution times get the median of those tickets."""
     tickets = repair_support_tickets(raw)
-    linked = drop_orphans(tickets, customers, "customer_id")
+    linked = link(tickets, customers, "customer_id")
     return rules.impute_median(linked, "resolution_hours", median_hours(tickets, customers))
 
 
@@ -113,14 +118,14 @@ def median_hours(tickets: DataFrame, customers: DataFrame) -> Column:
     return exact_median(known, "hours", times="count")
 
 
-def clean_all(raw: Tables) -> Tables:
-    """The five clean tables."""
+def clean_all(raw: Tables, link: Link = drop_orphans) -> Tables:
+    """The five clean tables. Readings and tickets are checked against their accounts by `link`."""
     customers = clean_customers(raw.customers)
     subscriptions = clean_subscriptions(raw.subscriptions, customers)
     return Tables(
         customers,
         subscriptions,
         clean_invoices(raw.invoices, subscriptions),
-        clean_usage_events(raw.usage_events, customers),
-        clean_support_tickets(raw.support_tickets, customers),
+        clean_usage_events(raw.usage_events, customers, link),
+        clean_support_tickets(raw.support_tickets, customers, link),
     )

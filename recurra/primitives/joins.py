@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.functions.numbers import or_false
+from recurra.session import store
 from recurra.sources.schemas import REPEATING_IDS
 
 # Key sizes are estimated from one row in so many, and the largest so many keys are salted; any other holds
@@ -65,6 +66,23 @@ def drop_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
     return join_parent(children, lookup_keys(parents, key), key, "left_semi")
 
 
+def drop_rare_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The rows of `drop_orphans`, without a shuffle of the children even where the parents are too large to broadcast.
+
+    Only the children's distinct keys meet the parents, in a job that leaves the unknown ones in the shared storage.
+    Those are broadcast instead. If they are too many as well, the children are shuffled after all.
+    """
+    known = lookup_keys(parents, key)
+    if not _fits_broadcast(known):
+        keyed = children.where(F.col(key).isNotNull())
+        # Spark would push an anti join below the deduplication, and so gather the rows of a hot key in one task.
+        checked = keyed.select(key).distinct().join(known.withColumn("is_known", F.lit(True)), key, "left")
+        unknown = store(checked.where(F.col("is_known").isNull()).select(key), "unknown-keys")
+        if _are_few(unknown, key):
+            return keyed.join(F.broadcast(unknown), key, "left_anti").select(children.columns)
+    return drop_orphans(children, parents, key)
+
+
 def find_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Keep exactly the rows that `drop_orphans` removes."""
     return join_parent(children, lookup_keys(parents, key), key, "left_anti")
@@ -82,8 +100,7 @@ def batch_keys(batch: DataFrame, key: str) -> DataFrame:
     Spark's own estimate of a batch is often far too high, and it would then shuffle the whole other table.
     """
     keys = batch.select(key)
-    (size,) = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ROW)).first()
-    return F.broadcast(keys.dropna()) if (size or 0) <= _MAX_BATCH_KEY_BYTES else keys.distinct()
+    return F.broadcast(keys.dropna()) if _are_few(keys, key) else keys.distinct()
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -91,6 +108,12 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(batch_keys(batch, key), key, "left_semi").select(table.columns)
 
 
+def _are_few(keys: DataFrame, key: str) -> bool:
+    """Whether the keys, measured by a job, are small enough to broadcast."""
+    (size,) = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ROW)).first()
+    return (size or 0) <= _MAX_BATCH_KEY_BYTES
+
+
 def _fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark, going by its own size estimate and threshold, will broadcast `df` in a join."""
     estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

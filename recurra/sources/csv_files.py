@@ -31,19 +31,29 @@ _DIALECT = {
 # character is named because it is otherwise NUL, which the parser would then swallow.
 _LOSSLESS_READING = {**_DIALECT, "nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
+# The strongest of gzip's fast levels.
+_GZIP_LEVEL = {"zlib.compress.level": "THREE"}
+
 # Columns that an export may leave out. The position is then taken from the files and the arrival day is unknown.
 _OPTIONAL_COLUMNS = ("line_no", "received_date")
 
 
 def write_csv(
-    df: DataFrame, path: str, replace: bool = True, rows_per_file: int = 2_000_000, header: bool = True
+    df: DataFrame,
+    path: str,
+    replace: bool = True,
+    rows_per_file: int = 2_000_000,
+    header: bool = True,
+    compression: str = "none",
 ) -> None:
     """Write `df` as a folder of CSV files, by default in place of a job's earlier version.
 
-    Most readers can't split a file with line breaks inside its values, so `rows_per_file` bounds their tasks.
+    Most readers can't split a file that is compressed or has line breaks inside its values, so `rows_per_file`
+    bounds their tasks.
     """
     mode = claim_output(df.sparkSession, path) if replace else "errorifexists"
-    df.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, header=header)
+    writer = df.write.mode(mode).options(**_DIALECT, **_GZIP_LEVEL, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, header=header, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -1,5 +1,6 @@
 """CSV exports: lossless reading and writing, and the cleaning run on top of them."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -89,6 +90,31 @@ def test_cleaning_run_writes_the_clean_tables_and_replaces_them_next_time(spark,
     assert "touched 0 rows" in Path(output, QUALITY_REPORT).read_text()
 
 
+def test_clean_files_are_compressed_unless_asked_otherwise(spark, tmp_path, output):
+    lines = "".join(f"e{n},a,2025-01-01,Forms,1,{n % 9}\n" for n in range(2000))
+    raw = write_files(tmp_path / "raw", **HAND_WRITTEN | {"usage_events": HAND_WRITTEN["usage_events"] + lines})
+
+    def clean_usage(**options) -> bytes:
+        run_cleaning(spark, raw, output, **options)
+        return b"".join(path.read_bytes() for path in sorted(Path(csv_path(output, "usage_events")).glob("part-*")))
+
+    packed, plain = clean_usage(), clean_usage(compression="none")
+
+    assert gzip.decompress(packed) == plain and len(packed) < len(plain) / 4
+    assert plain.startswith(b"event_id,customer_id,") and plain.count(b"\n") == 2002
+
+
+def test_compressed_exports_keep_any_text(spark, output):
+    schema = RAW_SCHEMAS["customers"]
+    texts = spark.createDataFrame(garbled_texts(*(name for name, kind in schema.items() if kind == "string")))
+    customers = texts.selectExpr("*", "1L AS line_no", "DATE'2025-01-01' AS signup_date").select(*schema)
+
+    write_csv(customers, output, compression="gzip")
+
+    assert_same_rows(read_raw_csv(spark, output, "customers").collect(), customers.collect())
+    assert_same_rows(read_csv(spark, output, schema).collect(), customers.collect())
+
+
 def test_a_malformed_date_fails_the_run_before_any_output_is_touched(spark, tmp_path):
     broken = HAND_WRITTEN | {"usage_events": HAND_WRITTEN["usage_events"].replace("2025-01-01", "2025-02-30")}
     output = write_files(tmp_path / "clean", customers="from an earlier run")

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from recurra.functions.dates import month_label, month_number
+from recurra.primitives import joins
 from recurra.primitives.groups import last_per_key, repeat_rows
 from recurra.primitives.joins import join_parent, narrow_to
 from recurra.primitives.median import exact_median
@@ -64,6 +65,19 @@ def test_a_table_is_narrowed_to_a_small_batch_without_a_shuffle(skewed, capsys):
     assert_same_rows(narrowed.collect(), skewed.where("key = 'k1'").collect())
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_rows_are_only_shuffled_to_drop_orphans_if_many_keys_are_unknown(skewed, capsys, monkeypatch, few):
+    parents = skewed.where("id < 1200").select("key")
+    if not few:
+        monkeypatch.setattr(joins, "_MAX_BATCH_KEY_BYTES", 100)
+
+    linked = joins.drop_rare_orphans(skewed, parents, "key")
+    linked.explain()
+
+    assert ("Exchange hashpartitioning" not in capsys.readouterr().out) == few
+    assert_same_rows(linked.collect(), skewed.join(parents, "key", "left_semi").select(skewed.columns).collect())
+
+
 def test_a_join_without_hot_keys_is_not_salted(spark, capsys):
     children = spark.range(ROWS).withColumn("key", F.col("id") + 1)
 
