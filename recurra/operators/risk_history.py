@@ -17,11 +17,15 @@ from recurra.operators.lifecycle import plans_in_force
 from recurra.operators.signals import FLAGS, RiskRules
 from recurra.primitives.frames import stack
 from recurra.primitives.joins import join_parent
+from recurra.primitives.partitions import spread_by
 from recurra.sources.tables import Tables
 
 # An account counts as churned after a cutoff if it has no plan in force this many days later.
 CHURN_HORIZON_DAYS = 60
 
+# One account's activity of one day is summed in up to so many pieces, so that a burst doesn't land in one task.
+_PIECES_PER_DAY = 64
+
 
 @dataclass(frozen=True)
 class Cutoffs:
@@ -62,20 +66,20 @@ def account_snapshots(tables: Tables, cutoffs: Cutoffs, rules: RiskRules = RiskR
     Every input is a span of days on which it counts: activity until it leaves its window, a plan while it is in
     force. Spans are condensed to days first, so the calendar bounds what one customer sends to one task. They
     are shuffled by customer once and only then expanded to the cutoffs they cover, so the expansion stays local.
+    The number of tasks grows with the input, because each holds the totals of all cutoffs of its customers.
     """
     usage = signals.recent_usage_activity(tables.usage_events, cutoffs.first_day, rules)
     tickets = signals.recent_ticket_activity(tables.support_tickets, cutoffs.first_day, rules)
     plans = plans_in_force(tables.subscriptions)
     spans = stack(
-        _daily_spans(usage, 2 * rules.usage_days),
-        _daily_spans(tickets, rules.ticket_days),
+        _daily_spans(usage, 2 * rules.usage_days, cutoffs),
+        _daily_spans(tickets, rules.ticket_days, cutoffs),
         _failure_spans(tables, cutoffs.first_day, rules),
         _plan_spans(plans, "plan_start", days_ahead=0),
         _plan_spans(plans, "later_plan_start", days_ahead=CHURN_HORIZON_DAYS),
     )
     return (
-        spans.where(F.col("customer_id").isNotNull() & (F.col("day") <= cutoffs.last_day))
-        .repartition("customer_id")
+        spread_by(spans.where(_can_count(cutoffs)), "customer_id")
         .withColumn("cutoff", F.explode(cutoffs.numbers_between(F.col("day"), F.col("last_day"))))
         .withColumn("cutoff_date", cutoffs.day_of(F.col("cutoff")))
         .groupBy("cutoff_date", "customer_id")
@@ -154,10 +158,17 @@ def churn_training_set(tables: Tables, as_of: date, months: int = 24, rules: Ris
     )
 
 
-def _daily_spans(activity: DataFrame, window_days: int) -> DataFrame:
+def _can_count(cutoffs: Cutoffs) -> Column:
+    return F.col("customer_id").isNotNull() & (F.col("day") <= cutoffs.last_day)
+
+
+def _daily_spans(activity: DataFrame, window_days: int, cutoffs: Cutoffs) -> DataFrame:
+    """Days are summed after their shuffle: most have a row or two, so a scan's task would hold its whole split."""
     counts = [name for name in activity.columns if name not in ("customer_id", "day")]
-    per_day = activity.groupBy("customer_id", "day").agg(*(F.sum(name).alias(name) for name in counts))
-    return per_day.withColumn("last_day", F.date_add("day", window_days))
+    pieces = activity.where(_can_count(cutoffs)).withColumn("piece", F.spark_partition_id() % _PIECES_PER_DAY)
+    keys = ("customer_id", "day", "piece")
+    per_day = spread_by(pieces, *keys).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+    return per_day.drop("piece").withColumn("last_day", F.date_add("day", window_days))
 
 
 def _failure_spans(tables: Tables, first_day: date, rules: RiskRules) -> DataFrame:
