@@ -11,7 +11,9 @@ from recurra.errors import DataQualityError
 from recurra.functions.dates import month_label, month_number
 from recurra.operators import audit, cleaning
 from recurra.primitives.frames import stack
-from recurra.session import output_folder, run_together
+from recurra.primitives.joins import drop_rare_orphans
+from recurra.primitives.partitions import condense_per_key
+from recurra.session import default_settings, output_folder, run_together
 from recurra.sources.files import Folder
 from recurra.sources.schemas import CORE_TABLES
 from recurra.sources.tables import Tables, read_exports, write_table
@@ -20,12 +22,18 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_DATABASE = "recurra"
 
+# Parquet rows take about twenty times their stored size in a sort. A split of this size is sorted without spilling.
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
+# Each row group of a sorted file covers a short stretch of days.
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "100000"}
+
 
 def load_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Load the five clean tables as `<database>.<table>`, and count the rows and ids now there, per month."""
-    clean = cleaning.clean_all(read_exports(spark, data_dir))
+    clean = cleaning.clean_all(read_exports(spark, data_dir), drop_rare_orphans)
     published = publish_tables(clean, output_folder(spark, output_dir, "warehouse"), database)
     return stack(*(_monthly_counts(name, rows) for name, rows in published.items()))
 
@@ -41,7 +49,8 @@ def publish_tables(tables: Tables, location: str, database: str) -> Tables:
     location = Folder(spark, location).uri
     load_dir = f"{location}/load-{uuid.uuid4().hex}"
 
-    stored = Tables(*run_together(spark, [partial(_store, name, rows, load_dir) for name, rows in tables.items()]))
+    with default_settings(spark, _SORTABLE_SPLITS):
+        stored = Tables(*run_together(spark, [partial(_store, name, rows, load_dir) for name, rows in tables.items()]))
     violations = write_table(audit.key_violations(stored), f"{load_dir}/key_violations")
     for check in violations.where(F.col("violations") > 0).collect():
         if check.check_kind == "foreign_key":
@@ -70,18 +79,19 @@ def _point_at(table: str, path: str, rows: DataFrame) -> None:
 
 
 def _store(name: str, rows: DataFrame, load_dir: str) -> DataFrame:
-    """Gather the rows by month and sort them by day, so that Parquet's statistics let date filters skip most files.
+    """Sort each file by day, so that Parquet's statistics let date filters skip most of its row groups and pages.
 
-    Unlike month folders, this needs no extra column that queries would have to filter on.
+    Unlike month folders, this needs no extra column that queries would have to filter on, and no shuffle.
     """
-    day = CORE_TABLES[name].date_column
-    by_month = rows.withColumn("_month", month_number(day)).hint("rebalance", "_month").drop("_month")
-    return write_table(by_month.sortWithinPartitions(day), f"{load_dir}/{name}")
+    by_day = rows.sortWithinPartitions(CORE_TABLES[name].date_column)
+    return write_table(by_day, f"{load_dir}/{name}", _SHORT_ROW_GROUPS)
 
 
 def _monthly_counts(name: str, rows: DataFrame) -> DataFrame:
     keys = CORE_TABLES[name]
-    counts = rows.groupBy(month_number(keys.date_column).alias("month")).agg(
-        F.count("*").alias("row_count"), F.count_distinct(keys.id_column).alias("distinct_ids")
+    ids = rows.select(keys.id_column, month_number(keys.date_column).alias("month"))
+    per_id = condense_per_key(ids, keys.id_column, lambda part: part.groupBy(keys.id_column, "month").count())
+    counts = per_id.groupBy("month").agg(
+        F.sum("count").alias("row_count"), F.count(keys.id_column).alias("distinct_ids")
     )
     return counts.select(F.lit(name).alias("table_name"), "*").withColumn("month", month_label("month"))

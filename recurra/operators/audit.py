@@ -12,6 +12,7 @@ from recurra.operators import rules
 from recurra.primitives.frames import stack
 from recurra.primitives.groups import repeat_rows
 from recurra.primitives.joins import drop_orphans, find_orphans, flag_known, join_parent
+from recurra.primitives.partitions import condense_per_key
 from recurra.sources.schemas import CORE_TABLES
 from recurra.sources.tables import Tables
 
@@ -202,7 +203,8 @@ def _key_checks(tables: Tables, name: str) -> DataFrame:
             or_zero(violations).alias("violations"),
         ]
 
-    primary = rows.agg(*line("primary_key", F.count("*"), F.count("*") - F.count_distinct(keys.id_column)))
+    per_id = condense_per_key(rows, keys.id_column, lambda part: part.groupBy(keys.id_column).count())
+    primary = per_id.agg(*line("primary_key", F.sum("count"), F.sum("count") - F.count(keys.id_column)))
     if keys.parent is None:
         return primary
 

@@ -5,8 +5,10 @@ of groups takes ten to twenty times as much memory, so such an aggregation would
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A task's share of the input files is the session's advisory partition size divided by this.
 _SHARES_PER_PARTITION = 8
@@ -17,6 +19,12 @@ _TASKS_PER_SHARE = 4
 # Beyond so many tasks a shuffle's blocks get too small. Only `spark.sql.shuffle.partitions` can ask for more.
 _MAX_TASKS = 20_000
 
+# Hot keys are looked for in one row in so many, must turn up there so often, and the largest so many are set apart.
+# These only decide how the work is spread, never what it returns.
+_PROBE_RATE = 256
+_MIN_SIGHTINGS = 8
+_MAX_HOT_KEYS = 1000
+
 
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` into a number of tasks that grows with the files behind `df`, and that Spark won't merge.
@@ -27,6 +35,37 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
 
 
+def condense_per_key(
+    df: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame], probe: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `condense(df)`, a grouping by columns that include `key`, for a key that seldom repeats.
+
+    A large table is shuffled first and grouped afterwards. Only its hot keys, which a job looks for in `probe`, are
+    grouped the usual way, before the shuffle too, so that their rows don't meet in one task.
+    """
+    tasks = _tasks_for(df)
+    if not tasks:
+        return condense(df)
+    hot_keys = _hot_keys(probe_rows(df) if probe is None else probe, key, tasks)
+    if not hot_keys:
+        return condense(df.repartition(tasks, key))
+    is_hot = F.xxhash64(key).isin(hot_keys)
+    return condense(df.where(~is_hot).repartition(tasks, key)).union(condense(df.where(is_hot)))
+
+
+def probe_rows(df: DataFrame) -> DataFrame:
+    """A sample in which every hot key shows, even one whose rows are all copies."""
+    return df.sample(fraction=1 / _PROBE_RATE, seed=0)
+
+
+def _hot_keys(probe: DataFrame, key: str, tasks: int) -> list[int]:
+    """The hashes of the keys that have more rows than an average task."""
+    counts = probe.select(F.xxhash64(key).alias("key")).rollup("key").count()
+    sizes = dict(counts.where(F.col("count") >= _MIN_SIGHTINGS).orderBy(F.desc("count"), "key").head(_MAX_HOT_KEYS + 1))
+    average = sizes.pop(None, 0) / tasks
+    return [hashed for hashed, size in sizes.items() if size > average]
+
+
 def _tasks_for(df: DataFrame) -> int | None:
     """How many tasks the files behind `df` call for; None if they are small, or if there are none."""
     spark = df.sparkSession

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,7 @@ def read_exports(spark: SparkSession, data_dir: str) -> Tables:
     return Tables.build(lambda name: read_export(spark, data_dir, name))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Store `df` as the Parquet table at `path`, in place of a job's earlier version, and return the stored rows."""
-    df.write.mode(claim_output(df.sparkSession, path)).parquet(path)
+    df.write.mode(claim_output(df.sparkSession, path)).options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

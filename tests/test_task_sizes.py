@@ -1,12 +1,20 @@
 """Aggregations with about one group per row get more tasks as their input grows, and keep their results."""
 
 import re
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from recurra import catalog
-from tests.helpers import assert_matches_sql, session_settings
+from recurra.jobs import warehouse
+from recurra.primitives.partitions import condense_per_key
+from recurra.sources.tables import read_exports
+from tests.helpers import assert_matches_sql, assert_same_rows, customer, session_settings
 
 SHUFFLE_PARTITIONS = 2
 
@@ -42,3 +50,48 @@ def test_backtest_expands_accounts_in_many_tasks(spark, messy):
 
     assert_grouped_in_many_tasks(backtest, "customer_id", "usage_events")
     assert_matches_sql(backtest, messy, "risk_score_backtest")
+
+
+def test_hot_keys_are_condensed_before_they_are_shuffled(spark, output):
+    keys = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id DIV 6) END AS key")
+    keys.write.parquet(output)
+    parts = []
+
+    def count(part):
+        parts.append(part)
+        return part.groupBy("key").count()
+
+    counts = condense_per_key(spark.read.parquet(output), "key", count)
+
+    shuffled, hot = ({row.key for row in part.collect()} for part in parts)
+    assert hot == {"hot", None} and not hot & shuffled
+    assert_same_rows(counts.collect(), keys.groupBy("key").count().collect())
+
+
+def test_warehouse_stores_readings_without_a_shuffle_and_counts_ids_in_many_tasks(spark, messy, output):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch.object(warehouse, "write_table", wraps=warehouse.write_table) as write:
+            counts = warehouse.load_warehouse(spark, messy, output, database="unshuffled")
+        (usage,) = (call.args[0] for call in write.call_args_list if call.args[1].endswith("/usage_events"))
+
+        assert not re.search(r"Exchange \w+artitioning", usage._jdf.queryExecution().executedPlan().toString())
+        assert re.search(r"event_id#\d+, \d+\), REPARTITION_BY_NUM", counts._jdf.queryExecution().toString())
+        assert_matches_sql(counts, messy, "load_warehouse")
+        for name, rows in warehouse.read_warehouse(spark, "unshuffled").items():
+            assert_matches_sql(rows, messy, f"clean_{name}")
+
+
+def test_a_date_filter_can_skip_most_of_a_warehouse_table(spark, exports, output):
+    readings = spark.range(0, 500_000, 1, 1).select(
+        F.col("id").cast("string").alias("event_id"),
+        F.lit("a").alias("customer_id"),
+        F.expr("DATE'2025-01-01' + int(id % 365)").alias("event_date"),
+    )
+    tables = replace(read_exports(spark, exports(customers=[customer("a")])), usage_events=readings)
+
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
+        warehouse.publish_tables(tables, output, "by_day")
+
+    files = [pq.read_metadata(path) for path in Path(output).glob("load-*/usage_events/*.parquet")]
+    days = [file.row_group(n).column(2).statistics for file in files for n in range(file.num_row_groups)]
+    assert sum(group.num_values for group in days if group.min <= date(2025, 7, 1) <= group.max) == 100_000
