@@ -12,7 +12,7 @@ from recurra.operators import rules
 from recurra.primitives.frames import stack
 from recurra.primitives.groups import repeat_rows
 from recurra.primitives.joins import drop_orphans, find_orphans, flag_known, join_parent
-from recurra.primitives.partitions import condense_per_key
+from recurra.primitives.partitions import condense_per_key, probe_rows
 from recurra.sources.schemas import CORE_TABLES
 from recurra.sources.tables import Tables
 
@@ -99,11 +99,11 @@ def integrity_report(raw: Tables) -> DataFrame:
     usage = flag_known(raw.usage_events, raw.customers, "customer_id")
     tickets = flag_known(raw.support_tickets, raw.customers, "customer_id")
     return stack(
-        _checks_at_both_stages("customers", accounts, linked=F.lit(True), kept=F.lit(True)),
-        _checks_at_both_stages("subscriptions", subscriptions, linked=is_known, kept=is_known),
-        _checks_at_both_stages("invoices", invoices, F.col("plan_is_kept").isNotNull(), or_false("plan_is_kept")),
-        _checks_at_both_stages("usage_events", usage, linked=is_known, kept=is_known),
-        _checks_at_both_stages("support_tickets", tickets, linked=is_known, kept=is_known & valid_csat),
+        _checks_at_both_stages(raw, "customers", accounts, linked=F.lit(True), kept=F.lit(True)),
+        _checks_at_both_stages(raw, "subscriptions", subscriptions, linked=is_known, kept=is_known),
+        _checks_at_both_stages(raw, "invoices", invoices, F.col("plan_is_kept").isNotNull(), or_false("plan_is_kept")),
+        _checks_at_both_stages(raw, "usage_events", usage, linked=is_known, kept=is_known),
+        _checks_at_both_stages(raw, "support_tickets", tickets, linked=is_known, kept=is_known & valid_csat),
     )
 
 
@@ -160,14 +160,17 @@ def _summed_by_table(lines: DataFrame) -> DataFrame:
     return lines.rollup("table_name").agg(*sums).fillna({"table_name": TOTAL})
 
 
-def _checks_at_both_stages(name: str, rows: DataFrame, linked: Column, kept: Column) -> DataFrame:
+def _checks_at_both_stages(raw: Tables, name: str, rows: DataFrame, linked: Column, kept: Column) -> DataFrame:
     """A table's lines of the integrity report. A row may stand for `extra_copies` of itself, which cleaning drops."""
     keys = CORE_TABLES[name]
     raw_rows = F.col("extra_copies") + 1 if "extra_copies" in rows.columns else F.lit(1)
     weights = {"raw": raw_rows, "clean": kept.cast("int")}
-    per_id = rows.groupBy(keys.id_column).agg(
+    sums = [
         *(F.sum(weight).alias(stage) for stage, weight in weights.items()),
         *(F.sum(F.when(~linked, weight)).alias(f"{stage}_orphans") for stage, weight in weights.items()),
+    ]
+    per_id = condense_per_key(
+        rows, keys.id_column, lambda part: part.groupBy(keys.id_column).agg(*sums), probe_rows(raw[name])
     )
 
     def line(stage: str, kind: str, violations: Column) -> Column:

@@ -10,6 +10,7 @@ from recurra.errors import DataQualityError
 from recurra.functions.numbers import or_false
 from recurra.functions.text import parse_amount, parse_strictly, tidy_label
 from recurra.primitives.median import exact_median
+from recurra.primitives.partitions import condense_per_key
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
@@ -28,7 +29,8 @@ def dedup_exact(df: DataFrame) -> DataFrame:
 
 def count_copies(df: DataFrame) -> DataFrame:
     """The rows of `dedup_exact`, each with the number of `extra_copies` that it stood for."""
-    return df.groupBy(*df.columns).agg((F.count("*") - 1).alias("extra_copies"))
+    extra_copies = (F.count("*") - 1).alias("extra_copies")
+    return condense_per_key(df, df.columns[0], lambda part: part.groupBy(*df.columns).agg(extra_copies))
 
 
 def assert_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:

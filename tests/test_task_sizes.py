@@ -95,3 +95,11 @@ def test_a_date_filter_can_skip_most_of_a_warehouse_table(spark, exports, output
     files = [pq.read_metadata(path) for path in Path(output).glob("load-*/usage_events/*.parquet")]
     days = [file.row_group(n).column(2).statistics for file in files for n in range(file.num_row_groups)]
     assert sum(group.num_values for group in days if group.min <= date(2025, 7, 1) <= group.max) == 100_000
+
+
+def test_integrity_report_counts_ids_in_many_tasks(spark, messy):
+    report = catalog.QUERIES["integrity_report"](spark, messy)
+
+    assert_grouped_in_many_tasks(report, "event_id", "usage_events")
+    assert_grouped_in_many_tasks(report, "invoice_id", "invoices")
+    assert_matches_sql(report, messy, "integrity_report")
