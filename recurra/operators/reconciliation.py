@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from recurra.business import is_active, is_failed, is_leaked, is_refunded, unpaid_amount
 from recurra.functions.dates import month_label, month_number, month_of
-from recurra.functions.numbers import money, money_sum, money_total, percent
+from recurra.functions.numbers import money, money_sum, money_total, or_zero, percent
 from recurra.primitives.joins import drop_orphans, join_parent
+from recurra.primitives.partitions import condense_per_key, probe_distinct_rows
 
 # The oldest age in days that each band of the aging report takes; the last band has no limit.
 AGE_BANDS = {"0-30": 30, "31-60": 60, "61-90": 90}
@@ -49,11 +50,17 @@ def leakage_totals(invoices: DataFrame, subscriptions: DataFrame | None = None)
 
 def reconciliation_totals(invoices: DataFrame, subscriptions: DataFrame | None = None) -> DataFrame:
     """One row over all invoices: counts, billed, collected, the gap by cause, and the collection rate."""
-    totals = _linked(invoices, subscriptions).agg(
-        F.count("*").alias("invoice_count"),
-        F.count_distinct("invoice_id").alias("distinct_invoices"),
-        *billed_and_collected(),
-        *_gaps_by_status(),
+    measures = [F.count("*").alias("rows"), *billed_and_collected(), *_gaps_by_status()]
+    per_id = condense_per_key(
+        _linked(invoices, subscriptions),
+        "invoice_id",
+        lambda part: part.groupBy("invoice_id").agg(*measures),
+        probe_distinct_rows(invoices),
+    )
+    totals = per_id.agg(
+        or_zero(F.sum("rows")).alias("invoice_count"),
+        F.count("invoice_id").alias("distinct_invoices"),
+        *(money_total(name).alias(name) for name in per_id.columns if name not in ("invoice_id", "rows")),
     )
     return _with_remaining_gaps(totals).select(
         "invoice_count",

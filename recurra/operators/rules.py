@@ -23,8 +23,8 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], position: str) -> DataF
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:
-    """Keep one of all rows that are equal in every column; null equals null."""
-    return df.distinct()
+    """Keep one of all rows that are equal in every column; null equals null. The first column spreads the work."""
+    return condense_per_key(df, df.columns[0], lambda part: part.distinct())
 
 
 def count_copies(df: DataFrame) -> DataFrame:

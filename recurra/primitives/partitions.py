@@ -58,6 +58,11 @@ def probe_rows(df: DataFrame) -> DataFrame:
     return df.sample(fraction=1 / _PROBE_RATE, seed=0)
 
 
+def probe_distinct_rows(df: DataFrame) -> DataFrame:
+    """A sample of a table without copies. It goes by a hash, which Spark pushes below the deduplication."""
+    return df.where(F.pmod(F.xxhash64(*df.columns), F.lit(_PROBE_RATE)) == 0)
+
+
 def _hot_keys(probe: DataFrame, key: str, tasks: int) -> list[int]:
     """The hashes of the keys that have more rows than an average task."""
     counts = probe.select(F.xxhash64(key).alias("key")).rollup("key").count()

@@ -103,3 +103,10 @@ def test_integrity_report_counts_ids_in_many_tasks(spark, messy):
     assert_grouped_in_many_tasks(report, "event_id", "usage_events")
     assert_grouped_in_many_tasks(report, "invoice_id", "invoices")
     assert_matches_sql(report, messy, "integrity_report")
+
+
+def test_reconciliation_removes_copies_and_counts_invoices_in_many_tasks(spark, messy):
+    totals = catalog.QUERIES["reconciliation_totals"](spark, messy)
+
+    assert_grouped_in_many_tasks(totals, "invoice_id", "invoices")
+    assert_matches_sql(totals, messy, "reconciliation_totals")
