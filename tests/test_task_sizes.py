@@ -110,3 +110,11 @@ def test_reconciliation_removes_copies_and_counts_invoices_in_many_tasks(spark,
 
     assert_grouped_in_many_tasks(totals, "invoice_id", "invoices")
     assert_matches_sql(totals, messy, "reconciliation_totals")
+
+
+def test_score_history_expands_accounts_in_many_tasks(spark, messy):
+    history = catalog.QUERIES["risk_score_history"](spark, messy)
+
+    assert_grouped_in_many_tasks(history, "customer_id", "usage_events")
+    assert_matches_sql(history, messy, "risk_score_history")
+    assert len({row.task for row in history.selectExpr("spark_partition_id() AS task").collect()}) > SHUFFLE_PARTITIONS
