@@ -17,7 +17,7 @@ from recurra.operators.lifecycle import plans_in_force
 from recurra.operators.signals import FLAGS, RiskRules
 from recurra.primitives.frames import stack
 from recurra.primitives.joins import join_parent
-from recurra.primitives.partitions import spread_by
+from recurra.primitives.partitions import spread_by, spread_scan_by
 from recurra.sources.tables import Tables
 
 # An account counts as churned after a cutoff if it has no plan in force this many days later.
@@ -26,18 +26,27 @@ CHURN_HORIZON_DAYS = 60
 # One account's activity of one day is summed in up to so many pieces, so that a burst doesn't land in one task.
 _PIECES_PER_DAY = 64
 
+_DAYS_OF_SHORTEST_MONTH = 28
+
 
 @dataclass(frozen=True)
 class Cutoffs:
     """The days of a regular series that lie from `first_day` through `last_day`, numbered consecutively.
 
     `next_number` gives the number of the series' first day on or after a day, and `day_of` turns it back.
+    Its days are at least `days_apart` days apart.
     """
 
     first_day: date
     last_day: date
     next_number: Callable[[Column], Column]
     day_of: Callable[[Column], Column]
+    days_apart: int = 1
+
+    @property
+    def max_count(self) -> int:
+        """How many cutoffs there are at most."""
+        return max((self.last_day - self.first_day).days // self.days_apart + 1, 0)
 
     def numbers_between(self, first: Column, last: Column) -> Column:
         """The numbers of the cutoffs from day `first` through day `last`, or on to the end if that is null."""
@@ -52,12 +61,19 @@ def weekly_cutoffs(last_day: date, weeks: int) -> Cutoffs:
         last_day,
         next_number=lambda day: -whole_periods(F.datediff(F.lit(last_day), day), DAYS_PER_WEEK),
         day_of=lambda number: F.date_add(F.lit(last_day), number * DAYS_PER_WEEK),
+        days_apart=DAYS_PER_WEEK,
     )
 
 
 def month_end_cutoffs(first_day: date, last_day: date) -> Cutoffs:
     """The last days of months that lie in the given period."""
-    return Cutoffs(first_day, last_day, next_number=month_number, day_of=lambda month: F.last_day(month_start(month)))
+    return Cutoffs(
+        first_day,
+        last_day,
+        next_number=month_number,
+        day_of=lambda month: F.last_day(month_start(month)),
+        days_apart=_DAYS_OF_SHORTEST_MONTH,
+    )
 
 
 def account_snapshots(tables: Tables, cutoffs: Cutoffs, rules: RiskRules = RiskRules()) -> DataFrame:
@@ -66,20 +82,23 @@ def account_snapshots(tables: Tables, cutoffs: Cutoffs, rules: RiskRules = RiskR
     Every input is a span of days on which it counts: activity until it leaves its window, a plan while it is in
     force. Spans are condensed to days first, so the calendar bounds what one customer sends to one task. They
     are shuffled by customer once and only then expanded to the cutoffs they cover, so the expansion stays local.
-    The number of tasks grows with the input, because each holds the totals of all cutoffs of its customers.
+    A task holds the totals of all cutoffs of its customers, which the size of the files says little about. So this
+    call runs jobs that count subscriptions, readings and tickets, and the number of tasks grows with those counts.
     """
     usage = signals.recent_usage_activity(tables.usage_events, cutoffs.first_day, rules)
     tickets = signals.recent_ticket_activity(tables.support_tickets, cutoffs.first_day, rules)
-    plans = plans_in_force(tables.subscriptions)
+    plan_count = tables.subscriptions.count()
+    # Picking the plans starts with a sort, which in a scan's task would hold its whole split.
+    plans = plans_in_force(spread_by(tables.subscriptions, "subscription_id", groups=plan_count))
     spans = stack(
         _daily_spans(usage, 2 * rules.usage_days, cutoffs),
         _daily_spans(tickets, rules.ticket_days, cutoffs),
-        _failure_spans(tables, cutoffs.first_day, rules),
+        _failure_spans(tables, plan_count, cutoffs.first_day, rules),
         _plan_spans(plans, "plan_start", days_ahead=0),
         _plan_spans(plans, "later_plan_start", days_ahead=CHURN_HORIZON_DAYS),
     )
     return (
-        spread_by(spans.where(_can_count(cutoffs)), "customer_id")
+        spread_by(spans.where(_can_count(cutoffs)), "customer_id", groups=plan_count * cutoffs.max_count)
         .withColumn("cutoff", F.explode(cutoffs.numbers_between(F.col("day"), F.col("last_day"))))
         .withColumn("cutoff_date", cutoffs.day_of(F.col("cutoff")))
         .groupBy("cutoff_date", "customer_id")
@@ -167,18 +186,20 @@ def _daily_spans(activity: DataFrame, window_days: int, cutoffs: Cutoffs) -> Dat
     counts = [name for name in activity.columns if name not in ("customer_id", "day")]
     pieces = activity.where(_can_count(cutoffs)).withColumn("piece", F.spark_partition_id() % _PIECES_PER_DAY)
     keys = ("customer_id", "day", "piece")
-    per_day = spread_by(pieces, *keys).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+    spread = spread_scan_by(pieces, *keys, groups=activity.count())
+    per_day = spread.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
     return per_day.drop("piece").withColumn("last_day", F.date_add("day", window_days))
 
 
-def _failure_spans(tables: Tables, first_day: date, rules: RiskRules) -> DataFrame:
+def _failure_spans(tables: Tables, plan_count: int, first_day: date, rules: RiskRules) -> DataFrame:
     """Count each failed invoice id once: where an id has several dates, each span stops before the next begins."""
     failed = signals.recent_failures(tables.invoices, first_day, rules)
+    failure_days = failed.select("invoice_id", "subscription_id", F.col("invoice_date").alias("day")).distinct()
     owners = tables.subscriptions.select("subscription_id", "customer_id")
     next_day = F.lead("day").over(Window.partitionBy("customer_id", "invoice_id").orderBy("day"))
     return (
-        join_parent(failed, owners, "subscription_id")
-        .select("customer_id", "invoice_id", F.col("invoice_date").alias("day"))
+        join_parent(failure_days, owners, "subscription_id", parent_rows=plan_count)
+        .select("customer_id", "invoice_id", "day")
         .distinct()
         .withColumn("last_day", F.least(F.date_add("day", rules.payment_days), F.date_sub(next_day, 1)))
         .groupBy("customer_id", "day", "last_day")

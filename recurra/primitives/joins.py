@@ -26,21 +26,31 @@ _MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
 _PIECE_SIZE = 0.25
 
+# Spark judges a table by its compressed files, while a broadcast takes over 100 bytes a row. Parents that have been
+# counted are only broadcast up to so many rows.
+_MAX_BROADCAST_ROWS = 100_000
+
 # The keys of a batch are broadcast up to this size, which counts an allowance for each key's row.
 _MAX_BATCH_KEY_BYTES = 64 << 20
 _BYTES_PER_ROW = 32
 
 
-def join_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_parent(
+    children: DataFrame, parents: DataFrame, key: str, how: str = "inner", *, parent_rows: int = 0
+) -> DataFrame:
     """An inner, left, semi or anti join that never gathers the children of a hot key, or of null, in one task.
 
     Those children are spread by a hash of their first column other than `key`, which should be their own id, or of
     the whole row if that id may repeat. So a retried task sends each row to the same place. Only the parents of hot
     keys are repeated. If the parents are too large to broadcast, this call runs a job that looks for hot keys.
+    A caller that has counted them passes `parent_rows`, so that many parents in small files aren't broadcast.
     """
     others = [name for name in children.columns if name != key]
     identity = others if others[0] in REPEATING_IDS else others[:1]
-    if _fits_broadcast(parents):
+    too_many = parent_rows > _MAX_BROADCAST_ROWS
+    if too_many:
+        parents = parents.hint("merge")
+    if not too_many and _fits_broadcast(parents):
         # Left to itself Spark may broadcast the children instead, and a hot parent's task would emit all of its own.
         joined = children.join(F.broadcast(parents), key, how)
     elif (salts := _salts_per_key(children, key, identity)) is None:

@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 # A task's share of the input files is the session's advisory partition size divided by this.
 _SHARES_PER_PARTITION = 8
 
+# Where the caller knows how many groups there can be, a share also holds at most so many, however small the files.
+_GROUPS_PER_SHARE = 500_000
+
 # While `spark.sql.shuffle.partitions` leaves room, a share is divided further among so many tasks.
 _TASKS_PER_SHARE = 4
 
+# The groups of so many shares take about as much memory as all rows of a scan's split.
+_SHARES_PER_SPLIT = 8
+
 # Beyond so many tasks a shuffle's blocks get too small. Only `spark.sql.shuffle.partitions` can ask for more.
 _MAX_TASKS = 20_000
 
@@ -26,15 +32,28 @@ _MIN_SIGHTINGS = 8
 _MAX_HOT_KEYS = 1000
 
 
-def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+def spread_by(df: DataFrame, *keys: str, groups: int = 0) -> DataFrame:
     """Shuffle by `keys` into a number of tasks that grows with the files behind `df`, and that Spark won't merge.
 
-    Files that are no more than one task's share are left to adaptive execution.
+    It also grows with `groups`, the most that the tasks will have to hold between them. Input that is no more than
+    one task's share by both measures is left to adaptive execution.
     """
-    tasks = _tasks_for(df)
+    tasks = _tasks_for(df, groups)
     return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
 
 
+def spread_scan_by(df: DataFrame, *keys: str, groups: int = 0) -> DataFrame:
+    """Like `spread_by`, for rows that come straight from their files.
+
+    A task that feeds more than `spark.shuffle.sort.bypassMergeThreshold` others buffers its output, here a whole
+    split. So the number of tasks stays at that threshold for as long as their groups take less memory than that.
+    """
+    unbuffered = int(df.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if unbuffered < (_tasks_for(df, groups) or 0) <= unbuffered * _SHARES_PER_SPLIT:
+        return df.repartition(unbuffered, *keys)
+    return spread_by(df, *keys, groups=groups)
+
+
 def condense_per_key(
     df: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame], probe: DataFrame | None = None
 ) -> DataFrame:
@@ -71,8 +90,8 @@ def _hot_keys(probe: DataFrame, key: str, tasks: int) -> list[int]:
     return [hashed for hashed, size in sizes.items() if size > average]
 
 
-def _tasks_for(df: DataFrame) -> int | None:
-    """How many tasks the files behind `df` call for; None if they are small, or if there are none."""
+def _tasks_for(df: DataFrame, groups: int = 0) -> int | None:
+    """How many tasks the files behind `df`, or so many `groups`, call for; None if one share holds them."""
     spark = df.sparkSession
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(place) for place in range(leaves.size()))
@@ -80,7 +99,8 @@ def _tasks_for(df: DataFrame) -> int | None:
     advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     share = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory) / _SHARES_PER_PARTITION
     unknown_size = spark._jconf.defaultSizeInBytes()
-    shares = math.ceil(sum(size for size in sizes.values() if size != unknown_size) / share)
+    file_bytes = sum(size for size in sizes.values() if size != unknown_size)
+    shares = math.ceil(max(file_bytes / share, groups / _GROUPS_PER_SHARE))
     if shares <= 1 or df.isStreaming:
         return None
     wanted = max(shares * _TASKS_PER_SHARE, spark.sparkContext.defaultParallelism)

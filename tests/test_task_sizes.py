@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from recurra import catalog
 from recurra.jobs import warehouse
-from recurra.primitives.partitions import condense_per_key
+from recurra.primitives.joins import join_parent
+from recurra.primitives.partitions import condense_per_key, spread_scan_by
 from recurra.sources.tables import read_exports
-from tests.helpers import assert_matches_sql, assert_same_rows, customer, session_settings
+from tests.helpers import assert_matches_sql, assert_same_rows, customer, invoice, session_settings, subscription
 
 SHUFFLE_PARTITIONS = 2
 
@@ -118,3 +119,54 @@ def test_score_history_expands_accounts_in_many_tasks(spark, messy):
     assert_grouped_in_many_tasks(history, "customer_id", "usage_events")
     assert_matches_sql(history, messy, "risk_score_history")
     assert len({row.task for row in history.selectExpr("spark_partition_id() AS task").collect()}) > SHUFFLE_PARTITIONS
+
+
+def test_score_history_bounds_the_weeks_per_task_however_small_the_files(spark, exports):
+    accounts = [f"c{n}" for n in range(20_000)]
+    folder = exports(
+        customers=[customer(account) for account in accounts],
+        subscriptions=[subscription(f"plan-{account}", account) for account in accounts],
+    )
+
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
+        history = catalog.QUERIES["risk_score_history"](spark, folder)
+        per_task = [rows for _, rows in history.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert sum(per_task) == 52 * len(accounts)
+    assert max(per_task) <= 500_000
+
+
+def test_score_history_does_not_broadcast_many_subscriptions_from_small_files(spark, exports):
+    folder = exports(
+        customers=[customer(f"c{n}") for n in range(10)],
+        subscriptions=[subscription(f"s{n}", f"c{n % 10}") for n in range(110_000)],
+        invoices=[invoice(f"i{n}", f"s{n}", f"2025-0{n + 1}-15", "Failed") for n in range(5)],
+    )
+
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
+        history = catalog.QUERIES["risk_score_history"](spark, folder)
+        assert_matches_sql(history, folder, "risk_score_history")
+
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"(\w+Join) \[subscription_id", plan)) == {"SortMergeJoin"}
+
+
+def test_many_counted_parents_are_not_broadcast_and_a_hot_key_is_still_spread(spark):
+    children = spark.range(30_000).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
+    parents = spark.range(110_000).toDF("key")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+
+    with session_settings(spark, settings):
+        joined = join_parent(children, parents, "key", parent_rows=parents.count())
+        tasks = joined.groupBy(F.spark_partition_id()).count()
+        per_task = [rows for _, rows in tasks.collect()]
+
+    assert "Broadcast" not in tasks._jdf.queryExecution().executedPlan().toString()
+    assert sum(per_task) == 30_000 and max(per_task) < 10_000
+
+
+@pytest.mark.parametrize(("groups", "tasks"), [(50_000_000, 100), (400_000_000, 200), (1_000_000_000, 2000)])
+def test_a_scan_buffers_its_output_only_where_fewer_tasks_would_hold_more(spark, groups, tasks):
+    spread = spread_scan_by(spark.range(10), "id", groups=groups)
+
+    assert re.search(rf"hashpartitioning\(id#\d+L, {tasks}\)", spread._jdf.queryExecution().executedPlan().toString())
